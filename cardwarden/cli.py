@@ -1,0 +1,250 @@
+"""The command line: run the detector, its companion jobs, or any query.
+
+A FEED is a folder or kafka://SERVERS/TOPIC. A TABLE is a folder or JDBC_URL#TABLE_NAME.
+"""
+
+import argparse
+import inspect
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cardwarden import schemas
+from cardwarden.config import BY_ARRIVAL, Thresholds, Windowing
+from cardwarden.jobs import history as upkeep
+from cardwarden.jobs.backfill import Backfill
+from cardwarden.jobs.intake import publish_transactions
+from cardwarden.jobs.scoring import run_replay, run_snapshot
+from cardwarden.queries import detection, history, intake, investigation, learning, monitoring, streams, tuning
+from cardwarden.session import build_session
+from cardwarden.sources.database import DatabaseTable
+from cardwarden.sources.tables import FolderTable, Table, empty_table
+from cardwarden.sources.topics import START_POSITIONS, FolderTopic, KafkaTopic
+from cardwarden.streaming.detector import Detector
+from cardwarden.streaming.ingest import CounterIngest, HistoryIngest, TransactionIngest
+from cardwarden.streaming.job import LIVE_INTERVAL, StreamJob
+from cardwarden.streaming.monitor import Monitor
+
+_KAFKA = "kafka://"
+_COPIES = {
+    "transactions": (TransactionIngest, schemas.INGESTED_TRANSACTION),
+    "counter": (CounterIngest, schemas.PROCESSED_EVENT),
+    "history": (HistoryIngest, schemas.HISTORY),
+}
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of ``cardwarden.queries``, by name."""
+    return {
+        name: function
+        for module in (detection, streams, intake, history, tuning, monitoring, investigation, learning)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+class Commands:
+    """One method per command, on the parsed arguments."""
+
+    def __init__(self, spark: SparkSession, args: argparse.Namespace) -> None:
+        self.spark = spark
+        self.args = args
+
+    def query(self) -> None:
+        """Run a query on a folder of tables, and show its first rows or store them all."""
+        result = all_queries()[self.args.name](self.spark, self.args.data)
+        if self.args.output:
+            result.write.parquet(self.args.output)
+        else:
+            result.show(truncate=60)
+
+    def score(self) -> None:
+        """Score an archive, against a fixed history or with feedback."""
+        run = run_replay if self.args.feedback else run_snapshot
+        run(self._archive(), self._history(), self.args.output, self._thresholds(), Windowing(self.args.window_seconds))
+
+    def backfill(self) -> None:
+        """Score one day of an archive, or all its days, continuing from the stored profiles."""
+        job = Backfill(self.spark, self.args.folder, self._thresholds(), Windowing(self.args.window_seconds))
+        job.start(self._history())
+        if self.args.day:
+            job.run_day(self._archive(), self.args.day)
+        else:
+            job.run_all(self._archive())
+
+    def publish(self) -> None:
+        """Publish an archive as card messages."""
+        publish_transactions(self._archive(), self._topic(self.args.to), self.args.quarantine, self.args.batch_key)
+
+    def repair(self) -> None:
+        """Add the published verdicts that a history table lacks."""
+        messages = self._read(self.args.verdicts, schemas.MESSAGE)
+        quarantine = FolderTable(self.spark, self.args.quarantine, schemas.REFUSED_MESSAGE)
+        upkeep.repair(messages, self._table(self.args.history, schemas.HISTORY), quarantine, self.args.batch_key)
+
+    def compact(self) -> None:
+        """Rewrite a history table partitioned by day, and show the manifest."""
+        upkeep.compact(self._history(), self.args.output).orderBy("event_day").show()
+
+    def detect(self) -> None:
+        """Run the live detector. On its first start it learns the profiles from the history table."""
+        args, table = self.args, self._table(self.args.history, schemas.HISTORY)
+        job = Detector(
+            self.spark,
+            self._source(),
+            self._topic(args.verdicts),
+            table,
+            self._quarantine(),
+            args.folder,
+            self._thresholds(),
+            args.window_seconds,
+            args.grace_seconds,
+            args.wall_clock,
+        )
+        job.learn_from(table.read())
+        self._run(job)
+
+    def monitor(self) -> None:
+        """Follow the verdict feed and keep totals, plot points and an alert log."""
+        labels = self._read(self.args.labels, schemas.LABEL)
+        job = Monitor(self.spark, self._source(), labels, self._quarantine(), self.args.folder)
+        self._run(job)
+        job.legend().orderBy("anomaly_name").show(truncate=False)
+
+    def ingest(self) -> None:
+        """Copy a feed into a typed table."""
+        job, schema = _COPIES[self.args.kind]
+        self._run(job(self.spark, self._source(), self._table(self.args.to, schema), self._quarantine(), self.args.folder))
+
+    def _run(self, job: StreamJob) -> None:
+        if self.args.mode == "live":
+            job.start(self.args.interval).awaitTermination()
+        elif self.args.mode == "finish":
+            job.finish()
+        else:
+            job.catch_up()
+
+    def _thresholds(self) -> Thresholds:
+        return Thresholds(**dict(self.args.threshold))
+
+    def _archive(self) -> DataFrame:
+        return self._read(self.args.transactions, schemas.TRANSACTION)
+
+    def _history(self) -> DataFrame:
+        address = self.args.history
+        return self._read(address, schemas.HISTORY) if address else empty_table(self.spark, schemas.HISTORY)
+
+    def _source(self) -> FolderTopic | KafkaTopic:
+        return self._topic(self.args.source, self.args.start, self.args.batch_limit)
+
+    def _quarantine(self) -> FolderTable | None:
+        table = FolderTable(self.spark, f"{self.args.folder}/quarantine", schemas.REFUSED_MESSAGE)
+        return None if self.args.strict else table
+
+    def _topic(self, address: str, start: str = "earliest", batch_limit: int | None = None) -> FolderTopic | KafkaTopic:
+        if not address.startswith(_KAFKA):
+            return FolderTopic(self.spark, address, start=start, files_per_batch=batch_limit)
+        servers, _, topic = address.removeprefix(_KAFKA).partition("/")
+        return KafkaTopic(self.spark, servers, topic, start, batch_limit, self.args.connections.get("kafka", {}))
+
+    def _table(self, address: str, schema: schemas.Schema) -> Table:
+        if not address.startswith("jdbc:"):
+            return FolderTable(self.spark, address, schema)
+        url, _, name = address.rpartition("#")
+        split_by = "card_id" if schema.get("card_id") == "bigint" else None
+        return DatabaseTable(self.spark, url, name, schema, self.args.connections.get("jdbc", {}), split_by=split_by)
+
+    def _read(self, address: str, schema: schemas.Schema) -> DataFrame:
+        table = self._table(address, schema)
+        if not table.exists():
+            raise FileNotFoundError(address.rpartition("#")[2])
+        return table.read()
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Parse the command line and run the command."""
+    args = _parser().parse_args(arguments)
+    if args.command == "list":
+        for name, query in all_queries().items():
+            print(f"{name:26}{inspect.getdoc(query).splitlines()[0]}")
+    else:
+        getattr(Commands(build_session(args.local), args), args.command)()
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cardwarden", description=__doc__)
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, with so many cores")
+    parser.add_argument(
+        "--connections",
+        type=lambda path: json.loads(Path(path).read_text()),
+        default={},
+        metavar="FILE",
+        help='JSON file of options for the connectors, such as {"jdbc": {"user": ...}, "kafka": {...}}',
+    )
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="List the queries.")
+
+    def command(name: str, *shared: argparse.ArgumentParser, **required: str) -> argparse.ArgumentParser:
+        purpose = inspect.getdoc(getattr(Commands, name))
+        options = commands.add_parser(name, parents=shared, help=purpose, description=purpose)
+        for option, kind in required.items():
+            options.add_argument(f"--{option.replace('_', '-')}", required=True, metavar=kind)
+        return options
+
+    rules, stream = _rule_options(), _stream_options()
+    query = command("query", data="FOLDER")
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--output", metavar="FOLDER")
+    score = command("score", rules, transactions="TABLE", output="FOLDER")
+    score.add_argument("--history", metavar="TABLE")
+    score.add_argument("--feedback", action="store_true", help="let normal rows train the later windows")
+    backfill = command("backfill", rules, transactions="TABLE", folder="FOLDER")
+    backfill.add_argument("--history", metavar="TABLE", help="what the first day starts from")
+    backfill.add_argument("--day", type=date.fromisoformat, help="the UTC day of arrival; by default all, oldest first")
+    command("publish", transactions="TABLE", to="FEED", quarantine="FOLDER", batch_key="NAME")
+    command("repair", verdicts="FOLDER", history="TABLE", quarantine="FOLDER", batch_key="NAME")
+    command("compact", history="TABLE", output="FOLDER")
+    detect = command("detect", stream, rules, verdicts="FEED", history="TABLE")
+    detect.add_argument("--grace-seconds", type=int, default=0, help="how long a window stays open after its end")
+    detect.add_argument("--wall-clock", action="store_true", help="window by this machine's clock, not the broker's")
+    command("monitor", stream, labels="TABLE")
+    command("ingest", stream, to="TABLE").add_argument("kind", choices=_COPIES)
+    return parser
+
+
+def _rule_options() -> argparse.ArgumentParser:
+    names = [field.name for field in fields(Thresholds)]
+
+    def threshold(text: str) -> tuple[str, float | bool]:
+        name, _, value = text.partition("=")
+        if name not in names:
+            raise argparse.ArgumentTypeError(f"choose from {', '.join(names)}")
+        return name, json.loads(value)
+
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument(
+        "--threshold", type=threshold, action="append", default=[], metavar="NAME=VALUE", help=", ".join(names)
+    )
+    options.add_argument("--window-seconds", type=int, default=BY_ARRIVAL.seconds)
+    return options
+
+
+def _stream_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--source", required=True, metavar="FEED")
+    options.add_argument("--folder", required=True, help="where the job keeps its checkpoint, state and quarantine")
+    options.add_argument("--start", choices=START_POSITIONS, default="earliest", help="where a new job begins")
+    options.add_argument("--batch-limit", type=int, help="the most files or Kafka messages in one batch")
+    options.add_argument("--strict", action="store_true", help="fail on a message instead of quarantining it")
+    options.add_argument("--interval", default=LIVE_INTERVAL, help="the time between live batches")
+    options.add_argument(
+        "--mode",
+        choices=("live", "catch-up", "finish"),
+        default="live",
+        help="keep running; stop after the backlog; or stop after it and close the last windows",
+    )
+    return options

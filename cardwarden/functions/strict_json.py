@@ -15,6 +15,12 @@ from cardwarden.functions.columns import extend_once
 Layout = dict[str, "str | Layout"]
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '_unread')"
+_THROUGH_CLOSING_BRACE = r"[^\x7d]*+\x7d"
+_GUARD = "string(xxhash64(payload))"
+_GUARDS_INTACT = (
+    "(get(_frame_parts, 1) IS NOT NULL AND _frame_unread IS NULL AND size(_frame_parts) = 3"
+    f" AND get(_frame_parts, 0)._guard = {_GUARD} AND get(_frame_parts, 2)._guard = {_GUARD}) IS TRUE"
+)
 
 
 def read_objects(messages: DataFrame, layout: Layout) -> DataFrame:
@@ -31,7 +37,7 @@ def read_objects(messages: DataFrame, layout: Layout) -> DataFrame:
     frame = f"IF(_settled, NULL, {_read_between_guards(layout)})"
     rows = _unpack(rows, frame, {"parts": "array", "unread": "string"}, "_frame_")
     rows = extend_once(rows, _intact=_GUARDS_INTACT)
-    rows = _unpack(rows, "IF(_intact, _frame_parts[1], NULL)", {**layout, "guard": "bigint"}, "_careful_")
+    rows = _unpack(rows, "IF(_intact, _frame_parts[1], NULL)", {**layout, "guard": "string"}, "_careful_")
 
     fields = {"well_formed": "_settled OR _intact"}
     for name, kind in _leaves(layout):
@@ -82,7 +88,7 @@ def _fields(layout: Layout, every_kind: str | None = None) -> str:
 def _is_settled(layout: Layout) -> str:
     """The plain reading is final if nothing failed and its objects use up the closing braces, the last at the end."""
     nested = [f"_plain_{name} IS NOT NULL" for name, kind in layout.items() if isinstance(kind, dict)]
-    nothing_follows = rf"payload RLIKE r'\A(?:[^}}]*+\}}){{{1 + len(nested)}}}[ \t\r\n]*+\z'"
+    nothing_follows = rf"payload RLIKE r'\A{_THROUGH_CLOSING_BRACE * (1 + len(nested))}[ \t\r\n]*+\z'"
     return f"({' AND '.join(['_plain_unread IS NULL', *nested, nothing_follows])}) IS TRUE"
 
 
@@ -91,18 +97,12 @@ def _read_between_guards(layout: Layout) -> str:
 
     The outer items hold the payload's hash, which the payload cannot forge.
     """
-    guard = """'{"_guard":', xxhash64(payload), '}'"""
+    guard = f"""'{{"_guard":', {_GUARD}, '}}'"""
     framed = f"""concat('{{"parts":[', {guard}, ',', payload, ',', {guard}, ']}}')"""
-    schema = f"parts array<struct<{_fields(layout, 'variant')}, _guard bigint>>, _unread string"
+    schema = f"parts array<struct<{_fields(layout, 'variant')}, _guard string>>, _unread string"
     return f"from_json({framed}, '{schema}', {_OPTIONS})"
 
 
-_GUARDS_INTACT = (
-    "(_frame_parts IS NOT NULL AND _frame_unread IS NULL AND size(_frame_parts) = 3"
-    " AND get(_frame_parts, 0)._guard = xxhash64(payload) AND get(_frame_parts, 2)._guard = xxhash64(payload)) IS TRUE"
-)
-
-
 def _typed(variant: str, kind: str) -> str:
     """SQL for a variant's value, null unless its JSON type is the one that ``kind`` stands for."""
     if kind == "variant":

@@ -14,6 +14,12 @@ DEFAULT_MIN_PART_ROWS = 25_000
 PARTS_PER_TASK = 4
 SAMPLED_ROWS_PER_PART = 32
 
+# Salts are hashed to tasks, so a part is dealt out in several pieces to even out the collisions.
+SALTS_PER_PART = 4
+
+# An input no larger than one part of such rows is not worth a job to sample it.
+_GENEROUS_ROW_BYTES = 256
+
 
 def part_budget(spark: SparkSession) -> int:
     """Into how many parts a whole table is cut at most. It follows the cluster's size, not the data's."""
@@ -35,7 +41,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count the keys in a sample of the rows. Runs one Spark job."""
+        """Count the keys in a sample of the rows. Runs one Spark job, unless the input is small."""
         return cls.find_each(rows, keys)[0]
 
     @classmethod
@@ -44,25 +50,15 @@ class HotKeys:
         spark, types = rows.sparkSession, dict(rows.dtypes)
         key_types = [{key: types[key] for key in keys} for keys in groupings]
         min_part_rows = int(spark.conf.get(MIN_PART_ROWS_SETTING, str(DEFAULT_MIN_PART_ROWS)))
-        rate, budget = min(1.0, SAMPLED_ROWS_PER_PART / min_part_rows), part_budget(spark)
-        whole_table = "0L"
-        fingerprints = ", ".join([*map(_fingerprint, key_types), whole_table])
-        largest = (
-            rows.selectExpr(f"array({fingerprints}) AS fingerprints")
-            .sample(rate, seed=0)
-            .selectExpr("posexplode(fingerprints) AS (grouping, fingerprint)")
-            .groupBy("grouping", "fingerprint")
-            .agg(F.expr(f"count(*) / {rate!r}D AS n_rows"))
-            .where(f"n_rows > {2 * min_part_rows}")
-            .orderBy(F.desc("n_rows"))
-            .take(budget * len(groupings))
-        )
-        part_rows = max(min_part_rows, math.ceil(largest[0].n_rows / budget) if largest else 0)
-        found = [cls(keys, {}, part_rows) for keys in key_types]
-        for grouping, fingerprint, n_rows in largest:
-            if grouping < len(found) and n_rows > 2 * part_rows:
-                found[grouping].parts[fingerprint] = math.ceil(n_rows / part_rows)
-        return found
+        if _estimated_bytes(rows) <= min_part_rows * _GENEROUS_ROW_BYTES:
+            return [cls(keys, {}, min_part_rows) for keys in key_types]
+
+        *sizes, whole_table = _largest_groups(rows, [*map(_fingerprint, key_types), "0L"], min_part_rows)
+        part_rows = max(min_part_rows, math.ceil(whole_table.get(0, 0) / part_budget(spark)))
+        return [
+            cls(keys, {key: math.ceil(n / part_rows) for key, n in groups.items() if n > 2 * part_rows}, part_rows)
+            for keys, groups in zip(key_types, sizes)
+        ]
 
     def __bool__(self) -> bool:
         return bool(self.parts)
@@ -78,7 +74,7 @@ class HotKeys:
         return f"{self.fingerprint} IN ({', '.join(f'{key}L' for key in self.parts)})" if self else "false"
 
     def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """Inner or left join to a table with one row per key, which is copied once for each part of a hot key.
+        """Inner or left join to a table with one row per key, which is copied for each salt of a hot key.
 
         The result has a further column, ``salt``. Rows with one key and one value of ``spread_by`` share it, so a
         later step that groups by key, salt and ``spread_by`` needs no second shuffle.
@@ -86,7 +82,7 @@ class HotKeys:
         keys = list(self.key_types)
         if not self:
             return extend(rows.join(lookup, keys, how), salt="0")
-        sizes = ", ".join(f"{key}L, {count}" for key, count in self.parts.items())
+        sizes = ", ".join(f"{key}L, {count * SALTS_PER_PART}" for key, count in self.parts.items())
         n_parts = f"IF({self.is_hot}, map({sizes})[{self.fingerprint}], 1)"
         salted = extend(rows, salt=f"CAST(pmod(xxhash64({spread_by}), {n_parts}) AS INT)")
         copies = extend(lookup, salt=f"explode(sequence(0, {n_parts} - 1))")
@@ -101,6 +97,29 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     return HotKeys.find(rows, keys).join(rows, lookup, spread_by, how).drop("salt")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark itself decides on broadcasts. It is huge for an input of unknown size."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _largest_groups(rows: DataFrame, fingerprints: list[str], min_part_rows: int) -> list[dict[int, float]]:
+    """For each SQL fingerprint, the estimated rows of its commonest values, largest first."""
+    rate = min(1.0, SAMPLED_ROWS_PER_PART / min_part_rows)
+    largest = (
+        rows.sample(rate, seed=0)
+        .selectExpr(f"posexplode(array({', '.join(fingerprints)})) AS (number, fingerprint)")
+        .groupBy("number", "fingerprint")
+        .agg(F.expr(f"count(*) / {rate!r}D AS n_rows"))
+        .where(f"n_rows > {2 * min_part_rows}")
+        .orderBy(F.desc("n_rows"))
+        .take(part_budget(rows.sparkSession) * len(fingerprints))
+    )
+    sizes: list[dict[int, float]] = [{} for _ in fingerprints]
+    for number, fingerprint, n_rows in largest:
+        sizes[number][fingerprint] = n_rows
+    return sizes
+
+
 def _fingerprint(key_types: dict[str, str]) -> str:
     """The hash depends on a column's type, so keys are cast to the types that they had when they were counted."""
     return "xxhash64(" + ", ".join(f"try_cast({key} AS {kind})" for key, kind in key_types.items()) + ")"

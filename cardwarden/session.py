@@ -4,10 +4,20 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A detector batch needs more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets the stream queries of one application share compiled code and Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# Without Hadoop's native library every local file costs a process start, so local checkpoints use fewer of them.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -15,5 +25,6 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
     """Start a local session on ``local_cores`` cores, or without them join the cluster that spark-submit names."""
     builder = SparkSession.builder.appName("cardwarden").config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        local = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": local_cores}
+        builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map=settings or {}).getOrCreate()

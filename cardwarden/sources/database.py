@@ -1,10 +1,11 @@
 """Tables in a relational database, through JDBC."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cardwarden.schemas import TEXT_WIDTHS, Schema, casts
 from cardwarden.sources.tables import empty_table
@@ -34,59 +35,84 @@ class DatabaseTable:
     connections: int = 8
     split_by: str | None = None
 
+    def exists(self) -> bool:
+        """Whether the database has the table, under its name as given or as the database folds it."""
+        owner, _, name = self.table.replace('"', "").rpartition(".")
+        with self._transaction() as connection:
+            for fold in (str, str.lower, str.upper):
+                found = connection.getMetaData().getTables(None, fold(owner) or None, fold(name), None)
+                while found.next():
+                    if found.getString("TABLE_NAME") == fold(name):
+                        return True
+        return False
+
     def read(self) -> DataFrame:
         """All rows with the declared types. Filters and column choices reach the database."""
+        if not self.exists():
+            return empty_table(self.spark, self.schema)
         return self._reader(self.table).options(**self._ranges()).load().selectExpr(*casts(self.schema))
 
     def append(self, rows: DataFrame, batch_key: str) -> None:
         """Add the table's columns of ``rows``, unless the batch is already there."""
         stage, ledger = f"{self.table}_stage", f"{self.table}_batches"
-        rows = rows.selectExpr(*casts(self.schema))
-        self._insert(empty_table(self.spark, _LEDGER), ledger)
+        self._create(ledger, _LEDGER, _widths(_LEDGER))
         noted = self._reader(ledger).load()
         if not noted.where(noted["batch_key"] == batch_key).isEmpty():
             return
-        for table in (self.table, stage):
-            self._insert(empty_table(self.spark, self.schema), table)
+        self._create(self.table, self.schema, _widths(self.schema))
+        self._create(stage, self.schema, widths={})
         with self._transaction() as connection:
             connection.createStatement().executeUpdate(f"DELETE FROM {stage}")
-        self._insert(rows, stage)
+        loaded = Observation()
+        self._insert(rows.selectExpr(*casts(self.schema)).observe(loaded, F.expr("count(*) AS n_rows")), stage)
 
-        expected = rows.count()
         with self._transaction() as connection:
-            columns = ", ".join(self._quoted_columns(connection, self.schema))
-            statement = connection.createStatement()
-            moved = statement.executeLargeUpdate(f"INSERT INTO {self.table} ({columns}) SELECT * FROM {stage}")
+            moved, expected = self._move(connection, stage), loaded.get["n_rows"]
             if moved != expected:
                 raise OSError(f"{stage} holds {moved} rows, not {expected}: a task ran twice; retry the batch")
-            statement.executeUpdate(f"DELETE FROM {stage}")
             note = connection.prepareStatement(f"INSERT INTO {ledger} VALUES (?)")
             note.setString(1, batch_key)
             note.executeUpdate()
 
-    def _reader(self, table: str):
+    def _move(self, connection, stage: str) -> int:
+        """The stage keeps text in Spark's unbounded type, which some databases assign to VARCHAR only by a cast."""
+        widths = _widths(self.schema)
+        # One character more than the column holds, so that an overlong text fails the insert and is not cut to fit.
+        values = ", ".join(
+            f"CAST({column} AS VARCHAR({widths[name] + 1}))" if name in widths else column
+            for name, column in zip(self.schema, self._quoted_columns(connection, stage, self.schema))
+        )
+        columns = ", ".join(self._quoted_columns(connection, self.table, self.schema))
+        statement = connection.createStatement()
+        moved = statement.executeLargeUpdate(f"INSERT INTO {self.table} ({columns}) SELECT {values} FROM {stage}")
+        statement.executeUpdate(f"DELETE FROM {stage}")
+        return moved
+
+    def _reader(self, table: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, dbtable=table, **self.properties)
 
-    def _insert(self, rows: DataFrame, table: str) -> None:
-        options = {"numPartitions": str(self.connections), **self.properties}
-        texts = [name for name, kind in rows.dtypes if kind == "string" and name in _WIDTHS]
-        if texts:
-            options["createTableColumnTypes"] = ", ".join(f"{name} VARCHAR({_WIDTHS[name]})" for name in texts)
-        rows.write.jdbc(self.url, table, mode="append", properties=options)
+    def _create(self, table: str, schema: Schema, widths: dict[str, int]) -> None:
+        texts = ", ".join(f"{name} VARCHAR({width})" for name, width in widths.items())
+        declared = {"createTableColumnTypes": texts} if texts else {}
+        self._insert(empty_table(self.spark, schema), table, **declared)
+
+    def _insert(self, rows: DataFrame, table: str, **options: str) -> None:
+        properties = {"numPartitions": str(self.connections), **self.properties, **options}
+        rows.write.jdbc(self.url, table, mode="append", properties=properties)
 
     def _ranges(self) -> dict[str, str | int]:
         if self.split_by is None:
             return {}
         with self._transaction() as connection:
-            (column,) = self._quoted_columns(connection, [self.split_by])
+            (column,) = self._quoted_columns(connection, self.table, [self.split_by])
             found = connection.createStatement().executeQuery(f"SELECT min({column}), max({column}) FROM {self.table}")
             found.next()
             bounds = {"lowerBound": found.getLong(1), "upperBound": found.getLong(2)}
         return {"partitionColumn": self.split_by, "numPartitions": self.connections, **bounds}
 
-    def _quoted_columns(self, connection, names) -> list[str]:
+    def _quoted_columns(self, connection, table: str, names: Iterable[str]) -> list[str]:
         """The columns as the database spells them, since whoever created the table chose their case."""
-        spelling = {name.lower(): name for name in self._reader(self.table).load().columns}
+        spelling = {name.lower(): name for name in self._reader(table).load().columns}
         quote = connection.getMetaData().getIdentifierQuoteString()
         return [f"{quote}{spelling[name]}{quote}" for name in names]
 
@@ -106,3 +132,7 @@ class DatabaseTable:
             raise
         finally:
             connection.close()
+
+
+def _widths(schema: Schema) -> dict[str, int]:
+    return {name: _WIDTHS[name] for name, kind in schema.items() if kind == "string" and name in _WIDTHS}

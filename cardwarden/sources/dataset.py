@@ -34,7 +34,7 @@ class Dataset:
     def feed(self, name: str) -> FolderTopic:
         """A table as a feed whose backlog is the whole table."""
         topic = FolderTopic(self.spark, self._path(name), TABLES[name])
-        if not topic.folder.exists():
+        if not topic.exists():
             raise FileNotFoundError(topic.folder.path)
         return topic
 

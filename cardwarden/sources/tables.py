@@ -19,8 +19,11 @@ class Sink(Protocol):
 class Table(Sink, Protocol):
     """A sink that can be read back: a folder or a database table."""
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+
     def read(self) -> DataFrame:
-        """All rows so far."""
+        """All rows so far; none if the table has not been created."""
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -48,9 +51,13 @@ class FolderTable:
         if not self.folder.has(name):
             self.folder.publish(name, rows.selectExpr(*casts(self.schema)))
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self.folder.exists()
+
     def read(self) -> DataFrame:
         """All rows so far."""
-        if not self.folder.exists():
+        if not self.exists():
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(ddl(self.schema)).parquet(self.folder.path, recursiveFileLookup=True)
 

@@ -64,7 +64,7 @@ class FolderTopic(FolderTable):
         if self.folder.is_file():
             parent, slash, name = self.folder.path.rpartition("/")
             return f"{parent}{slash}{{{name}}}"
-        if not self.folder.exists():
+        if not self.exists():
             self.folder.create()
         return self.folder.path
 

@@ -57,6 +57,7 @@ class Detector(MessageJob, HoldsRowsBack):
         self.wall_clock = wall_clock
         self._open_rows = StateTable(spark, f"{folder}/open_rows", TRANSACTION)
         self._states = StateTable(spark, f"{folder}/profiles", PROFILE_STATE, merge_states)
+        self._is_idle = False
 
     def learn_from(self, history: DataFrame) -> None:
         """Start the profiles from an existing history. Does nothing once the job has profiles of its own."""
@@ -75,15 +76,11 @@ class Detector(MessageJob, HoldsRowsBack):
         """Run live on the wall clock, and stop after the first batch that leaves no window open."""
         if not self.wall_clock:
             raise ValueError("only the wall clock closes windows while the feed is idle; use finish")
+        self._is_idle = False
         query = self.start(interval)
         try:
-            checked = None
-            while not query.awaitTermination(_POLL_SECONDS):
-                progress = query.lastProgress
-                if progress and progress.batchId != checked:
-                    checked = progress.batchId
-                    if self.open_rows().isEmpty() and not query.status["isTriggerActive"]:
-                        return
+            while not (self._is_idle or query.awaitTermination(_POLL_SECONDS)):
+                pass
         finally:
             query.stop()
 
@@ -102,29 +99,35 @@ class Detector(MessageJob, HoldsRowsBack):
 
     def writes(self, rows: DataFrame, batch_key: str) -> list[Callable[[], None]]:
         """Score the windows that this batch closes, and carry the other rows over."""
+        return [lambda: self._advance(rows, batch_key)]
+
+    def _advance(self, arrivals: DataFrame, batch_key: str) -> None:
         waiting = extend(self._open_rows.read(before=batch_key), signal="'waiting'")
-        rows = rows.select(waiting.columns).union(waiting)
+        rows = arrivals.select(waiting.columns).union(waiting)
         is_payment = "signal IN ('message', 'waiting')"
         seen = rows.agg(
             *named(
                 has_ended="bool_or(signal = 'end')",
                 has_messages="bool_or(signal = 'message')",
-                oldest=f"min(IF({is_payment}, unix_micros(arrived_at), NULL))",
                 clock="max(unix_micros(arrived_at))",
+                oldest=f"min(unix_micros(arrived_at)) FILTER (WHERE {is_payment})",
+                newest=f"max(unix_micros(arrived_at)) FILTER (WHERE {is_payment})",
             )
         ).first()
         if seen.oldest is None:
-            return []
+            self._is_idle = True
+            return
 
         length = self.windowing.seconds * MICROS
-        closed_until = seen.clock + 1 if seen.has_ended else (seen.clock - self.grace_seconds * MICROS) // length * length
+        closed_until = seen.newest + 1 if seen.has_ended else (seen.clock - self.grace_seconds * MICROS) // length * length
         payments, is_due = rows.where(is_payment).drop("signal"), f"unix_micros(arrived_at) < {closed_until}"
-        writes = []
+        steps = []
         if seen.oldest < closed_until:
-            writes.append(lambda: self._score(payments.where(is_due), batch_key))
-        if writes or seen.has_messages:
-            writes.append(lambda: self._open_rows.replace(payments.where(f"NOT {is_due}"), batch_key))
-        return writes
+            steps.append(lambda: self._score(payments.where(is_due), batch_key))
+        if steps or seen.has_messages:
+            steps.append(lambda: self._open_rows.replace(payments.where(f"NOT {is_due}"), batch_key))
+        run_together(self.spark, *steps)
+        self._is_idle = seen.newest < closed_until
 
     def _score(self, transactions: DataFrame, batch_key: str) -> None:
         windows = CardWindows(transactions, self.windowing, is_cached=True)

@@ -50,6 +50,10 @@ class StreamJob(ABC):
         if dropped := sum(step.numRowsDroppedByWatermark for step in steps):
             raise LateRowsDropped(f"at least {dropped} rows were behind the watermark; allow for more disorder")
 
+    def finish(self) -> None:
+        """Process what has arrived, knowing that nothing more will come."""
+        self.catch_up()
+
     def _launch(self, **trigger: str | bool) -> StreamingQuery:
         with _overridden(self.spark, self.settings):
             return self.writer().trigger(**trigger).start(checkpointLocation=f"{self.folder.path}/checkpoint")
