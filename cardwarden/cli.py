@@ -6,7 +6,7 @@ A FEED is a folder or kafka://SERVERS/TOPIC. A TABLE is a folder or JDBC_URL#TAB
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
 from pathlib import Path
@@ -19,7 +19,7 @@ from cardwarden.jobs import history as upkeep
 from cardwarden.jobs.backfill import Backfill
 from cardwarden.jobs.intake import publish_transactions
 from cardwarden.jobs.scoring import run_replay, run_snapshot
-from cardwarden.queries import detection, history, intake, investigation, learning, monitoring, streams, tuning
+from cardwarden.queries.catalog import all_queries
 from cardwarden.session import build_session
 from cardwarden.sources.database import DatabaseTable
 from cardwarden.sources.tables import FolderTable, Table, empty_table
@@ -37,16 +37,6 @@ _COPIES = {
 }
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of ``cardwarden.queries``, by name."""
-    return {
-        name: function
-        for module in (detection, streams, intake, history, tuning, monitoring, investigation, learning)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 class Commands:
     """One method per command, on the parsed arguments."""
 

@@ -18,15 +18,6 @@ def extend(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
-def extend_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add costly columns that are computed once per row, however often later filters mention them.
-
-    Spark copies a projected expression into every filter that it pushes down. It does not push a filter below the
-    generator whose output the filter reads, so the columns come from a generator of one row.
-    """
-    return rows.selectExpr("*", f"inline(array({struct_of(**expressions)}))")
-
-
 def struct_of(**expressions: str) -> str:
     """SQL for a struct with the given fields."""
     return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in expressions.items()) + ")"

@@ -27,6 +27,20 @@ def truncates_into(value: str, least: int, greatest: int) -> str:
     return f"({value} > {least - 1}D AND {value} < {greatest + 1}D)"
 
 
+def whole_units(value: str, precision: int, scale: int) -> str:
+    """A double rounded as by a cast to a decimal type that it fits, as a whole number of that type's smallest unit.
+
+    The cast goes through the double's text, which is slow. It is skipped where the outcome is plain without it: for
+    a small value that is not near a tie, and for one that a decimal of fewer places reproduces exactly.
+    """
+    scaled, coarser = f"({value} * {10**scale}D)", f"rint({value} * {10 ** (scale - 1)}D)"
+    return (
+        f"CASE WHEN abs({scaled}) < 1e13 AND abs({scaled} - rint({scaled})) < 0.49D THEN bigint(rint({scaled}))"
+        f" WHEN abs({coarser}) < 4e15 AND {coarser} / {10 ** (scale - 1)}D = {value} THEN bigint({coarser}) * 10"
+        f" ELSE bigint(CAST({value} AS DECIMAL({precision},{scale})) * {10**scale}) END"
+    )
+
+
 def exact_mean(total: str, count: str, scale: int) -> str:
     """The double nearest to a decimal total over a count; null if the count is 0.
 

@@ -9,108 +9,107 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from cardwarden.functions.columns import extend_once
+from cardwarden.functions.columns import all_matches, struct_of
 
-# Field names to "bigint", "int", "double", "array<double>", "variant", or the layout of a nested object.
+# Field names to "bigint", "int", "double", "array<double>", TEXT, IDENTIFIER, or the layout of a nested object.
 Layout = dict[str, "str | Layout"]
 
+# A JSON string.
+TEXT = "text"
+# A JSON string unchanged, or the digits of a JSON integer.
+IDENTIFIER = "identifier"
+
 _OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '_unread')"
-_THROUGH_CLOSING_BRACE = r"[^\x7d]*+\x7d"
+_INTEGER = r"^-?[0-9]+\z"
+# Read as a string, a value of any other JSON type turns into one of these.
+_OTHER_TYPES_AS_TEXT = r'^([\[{"]|(true|false|NaN|-?Infinity|[-+.0-9eE]+)\z)'
+_NUMBER = r"(BIGINT|DOUBLE|DECIMAL\([0-9,]+\))"
+_VARIANT_TYPES = {"bigint": "BIGINT", "int": "BIGINT", "double": _NUMBER, "array<double>": f"ARRAY<({_NUMBER}|VOID)>"}
 _GUARD = "string(xxhash64(payload))"
-_GUARDS_INTACT = (
-    "(get(_frame_parts, 1) IS NOT NULL AND _frame_unread IS NULL AND size(_frame_parts) = 3"
-    f" AND get(_frame_parts, 0)._guard = {_GUARD} AND get(_frame_parts, 2)._guard = {_GUARD}) IS TRUE"
-)
 
 
 def read_objects(messages: DataFrame, layout: Layout) -> DataFrame:
     """Read the ``payload`` column, keeping every row.
 
-    Adds ``well_formed``, true if the payload is exactly one JSON object, and two columns for each field, nested or
-    not: one with its name, null unless the value has the declared JSON type, and ``has_<name>``, true unless the
-    field is absent or null. Keys are case-sensitive, and of a repeated key the last counts.
-    """
-    plain = f"from_json(payload, '{_fields(layout)}, _unread string', {_OPTIONS})"
-    rows = _unpack(messages, plain, {**layout, "unread": "string"}, "_plain_")
-    rows = extend_once(rows, _settled=_is_settled(layout))
-
-    frame = f"IF(_settled, NULL, {_read_between_guards(layout)})"
-    rows = _unpack(rows, frame, {"parts": "array", "unread": "string"}, "_frame_")
-    rows = extend_once(rows, _intact=_GUARDS_INTACT)
-    rows = _unpack(rows, "IF(_intact, _frame_parts[1], NULL)", {**layout, "guard": "string"}, "_careful_")
-
-    fields = {"well_formed": "_settled OR _intact"}
-    for name, kind in _leaves(layout):
-        plain, careful = f"_plain_{name}", f"_careful_{name}"
-        fields[name] = f"IF(_settled, {plain}, {_typed(careful, kind)})"
-        fields[f"has_{name}"] = f"IF(_settled, {_present(plain, kind)}, {_present(careful, 'variant')})"
-    return extend_once(rows, **fields).select(*messages.columns, *fields)
-
-
-def json_text(variant: str) -> str:
-    """SQL for a variant's text, null unless it is a JSON string."""
-    return f"IF(schema_of_variant({variant}) = 'STRING', CAST({variant} AS STRING), NULL)"
-
-
-def json_identifier(field: str) -> str:
-    """SQL for a top-level variant field as an id: a JSON string unchanged, or the digits of a JSON integer.
-
-    A variant does not tell an integer beyond 64 bits from a fraction, so those digits come from the payload.
+    Adds ``well_formed``, true if the payload is exactly one JSON object; a column for each field, nested or not,
+    that is null unless the value has the declared JSON type; and ``mistyped``, the names of the fields that hold a
+    value of another type. Keys are case-sensitive, and of a repeated key the last counts.
     """
-    as_written = f"from_json(payload, '{field} string', {_OPTIONS}).{field}"
-    return (
-        f"IF(schema_of_variant({field}) IN ('STRING', 'BIGINT'), CAST({field} AS STRING),"
-        f" regexp_substr({as_written}, '^-?[0-9]+$'))"
+    plain = f"from_json(payload, '{_schema(layout)}, _unread string', {_OPTIONS})"
+    as_read = struct_of(
+        well_formed="true", **{name: value for name, value, _ in _leaves(layout, 'plain')}, mistyped="array()"
     )
+    reading = f"IF({_is_settled(layout)}, {as_read}, {_read_carefully(layout)})"
+    # The lambda names the parsed payload, and the generator keeps later filters from repeating the parse.
+    return messages.selectExpr("*", f"inline(transform(array({plain}), plain -> {reading}))")
 
 
-def _leaves(layout: Layout) -> Iterator[tuple[str, str]]:
+def _leaves(layout: Layout, struct: str) -> Iterator[tuple[str, str, str]]:
+    """Each field's name, its SQL path within ``struct``, and its kind."""
     for name, kind in layout.items():
-        yield from _leaves(kind) if isinstance(kind, dict) else [(name, kind)]
+        path = f"{struct}.{name}"
+        yield from _leaves(kind, path) if isinstance(kind, dict) else [(name, path, kind)]
 
 
-def _unpack(rows: DataFrame, struct: str, layout: Layout, prefix: str) -> DataFrame:
-    """Compute a struct once per row and add its fields, and those of its nested objects, as prefixed columns."""
-    rows = rows.selectExpr("*", f"inline(array({struct})) AS ({', '.join(prefix + name for name in layout)})")
-    for name, kind in layout.items():
+def _schema(layout: Layout, as_variants: bool = False) -> str:
+    def sql_type(kind: "str | Layout") -> str:
         if isinstance(kind, dict):
-            rows = _unpack(rows, prefix + name, kind, prefix)
-    return rows
-
+            return f"struct<{_schema(kind, as_variants)}>"
+        if as_variants:
+            return "variant"
+        return "string" if kind in (TEXT, IDENTIFIER) else kind
 
-def _fields(layout: Layout, every_kind: str | None = None) -> str:
-    return ", ".join(
-        f"{name} struct<{_fields(kind, every_kind)}>" if isinstance(kind, dict) else f"{name} {every_kind or kind}"
-        for name, kind in layout.items()
-    )
+    return ", ".join(f"{name} {sql_type(kind)}" for name, kind in layout.items())
 
 
 def _is_settled(layout: Layout) -> str:
-    """The plain reading is final if nothing failed and its objects use up the closing braces, the last at the end."""
-    nested = [f"_plain_{name} IS NOT NULL" for name, kind in layout.items() if isinstance(kind, dict)]
-    nothing_follows = rf"payload RLIKE r'\A{_THROUGH_CLOSING_BRACE * (1 + len(nested))}[ \t\r\n]*+\z'"
-    return f"({' AND '.join(['_plain_unread IS NULL', *nested, nothing_follows])}) IS TRUE"
-
-
-def _read_between_guards(layout: Layout) -> str:
+    """The plain reading is final if nothing failed, no text is in doubt, and its objects' last brace ends it all."""
+    nested = [f"plain.{name} IS NOT NULL" for name, kind in layout.items() if isinstance(kind, dict)]
+    before_last_brace = f"octet_length(substring_index(payload, '}}', {1 + len(nested)}))"
+    tests = [
+        "plain._unread IS NULL",
+        *nested,
+        rf"string(substring(binary(payload), {before_last_brace} + 1)) IN ('}}', '}}\n', '}}\r\n')",
+    ]
+    for _, value, kind in _leaves(layout, "plain"):
+        is_string = f"{value} IS NULL OR {value} NOT RLIKE r'{_OTHER_TYPES_AS_TEXT}'"
+        if kind == TEXT:
+            tests.append(f"({is_string})")
+        elif kind == IDENTIFIER:
+            tests.append(f"({value} RLIKE r'{_INTEGER}' OR {is_string})")
+    return " AND ".join(tests)
+
+
+def _read_carefully(layout: Layout) -> str:
     """Read the payload as the middle of three list items, so that anything after its first object shows.
 
     The outer items hold the payload's hash, which the payload cannot forge.
     """
     guard = f"""'{{"_guard":', {_GUARD}, '}}'"""
     framed = f"""concat('{{"parts":[', {guard}, ',', payload, ',', {guard}, ']}}')"""
-    schema = f"parts array<struct<{_fields(layout, 'variant')}, _guard string>>, _unread string"
-    return f"from_json({framed}, '{schema}', {_OPTIONS})"
-
+    schema = f"parts array<struct<{_schema(layout, as_variants=True)}, _guard string>>, _unread string"
+    is_intact = (
+        "frame._unread IS NULL AND size(frame.parts) = 3"
+        f" AND get(frame.parts, 0)._guard = {_GUARD} AND get(frame.parts, 2)._guard = {_GUARD}"
+    )
+    frames = f"array(from_json({framed}, '{schema}', {_OPTIONS}))"
+    objects = f"transform({frames}, frame -> IF({is_intact}, frame.parts[1], NULL))"
 
-def _typed(variant: str, kind: str) -> str:
-    """SQL for a variant's value, null unless its JSON type is the one that ``kind`` stands for."""
-    if kind == "variant":
-        return variant
-    number = r"(BIGINT|DOUBLE|DECIMAL\([0-9,]+\))"
-    json_type = {"bigint": "BIGINT", "int": "BIGINT", "double": number, "array<double>": f"ARRAY<({number}|VOID)>"}
-    return f"IF(schema_of_variant({variant}) RLIKE r'^{json_type[kind]}$', try_cast({variant} AS {kind}), NULL)"
+    values, mistyped = {}, {}
+    for name, variant, kind in _leaves(layout, "found"):
+        values[name] = _typed(name, variant, kind)
+        mistyped[name] = f"{variant} IS NOT NULL AND NOT is_variant_null({variant}) AND {values[name]} IS NULL"
+    reading = struct_of(well_formed="found IS NOT NULL", **values, mistyped=all_matches(mistyped))
+    return f"transform({objects}, found -> {reading})[0]"
 
 
-def _present(value: str, kind: str) -> str:
-    return f"{value} IS NOT NULL" + (f" AND NOT is_variant_null({value})" if kind == "variant" else "")
+def _typed(name: str, variant: str, kind: str) -> str:
+    """SQL for a variant's value, null unless its JSON type is the one that ``kind`` stands for."""
+    json_type = f"schema_of_variant({variant})"
+    if kind == TEXT:
+        return f"IF({json_type} = 'STRING', string({variant}), NULL)"
+    if kind == IDENTIFIER:
+        # A variant does not tell an integer beyond 64 bits from a fraction, so the digits come from the payload.
+        as_written = f"from_json(payload, '{name} string', {_OPTIONS}).{name}"
+        return f"IF({json_type} = 'STRING', string({variant}), regexp_substr({as_written}, r'{_INTEGER}'))"
+    return f"IF({json_type} RLIKE r'^{_VARIANT_TYPES[kind]}$', try_cast({variant} AS {kind}), NULL)"

@@ -12,7 +12,7 @@ from cardwarden.operators.profiles import IS_ALERT, IS_NORMAL, history_rows
 from cardwarden.operators.validation import accepted, refused
 from cardwarden.plans.actions import cached, run_together
 from cardwarden.plans.reshape import repeat_rows
-from cardwarden.schemas import EVIDENCE, HISTORY, casts, ddl
+from cardwarden.schemas import HISTORY, casts, ddl
 from cardwarden.sources.tables import Sink, Table, replace_partitions
 
 ROWS_PER_FILE = 20_000_000
@@ -39,7 +39,7 @@ def repair(verdict_messages: DataFrame, history: Table, quarantine: Sink, batch_
 
     ``batch_key`` names this repair; a repair that is given further verdicts needs a new one.
     """
-    with cached(read_storable_verdicts(verdict_messages).drop(*EVIDENCE)) as checked:
+    with cached(read_storable_verdicts(verdict_messages)) as checked:
         copies = count_copies(history_rows(accepted(checked)), history.read())
         lacking = copies.where("in_feed > in_table").selectExpr(*HISTORY, "in_feed - in_table AS n_lacking")
         run_together(

@@ -2,8 +2,8 @@
 
 Each profile depends on earlier verdicts, so every card has one step that must run in order. Spark first does all
 that needs no profile and reduces each window to the few rows that might still prove normal: fewer than
-``freq_rows``, and none if a window rule fires. A card's ordered work is thus bounded by the clock, at one short row
-per window, however many payments it has. Those rows are sorted on disk and streamed through ``profile_walk``.
+``freq_rows``, and only a placeholder if a window rule fires. A card's ordered work is thus bounded by the clock,
+however many payments it has. Those rows are sorted on disk and streamed through ``profile_walk``.
 """
 
 from functools import partial
@@ -13,24 +13,17 @@ from pyspark.sql import DataFrame
 
 from cardwarden.config import DEFAULT_THRESHOLDS, Thresholds
 from cardwarden.functions.columns import struct_of
+from cardwarden.functions.numbers import whole_units
 from cardwarden.operators import profile_walk
 from cardwarden.operators.profiles import AVERAGED
 from cardwarden.operators.rules import RULES, RuleBook
 from cardwarden.operators.scoring import score
-from cardwarden.operators.windows import CARD_WINDOW, CardWindows
-from cardwarden.schemas import HISTORY, PROFILE, STORED_DECIMALS, ddl
+from cardwarden.operators.windows import CardWindows
+from cardwarden.schemas import PROFILE, STORED_DECIMALS
 
 # The walk travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(profile_walk)
 
-WINDOW_PROFILE = {
-    "card_id": "bigint",
-    "window_start": "timestamp",
-    "n_rows": "bigint",
-    "n_added": "bigint",
-    "n_normal": "bigint",
-    **PROFILE,
-}
 _UNITS = {column: 10**scale for column, (_, scale) in STORED_DECIMALS.items()}
 
 
@@ -44,8 +37,10 @@ def window_profiles(
     steps = _undecided_rows(windows, thresholds)
     if states is not None:
         steps = steps.unionByName(_opening_steps(states), allowMissingColumns=True)
-    ordered = steps.repartition("card_id").sortWithinPartitions(*CARD_WINDOW)
-    return ordered.mapInArrow(partial(profile_walk.walk, vars(thresholds), _UNITS), ddl(WINDOW_PROFILE))
+    ordered = steps.repartition("card_id").sortWithinPartitions("card_id", "window_micros", "position").drop("position")
+    seen = ordered.mapInArrow(partial(profile_walk.walk, vars(thresholds), _UNITS), profile_walk.SEEN_DDL)
+    window_start = "timestamp_micros(window_micros) AS window_start"
+    return seen.selectExpr("card_id", window_start, "n_rows", "n_added", "n_normal", *PROFILE)
 
 
 def score_with_feedback(
@@ -56,24 +51,27 @@ def score_with_feedback(
 
 
 def _undecided_rows(windows: CardWindows, thresholds: Thresholds) -> DataFrame:
-    """One row per window with its ``candidates``: the raw values for the rules, and the stored ones for the sums."""
+    """Each window's first row and those that only a profile could flag, raw for the rules and stored for the sums."""
     book = RuleBook(thresholds)
-    profile_free = [rule for rule in RULES if not rule.uses_profile]
-    whole_window_flagged = " OR ".join(book.hit(rule.name) for rule in profile_free if rule.row_test is None)
-    candidate = struct_of(
-        already_hit=" OR ".join(book.hit(rule.name) for rule in profile_free if rule.row_test),
-        **{column: column for column in ("amount", "location_1", "location_2", "card_limit")},
-        **{f"stored_{column}": f"bigint(CAST({column} AS {HISTORY[column]}) * {unit})" for column, unit in _UNITS.items()},
-    )
-    columns = {
+    findings = {
         "avg_diffs": book.statistic("avg_diffs"),
-        "candidates": f"IF({whole_window_flagged}, array(), {book.small_window(candidate)})",
+        "is_flagged": " OR ".join(book.flag(rule.name) for rule in RULES if not rule.uses_profile),
+        "is_first": "previous IS NULL",
     }
-    return windows.per_window(book, columns)
+    raw = ("card_id", "position", "n_rows", "amount", "location_1", "location_2", "card_limit")
+    rows = windows.per_row(book, [*raw, "window_start", "transaction_time"], findings)
+    return rows.where("is_first OR NOT is_flagged").selectExpr(
+        *raw,
+        "avg_diffs",
+        "int(is_flagged) AS is_flagged",
+        "unix_micros(window_start) AS window_micros",
+        *(f"{whole_units(name, *digits)} AS stored_{name}" for name, digits in STORED_DECIMALS.items()),
+        "string(NULL) AS opening",
+    )
 
 
 def _opening_steps(states: DataFrame) -> DataFrame:
-    """Each card's starting state in whole units. Having no ``window_start``, it sorts before the card's windows."""
+    """Each card's starting state in whole units, as JSON. Having no window, it sorts before the card's windows."""
 
     def in_units(value: str, column: str) -> str:
         return f"CAST({value} * {_UNITS[column]} AS DECIMAL(38,0))"
@@ -87,4 +85,4 @@ def _opening_steps(states: DataFrame) -> DataFrame:
         last_time=in_units("latest.transaction_time", "transaction_time"),
         last_limit="latest.card_limit",
     )
-    return states.selectExpr("card_id", f"{opening} AS opening")
+    return states.selectExpr("card_id", f"to_json({opening}, map('ignoreNullFields', 'true')) AS opening")

@@ -8,10 +8,11 @@ are ``malformed`` (not exactly one JSON object), ``missing`` (absent or null) an
 from pyspark.sql import DataFrame
 
 from cardwarden.functions.clock import FIRST_MILLISECOND, LAST_MILLISECOND, truncated_instant
-from cardwarden.functions.columns import extend, extend_once, first_match
+from cardwarden.functions.columns import extend, first_match
 from cardwarden.functions.numbers import is_finite, truncates_into
-from cardwarden.functions.strict_json import json_identifier, json_text, read_objects
+from cardwarden.functions.strict_json import IDENTIFIER, TEXT, read_objects
 from cardwarden.operators.validation import accepted, also_refuse, first_fault, is_sound
+from cardwarden.plans.sizes import spread
 from cardwarden.schemas import (
     EVENT,
     EVIDENCE,
@@ -30,7 +31,7 @@ _VERDICT_TEXTS = ("anomaly_name", "anomaly")
 def read_card_messages(messages: DataFrame) -> DataFrame:
     """Read messages for the detector, which needs all seven fields as unquoted, finite and storable numbers."""
     faults = {field: _fault(field, is_sound(field)) for field in EVENT}
-    return _judge(read_objects(messages, EVENT), faults).select(*messages.columns, *EVENT, "reason", "field")
+    return read_objects(spread(messages), EVENT).selectExpr(*messages.columns, *EVENT, *_fault_columns(faults))
 
 
 def decode_transactions(messages: DataFrame) -> DataFrame:
@@ -39,32 +40,28 @@ def decode_transactions(messages: DataFrame) -> DataFrame:
     return accepted(read_card_messages(messages)).selectExpr(*TRANSACTION, event_time)
 
 
-def read_verdict_messages(messages: DataFrame) -> DataFrame:
-    """Read published verdicts. Label and flag may be any text; unusable evidence becomes null and is no fault."""
-    rows = read_objects(messages, {**dict.fromkeys(_VERDICT_TEXTS, "variant"), "event": EVENT, **EVIDENCE})
-    rows = extend_once(rows, **{f"_{name}": json_text(name) for name in _VERDICT_TEXTS})
-    usable = {name: is_finite(name) for name, kind in EVIDENCE.items() if kind == "double"}
-    usable["amounts_window"] = (
-        "size(amounts_window) = 0 OR sort_array(amounts_window)[0] > double('-inf')"
-        " AND array_max(amounts_window) < double('inf')"
-    )
-    rows = extend(
-        rows,
-        **{name: f"_{name}" for name in _VERDICT_TEXTS},
-        **{name: f"IF({condition}, {name}, NULL)" for name, condition in usable.items()},
-    )
+def read_verdict_messages(messages: DataFrame, with_evidence: bool = True) -> DataFrame:
+    """Read published verdicts. Label and flag may be any text; unusable evidence becomes null and is no fault.
+
+    Spark cannot prune what a JSON reader parses, so a caller that needs no evidence saves time by saying so.
+    """
+    evidence = EVIDENCE if with_evidence else {}
+    rows = read_objects(spread(messages), {**dict.fromkeys(_VERDICT_TEXTS, TEXT), "event": EVENT, **evidence})
+    usable = [f"IF({_is_usable_evidence(name, kind)}, {name}, NULL) AS {name}" for name, kind in evidence.items()]
     faults = {field: _fault(field, is_sound(field)) for field in (*_VERDICT_TEXTS, *EVENT)}
-    return _judge(rows, faults).select(*messages.columns, *_VERDICT_TEXTS, *EVENT, *EVIDENCE, "reason", "field")
+    return rows.selectExpr(*messages.columns, *_VERDICT_TEXTS, *EVENT, *usable, *_fault_columns(faults))
 
 
 def read_storable_verdicts(messages: DataFrame) -> DataFrame:
-    """Read verdict messages for the history, which also refuses every flag but exactly Y or N."""
-    return also_refuse(read_verdict_messages(messages), "anomaly NOT IN ('Y', 'N')", "anomaly", "bad_value")
+    """Read verdict messages for the history, which keeps no evidence and refuses every flag but exactly Y or N."""
+    verdicts = read_verdict_messages(messages, with_evidence=False)
+    return also_refuse(verdicts, "anomaly NOT IN ('Y', 'N')", "anomaly", "bad_value")
 
 
-def decode_verdicts(messages: DataFrame) -> DataFrame:
+def decode_verdicts(messages: DataFrame, with_evidence: bool = True) -> DataFrame:
     """The readable verdicts as flat rows of label, flag, transaction and evidence."""
-    return accepted(read_verdict_messages(messages)).select(*VERDICT)
+    columns = [name for name in VERDICT if with_evidence or name not in EVIDENCE]
+    return accepted(read_verdict_messages(messages, with_evidence)).select(*columns)
 
 
 def read_ingested_transactions(messages: DataFrame) -> DataFrame:
@@ -79,7 +76,7 @@ def read_counter_messages(messages: DataFrame) -> DataFrame:
 
 def encode_transactions(transactions: DataFrame) -> DataFrame:
     """Add ``payload``, the seven fields as a JSON object. No double loses precision."""
-    return extend(transactions, payload=f"to_json({_EVENT_STRUCT})")
+    return extend(spread(transactions), payload=f"to_json({_EVENT_STRUCT})")
 
 
 def encode_verdicts(verdicts: DataFrame) -> DataFrame:
@@ -90,32 +87,40 @@ def encode_verdicts(verdicts: DataFrame) -> DataFrame:
 
 def _read_declared(messages: DataFrame, table: Schema) -> DataFrame:
     """Read messages into a table's types. Text columns are required ids; the others are optional numbers."""
-    ids = [name for name, kind in table.items() if kind == "string"]
-    rows = read_objects(messages, {name: "variant" if name in ids else "double" for name in table})
-    rows = extend_once(rows, **{f"_{name}": _converted(name, kind) for name, kind in table.items()})
-    rows = extend(rows, **{name: f"_{name}" for name in table})
-    faults = {name: _fault(name, f"{name} IS NOT NULL", required=name in ids) for name in table}
-    return _judge(rows, faults).select(*messages.columns, *table, "reason", "field")
-
-
-def _converted(name: str, kind: str) -> str:
-    """SQL for a field in its column's type, null if it does not fit. Whole numbers are cut off toward zero."""
+    layout = {name: IDENTIFIER if kind == "string" else "double" for name, kind in table.items()}
+    values, faults = [], {}
+    for name, kind in table.items():
+        fits = _fits_column(name, kind)
+        converted = truncated_instant(name) if kind == "timestamp" else f"CAST({name} AS {kind})"
+        values.append(f"IF({fits}, {converted}, NULL) AS {name}")
+        faults[name] = _fault(name, fits, required=kind == "string")
+    return read_objects(spread(messages), layout).selectExpr(*messages.columns, *values, *_fault_columns(faults))
+
+
+def _fits_column(name: str, kind: str) -> str:
+    """SQL that is true if a field fits its column's type. Whole numbers are cut off toward zero."""
     if kind == "string":
-        text = json_identifier(name)
-        return f"IF(length({text}) <= {TEXT_WIDTHS[name]}, {text}, NULL)"
+        return f"length({name}) <= {TEXT_WIDTHS[name]}"
     if kind == "timestamp":
-        return f"IF({truncates_into(name, FIRST_MILLISECOND, LAST_MILLISECOND)}, {truncated_instant(name)}, NULL)"
-    fits = truncates_into(name, -(2**31), 2**31 - 1) if kind == "int" else is_sound(name)
-    return f"IF({fits}, CAST({name} AS {kind}), NULL)"
+        return truncates_into(name, FIRST_MILLISECOND, LAST_MILLISECOND)
+    return truncates_into(name, -(2**31), 2**31 - 1) if kind == "int" else is_sound(name)
+
+
+def _is_usable_evidence(name: str, kind: str) -> str:
+    if kind != "array<double>":
+        return is_finite(name) if kind == "double" else "true"
+    # Nulls sort first and NaN last, so the two ends speak for the whole list.
+    return f"size({name}) = 0 OR {is_finite(f'sort_array({name})[0]')} AND {is_finite(f'array_max({name})')}"
 
 
 def _fault(field: str, is_usable: str, required: bool = True) -> str:
-    cases = {"missing": f"NOT has_{field}"} if required else {}
-    return first_match(cases | {"bad_value": f"has_{field} AND ({is_usable}) IS NOT TRUE"})
+    cases = {"bad_value": f"IF({field} IS NULL, array_contains(mistyped, '{field}'), NOT ({is_usable}))"}
+    return first_match(cases | {"missing": f"{field} IS NULL"} if required else cases)
 
 
-def _judge(rows: DataFrame, faults: dict[str, str]) -> DataFrame:
+def _fault_columns(faults: dict[str, str]) -> list[str]:
     fault = first_fault(faults)
-    return extend(
-        rows, reason=f"IF(well_formed, {fault['reason']}, 'malformed')", field=f"IF(well_formed, {fault['field']}, NULL)"
-    )
+    return [
+        f"IF(well_formed, {fault['reason']}, 'malformed') AS reason",
+        f"IF(well_formed, {fault['field']}, NULL) AS field",
+    ]

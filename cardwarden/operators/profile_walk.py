@@ -1,108 +1,103 @@
 """The ordered step of ``feedback``, which runs inside Spark tasks: carry a card's profile from window to window.
 
 It holds one Arrow batch and one card's sums at a time. It only decides which rows train the profile; labels and
-evidence come from the SQL in ``rules``, whose four profile tests ``RunningProfile.learn`` must agree with.
+evidence come from the SQL in ``rules``, whose four profile tests ``_walk_card`` must agree with.
 """
 
+import json
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, groupby, islice
 from math import inf
+from operator import itemgetter
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 
-_RAW = ("already_hit", "amount", "location_1", "location_2", "card_limit")
-_STORED = ("stored_amount", "stored_location_1", "stored_location_2", "stored_transaction_time")
-_SEEN = pa.schema(
-    [("n_added", pa.int64()), ("n_normal", pa.int64())]
-    + [(name, pa.float64()) for name in ("avg_amount", "avg_loc1", "avg_loc2", "avg_time", "last_limit")]
+ROWS_PER_BATCH = 10_000
+
+# A profile state in whole numbers of the history's smallest units, so that sums are exact.
+_COLD_STATE = {
+    **dict.fromkeys(("n_normal", "n_amount", "n_loc1", "n_loc2", "n_time", "sum_amount", "sum_loc1", "sum_loc2"), 0),
+    "first_time": inf,
+    "last_time": -inf,
+    "last_limit": -inf,
+}
+_SEEN = np.dtype(
+    [(name, np.int64) for name in ("card_id", "window_micros", "n_rows", "n_added", "n_normal")]
+    + [(name, np.float64) for name in ("avg_amount", "avg_loc1", "avg_loc2", "avg_time", "last_limit")]
 )
+SEEN_DDL = ", ".join(f"{name} {'bigint' if _SEEN[name] == np.int64 else 'double'}" for name in _SEEN.names)
 
 
-@dataclass
-class RunningProfile:
-    """A profile state in whole numbers of the history's smallest units, so that sums are exact."""
-
-    units: dict[str, int]
-    n_normal: int = 0
-    n_amount: int = 0
-    n_loc1: int = 0
-    n_loc2: int = 0
-    n_time: int = 0
-    sum_amount: int = 0
-    sum_loc1: int = 0
-    sum_loc2: int = 0
-    first_time: float = inf
-    last_time: float = -inf
-    last_limit: float = -inf
-
-    def learn(self, rows: Iterable[tuple], n_rows: int, avg_diffs: float, limits: SimpleNamespace) -> tuple:
-        """Add a window's normal rows. Returns their number, followed by the profile that judged them."""
-        units, n_before = self.units, self.n_normal
-        avg_amount = _mean(self.sum_amount, self.n_amount, units["amount"])
-        avg_loc1 = _mean(self.sum_loc1, self.n_loc1, units["location_1"])
-        avg_loc2 = _mean(self.sum_loc2, self.n_loc2, units["location_2"])
-        avg_time = _mean(self.last_time - self.first_time, self.n_time - 1, units["transaction_time"])
-        last_limit = 0.0 if self.last_limit == -inf else float(self.last_limit)
+def walk(thresholds: dict, units: dict[str, int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn steps, sorted by card, window and position, into the profile that each window sees."""
+    limits, unit = SimpleNamespace(**thresholds), SimpleNamespace(**units)
+    steps = chain.from_iterable(map(_steps_of, batches))
+    seen = chain.from_iterable(_walk_card(own, limits, unit) for _, own in groupby(steps, itemgetter(0)))
+    while len(windows := np.fromiter(islice(seen, ROWS_PER_BATCH), _SEEN)):
+        yield pa.record_batch({name: windows[name] for name in _SEEN.names})
+
+
+def _steps_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+    def values(*names: str) -> Iterator[tuple]:
+        return zip(*(batch[name].fill_null(0).to_numpy().tolist() for name in names))
+
+    return zip(
+        batch["card_id"].to_numpy().tolist(),
+        values("window_micros", "n_rows", "avg_diffs"),
+        values("is_flagged", "amount", "location_1", "location_2", "card_limit"),
+        values("stored_amount", "stored_location_1", "stored_location_2", "stored_transaction_time"),
+        batch["opening"].to_numpy(zero_copy_only=False).tolist(),
+    )
+
+
+def _walk_card(steps: Iterator[tuple], limits: SimpleNamespace, unit: SimpleNamespace) -> Iterator[tuple]:
+    card_id, *_, opening = first_step = next(steps)
+    if opening is None:
+        opening, steps = "{}", chain([first_step], steps)
+    state = SimpleNamespace(**_COLD_STATE | json.loads(opening))
+
+    n_new = 0
+    for (start, n_rows, avg_diffs), rows in groupby(steps, itemgetter(1)):
+        n_before = n_new
+        avg_amount = _mean(state.sum_amount, state.n_amount + n_new, unit.amount)
+        avg_loc1 = _mean(state.sum_loc1, state.n_loc1 + n_new, unit.location_1)
+        avg_loc2 = _mean(state.sum_loc2, state.n_loc2 + n_new, unit.location_2)
+        avg_time = _mean(state.last_time - state.first_time, state.n_time + n_new - 1, unit.transaction_time)
+        last_limit = 0 if state.last_limit == -inf else state.last_limit
 
         ceiling = limits.value_multiple * avg_amount if avg_amount > 0 else inf
         reach = limits.geo_degrees if avg_loc1 and avg_loc2 else inf
         is_quick = n_rows >= limits.quick_run_rows and avg_diffs < limits.quick_gap_share * avg_time
-        for (already_hit, amount, loc1, loc2, card_limit), stored in rows:
-            is_hit = (
-                already_hit
+        for _, _, (is_flagged, amount, loc1, loc2, card_limit), stored, _ in rows:
+            if not (
+                is_flagged
                 or amount > ceiling
-                or max(abs(loc1 - avg_loc1), abs(loc2 - avg_loc2)) > reach
+                or abs(loc1 - avg_loc1) > reach
+                or abs(loc2 - avg_loc2) > reach
                 or (is_quick and limits.near_limit_share * card_limit < amount < card_limit)
                 or (0 != last_limit < card_limit and limits.raised_limit_share * card_limit < amount < card_limit)
-            )
-            if not is_hit:
-                self._add(*stored, card_limit)
+            ):
+                _add_row(state, stored, card_limit)
+                n_new += 1
             elif limits.sticky:
                 break
-        return self.n_normal - n_before, n_before, avg_amount, avg_loc1, avg_loc2, avg_time, last_limit
-
-    def _add(self, amount: int, loc1: int, loc2: int, time: int, card_limit: int) -> None:
-        self.n_normal += 1
-        self.n_amount, self.sum_amount = self.n_amount + 1, self.sum_amount + amount
-        self.n_loc1, self.sum_loc1 = self.n_loc1 + 1, self.sum_loc1 + loc1
-        self.n_loc2, self.sum_loc2 = self.n_loc2 + 1, self.sum_loc2 + loc2
-        self.n_time, self.first_time = self.n_time + 1, min(self.first_time, time)
-        self.last_time, self.last_limit = max((self.last_time, self.last_limit), (time, card_limit))
+        profile = avg_amount, avg_loc1, avg_loc2, avg_time, last_limit
+        yield card_id, start, n_rows, n_new - n_before, state.n_normal + n_before, *profile
 
 
-def walk(thresholds: dict, units: dict[str, int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn steps, sorted by card and window, into the profile that each window sees."""
-    limits = SimpleNamespace(**thresholds)
-    current_card, profile = None, None
-    for batch in batches:
-        windows = batch.filter(batch["window_start"].is_valid())
-        candidates = windows["candidates"].flatten()
-        rows = zip(_tuples(candidates.field, _RAW), _tuples(candidates.field, _STORED))
-        n_candidates = windows["candidates"].value_lengths().to_numpy().tolist()
-        facts = zip(n_candidates, _tuples(windows.column, ("n_rows", "avg_diffs")))
-        openings = iter(batch["opening"].drop_null().to_pylist() if len(windows) < len(batch) else ())
-
-        seen = []
-        is_opening = batch["window_start"].is_null().to_numpy(zero_copy_only=False).tolist()
-        for card, opens in zip(batch["card_id"].to_numpy().tolist(), is_opening):
-            if card != current_card:
-                known = {name: int(value) for name, value in next(openings).items() if value is not None} if opens else {}
-                current_card, profile = card, RunningProfile(units, **known)
-            if not opens:
-                count, (n_rows, avg_diffs) = next(facts)
-                seen.append(profile.learn(list(islice(rows, count)), n_rows, avg_diffs, limits))
-        if seen:
-            keys = [windows["card_id"].cast(pa.int64()), windows["window_start"], windows["n_rows"]]
-            values = [pa.array(column, kind) for column, kind in zip(zip(*seen), _SEEN.types)]
-            yield pa.record_batch(keys + values, names=["card_id", "window_start", "n_rows", *_SEEN.names])
+def _add_row(state: SimpleNamespace, stored: tuple[int, int, int, int], card_limit: int) -> None:
+    amount, loc1, loc2, time = stored
+    state.sum_amount += amount
+    state.sum_loc1 += loc1
+    state.sum_loc2 += loc2
+    if time < state.first_time:
+        state.first_time = time
+    if time > state.last_time or (time == state.last_time and card_limit > state.last_limit):
+        state.last_time, state.last_limit = time, card_limit
 
 
 def _mean(total: float, count: int, unit: int) -> float:
     """The same two roundings as ``functions.numbers.exact_mean``, so that both give the same double."""
-    return float(total) / (count * float(unit)) if count > 0 else 0.0
-
-
-def _tuples(column_of, names: Iterable[str]) -> Iterator[tuple]:
-    return zip(*(column_of(name).to_numpy(zero_copy_only=False).tolist() for name in names))
+    return total / (count * float(unit)) if count > 0 else 0.0

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.columns import extend
+from cardwarden.plans.sizes import estimated_bytes
 
 MIN_PART_ROWS_SETTING = "spark.cardwarden.minPartRows"
 DEFAULT_MIN_PART_ROWS = 25_000
@@ -50,7 +51,7 @@ class HotKeys:
         spark, types = rows.sparkSession, dict(rows.dtypes)
         key_types = [{key: types[key] for key in keys} for keys in groupings]
         min_part_rows = int(spark.conf.get(MIN_PART_ROWS_SETTING, str(DEFAULT_MIN_PART_ROWS)))
-        if _estimated_bytes(rows) <= min_part_rows * _GENEROUS_ROW_BYTES:
+        if estimated_bytes(rows) <= min_part_rows * _GENEROUS_ROW_BYTES:
             return [cls(keys, {}, min_part_rows) for keys in key_types]
 
         *sizes, whole_table = _largest_groups(rows, [*map(_fingerprint, key_types), "0L"], min_part_rows)
@@ -97,11 +98,6 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     return HotKeys.find(rows, keys).join(rows, lookup, spread_by, how).drop("salt")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark itself decides on broadcasts. It is huge for an input of unknown size."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _largest_groups(rows: DataFrame, fingerprints: list[str], min_part_rows: int) -> list[dict[int, float]]:
     """For each SQL fingerprint, the estimated rows of its commonest values, largest first."""
     rate = min(1.0, SAMPLED_ROWS_PER_PART / min_part_rows)

@@ -39,6 +39,6 @@ def windows(spark: SparkSession, folder: str) -> CardWindows:
     return CardWindows(transactions(spark, folder))
 
 
-def verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def verdicts(spark: SparkSession, folder: str, with_evidence: bool = False) -> DataFrame:
     """The published verdicts that can be read."""
-    return decode_verdicts(table(spark, folder, "verdict_messages"))
+    return decode_verdicts(table(spark, folder, "verdict_messages"), with_evidence)

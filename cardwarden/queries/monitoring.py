@@ -78,4 +78,4 @@ def counter_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def verdict_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The published verdicts whose label, flag or evidence breaks the format."""
-    return feed_health.audit_verdicts(inputs.verdicts(spark, folder))
+    return feed_health.audit_verdicts(inputs.verdicts(spark, folder, with_evidence=True))

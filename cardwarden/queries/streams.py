@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwarden.functions.columns import extend, named
+from cardwarden.functions.columns import named
 from cardwarden.operators.messages import decode_verdicts
 from cardwarden.plans.scratch import save, scratch_folder
 from cardwarden.queries import inputs
@@ -37,6 +37,9 @@ class _Run:
     def topic(self, name: str) -> FolderTopic:
         return FolderTopic(self.spark, f"{self.work}/{name}")
 
+    def published(self, topic: str) -> DataFrame:
+        return decode_verdicts(self.topic(topic).read(), with_evidence=False)
+
     def detector(self, source: Feed, wall_clock: bool = False) -> Detector:
         verdicts, history = self.topic("verdicts"), self.table("history", HISTORY)
         return Detector(self.spark, source, verdicts, history, self.quarantine, self.job_folder, wall_clock=wall_clock)
@@ -53,7 +56,7 @@ def score_stream(spark: SparkSession, folder: str) -> DataFrame:
     detector = run.detector(run.feed("card_messages"))
     detector.learn_from(inputs.history(spark, folder))
     detector.finish()
-    return decode_verdicts(run.topic("verdicts").read()).select(*_LABEL)
+    return run.published("verdicts").select(*_LABEL)
 
 
 def score_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +85,7 @@ def score_wall_clock(spark: SparkSession, folder: str) -> DataFrame:
     detector = run.detector(run.feed("card_messages"), wall_clock=True)
     detector.learn_from(inputs.history(spark, folder))
     detector.run_until_idle()
-    return decode_verdicts(run.topic("verdicts").read()).select(*_LABEL, "arrived_at")
+    return run.published("verdicts").select(*_LABEL, "arrived_at")
 
 
 def detect_and_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,10 +146,9 @@ def split_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     run = _Run(spark, folder)
     alerts, normal = run.topic("alerts"), run.table("normal", VERDICT)
     VerdictSplitter(spark, run.feed("verdict_messages"), alerts, normal, run.quarantine, run.job_folder).catch_up()
-    both = extend(decode_verdicts(alerts.read()), destination="'alerts'").union(
-        extend(normal.read(), destination="'normal'")
-    )
-    return both.select("seq", "destination", "anomaly_name", "card_id", "amount", "transaction_time")
+    shown = ("anomaly_name", "card_id", "amount", "transaction_time")
+    to_alerts = run.published("alerts").selectExpr("seq", "'alerts' AS destination", *shown)
+    return to_alerts.union(normal.read().selectExpr("seq", "'normal' AS destination", *shown))
 
 
 def stream_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:

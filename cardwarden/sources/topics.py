@@ -5,6 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwarden.plans.sizes import spread
 from cardwarden.schemas import MESSAGE, Schema, ddl
 from cardwarden.sources.folders import Folder
 from cardwarden.sources.tables import FolderTable
@@ -57,7 +58,9 @@ class FolderTopic(FolderTable):
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         rows = reader.parquet(self._watched_path())
         last_skipped = self._last_skipped(job_folder) if self.start == "latest" else None
-        return rows if last_skipped is None else rows.where(f"seq > {last_skipped}")
+        if last_skipped is not None:
+            rows = rows.where(f"seq > {last_skipped}")
+        return spread(rows, like=self.read()) if "payload" in self.schema else rows
 
     def _watched_path(self) -> str:
         """A file stream takes a folder or a pattern, so a single file is given as a pattern that matches just it."""

@@ -25,9 +25,11 @@ LABEL_RATE = {"window_start": "timestamp", **LABEL_TOTAL, "n_alerts": "bigint",
 class VerdictJob(MessageJob):
     """A job on the verdict feed."""
 
+    needs_evidence = False
+
     def read(self, messages: DataFrame) -> DataFrame:
         """Decode verdicts."""
-        return read_verdict_messages(messages)
+        return read_verdict_messages(messages, self.needs_evidence)
 
 
 class Monitor(VerdictJob):
@@ -36,6 +38,8 @@ class Monitor(VerdictJob):
     An alert whose label is not one of the alert labels in ``labels`` is refused.
     """
 
+    needs_evidence = True
+
     def __init__(self, spark: SparkSession, source: Feed, labels: DataFrame, quarantine: Sink | None, folder: str) -> None:
         super().__init__(spark, source, quarantine, folder)
         self.labels = labels
@@ -132,6 +136,8 @@ class ProfileKeeper(VerdictJob):
 class VerdictSplitter(VerdictJob):
     """Publish the alerts, with their evidence, to a feed of their own, and append all other verdicts to a table."""
 
+    needs_evidence = True
+
     def __init__(
         self, spark: SparkSession, source: Feed, alerts: Sink, normal: Sink, quarantine: Sink | None, folder: str
     ) -> None:

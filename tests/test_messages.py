@@ -8,6 +8,7 @@ from random import Random
 
 import pytest
 
+from cardwarden.functions.numbers import whole_units
 from cardwarden.jobs.intake import sort_transactions
 from cardwarden.operators import messages
 from cardwarden.operators.profiles import history_rows
@@ -81,10 +82,20 @@ def test_a_verdict_needs_two_texts_and_a_sound_event(spark):
     assert [row.seq for row in messages.decode_verdicts(payloads(spark, texts)).collect()] == [0]
 
 
+def test_a_text_that_looks_like_another_type_is_told_from_that_type(spark):
+    verdict = f'{{"anomaly_name": "none", "anomaly": "N", "event": {SOUND}}}'
+    lookalikes = ["7", "-0", "1e5", "1e999", "true", "false", "NaN", "-Infinity", "[1]", "[]", "{}", "9" * 60]
+    texts = [with_extra(f'"anomaly": {value}', verdict) for value in (*map(json.dumps, lookalikes), *lookalikes)]
+    assert [row.anomaly for row in messages.decode_verdicts(payloads(spark, texts)).orderBy("seq").collect()] == lookalikes
+
+
 def test_the_plain_copy_truncates_numbers_and_takes_ids_as_text(spark):
     cases = [
         ("card_id", '"tok 7"', "tok 7"),
         ("card_id", "-12", "-12"),
+        ("card_id", '"7.0"', "7.0"),
+        ("card_id", '"true"', "true"),
+        ("card_id", '""', ""),
         ("card_id", "9" * 50, "9" * 50),
         ("amount", "99.7", 99),
         ("amount", "-2147483648.9", -(2**31)),
@@ -93,7 +104,7 @@ def test_the_plain_copy_truncates_numbers_and_takes_ids_as_text(spark):
         ("transaction_time", "-0.9", datetime(1970, 1, 1, tzinfo=UTC)),
         ("transaction_time", "253402300799999.5", datetime(9999, 12, 31, 23, 59, 59, 999000, tzinfo=UTC)),
     ]
-    refusals = [("card_id", text) for text in ("null", "7.0", "true", "9" * 51, f'"{"x" * 51}"')]
+    refusals = [("card_id", text) for text in ("null", "7.0", "7e0", "NaN", "true", "9" * 51, f'"{"x" * 51}"')]
     refusals += [("amount", "2147483648"), ("amount", '"7"'), ("location_2", "1e4"), ("transaction_time", "253402300800000")]
     texts = [with_extra(f'"{field}": {text}') for field, text, *_ in cases + refusals]
     rows = dicts(messages.read_ingested_transactions(payloads(spark, texts)).orderBy("seq"))
@@ -111,7 +122,10 @@ def test_doubles_survive_publishing_and_are_rounded_from_their_shortest_form(spa
     published = messages.encode_transactions(frame(spark, rows)).select("seq", "arrived_at", "payload")
     decoded = messages.decode_transactions(published).orderBy("seq")
     assert [event_of(row) for row in dicts(decoded)] == [event_of(row) for row in rows]
-    assert dicts(history_rows(decoded.selectExpr("*", "'N' AS anomaly"))) == [model.as_stored(row, "N") for row in rows]
+    stored = [model.as_stored(row, "N") for row in rows]
+    assert dicts(history_rows(decoded.selectExpr("*", "'N' AS anomaly"))) == stored
+    units = decoded.selectExpr(*(whole_units(field, *digits) for field, digits in STORED_DECIMALS.items())).collect()
+    assert units == [tuple(row[field] * 10**scale for field, (_, scale) in STORED_DECIMALS.items()) for row in stored]
 
 
 def test_validity_ends_exactly_where_rounding_would_overflow(spark):

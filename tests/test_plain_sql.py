@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from cardwarden.cli import all_queries
+from cardwarden.queries.catalog import all_queries
 from cardwarden.queries.plain_sql import stated_queries, statement
 from tests.compare import assert_matches_sql
 
