@@ -4,17 +4,22 @@ Both models are logistic regressions. Their loss has one minimum, so the fit dep
 not on how they are partitioned. Each job writes ``model`` and the held-out ``quality`` under its output folder.
 """
 
+import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardwarden.functions.columns import extend, named
+from cardwarden.learning.features import feature_names
 from cardwarden.operators.reviews import with_outcomes
 from cardwarden.plans.scratch import materialize, save
 
 _FITTING = {"regParam": 0.002, "maxIter": 40, "tol": 1e-4}
+TRAINING_ROWS_PER_TASK = 50_000
 
 # The rarest kinds beyond this many, which can only be typing errors, are never predicted.
 MAX_KINDS = 100
@@ -35,42 +40,43 @@ def learn_fraud_scores(features: DataFrame, reviews: DataFrame, output: str) ->
 
     Unless the training rows hold both outcomes there is nothing to fit, and all rows get the smoothed fraud rate.
     """
-    rows = materialize(with_outcomes(features, reviews), "features")
-    training = rows.where("NOT held_out AND is_fraud IS NOT NULL")
+    names, rows = feature_names(features), materialize(with_outcomes(features, reviews), "features")
+    training = extend(rows.where("NOT held_out AND is_fraud IS NOT NULL"), label="double(is_fraud)")
     n_rows, n_fraud = training.selectExpr("count(*)", "count_if(is_fraud)").first()
     if 0 < n_fraud < n_rows:
-        _fit(extend(training, label="double(is_fraud)"), "binomial").save(f"{output}/model")
-        scored = apply_fraud_model(rows, f"{output}/model")
+        _fit(training, names, n_rows, "binomial").save(f"{output}/model")
+        scored = apply_fraud_model(rows, names, f"{output}/model")
     else:
         scored = extend(rows, fraud_score=f"{(n_fraud + 1) / (n_rows + 2)!r}D")
     scores = save(scored.select("seq", "held_out", "is_fraud", "fraud_score"), f"{output}/scores")
     return Learned(scores, save(ranking_quality(scores.where("held_out"), "fraud_score"), f"{output}/quality"))
 
 
-def apply_fraud_model(features: DataFrame, path: str) -> DataFrame:
-    """Add ``fraud_score`` from a saved model. Its weights become one expression, which Spark compiles."""
+def apply_fraud_model(rows: DataFrame, names: Sequence[str], path: str) -> DataFrame:
+    """Add ``fraud_score`` from a model saved for the features ``names``. Its weights become one SQL expression."""
     model = LogisticRegressionModel.load(path)
-    terms = [f"{float(weight)!r}D * features[{index}]" for index, weight in enumerate(model.coefficients.toArray())]
-    return extend(features, fraud_score=f"1 / (1 + exp(-({' + '.join(terms)} + {model.intercept!r}D)))")
+    weights = model.coefficients.toArray().tolist()
+    terms = [f"{weight!r}D * double({name})" for name, weight in zip(names, weights, strict=True)]
+    return extend(rows, fraud_score=f"1 / (1 + exp(-({' + '.join(terms)} + {model.intercept!r}D)))")
 
 
 def learn_fraud_kinds(features: DataFrame, reviews: DataFrame, output: str) -> Learned:
     """Give every confirmed fraud a ``predicted_kind``. The table ``kinds`` tells what the model's classes mean."""
-    rows = materialize(with_outcomes(features, reviews).where("is_fraud"), "features")
+    names, rows = feature_names(features), materialize(with_outcomes(features, reviews).where("is_fraud"), "features")
     training = rows.where("NOT held_out AND fraud_kind IS NOT NULL")
-    commonest = training.groupBy("fraud_kind").count().orderBy(["count", "fraud_kind"], ascending=False).limit(MAX_KINDS)
-    kinds = save(commonest.selectExpr("sort_array(collect_list(fraud_kind)) AS kinds"), f"{output}/kinds")
+    by_frequency = training.groupBy("fraud_kind").count().orderBy(["count", "fraud_kind"], ascending=False)
+    classes = named(kinds="sort_array(collect_list(fraud_kind))", n_rows="sum(count)")
+    kinds, n_rows = save(by_frequency.limit(MAX_KINDS).agg(*classes), f"{output}/kinds").first()
+    known = F.lit(kinds).cast("array<string>")
 
     classified = extend(rows, prediction="0")
-    if len(kinds.first().kinds) > 1:
-        labelled = extend(training.withColumn("kinds", kinds.scalar()), label="array_position(kinds, fraud_kind) - 1D")
-        model = _fit(labelled.where("label >= 0"), "multinomial")
+    if len(kinds) > 1:
+        labelled = training.withColumn("label", F.array_position(known, F.col("fraud_kind")) - 1.0)
+        model = _fit(labelled.where("label >= 0"), names, n_rows, "multinomial")
         model.save(f"{output}/model")
-        classified = model.transform(_as_vectors(rows))
-    predictions = classified.withColumn("kinds", kinds.scalar()).selectExpr(
-        "seq", "held_out", "fraud_kind", "get(kinds, int(prediction)) AS predicted_kind"
-    )
-    predictions = save(predictions, f"{output}/predictions")
+        classified = model.transform(_with_vectors(rows, names))
+    predicted_kind = F.get(known, F.col("prediction").cast("int")).alias("predicted_kind")
+    predictions = save(classified.select("seq", "held_out", "fraud_kind", predicted_kind), f"{output}/predictions")
     quality = predictions.where("held_out AND fraud_kind IS NOT NULL").agg(
         *named(n_rows="count(*)", accuracy="try_divide(count_if(predicted_kind = fraud_kind), count(*))")
     )
@@ -95,9 +101,11 @@ def ranking_quality(rows: DataFrame, score: str) -> DataFrame:
     )
 
 
-def _fit(labelled: DataFrame, family: str) -> LogisticRegressionModel:
-    return LogisticRegression(family=family, **_FITTING).fit(_as_vectors(labelled.select("features", "label")))
+def _fit(labelled: DataFrame, names: Sequence[str], n_rows: int, family: str) -> LogisticRegressionModel:
+    """Few rows are reviewed and every iteration reads them all, so they are first packed into full partitions."""
+    packed = labelled.repartition(math.ceil(n_rows / TRAINING_ROWS_PER_TASK), "seq")
+    return LogisticRegression(family=family, **_FITTING).fit(_with_vectors(packed, names).select("features", "label"))
 
 
-def _as_vectors(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(rows["features"]))
+def _with_vectors(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(names), outputCol="features").transform(rows)

@@ -7,6 +7,9 @@ from cardwarden.functions.geo import degrees_from
 from cardwarden.operators.rules import RULE_BY_NAME, RuleBook
 from cardwarden.operators.windows import CardWindows
 
+# These identify a row and are never shown to a model.
+ROW_KEYS = ("seq", "card_id")
+
 # Measures are cut off here, so that one absurd row cannot bend a model.
 LARGEST_MEASURE = 1_000
 
@@ -28,17 +31,26 @@ def measures(book: RuleBook) -> dict[str, str]:
 
 
 def measured_transactions(windows: CardWindows, profiles: DataFrame) -> DataFrame:
-    """Each transaction's ``seq`` and ``card_id``, and one column per measure."""
+    """Each transaction's ``ROW_KEYS``, and one column per measure."""
     book = RuleBook()
-    return windows.per_row(book, ["seq", "card_id"], measures(book), profiles)
+    return windows.per_row(book, ROW_KEYS, measures(book), profiles)
 
 
 def transaction_features(
     windows: CardWindows, profiles: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Each transaction's ``seq`` and ``card_id``, and ``features``: its measures and the rules that it hits."""
+    """Each transaction's ``ROW_KEYS``, its measures, and boolean columns for the rules that it hits."""
     book = RuleBook(thresholds)
-    facts = [*map(book.hit, RULE_BY_NAME), book.under(jumps_any_direction=True).hit("card_copy"), "n_normal = 0"]
-    facts += [f"n_rows > 1 AND {thresholds.fill(RULE_BY_NAME['close_to_limit'].row_test)}", "amount <= 0"]
-    values = [*measures(book).values(), *(f"double({fact})" for fact in facts)]
-    return windows.per_row(book, ["seq", "card_id"], {"features": f"array({', '.join(values)})"}, profiles)
+    facts = {
+        **{f"hits_{name}": book.hit(name) for name in RULE_BY_NAME},
+        "jumps_any_way": book.under(jumps_any_direction=True).hit("card_copy"),
+        "is_cold": "n_normal = 0",
+        "near_limit_in_run": f"n_rows > 1 AND {thresholds.fill(RULE_BY_NAME['close_to_limit'].row_test)}",
+        "is_refund_or_zero": "amount <= 0",
+    }
+    return windows.per_row(book, ROW_KEYS, measures(book) | facts, profiles)
+
+
+def feature_names(features: DataFrame) -> list[str]:
+    """The columns that a model may see."""
+    return [name for name in features.columns if name not in ROW_KEYS]

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from cardwarden.functions.columns import extend, named
-from cardwarden.learning.features import LARGEST_MEASURE
+from cardwarden.learning.features import LARGEST_MEASURE, ROW_KEYS, feature_names
 from cardwarden.operators.profiles import IS_NORMAL
 from cardwarden.plans.hot_keys import lookup_join
 from cardwarden.plans.scratch import materialize, save
@@ -21,19 +21,20 @@ def outlier_scores(measured: DataFrame) -> DataFrame:
     This is the right-tail form of ECOD (Li et al., 2022): the score adds up the negative logarithms of the shares of
     rows that are at least as extreme. The model is one histogram per measure, of a fixed number of bins.
     """
-    names = [name for name in measured.columns if name not in ("seq", "card_id")]
+    names = feature_names(measured)
     binned = materialize(extend(measured, **{name: f"int({name} * {BINS_PER_UNIT})" for name in names}), "measures")
     histograms = [[0] * _N_BINS for _ in names]
     cells = binned.selectExpr(f"posexplode(array({', '.join(names)})) AS (measure, bin)").groupBy("measure", "bin")
     for measure, bin_no, count in cells.count().collect():
         histograms[measure][bin_no] = count
-    terms = [f"array({', '.join(f'{s!r}D' for s in _surprises(counts))})[{name}]" for name, counts in zip(names, histograms)]
-    return binned.selectExpr("seq", "card_id", f"{' + '.join(terms)} AS outlier_score")
+    terms = [f"{_surprises(counts)}[{name}]" for name, counts in zip(names, histograms)]
+    return binned.selectExpr(*ROW_KEYS, f"{' + '.join(terms)} AS outlier_score")
 
 
-def _surprises(counts: list[int]) -> list[float]:
+def _surprises(counts: list[int]) -> str:
+    """SQL for an array with each bin's share of the score."""
     at_least = list(accumulate(reversed(counts)))[::-1]
-    return [math.log((at_least[0] + 1) / (rows + 1)) for rows in at_least]
+    return "array(" + ", ".join(f"{math.log((at_least[0] + 1) / (rows + 1))!r}D" for rows in at_least) + ")"
 
 
 def fit_amount_model(history: DataFrame, path: str, min_rows: int = 5) -> DataFrame:

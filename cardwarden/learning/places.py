@@ -15,12 +15,13 @@ from cardwarden.plans.hot_keys import lookup_join
 GRID_CELLS_PER_AXIS = 128
 _CARD = "OVER (PARTITION BY card_id)"
 _AXES = (1, 2)
+_PLACES = range(3)
 
 
 def usual_places(history: DataFrame, lloyd_steps: int = 3) -> DataFrame:
     """Three places per card, or as many as it has positions, numbered by falling ``n_rows``."""
-    cells = _seed_farthest_first(_grid_cells(history.where(HAS_COORDINATES)))
-    cells = extend(cells, place=_nearest_of(3))
+    cells = _grid_cells(history.where(HAS_COORDINATES))
+    cells = extend(_with_nearest(_seed_farthest_first(cells)), place="nearest")
     for _ in range(lloyd_steps):
         cells = _lloyd_step(cells)
     places = cells.groupBy("card_id", "place").agg(
@@ -49,7 +50,7 @@ def _grid_cells(rows: DataFrame) -> DataFrame:
     cell = {f"cell_{axis}": f"floor(try_divide({GRID_CELLS_PER_AXIS}D * location_{axis}, span))" for axis in _AXES}
     cell["rim"] = f"CASE {position} WHEN first THEN -1 WHEN last THEN 1 ELSE 0 END"
     cells = (
-        lookup_join(rows, ranges, ["card_id"], spread_by="location_1, location_2, transaction_time")
+        lookup_join(rows, ranges, ["card_id"], spread_by="location_1, location_2, transaction_time", how="left")
         .groupBy("card_id", *named(**cell))
         .agg(*named(weight="count(*)", **{f"sum_{axis}": f"sum(location_{axis})" for axis in _AXES}))
     )
@@ -58,7 +59,7 @@ def _grid_cells(rows: DataFrame) -> DataFrame:
 
 def _seed_farthest_first(cells: DataFrame) -> DataFrame:
     """The first centre is the heaviest cell, and each further one the cell farthest from those before it."""
-    for place in range(3):
+    for place in _PLACES:
         distances = ", ".join(map(_distance_to, range(place)))
         merit = f"array_min(array({distances}))" if place else "weight"
         cells = extend(cells, seed=f"max(struct({merit}, at_1, at_2)) {_CARD}")
@@ -71,18 +72,21 @@ def _lloyd_step(cells: DataFrame) -> DataFrame:
     centres = {
         f"place_{place}_{axis}": f"sum(IF(place = {place}, weight * at_{axis}, NULL)) {_CARD}"
         f" / sum(IF(place = {place}, weight, NULL)) {_CARD}"
-        for place in range(3)
+        for place in _PLACES
         for axis in _AXES
     }
-    moved = extend(extend(cells, **centres), nearest=_nearest_of(3))
+    moved = _with_nearest(extend(cells, **centres))
     keeps_all = f"bit_or(shiftleft(1, nearest)) {_CARD} = bit_or(shiftleft(1, place)) {_CARD}"
     return extend(moved, place=f"IF({keeps_all}, nearest, place)")
 
 
 def _distance_to(place: int) -> str:
-    return f"hypot(at_1 - place_{place}_1, at_2 - place_{place}_2)"
+    """The squared distance, which ranks places as the distance does."""
+    return " + ".join(f"(at_{axis} - place_{place}_{axis}) * (at_{axis} - place_{place}_{axis})" for axis in _AXES)
 
 
-def _nearest_of(n_places: int) -> str:
-    distances = f"array({', '.join(map(_distance_to, range(n_places)))})"
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
+def _with_nearest(cells: DataFrame) -> DataFrame:
+    """Add ``nearest``, the first of the places whose centre is closest."""
+    distances = {f"to_{place}": _distance_to(place) for place in _PLACES}
+    choices = " ".join(f"WHEN {name} THEN {place}" for place, name in enumerate(distances))
+    return extend(extend(cells, **distances), nearest=f"CASE least({', '.join(distances)}) {choices} END")

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cardwarden.functions.columns import extend
+from cardwarden.functions.columns import extend, named
 from cardwarden.functions.numbers import uniform
-from cardwarden.plans.hot_keys import lookup_join
-from cardwarden.plans.sequences import Sequences
+from cardwarden.plans.hot_keys import HotKeys, lookup_join
+from cardwarden.plans.scratch import materialize
 from cardwarden.schemas import EVENT
 
 WARM_UP_ROWS = 20
@@ -67,8 +67,11 @@ def plant(chosen: DataFrame, cards: DataFrame) -> DataFrame:
 
     All other rows stay as they are, and so do those of cards without a base amount, which lose their kind.
     """
-    rows = lookup_join(chosen, cards.select("card_id", "base_amount"), ["card_id"], spread_by="seq", how="left")
-    rows = extend(rows, kind="IF(base_amount IS NULL, NULL, kind)", card_limit="bigint(card_limit)")
+    chosen = extend(chosen, card_limit="bigint(card_limit)")
+    untouched = extend(chosen.where("kind IS NULL"), copy_no="0")
+    base_amounts = cards.select("card_id", "base_amount")
+    rows = lookup_join(chosen.where("kind IS NOT NULL"), base_amounts, ["card_id"], spread_by="seq", how="left")
+    rows = extend(rows, kind="IF(base_amount IS NULL, NULL, kind)")
     unplanted = "IF(kind IS NULL, 1, raise_error('unknown kind of fraud: ' || kind))"
     copies = _by_kind({kind: str(pattern.copies) for kind, pattern in PATTERNS.items()}, unplanted)
     rows = extend(rows, copy_no=f"explode(sequence(0, {copies} - 1))")
@@ -77,14 +80,25 @@ def plant(chosen: DataFrame, cards: DataFrame) -> DataFrame:
         for field in EVENT
     }
     rows = extend(rows, **{field: _by_kind(values, field) for field, values in changes.items() if values})
-    return rows.select("seq", "copy_no", "kind", "arrived_at", *EVENT)
+    columns = ["seq", "copy_no", "kind", "arrived_at", *EVENT]
+    return rows.select(columns).union(untouched.select(columns))
 
 
 def _choose(transactions: DataFrame, warm_up: int, is_drawn: str, kind_no: str) -> DataFrame:
-    numbered = Sequences.per_key(transactions, ["card_id"], ["seq"]).with_running("sum", row_no="1").rows
-    rows = extend(numbered, eligible=f"row_no > {warm_up}").drop("row_no")
-    kinds = ", ".join(map(repr, PATTERNS))
-    return extend(rows, kind=f"IF(eligible AND {is_drawn}, array({kinds})[{kind_no}], NULL)")
+    """Rows that are not drawn take a branch of their own, from which Spark drops the join if ``eligible`` is unused."""
+    # Spark applies the limit on the rank within every task before it shuffles.
+    ranked = transactions.selectExpr("card_id", "seq", "row_number() OVER (PARTITION BY card_id ORDER BY seq) AS row_no")
+    first_eligible = materialize(ranked.where(f"row_no = {warm_up + 1}"), "warm-up")
+    starts = first_eligible.groupBy("card_id").agg(*named(eligible_from="min(seq)"))
+    hot = HotKeys.find(transactions, ["card_id"])
+
+    def with_kind(rows: DataFrame, kind: str) -> DataFrame:
+        rows = extend(hot.join(rows, starts, spread_by="seq", how="left"), eligible="(seq >= eligible_from) IS TRUE")
+        return rows.selectExpr(*transactions.columns, "eligible", f"{kind} AS kind")
+
+    drawn_kind = f"IF(eligible, array({', '.join(map(repr, PATTERNS))})[{kind_no}], NULL)"
+    drawn = with_kind(transactions.where(is_drawn), drawn_kind)
+    return drawn.union(with_kind(transactions.where(f"NOT ({is_drawn})"), "string(NULL)"))
 
 
 def _by_kind(values: dict[str, str], otherwise: str) -> str:

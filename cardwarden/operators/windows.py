@@ -5,7 +5,7 @@ window, one too large for a task, is never brought together: its totals are pre-
 rows. ``HotKeys`` bounds the number of crowded windows by the number of shuffle partitions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,26 +36,34 @@ class CardWindows:
     The SQL given to ``per_row`` and ``per_window`` comes from a ``RuleBook``. Each row offers it ``n_rows``, the size
     of its window; ``n_same``, the window's rows with exactly its amount; and ``previous``, the row before it.
 
-    Crowded windows are read several times, so they are copied to a scratch table, unless the input ``is_cached``.
+    Crowded windows and their profiles are read several times, so ``store`` computes them once into scratch tables.
     """
 
     keys: tuple[str, ...] = CARD_WINDOW
 
-    def __init__(self, transactions: DataFrame, windowing: Windowing = BY_ARRIVAL, is_cached: bool = False) -> None:
+    def __init__(
+        self,
+        transactions: DataFrame,
+        windowing: Windowing = BY_ARRIVAL,
+        store: Callable[[DataFrame, str], DataFrame] = materialize,
+    ) -> None:
         rows = with_window(transactions, windowing)
         self._order = windowing.order
+        self._store = store
         self._hot_cards, self._hot_windows = HotKeys.find_each(rows, ["card_id"], CARD_WINDOW)
         self._ordinary, self._crowded = rows, None
         if self._hot_windows:
             is_crowded = f"{self._hot_cards.is_hot} AND {self._hot_windows.is_hot}"
-            crowded = rows.where(is_crowded) if is_cached else materialize(rows.where(is_crowded), "crowded")
+            crowded = self._subdivide(store(rows.where(is_crowded), "crowded"))
             self._ordinary = rows.where(f"NOT ({is_crowded})")
-            self._crowded = self._measure_crowded(self._subdivide(crowded))
+            self._crowded = store(self._measure_crowded(crowded), "measured")
 
     def per_row(
         self, book: RuleBook, keep: Sequence[str], columns: dict[str, str], profiles: DataFrame | None = None
     ) -> DataFrame:
         """One row per transaction. ``profiles`` has one row per card, or per card and ``window_start``."""
+        if self._crowded is not None and profiles is not None:
+            profiles = self._store(profiles, "profiles")
         wanted = [*keep, *named(**columns)]
         rows = self._measure_ordinary(profiles)
         totals = {name: f"{aggregate} OVER ({self._partition})" for aggregate, name in book.totals.items()}

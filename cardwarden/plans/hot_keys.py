@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.columns import extend
-from cardwarden.plans.sizes import estimated_bytes
+from cardwarden.plans.sizes import estimated_bytes, shuffle_partitions
 
 MIN_PART_ROWS_SETTING = "spark.cardwarden.minPartRows"
 DEFAULT_MIN_PART_ROWS = 25_000
@@ -24,7 +24,7 @@ _GENEROUS_ROW_BYTES = 256
 
 def part_budget(spark: SparkSession) -> int:
     """Into how many parts a whole table is cut at most. It follows the cluster's size, not the data's."""
-    return PARTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return PARTS_PER_TASK * shuffle_partitions(spark)
 
 
 @dataclass(frozen=True)

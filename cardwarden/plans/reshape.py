@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cardwarden.functions.columns import extend
 from cardwarden.plans.hot_keys import part_budget
+from cardwarden.plans.sizes import shuffle_partitions
 
 COPIES_PER_CHUNK = 100_000
 
@@ -16,9 +17,8 @@ def repeat_rows(rows: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) -> D
     Large counts are cut into chunks that are dealt out before they are expanded. The number of partitions is fixed,
     since Spark would judge by the few bytes of the chunks and merge them into one task again.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = extend(rows.where(f"{count} > 0"), _done=f"explode(sequence(0L, {count} - 1, {chunk}))")
-    dealt = chunks.repartition(partitions, *chunks.columns)
+    dealt = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
     copies = extend(dealt, _copy=f"explode(sequence(1L, least({count} - _done, {chunk})))")
     return copies.drop(count, "_done", "_copy")
 

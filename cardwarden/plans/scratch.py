@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +13,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder that every executor can reach. It lasts as long as the Spark application."""
-    folder = Folder(spark, f"{_shared_root(spark)}/cardwarden-{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -28,11 +27,36 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class BatchScratch:
+    """Scratch tables that last for one ``with`` block, so that a stream job does not pile them up."""
+
+    def __init__(self) -> None:
+        self._folders: list[Folder] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        while self._folders:
+            self._folders.pop().remove_temporary()
+
+    def materialize(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Compute rows once into a table that can be read until the block ends."""
+        self._folders.append(folder := _new_folder(rows.sparkSession, purpose))
+        return save(rows, f"{folder.path}/rows")
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> Folder:
+    folder = Folder(spark, f"{_shared_root(spark)}/cardwarden-{purpose}-{uuid.uuid4().hex}")
+    folder.create_temporary()
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardwarden-"))
     return spark.sparkContext.getCheckpointDir()

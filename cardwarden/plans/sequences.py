@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.columns import extend, named
 from cardwarden.plans.hot_keys import HotKeys, part_budget
 
-CUTS_PER_PART = 2
+CUTS_PER_PART = 4
 
 # How the total within a slice combines with that of all earlier slices, which is null for the first.
 _COMBINE = {"sum": "{own} + coalesce({earlier}, 0)", "max": "greatest({own}, {earlier})"}

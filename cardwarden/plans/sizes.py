@@ -1,6 +1,6 @@
 """How large an input is, and how many tasks should share it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Below this many stored bytes, a shuffle costs more than further cores save.
 MIN_SPREAD_BYTES = 2 << 20
@@ -8,6 +8,11 @@ MIN_SPREAD_BYTES = 2 << 20
 ROW_GROUP_BYTES = 128 << 20
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks share a shuffle. Naming it in a ``repartition`` keeps Spark from merging small, costly ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by which Spark itself decides on broadcasts. It is huge for an input of unknown size."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

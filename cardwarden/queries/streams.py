@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.functions.columns import named
 from cardwarden.operators.messages import decode_verdicts
+from cardwarden.operators.throttle import NOTIFICATION
 from cardwarden.plans.scratch import save, scratch_folder
 from cardwarden.queries import inputs
 from cardwarden.schemas import HISTORY, INGESTED_TRANSACTION, PROCESSED_EVENT, REFUSED_MESSAGE, VERDICT, Schema
@@ -14,7 +15,7 @@ from cardwarden.streaming.application import Application
 from cardwarden.streaming.detector import Detector
 from cardwarden.streaming.ingest import CopyJob, CounterIngest, HistoryIngest, TransactionIngest
 from cardwarden.streaming.monitor import LabelRates, Monitor, ProfileKeeper, VerdictSplitter
-from cardwarden.streaming.notifications import INSTANT_ALERT, NOTIFICATION, AlertThrottle, InstantAlerts
+from cardwarden.streaming.notifications import INSTANT_ALERT, AlertThrottle, InstantAlerts
 from cardwarden.streaming.replay import instalments, run_in_instalments
 from cardwarden.streaming.stateful import CardSessions, ConfirmedFraud, WindowBuffer
 

@@ -15,6 +15,7 @@ class Folder:
         self._location = self._path_class(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._published: set[str] = set()
+        self._is_temporary = False
 
     def subfolder(self, name: str) -> "Folder":
         """The folder ``name`` within this one, whether or not it exists."""
@@ -30,6 +31,14 @@ class Folder:
             raise FileExistsError(self.path)
         self.create()
         self._files.deleteOnExit(self._location)
+        self._is_temporary = True
+
+    def remove_temporary(self) -> None:
+        """Remove the folder now, if this very object made it with ``create_temporary``."""
+        if self._is_temporary:
+            self._files.delete(self._location, True)
+            self._files.cancelDeleteOnExit(self._location)
+            self._is_temporary = False
 
     def exists(self) -> bool:
         """Whether anything is at the path."""

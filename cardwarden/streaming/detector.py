@@ -18,6 +18,7 @@ from cardwarden.operators.messages import encode_verdicts, read_card_messages
 from cardwarden.operators.profiles import PROFILE_STATE, history_rows, merge_states, profile_states, profiles_of
 from cardwarden.operators.windows import CardWindows
 from cardwarden.plans.actions import cached, run_together
+from cardwarden.plans.scratch import BatchScratch
 from cardwarden.schemas import TRANSACTION
 from cardwarden.sources.tables import Sink, StateTable
 from cardwarden.sources.topics import Feed
@@ -130,13 +131,14 @@ class Detector(MessageJob, HoldsRowsBack):
         self._is_idle = seen.newest < closed_until
 
     def _score(self, transactions: DataFrame, batch_key: str) -> None:
-        windows = CardWindows(transactions, self.windowing, is_cached=True)
         states = self._states.read(before=batch_key, keys=transactions.select("card_id"))
-        with cached(score_with_feedback(windows, states, self.thresholds)) as verdicts:
-            verdicts.count()
-            run_together(
-                self.spark,
-                lambda: self.verdicts.append(encode_verdicts(verdicts), batch_key),
-                lambda: self.history.append(history_rows(verdicts), batch_key),
-                lambda: self._states.upsert(profile_states(history_rows(verdicts)), batch_key),
-            )
+        with BatchScratch() as scratch:
+            windows = CardWindows(transactions, self.windowing, scratch.materialize)
+            with cached(score_with_feedback(windows, states, self.thresholds)) as verdicts:
+                verdicts.count()
+                run_together(
+                    self.spark,
+                    lambda: self.verdicts.append(encode_verdicts(verdicts), batch_key),
+                    lambda: self.history.append(history_rows(verdicts), batch_key),
+                    lambda: self._states.upsert(profile_states(history_rows(verdicts)), batch_key),
+                )

@@ -2,17 +2,15 @@
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.analytics.alerts import RAISES_ALERT
 from cardwarden.config import DEFAULT_THRESHOLDS, Thresholds
-from cardwarden.functions.clock import MICROS
-from cardwarden.functions.columns import extend, named
 from cardwarden.operators.messages import read_card_messages
 from cardwarden.operators.scoring import instant_alerts
+from cardwarden.operators.throttle import CHANNEL, PAUSE, due_notifications, merge_pauses, pause_changes
 from cardwarden.plans.actions import cached, run_together
-from cardwarden.schemas import TRANSACTION, ddl
+from cardwarden.schemas import TRANSACTION
 from cardwarden.sources.tables import Sink, StateTable
 from cardwarden.sources.topics import Feed
 from cardwarden.streaming.job import MessageJob
@@ -20,10 +18,6 @@ from cardwarden.streaming.monitor import VerdictJob
 
 INSTANT_ALERT = {**TRANSACTION, "anomaly_name": "string"}
 
-_CHANNEL = {"card_id": "bigint", "anomaly_name": "string"}
-NOTIFICATION = {"seq": "bigint", **_CHANNEL, "arrived_at": "timestamp", "n_suppressed": "bigint"}
-_PAUSE = {**_CHANNEL, "notified_micros": "bigint", "n_unreported": "bigint"}
-
 
 class InstantAlerts(MessageJob):
     """Raise an alert in the very batch that brings a message, from the rules that need no window.
@@ -72,59 +66,18 @@ class AlertThrottle(VerdictJob):
         super().__init__(spark, source, quarantine, folder)
         self.notifications = notifications
         self.pause_seconds = pause_seconds
-        self._pauses = StateTable(spark, f"{folder}/pauses", _PAUSE, _merge_pauses)
+        self._pauses = StateTable(spark, f"{folder}/pauses", PAUSE, merge_pauses)
 
     def writes(self, rows: DataFrame, batch_key: str) -> list[Callable[[], None]]:
         """Send the batch's notifications and note the pauses that they begin."""
         return [lambda: self._notify(rows.where(RAISES_ALERT), batch_key)]
 
     def _notify(self, alerts: DataFrame, batch_key: str) -> None:
-        pauses = self._pauses.read(before=batch_key, keys=alerts.select(*_CHANNEL))
-        with cached(_due_notifications(alerts, pauses, self.pause_seconds * MICROS)) as sent:
+        pauses = self._pauses.read(before=batch_key, keys=alerts.select(*CHANNEL))
+        with cached(due_notifications(alerts, pauses, self.pause_seconds)) as sent:
             sent.count()
-            raised = alerts.selectExpr(*_CHANNEL, "bigint(NULL) AS notified_micros", "1L AS n_unreported")
-            reported = sent.selectExpr(*_CHANNEL, "unix_micros(arrived_at)", "-1 - n_suppressed")
             run_together(
                 self.spark,
                 lambda: self.notifications.append(sent, batch_key),
-                lambda: self._pauses.upsert(_merge_pauses(raised.union(reported)), batch_key),
+                lambda: self._pauses.upsert(pause_changes(alerts, sent), batch_key),
             )
-
-
-def _merge_pauses(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_CHANNEL).agg(*named(notified_micros="max(notified_micros)", n_unreported="sum(n_unreported)"))
-
-
-def _due_notifications(alerts: DataFrame, pauses: DataFrame, pause_micros: int) -> DataFrame:
-    """Whether an alert is due depends on which earlier ones were, so each channel is walked in order.
-
-    Alerts are first counted per instant, which bounds a channel by the clock's ticks and not by traffic, and the walk
-    holds one Arrow batch at a time.
-    """
-    kept = [name for name in NOTIFICATION if name != "n_suppressed"]
-    walked = ["is_first", "notified_micros", "n_unreported", "micros", "n_alerts"]
-
-    def walk(batches):
-        notified, unreported = None, 0
-        for batch in batches:
-            due, suppressed = [], []
-            rows = zip(*(batch[name].to_pylist() for name in walked))
-            for index, (is_first, notified_before, unreported_before, micros, n_alerts) in enumerate(rows):
-                if is_first:
-                    notified, unreported = notified_before, unreported_before or 0
-                if notified is None or micros - notified >= pause_micros:
-                    due.append(index)
-                    suppressed.append(unreported)
-                    notified, unreported = micros, n_alerts - 1
-                else:
-                    unreported += n_alerts
-            if due:
-                yield batch.select(kept).take(due).append_column("n_suppressed", pa.array(suppressed, pa.int64()))
-
-    instants = alerts.groupBy(*_CHANNEL, "arrived_at").agg(*named(seq="min(seq)", n_alerts="count(*)"))
-    instants = extend(
-        instants.join(pauses, list(_CHANNEL), "left"),
-        micros="unix_micros(arrived_at)",
-        is_first=f"row_number() OVER (PARTITION BY {', '.join(_CHANNEL)} ORDER BY arrived_at) = 1",
-    )
-    return instants.sortWithinPartitions(*_CHANNEL, "arrived_at").mapInArrow(walk, ddl(NOTIFICATION))

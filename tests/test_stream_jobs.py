@@ -2,6 +2,7 @@
 
 import pytest
 
+from cardwarden.operators.throttle import NOTIFICATION
 from cardwarden.queries import inputs
 from cardwarden.queries.plain_sql import statement, with_dependencies
 from cardwarden.schemas import INGESTED_TRANSACTION, MESSAGE, REFUSED_MESSAGE, REVIEW, TRANSACTION, VERDICT
@@ -11,7 +12,7 @@ from cardwarden.sources.topics import FolderTopic
 from cardwarden.streaming.ingest import TransactionIngest
 from cardwarden.streaming.job import LateRowsDropped
 from cardwarden.streaming.monitor import LabelRates, Monitor, ProfileKeeper, VerdictSplitter
-from cardwarden.streaming.notifications import NOTIFICATION, AlertThrottle
+from cardwarden.streaming.notifications import AlertThrottle
 from cardwarden.streaming.replay import instalments, run_in_instalments
 from cardwarden.streaming.stateful import CardSessions, ConfirmedFraud, RedeliveryFilter, WindowBuffer
 from tests.builders import START_MS, card_message, frame, payment, verdict_message
