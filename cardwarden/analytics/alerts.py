@@ -39,7 +39,8 @@ def plot_sample(verdicts: DataFrame, seed: int, per_label: int = 500) -> DataFra
 def numbered_alerts(verdicts: DataFrame) -> DataFrame:
     """Number the alerts in arrival order, overall and per label, and count the other verdicts before each."""
     log = materialize(verdicts.selectExpr("seq", "anomaly_name", f"{RAISES_ALERT} AS is_alert"), "log")
-    overall = Sequences.whole(log, ["seq"]).with_running("sum", alert_no="int(is_alert)", normal_so_far="int(NOT is_alert)")
+    in_order = Sequences.whole(log, ["seq"])
+    overall = in_order.with_running("sum", alert_no="int(is_alert)", normal_so_far="int(NOT is_alert)")
     per_label = Sequences.per_key(log.where("is_alert"), ["anomaly_name"], ["seq"]).with_running("sum", label_no="1")
     return (
         overall.rows.where("is_alert")
@@ -107,7 +108,8 @@ def alert_cases(verdicts: DataFrame, gap_minutes: int = 30) -> DataFrame:
     in_order = "PARTITION BY card_id ORDER BY opener"
     last_before = f"max(last_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     spans = extend(spans, pause=f"unix_micros(opener.arrived_at) - unix_micros({last_before})")
-    spans = extend(spans, case_no=f"count_if(pause > {gap_seconds * MICROS}) OVER ({in_order} ROWS UNBOUNDED PRECEDING)")
+    starts_case = f"pause > {gap_seconds * MICROS}"
+    spans = extend(spans, case_no=f"count_if({starts_case}) OVER ({in_order} ROWS UNBOUNDED PRECEDING)")
     cases = spans.groupBy("card_id", "case_no").agg(
         *named(
             case_id="min(opener).seq",

@@ -7,13 +7,24 @@ from pyspark.sql import DataFrame
 from cardwarden.config import DEFAULT_THRESHOLDS, Thresholds
 from cardwarden.functions.clock import DAY, EVENT_DAY, HOUR
 from cardwarden.functions.columns import extend, named
-from cardwarden.functions.geo import HAS_COORDINATES
+from cardwarden.functions.geo import HAS_COORDINATES, degrees_from
 from cardwarden.functions.numbers import exact_mean
-from cardwarden.operators.profiles import AVERAGED, IS_ALERT, IS_NORMAL, MERGED_STATE, profile_states, profiles_of
+from cardwarden.operators.profiles import (
+    AVERAGED,
+    IS_ALERT,
+    IS_NORMAL,
+    MERGED_STATE,
+    card_profiles,
+    profile_states,
+    profiles_of,
+)
+from cardwarden.operators.rules import NORMAL, RuleBook
+from cardwarden.operators.windows import CardWindows
 from cardwarden.plans.hot_keys import HotKeys, lookup_join
 from cardwarden.plans.reshape import repeat_rows
 from cardwarden.plans.scratch import materialize
 from cardwarden.plans.sequences import Sequences
+from cardwarden.schemas import PROFILE
 
 
 def history_gaps(history: DataFrame) -> DataFrame:
@@ -54,7 +65,7 @@ def profile_drift(history: DataFrame, recent_days: int = 7, thresholds: Threshol
     cards = complete.withColumn("cut", cut).groupBy("card_id").agg(*named(**totals))
 
     def shift(axis: str) -> str:
-        recent, baseline = (f"CAST({period}_{axis}_sum * 1000000 AS DECIMAL(38,0))" for period in ("recent", "baseline"))
+        baseline, recent = (f"CAST({period}_{axis}_sum * 1000000 AS DECIMAL(38,0))" for period in periods)
         return f"double(abs({recent} * n_baseline - {baseline} * n_recent)) / (1000000D * n_baseline * n_recent)"
 
     drift = cards.where("n_baseline > 0 AND n_recent > 0").select(
@@ -100,6 +111,34 @@ def locked_out_cards(history: DataFrame, min_alerts: int = 5, min_hours: int = 2
     )
 
 
+def relocation_effect(
+    transactions: DataFrame, history: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """What resetting the locked-out cards that have moved would do to the alerts on their new transactions.
+
+    A reset puts the mean position of the card's streak in place of its profile's. Unused cards have no row.
+    """
+    streaks = locked_out_cards(history).selectExpr("card_id", "streak_loc1 AS location_1", "streak_loc2 AS location_2")
+    has_moved = f"{HAS_COORDINATES} AND {degrees_from('avg_loc1', 'avg_loc2')} > {{geo_degrees}}"
+    moved = card_profiles(history).join(streaks, "card_id").where(thresholds.fill(has_moved))
+    reset = {f"reset_{name}": name for name in PROFILE}
+    reset |= {"reset_avg_loc1": "location_1", "reset_avg_loc2": "location_2"}
+    profiles = materialize(extend(moved, **reset).drop("location_1", "location_2"), "moved")
+
+    book = RuleBook(thresholds)
+    places = {
+        "old_loc1": "avg_loc1",
+        "old_loc2": "avg_loc2",
+        "new_loc1": "reset_avg_loc1",
+        "new_loc2": "reset_avg_loc2",
+    }
+    labels = {"before": book.label(), "after": book.against("reset_").label()}
+    windows = CardWindows(lookup_join(transactions, profiles.select("card_id"), ["card_id"], spread_by="seq"))
+    totals = {f"n_alerts_{when}": f"count_if({when} != '{NORMAL}')" for when in labels}
+    labelled = windows.per_row(book, ["card_id"], places | labels, profiles)
+    return labelled.groupBy("card_id", *places).agg(*named(n_rows="count(*)", **totals))
+
+
 def robust_profiles(history: DataFrame, multiple: int = 5) -> DataFrame:
     """Each card's mean normal amount, after removing amounts above ``multiple`` times the mean until none is left.
 

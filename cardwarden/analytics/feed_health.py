@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from cardwarden.config import WATERMARK_SECONDS
-from cardwarden.functions.columns import all_matches, extend, named
-from cardwarden.operators.rules import EVIDENCE_BY_LABEL, NORMAL, carries
+from cardwarden.analytics.alerts import RAISES_ALERT
+from cardwarden.config import DEFAULT_THRESHOLDS, WATERMARK_SECONDS, Thresholds
+from cardwarden.functions.columns import all_matches, extend, first_match, named
+from cardwarden.operators.rules import COUNTED_AMOUNTS, EVIDENCE_BY_LABEL, NORMAL, RULES, Rule, carries
 from cardwarden.plans.scratch import materialize
 from cardwarden.plans.sequences import Sequences
 from cardwarden.schemas import EVIDENCE
@@ -23,7 +24,8 @@ def counter_gaps(events: DataFrame) -> DataFrame:
     """The runs of counter values that were ``lost`` or ``repeated`` on the way through the broker."""
     values = events.where("test_data IS NOT NULL").selectExpr("bigint(test_data) AS value")
     counts = materialize(values.groupBy("value").count(), "counter")
-    seen = Sequences.whole(counts, ["value"]).with_previous("value").with_running("sum", n_repeated="int(count > 1)").rows
+    in_order = Sequences.whole(counts, ["value"])
+    seen = in_order.with_previous("value").with_running("sum", n_repeated="int(count > 1)").rows
     lost = seen.where("value > previous.value + 1").selectExpr(
         "'lost' AS problem", "previous.value + 1 AS range_start", "value - 1 AS range_end", "0L AS n_messages"
     )
@@ -48,3 +50,30 @@ def audit_verdicts(verdicts: DataFrame) -> DataFrame:
     }
     problems = f"IF({is_known}, {all_matches(faults)}, array('unknown_label'))"
     return verdicts.selectExpr("seq", f"explode({problems}) AS problem", "anomaly_name")
+
+
+def alert_grounds(verdicts: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Test each published alert's rule again on the event and evidence in the message itself.
+
+    Its ``grounds`` are ``confirmed``; ``inherited``, if only an earlier row of its window can have hit the rule;
+    ``contradicted``, if the evidence shows that the window does not meet it; or ``unverifiable``, if some is missing.
+    """
+    counted = {**COUNTED_AMOUNTS, "n_same": "amount = own_amount"}
+    alerts = extend(
+        extend(verdicts.where(RAISES_ALERT), own_amount="amount"),
+        # Only freq reports the window's size, so any other window is taken to be long enough for a run.
+        n_rows=thresholds.fill(f"IF({carries('no_trx')}, no_trx, {{quick_run_rows}})"),
+        **{name: thresholds.fill(f"size(filter(amounts_window, amount -> {test}))") for name, test in counted.items()},
+    )
+
+    def grounds_of(rule: Rule) -> str:
+        findings = {
+            "unverifiable": " OR ".join(f"{name} IS NULL" for name in rule.evidence),
+            "contradicted": f"NOT ({rule.window_test or 'true'})",
+            "inherited": f"NOT ({rule.row_test or 'true'})",
+        }
+        return thresholds.fill(first_match(findings, otherwise="'confirmed'"), statistic=rule.statistic or "")
+
+    by_label = " ".join(f"WHEN '{rule.label}' THEN {grounds_of(rule)}" for rule in RULES)
+    judged = alerts.selectExpr("seq", "card_id", "anomaly_name", f"CASE anomaly_name {by_label} END AS grounds")
+    return judged.where(judged["anomaly_name"].isin([rule.label for rule in RULES]))

@@ -30,7 +30,8 @@ def alert_rings(history: DataFrame) -> DataFrame:
     places = links.groupBy("card_id").agg(*named(n_shared_places="count(*)"))
     cards = materialize(members.toDF("card_id", "ring_id").join(places, "card_id"), "rings")
     sizes = cards.groupBy("ring_id").agg(*named(ring_size="count(*)"))
-    return lookup_join(cards, sizes, ["ring_id"], "card_id").select("card_id", "ring_id", "ring_size", "n_shared_places")
+    sized = lookup_join(cards, sizes, ["ring_id"], spread_by="card_id")
+    return sized.select("card_id", "ring_id", "ring_size", "n_shared_places")
 
 
 def alert_hotspots(history: DataFrame, cells_per_degree: int = 2) -> DataFrame:
@@ -55,7 +56,9 @@ def alert_hotspots(history: DataFrame, cells_per_degree: int = 2) -> DataFrame:
     )
 
 
-def propagate_risk(transactions: DataFrame, reviews: DataFrame, steps: int = 10, prior_weight: float = 0.5) -> DataFrame:
+def propagate_risk(
+    transactions: DataFrame, reviews: DataFrame, steps: int = 10, prior_weight: float = 0.5
+) -> DataFrame:
     """Spread suspicion from cards with confirmed fraud to the cards used at the same places.
 
     In each step a place takes the mean risk of its cards, and then a card blends its prior with its places' mean.
@@ -81,6 +84,28 @@ def propagate_risk(transactions: DataFrame, reviews: DataFrame, steps: int = 10,
     )
 
 
+def compromised_places(transactions: DataFrame, reviews: DataFrame, min_victims: int = 2) -> DataFrame:
+    """Places where several cards were used before their first confirmed fraud, which is where they may have leaked.
+
+    The exposures are the victims' first visits. ``n_at_risk`` counts the place's cards with no confirmed fraud yet.
+    """
+    confirmed = transactions.join(outcomes(reviews).where("is_fraud"), "seq", "left_semi")
+    first_fraud = confirmed.groupBy("card_id").agg(*named(defrauded_at="min(arrived_at)"))
+    placed = transactions.where(HAS_POSITION)
+    visits = placed.groupBy("card_id", *PLACE).agg(*named(visited_at="min(arrived_at)"))
+    visits = HotKeys.find(placed, ["card_id"]).join(visits, first_fraud, spread_by=", ".join(PLACE), how="left")
+    is_victim = "visited_at < defrauded_at"
+    totals = named(
+        n_cards="count(*)",
+        n_victims=f"count_if({is_victim})",
+        n_at_risk="count_if(defrauded_at IS NULL)",
+        first_exposure_at=f"min(visited_at) FILTER (WHERE {is_victim})",
+        last_exposure_at=f"max(visited_at) FILTER (WHERE {is_victim})",
+    )
+    suspects = visits.groupBy(PLACE).agg(*totals).where(f"n_victims >= {min_victims}")
+    return extend(suspects, victim_share="n_victims / n_cards")
+
+
 def _at_shared_places(visits: DataFrame) -> DataFrame:
     """Each pair of card and place once, for the places with at least two cards, with the place's ``least_card``."""
     places = visits.groupBy(PLACE).agg(*named(least_card="min(card_id)", greatest_card="max(card_id)"))

@@ -109,10 +109,13 @@ def changed_labels(
     """The transactions that two sets of thresholds label differently."""
     book = RuleBook(default)
     labels = {"default_name": book.label(), "option_name": book.under(**vars(option)).label()}
-    return CardWindows(transactions).per_row(book, ["seq", "card_id"], labels, profiles).where("default_name != option_name")
+    labelled = CardWindows(transactions).per_row(book, ["seq", "card_id"], labels, profiles)
+    return labelled.where("default_name != option_name")
 
 
-def feedback_effect(transactions: DataFrame, states: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def feedback_effect(
+    transactions: DataFrame, states: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Cross-tabulate the labels under profiles frozen at ``states`` with those under profiles that learn on."""
     windows, book = CardWindows(transactions), RuleBook(thresholds)
     frozen = profiles_of(states).selectExpr("card_id", *(f"{name} AS frozen_{name}" for name in PROFILE))
@@ -145,7 +148,9 @@ def label_precision(verdicts: DataFrame, reviews: DataFrame) -> DataFrame:
     # At most eleven labels are gathered.
     report = labels.selectExpr("collect_list(struct(*)) AS labels", "sum(n_fraud) AS all_fraud")
     return report.selectExpr("inline(labels)", "all_fraud").selectExpr(
-        *labels.columns, "try_divide(n_fraud, n_reviewed) AS fraud_rate", "try_divide(n_fraud, all_fraud) AS fraud_share"
+        *labels.columns,
+        "try_divide(n_fraud, n_reviewed) AS fraud_rate",
+        "try_divide(n_fraud, all_fraud) AS fraud_share",
     )
 
 

@@ -19,10 +19,11 @@ def forecast_alerts(history: DataFrame, training_weeks: int = 3) -> DataFrame:
     alerts = history.where(f"{IS_ALERT} AND transaction_time IS NOT NULL")
     counts = alerts.groupBy(*named(hour_no=interval_number(EVENT_INSTANT, HOUR))).agg(*named(n_alerts="count(*)"))
     test_start = f"{floor_to('max(hour_no)', HOURS_PER_DAY)} + {HOURS_PER_DAY - HOURS_PER_WEEK}"
+    first_step = -training_weeks * HOURS_PER_WEEK
     hours = (
         counts.selectExpr(f"{test_start} AS test_start")
         .where("test_start IS NOT NULL")
-        .selectExpr("test_start", f"explode(sequence({-training_weeks * HOURS_PER_WEEK}, {HOURS_PER_WEEK - 1})) AS step")
+        .selectExpr("test_start", f"explode(sequence({first_step}, {HOURS_PER_WEEK - 1})) AS step")
         .selectExpr("test_start + step AS hour_no", "step >= 0 AS is_test", f"pmod(step, {HOURS_PER_WEEK}) AS in_week")
     )
     series = extend(hours.join(counts, "hour_no", "left").fillna(0, "n_alerts"), known="IF(is_test, NULL, n_alerts)")
@@ -31,5 +32,7 @@ def forecast_alerts(history: DataFrame, training_weeks: int = 3) -> DataFrame:
     seasons = extend(series, hour_mean=f"avg(known) {same_hour}")
     seasons = extend(seasons, weekday_factor=f"try_divide(avg(known) {same_weekday}, avg(hour_mean) {same_weekday})")
     return seasons.where("is_test").selectExpr(
-        f"timestamp_seconds(hour_no * {HOUR}) AS hour_start", "n_alerts", "coalesce(hour_mean * weekday_factor, 0) AS forecast"
+        f"timestamp_seconds(hour_no * {HOUR}) AS hour_start",
+        "n_alerts",
+        "coalesce(hour_mean * weekday_factor, 0) AS forecast",
     )

@@ -25,7 +25,8 @@ def usual_places(history: DataFrame, lloyd_steps: int = 3) -> DataFrame:
     for _ in range(lloyd_steps):
         cells = _lloyd_step(cells)
     places = cells.groupBy("card_id", "place").agg(
-        *named(**{f"centre_{axis}": exact_mean(f"sum(sum_{axis})", "sum(weight)", 6) for axis in _AXES}, n_rows="sum(weight)")
+        *named(**{f"centre_{axis}": exact_mean(f"sum(sum_{axis})", "sum(weight)", 6) for axis in _AXES}),
+        *named(n_rows="sum(weight)"),
     )
     return places.selectExpr(
         "card_id",

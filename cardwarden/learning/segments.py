@@ -29,7 +29,9 @@ def segment_cards(history: DataFrame, output: str, n_segments: int = 5, seed: in
     """
     traits = materialize(card_traits(history), "traits")
     spreads = {
-        name: struct_of(mean=f"coalesce(avg({name}), 0)", weight=f"IF(min({name}) < max({name}), 1 / stddev_pop({name}), 0)")
+        name: struct_of(
+            mean=f"coalesce(avg({name}), 0)", weight=f"IF(min({name}) < max({name}), 1 / stddev_pop({name}), 0)"
+        )
         for name in TRAITS
     }
     scaling = save(traits.agg(*named(n_cards="count(*)", **spreads)), f"{output}/scaling").first()

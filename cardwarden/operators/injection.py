@@ -87,7 +87,7 @@ def plant(chosen: DataFrame, cards: DataFrame) -> DataFrame:
 def _choose(transactions: DataFrame, warm_up: int, is_drawn: str, kind_no: str) -> DataFrame:
     """Rows that are not drawn take a branch of their own, from which Spark drops the join if ``eligible`` is unused."""
     # Spark applies the limit on the rank within every task before it shuffles.
-    ranked = transactions.selectExpr("card_id", "seq", "row_number() OVER (PARTITION BY card_id ORDER BY seq) AS row_no")
+    ranked = extend(transactions.select("card_id", "seq"), row_no="rank() OVER (PARTITION BY card_id ORDER BY seq)")
     first_eligible = materialize(ranked.where(f"row_no = {warm_up + 1}"), "warm-up")
     starts = first_eligible.groupBy("card_id").agg(*named(eligible_from="min(seq)"))
     hot = HotKeys.find(transactions, ["card_id"])

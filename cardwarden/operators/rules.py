@@ -95,10 +95,12 @@ RULES = (
 RULE_BY_NAME = {rule.name: rule for rule in RULES}
 EVIDENCE_BY_LABEL = {**{rule.label: rule.evidence for rule in RULES}, NORMAL: ("avg_amount", "last_limit")}
 
+# The amounts that the two counting statistics count.
+COUNTED_AMOUNTS = {"n_micro": "amount <= {micro_amount}", "n_rounded": "amount % {round_amount} = 0"}
+
 # Aggregates over a window's rows, each of which knows ``n_rows`` and its ``previous`` row.
 STATISTICS = {
-    "n_micro": "count_if(amount <= {micro_amount})",
-    "n_rounded": "count_if(amount % {round_amount} = 0)",
+    **{name: f"count_if({condition})" for name, condition in COUNTED_AMOUNTS.items()},
     "avg_diffs": "avg(IF(n_rows >= {quick_run_rows}, transaction_time - previous.transaction_time, 0))",
     "max_diff": "max(greatest({step}, 0))",
 }

@@ -101,7 +101,11 @@ def jumping_windows(windows: CardWindows, thresholds: Thresholds = DEFAULT_THRES
     """The windows that the card_copy rule flags, with the largest step and the first ``seq`` that makes it."""
     book = RuleBook(thresholds)
     longest_step = book.total(f"min(struct(-greatest({book.step}, 0), seq))")
-    columns = {"max_diff": book.statistic("max_diff"), "jump_seq": f"{longest_step}.seq", "flagged": book.hit("card_copy")}
+    columns = {
+        "max_diff": book.statistic("max_diff"),
+        "jump_seq": f"{longest_step}.seq",
+        "flagged": book.hit("card_copy"),
+    }
     return windows.per_window(book, columns).where("flagged").drop("flagged")
 
 

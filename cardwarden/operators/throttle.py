@@ -103,7 +103,7 @@ def _possible_endings(instants: DataFrame, pause: int) -> DataFrame:
 def _walk(steps: DataFrame, keys: list[str], pause: int) -> DataFrame:
     """Per key, keep the steps whose ``micros`` is a pause or more after the last notification.
 
-    That begins as ``notified_micros`` and becomes each kept step's ``leaves_micros``. One Arrow batch is held at a time.
+    That begins as ``notified_micros`` and becomes each kept step's ``leaves_micros``. A task holds one batch at a time.
     """
 
     def keep_due(batches):

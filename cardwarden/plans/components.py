@@ -42,7 +42,8 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS end")
+    lesser_end = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lesser_end} AS end")
     return offers.groupBy("node").agg(*named(leader=f"min_by(end, xxhash64({seed}, end))"))
 
 

@@ -90,7 +90,9 @@ class HotKeys:
         return salted.join(copies, [*keys, "salt"], how)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Inner or left join to a table with one row per key, dealing the rows of hot keys out by ``spread_by``.
 
     Spark's own skew handling stands down when one side is an aggregate or the next step groups by the same key.

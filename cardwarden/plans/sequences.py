@@ -92,7 +92,8 @@ class Sequences:
 
     @property
     def _within_slice(self) -> str:
-        return f"PARTITION BY {', '.join(self._slice_keys if self.is_cut else self.keys)} ORDER BY {', '.join(self.order)}"
+        keys = self._slice_keys if self.is_cut else self.keys
+        return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(self.order)}"
 
     @property
     def _across_slices(self) -> str:

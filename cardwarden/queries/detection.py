@@ -45,8 +45,8 @@ def score_event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction's label and evidence, and the JSON ``message`` that publishes them."""
-    verdicts = scoring.score(inputs.windows(spark, folder), inputs.profiles(spark, folder))
-    return messages.encode_verdicts(verdicts).selectExpr("seq", "anomaly_name", *EVIDENCE, "payload AS message")
+    published = messages.encode_verdicts(inputs.scored(spark, folder))
+    return published.selectExpr("seq", "anomaly_name", *EVIDENCE, "payload AS message")
 
 
 def profile_feedback(spark: SparkSession, folder: str) -> DataFrame:

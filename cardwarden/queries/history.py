@@ -47,6 +47,11 @@ def locked_out_cards(spark: SparkSession, folder: str) -> DataFrame:
     return baselines.locked_out_cards(inputs.history(spark, folder))
 
 
+def relocation_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How many alerts each card that has moved for good would be spared if its profile were moved with it."""
+    return baselines.relocation_effect(inputs.transactions(spark, folder), inputs.history(spark, folder))
+
+
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate percentiles of each card's normal amounts."""
     return sketches.amount_percentiles(inputs.history(spark, folder))

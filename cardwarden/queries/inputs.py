@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.operators.messages import decode_verdicts
 from cardwarden.operators.profiles import card_profiles
+from cardwarden.operators.scoring import score
 from cardwarden.operators.validation import valid_transactions
 from cardwarden.operators.windows import CardWindows
 from cardwarden.sources.dataset import Dataset
@@ -39,6 +40,11 @@ def windows(spark: SparkSession, folder: str) -> CardWindows:
     return CardWindows(transactions(spark, folder))
 
 
+def scored(spark: SparkSession, folder: str) -> DataFrame:
+    """Those transactions with their verdicts against the stored history."""
+    return score(windows(spark, folder), profiles(spark, folder))
+
+
 def verdicts(spark: SparkSession, folder: str, with_evidence: bool = False) -> DataFrame:
     """The published verdicts that can be read."""
     return decode_verdicts(table(spark, folder, "verdict_messages"), with_evidence)

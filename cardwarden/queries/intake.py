@@ -37,7 +37,8 @@ def sink_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the archive as JSON messages, and return them read back and decoded."""
     work = scratch_folder(spark, "publish")
     topic = FolderTopic(spark, f"{work}/topic")
-    intake.publish_transactions(inputs.table(spark, folder, "card_transactions"), topic, f"{work}/quarantine", "archive")
+    archive = inputs.table(spark, folder, "card_transactions")
+    intake.publish_transactions(archive, topic, f"{work}/quarantine", "archive")
     return messages.decode_transactions(topic.read()).select(*EVENT)
 
 

@@ -1,8 +1,8 @@
-"""Fraud that spans windows, cards or places."""
+"""Fraud that spans windows, cards or places, and the analysts' work on it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwarden.analytics import networks, patterns
+from cardwarden.analytics import casework, networks, patterns
 from cardwarden.queries import inputs
 
 
@@ -50,3 +50,18 @@ def alert_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 def risk_propagation(spark: SparkSession, folder: str) -> DataFrame:
     """Each card's risk, spread from cards with confirmed fraud through shared places."""
     return networks.propagate_risk(inputs.transactions(spark, folder), inputs.reviews(spark, folder))
+
+
+def compromised_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Places where several cards were used before their first confirmed fraud."""
+    return networks.compromised_places(inputs.transactions(spark, folder), inputs.reviews(spark, folder))
+
+
+def detection_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per defrauded card, the time and the money that went by before the first confirmed fraud was flagged."""
+    return casework.detection_lag(inputs.scored(spark, folder), inputs.reviews(spark, folder))
+
+
+def review_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's hundred undecided alerts with the greatest expected loss."""
+    return casework.review_queue(inputs.scored(spark, folder), inputs.reviews(spark, folder))

@@ -79,3 +79,8 @@ def counter_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def verdict_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The published verdicts whose label, flag or evidence breaks the format."""
     return feed_health.audit_verdicts(inputs.verdicts(spark, folder, with_evidence=True))
+
+
+def alert_grounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each published alert's own event and evidence bear out its label."""
+    return feed_health.alert_grounds(inputs.verdicts(spark, folder, with_evidence=True))

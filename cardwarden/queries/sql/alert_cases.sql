@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, epoch_us(arrived_at) - lag(epoch_us(arrived_at)) OVER (PARTITION BY card_id ORDER BY arrived_at, seq) AS gap
+    SELECT *,
+        epoch_us(arrived_at) - lag(epoch_us(arrived_at)) OVER (PARTITION BY card_id ORDER BY arrived_at, seq) AS gap
     FROM source_verdicts
     WHERE anomaly = 'Y'
 ), numbered AS (

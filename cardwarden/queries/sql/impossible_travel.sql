@@ -1,5 +1,6 @@
 WITH legs AS (
-    SELECT seq, card_id, lag(seq) OVER trip AS previous_seq, transaction_time - lag(transaction_time) OVER trip AS gap_ms,
+    SELECT seq, card_id, lag(seq) OVER trip AS previous_seq,
+        transaction_time - lag(transaction_time) OVER trip AS gap_ms,
         radians(location_1) AS north, radians(lag(location_1) OVER trip) AS north_before,
         radians(location_2 - lag(location_2) OVER trip) AS turn
     FROM valid_transactions

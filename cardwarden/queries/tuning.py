@@ -16,7 +16,8 @@ SEED = 42
 
 def inject_select(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable random choice of the transactions that get a planted anomaly, and of its kind."""
-    return injection.choose_at_random(inputs.transactions(spark, folder), SEED).select("seq", "card_id", "eligible", "kind")
+    chosen = injection.choose_at_random(inputs.transactions(spark, folder), SEED)
+    return chosen.select("seq", "card_id", "eligible", "kind")
 
 
 def inject_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,8 +33,7 @@ def injection_recall(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_precision(spark: SparkSession, folder: str) -> DataFrame:
     """How often analysts confirm each label, and how much of the confirmed fraud it holds."""
-    verdicts = scoring.score(inputs.windows(spark, folder), inputs.profiles(spark, folder))
-    return tuning.label_precision(verdicts, inputs.reviews(spark, folder))
+    return tuning.label_precision(inputs.scored(spark, folder), inputs.reviews(spark, folder))
 
 
 def rule_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,7 +120,8 @@ class Detector(MessageJob, HoldsRowsBack):
             return
 
         length = self.windowing.seconds * MICROS
-        closed_until = seen.newest + 1 if seen.has_ended else (seen.clock - self.grace_seconds * MICROS) // length * length
+        last_window_end = (seen.clock - self.grace_seconds * MICROS) // length * length
+        closed_until = seen.newest + 1 if seen.has_ended else last_window_end
         payments, is_due = rows.where(is_payment).drop("signal"), f"unix_micros(arrived_at) < {closed_until}"
         steps = []
         if seen.oldest < closed_until:

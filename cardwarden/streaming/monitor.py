@@ -40,7 +40,9 @@ class Monitor(VerdictJob):
 
     needs_evidence = True
 
-    def __init__(self, spark: SparkSession, source: Feed, labels: DataFrame, quarantine: Sink | None, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, source: Feed, labels: DataFrame, quarantine: Sink | None, folder: str
+    ) -> None:
         super().__init__(spark, source, quarantine, folder)
         self.labels = labels
         self.points = FolderTable(spark, f"{folder}/points", POINT)

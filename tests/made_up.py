@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from cardwarden.operators.rules import EVIDENCE_BY_LABEL
 from cardwarden.schemas import EVENT, EVIDENCE
 from cardwarden.sources.dataset import TABLES
-from tests.builders import arrow_table, at, card_message, past_payment, payment, verdict_message
+from tests.builders import arrow_table, at, card_message, event_of, past_payment, payment, verdict_message
 
 HOT_CARD = 7
 CARDS = [-3, 0, 1, 2, 4, 5, 6, HOT_CARD, 9, 2**40 + 1, 2**63 - 1]
@@ -39,14 +39,21 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         "counter_messages": _with_broken(_counter(random)),
         "fraud_reviews": _reviews(random, archive),
         "cards": [
-            {"card_id": card, "user_id": card % 3, "base_amount": card % 5 * 20 or None, "card_limit": card % 4 * 1000 or None}
+            {
+                "card_id": card,
+                "user_id": card % 3,
+                "base_amount": card % 5 * 20 or None,
+                "card_limit": card % 4 * 1000 or None,
+            }
             for card in [*CARDS[1:], 99]
         ],
         "card_holders": [
             {"user_id": user, "base_location_1": 50.0, "base_location_2": longitude}
             for user, longitude in [(0, None), (1, 20.0), (8, 20.0)]
         ],
-        "anomaly_labels": [{"anomaly_name": name, "display_name": name.title(), "colour": "red"} for name in EVIDENCE_BY_LABEL],
+        "anomaly_labels": [
+            {"anomaly_name": name, "display_name": name.title(), "colour": "red"} for name in EVIDENCE_BY_LABEL
+        ],
     }
 
 
@@ -59,7 +66,8 @@ def _traffic(random: Random) -> list[dict]:
         favourite = random.choice(AMOUNTS)
         for _ in range(size):
             row = payment(0, start + random.choice([0, 0, 1, 5, 9.999999]), card_id=card, user_id=card % 3)
-            row["amount"] = random.choice([favourite, favourite, random.choice(AMOUNTS), round(random.uniform(5, 200), 3)])
+            others = [random.choice(AMOUNTS), round(random.uniform(5, 200), 3)]
+            row["amount"] = random.choice([favourite, favourite, *others])
             _vary(random, row)
             rows.append(row)
     for row, seq in zip(rows, random.sample(range(-500, 1500), len(rows))):
@@ -100,8 +108,9 @@ def _history(random: Random, published: list[dict]) -> list[dict]:
         place = {"location_1": -3 + link / 4, "location_2": -1 + link // 3 / 2}
         rows += [past_payment(-DAY, "Y", card_id=100 + (link + end) * 7 % 25, **place) for end in (0, 1)]
     rows += [past_payment(hour * 6 * 3600, "Y", card_id=HOT_CARD, location_1=10.0 + hour % 2) for hour in range(1, 6)]
-    copied = [row for row in published[::5] if all(row[field] is not None and abs(row[field]) < 1e13 for field in EVENT)]
-    return rows + [past_payment(**{field: row[field] for field in EVENT}, flag="Y") for row in copied if row["card_id"] != HOT_CARD]
+    complete = [row for row in published[::5] if None not in event_of(row).values() and row["card_id"] != HOT_CARD]
+    copied = [row for row in complete if all(abs(row[field]) < 1e13 for field in EVENT)]
+    return rows + [past_payment(**event_of(row), flag="Y") for row in copied]
 
 
 def _verdict(random: Random, row: dict) -> dict:
@@ -114,7 +123,8 @@ def _verdict(random: Random, row: dict) -> dict:
 
 def _counter(random: Random) -> list[dict]:
     values = [random.randrange(-20, 100) for _ in range(150)] + [None, "ping", 7.9, -0.5, 2**31 - 1, 2**31]
-    events = [{"test_data": value, "event_timestamp": random.choice([1.7e12 + 0.5] * 8 + [-1.5, None, 1e18])} for value in values]
+    times = [1.7e12 + 0.5] * 8 + [-1.5, None, 1e18]
+    events = [{"test_data": value, "event_timestamp": random.choice(times)} for value in values]
     return [{"seq": seq, "arrived_at": at(seq), "payload": json.dumps(event)} for seq, event in enumerate(events)]
 
 

@@ -83,7 +83,8 @@ def mean(values) -> float:
 def profile_of(history: list[dict]) -> Profile:
     normal = [row for row in history if row["anomaly_flag"] == "N"]
     times = sorted(row["transaction_time"] for row in normal if row["transaction_time"] is not None)
-    ranks = [[-math.inf if row[key] is None else row[key] for key in ("transaction_time", "card_limit")] for row in normal]
+    order = ("transaction_time", "card_limit")
+    ranks = [[-math.inf if row[key] is None else row[key] for key in order] for row in normal]
     last_limit = max(ranks, default=[0, 0])[1]
     means = [mean(row[field] for row in normal) for field in ("amount", *AXES)]
     mean_gap = mean(later - earlier for earlier, later in pairwise(times))
@@ -106,7 +107,9 @@ def labels_of(window: list[dict], profile: Profile, limits: Thresholds) -> list[
             "freq": len(window) >= limits.freq_rows,
             "limit": amount > limit,
             "micro": sum(n for value, n in amounts.items() if value <= limits.micro_amount) >= limits.micro_rows,
-            "card_copy": any((abs(move) if limits.jumps_any_direction else move) > limits.jump_degrees for move in moves),
+            "card_copy": any(
+                (abs(move) if limits.jumps_any_direction else move) > limits.jump_degrees for move in moves
+            ),
             "rounded": sum(n for value, n in amounts.items() if not value % limits.round_amount) >= limits.rounded_rows,
             "identical": amounts[amount] >= limits.identical_rows,
             "geo": all(home) and any(abs(row[axis] - usual) > limits.geo_degrees for axis, usual in zip(AXES, home)),

@@ -45,7 +45,8 @@ def test_amount_percentiles(spark, folder):
 
 
 def test_delivery_delays(spark, folder):
-    select = "SELECT date_trunc('hour', arrived_at), epoch_us(arrived_at) / 1000 - transaction_time FROM valid_transactions"
+    delay = "epoch_us(arrived_at) / 1000 - transaction_time"
+    select = f"SELECT date_trunc('hour', arrived_at), {delay} FROM valid_transactions"
     delays = grouped(folder, select)
     result = [list(row.values()) for row in dicts(monitoring.approx_delivery_delay(spark, folder))]
     assert len(result) == len(delays)
@@ -55,7 +56,8 @@ def test_delivery_delays(spark, folder):
 
 
 def test_alerted_cards(spark, folder):
-    cards = grouped(folder, "SELECT event_day, card_id FROM dated_history WHERE anomaly_flag = 'Y' AND event_day NOT NULL")
+    select = "SELECT event_day, card_id FROM dated_history WHERE anomaly_flag = 'Y' AND event_day NOT NULL"
+    cards = grouped(folder, select)
     result = monitoring.approx_alerted_cards(spark, folder).collect()
     assert {row.event_day: row.n_alerts for row in result} == {day: len(alerted) for day, alerted in cards.items()}
     for row in result:
@@ -66,7 +68,8 @@ def test_alerted_cards(spark, folder):
 
 def test_heavy_cards_among_far_more_cards_than_the_sketch_tracks(spark):
     card = "CASE WHEN id % 1000 < 300 THEN -1 WHEN id % 1000 < 310 THEN -2 WHEN id % 1000 < 314 THEN -3 ELSE id END"
-    rows = spark.range(500_001).selectExpr(f"IF(id < 500000, {card}, NULL) AS card_id", "timestamp_seconds(-1) AS arrived_at")
+    columns = (f"IF(id < 500000, {card}, NULL) AS card_id", "timestamp_seconds(-1) AS arrived_at")
+    rows = spark.range(500_001).selectExpr(*columns)
     result = sketches.heavy_cards(rows).collect()
     assert {(str(row.arrival_day), row.day_rows) for row in result} == {("1969-12-31", 500_000)}
     assert {row.card_id: row.est_rows for row in result} == pytest.approx({-1: 150_000, -2: 5_000}, abs=2_500)
@@ -80,12 +83,14 @@ def test_the_plot_sample_is_uniform_and_repeatable(spark, folder):
         own = [row for row in sample if row.anomaly_name == label]
         assert len({row.seq for row in own}) == len(own) == min(500, len(values)) and own[0].n_total == len(values)
         drawn = sorted(row.amount for row in own)
-        assert max(abs(bisect_right(drawn, x) / len(drawn) - bisect_right(values, x) / len(values)) for x in values) <= 0.12
+        errors = (abs(bisect_right(drawn, x) / len(drawn) - bisect_right(values, x) / len(values)) for x in values)
+        assert max(errors) <= 0.12
 
 
 def test_the_random_choice_has_its_rate_spares_the_warm_up_and_follows_the_seed(spark, folder):
     chosen = sorted(tuning.inject_select(spark, folder).collect())
-    eligible = {seq for seqs in grouped(folder, "SELECT card_id, seq FROM valid_transactions").values() for seq in seqs[20:]}
+    by_card = grouped(folder, "SELECT card_id, seq FROM valid_transactions")
+    eligible = {seq for seqs in by_card.values() for seq in seqs[20:]}
     assert {row.seq for row in chosen if row.eligible} == eligible >= {row.seq for row in chosen if row.kind}
     kinds = Counter(row.kind for row in chosen if row.kind)
     for count, share in [(kinds.total(), 0.06), *((kinds[kind], 0.006) for kind in injection.PATTERNS)]:
@@ -102,7 +107,8 @@ def test_a_callers_own_choice_is_planted_and_an_unknown_kind_refused(spark):
     cards = frame(spark, [{"card_id": 1, "user_id": 1, "base_amount": 40}], CARD)
 
     def planted(kind):
-        return injection.plant(frame(spark, [payment(1, kind=kind)], {**TRANSACTION, "kind": "string"}), cards).collect()
+        chosen = frame(spark, [payment(1, kind=kind)], {**TRANSACTION, "kind": "string"})
+        return injection.plant(chosen, cards).collect()
 
     assert [(row.amount, row.location_2) for row in planted("card_copy")] == [(80, 20), (80, 24)]
     with pytest.raises(Exception, match="unknown kind of fraud: skimming"):

@@ -4,7 +4,16 @@ import pytest
 
 from cardwarden.cli import main
 from tests import made_up
-from tests.builders import past_payment, payment
+from tests.builders import at, card_message, past_payment, payment, verdict_message
+
+LABELS = ("none", "geo_anomaly_flag", "geo_anomaly_flag")
+ARCHIVE = "{data}/card_transactions.parquet"
+HISTORY = "{data}/transaction_history.parquet"
+REVIEWS = "{data}/fraud_reviews.parquet"
+TO_THE_END = "--folder {data}/job --mode finish"
+CARD_FEED = "--source {data}/card_messages.parquet " + TO_THE_END
+VERDICT_FEED = "--source {data}/verdict_messages.parquet " + TO_THE_END
+OUT = "{data}/out"
 
 
 @pytest.fixture
@@ -12,6 +21,9 @@ def data(spark, tmp_path):
     tables = {
         "card_transactions": [payment(1, amount=90.0), payment(2, 10, amount=450.0), payment(3, 20, amount=None)],
         "transaction_history": [past_payment()],
+        "card_messages": [card_message(payment(1)), card_message(payment(2, amount=2000.0))],
+        "verdict_messages": [verdict_message(payment(seq), label) for seq, label in enumerate(LABELS)],
+        "fraud_reviews": [{"review_id": 1, "seq": 2, "reviewed_at": at(60), "is_fraud": True}],
         "anomaly_labels": made_up.tables()["anomaly_labels"],
     }
     return made_up.write_dataset(tmp_path, tables)
@@ -37,7 +49,8 @@ def test_score_with_a_changed_threshold(spark, data):
 
 def test_publish_detect_monitor_and_ingest(spark, data, capsys):
     run(f"publish --transactions {data}/card_transactions.parquet --to {data}/in --quarantine {data}/bad --batch-key a")
-    run(f"detect --source {data}/in --verdicts {data}/verdicts --history {data}/history --folder {data}/d --mode finish")
+    outputs = f"--verdicts {data}/verdicts --history {data}/history"
+    run(f"detect --source {data}/in {outputs} --folder {data}/d --mode finish")
     run(f"monitor --source {data}/verdicts --labels {data}/anomaly_labels.parquet --folder {data}/m --mode catch-up")
     assert "None: 2" in capsys.readouterr().out
     run(f"ingest history --source {data}/verdicts --to {data}/copy --folder {data}/i --mode catch-up")
@@ -46,8 +59,34 @@ def test_publish_detect_monitor_and_ingest(spark, data, capsys):
     )
 
 
+@pytest.mark.parametrize(
+    "command, table, n_rows",
+    [
+        (f"validate --transactions {ARCHIVE} --output {OUT}", "out/status=refused", 1),
+        (f"backfill --transactions {ARCHIVE} --folder {OUT} --day 2025-03-08", "out/verdicts", 2),
+        (f"inject --transactions {ARCHIVE} --cards {{data}}/cards.parquet --output {OUT}", "out", 2),
+        (f"reviews --reviews {REVIEWS} --folder {OUT} --batch-key a", "out/outcomes", 1),
+        (f"split {VERDICT_FEED} --alerts {OUT}/alerts --normal {OUT}/normal", "out/alerts", 2),
+        (f"rates {VERDICT_FEED}", "job/rates", 8),
+        (f"profiles {VERDICT_FEED}", "job/profiles", 1),
+        (f"notify {VERDICT_FEED} --to {OUT}", "out", 1),
+        (f"instant {CARD_FEED} --history {HISTORY} --to {OUT}", "out", 1),
+        (f"deduplicate {CARD_FEED} --output {OUT}", "out", 2),
+        (f"windows {CARD_FEED} --output {OUT}", "out", 1),
+        (f"sessions --source {ARCHIVE} {TO_THE_END} --output {OUT} --window-seconds 5", "out", 2),
+        (f"confirm --source {ARCHIVE} {TO_THE_END} --reviews {REVIEWS} --output {OUT}", "out", 1),
+    ],
+    ids=lambda value: str(value).split()[0],
+)
+def test_a_command_writes_its_table(spark, data, command, table, n_rows):
+    run(command.format(data=data))
+    assert spark.read.parquet(f"{data}/{table}", recursiveFileLookup=True).count() == n_rows
+
+
 def test_mistyped_names_are_errors(data):
     with pytest.raises(FileNotFoundError):
         run(f"compact --history {data}/histroy --output {data}/out")
+    with pytest.raises(ValueError, match="JDBC_URL#TABLE_NAME"):
+        run(f"compact --history jdbc:derby:memory:cards --output {data}/out")
     with pytest.raises(SystemExit):
         run(f"score --transactions {data} --output {data}/out --threshold speed=3")

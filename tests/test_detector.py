@@ -62,7 +62,8 @@ def test_the_monitor_totals_what_the_detector_publishes(spark, awkward_data, spl
     assert len(totals) == 11
     for total in totals:
         own = [row for row in rows if labels[row["seq"]] == total.anomaly_name]
-        assert total[2:] == (len(own), len({row["card_id"] for row in own}), max((r["amount"] for r in own), default=None))
+        largest = max((row["amount"] for row in own), default=None)
+        assert total[2:] == (len(own), len({row["card_id"] for row in own}), largest)
 
 
 def test_windows_and_profiles_survive_restarts_and_a_failure_between_two_writes(spark, tmp_path):

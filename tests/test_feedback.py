@@ -52,7 +52,8 @@ def test_profiles_are_exact_across_arrow_batches_and_split_windows(spark, awkwar
     expected = model.replay(archive(awkward_data), stored_rows(awkward_data, "transaction_history"), thresholds)
     states = profile_states(inputs.history(spark, awkward_data))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        assert sorted(tuples(window_profiles(inputs.windows(spark, awkward_data), states, thresholds))) == expected.windows
+        seen = window_profiles(inputs.windows(spark, awkward_data), states, thresholds)
+        assert sorted(tuples(seen)) == expected.windows
 
 
 def test_replay_writes_verdicts_history_and_quarantine(spark, awkward_data, split_everything, tmp_path):
@@ -71,7 +72,9 @@ def test_backfill_by_day_equals_one_replay(spark, awkward_data):
     for row in model.replay(archive(awkward_data), history).history:
         by_card[row["card_id"]].append(row)
     profiles = {card: model.profile_of(rows) for card, rows in by_card.items()}
-    expected = [(card, n_normal, n_normal - before[card], *values) for card, (n_normal, *values) in profiles.items() if n_normal]
+    expected = [
+        (card, n_normal, n_normal - before[card], *values) for card, (n_normal, *values) in profiles.items() if n_normal
+    ]
     assert sorted(tuples(detection.score_backfill(spark, awkward_data))) == sorted(expected)
 
 

@@ -5,7 +5,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cardwarden.learning import classifiers, features, forecast, places, segments
 from cardwarden.operators.reviews import HELD_OUT
@@ -31,7 +30,8 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def test_fraud_scores_rank_held_out_cards_well(spark, sample_data, tmp_path):
-    learned = classifiers.learn_fraud_scores(features_of(spark, sample_data), inputs.reviews(spark, sample_data), str(tmp_path))
+    rows, reviews = features_of(spark, sample_data), inputs.reviews(spark, sample_data)
+    learned = classifiers.learn_fraud_scores(rows, reviews, str(tmp_path))
     area = area_under_roc(learned.rows.where("held_out"), "fraud_score")
     assert area >= 0.8 and learned.quality.first().area_under_roc == pytest.approx(area, abs=0.002)
     assert learned.rows.where("fraud_score BETWEEN 0 AND 1").count() == inputs.transactions(spark, sample_data).count()
@@ -41,12 +41,14 @@ def test_held_out_reviews_do_not_affect_any_score(spark, awkward_data, tmp_path)
     held_out = inputs.transactions(spark, awkward_data).where(HELD_OUT)
     others = inputs.reviews(spark, awkward_data).join(held_out, "seq", "left_anti")
     without = classifiers.learn_fraud_scores(features_of(spark, awkward_data), others, str(tmp_path)).rows
-    scores = [rows.select("seq", "fraud_score").collect() for rows in (without, learning.learned_fraud_score(spark, awkward_data))]
+    with_all = learning.learned_fraud_score(spark, awkward_data)
+    scores = [rows.select("seq", "fraud_score").collect() for rows in (without, with_all)]
     assert_same_rows(*scores)
 
 
 def test_fraud_kinds_are_mostly_right_on_held_out_cards(spark, larger_data, tmp_path):
-    learned = classifiers.learn_fraud_kinds(features_of(spark, larger_data), inputs.reviews(spark, larger_data), str(tmp_path))
+    rows, reviews = features_of(spark, larger_data), inputs.reviews(spark, larger_data)
+    learned = classifiers.learn_fraud_kinds(rows, reviews, str(tmp_path))
     judged = learned.rows.where("held_out AND fraud_kind IS NOT NULL").collect()
     accuracy = sum(row.fraud_kind == row.predicted_kind for row in judged) / len(judged)
     assert len(judged) >= 500 and accuracy >= 0.6 and learned.quality.first().accuracy == pytest.approx(accuracy)
@@ -54,7 +56,8 @@ def test_fraud_kinds_are_mostly_right_on_held_out_cards(spark, larger_data, tmp_
 
 def test_one_sided_reviews_give_constant_answers(spark, awkward_data, tmp_path):
     rows, reviews = features_of(spark, awkward_data), inputs.reviews(spark, awkward_data).where("fraud_kind = 'geo'")
-    (score,) = {row.fraud_score for row in classifiers.learn_fraud_scores(rows, reviews, f"{tmp_path}/a").rows.collect()}
+    scored = classifiers.learn_fraud_scores(rows, reviews, f"{tmp_path}/a").rows
+    (score,) = {row.fraud_score for row in scored.collect()}
     kinds = {row.predicted_kind for row in classifiers.learn_fraud_kinds(rows, reviews, f"{tmp_path}/b").rows.collect()}
     assert 0.5 < score < 1 and kinds == {"geo"}
 
@@ -114,8 +117,9 @@ def test_three_positions_make_three_places_however_close_two_of_them_are(spark):
 def test_the_forecast_beats_a_flat_line(spark, larger_data):
     hours = learning.alert_forecast(spark, larger_data).toPandas()
     days_back = f"DATE '{hours.hour_start.min().date()}' - event_day"
-    select = f"SELECT count(*) FILTER ({days_back} BETWEEN 1 AND 21) AS before, count(*) FILTER ({days_back} < 1) AS during"
-    (counts,) = run_sql(larger_data, with_dependencies(f"{select} FROM dated_history WHERE anomaly_flag = 'Y'")).to_pylist()
+    before, during = f"count(*) FILTER ({days_back} BETWEEN 1 AND 21)", f"count(*) FILTER ({days_back} < 1)"
+    select = f"SELECT {before} AS before, {during} AS during FROM dated_history WHERE anomaly_flag = 'Y'"
+    (counts,) = run_sql(larger_data, with_dependencies(select)).to_pylist()
     assert hours.hour_start.nunique() == len(hours) == 168 and hours.n_alerts.sum() == counts["during"]
     flat_error = (hours.n_alerts - counts["before"] / (21 * 24)).abs().mean()
     assert (hours.n_alerts - hours.forecast).abs().mean() <= 0.85 * flat_error

@@ -41,7 +41,8 @@ def test_card_messages_are_judged_as_by_a_strict_parser(spark):
     texts += [SOUND[:end] for end in range(0, len(SOUND), 7)]
     for _ in range(600):
         place = random.randrange(len(SOUND))
-        texts.append(SOUND[:place] + random.choice(['"', "}", "{", ",", "-", "e", "9", " ", "\\", ""]) + SOUND[place + 1 :])
+        typo = random.choice(['"', "}", "{", ",", "-", "e", "9", " ", "\\", ""])
+        texts.append(SOUND[:place] + typo + SOUND[place + 1 :])
 
     rows = dicts(messages.read_card_messages(payloads(spark, texts)))
     assert len(rows) == len(texts)
@@ -76,7 +77,8 @@ def test_unusable_evidence_is_null_and_no_fault(spark):
 
 def test_a_verdict_needs_two_texts_and_a_sound_event(spark):
     verdict = f'{{"anomaly_name": "none", "anomaly": "N", "event": {SOUND}}}'
-    changes = ['"anomaly": 1', '"anomaly": null', '"anomaly_name": ["none"]', '"event": null', '"event": 7', '"event": {}']
+    changes = ['"anomaly": 1', '"anomaly": null', '"anomaly_name": ["none"]']
+    changes += ['"event": null', '"event": 7', '"event": {}']
     changes += [f'"event": {json.dumps(SOUND)}', f'"event": {with_extra('"amount": "7"')}']
     texts = [verdict, *(with_extra(change, verdict) for change in changes), verdict + "}", SOUND]
     assert [row.seq for row in messages.decode_verdicts(payloads(spark, texts)).collect()] == [0]
@@ -86,7 +88,8 @@ def test_a_text_that_looks_like_another_type_is_told_from_that_type(spark):
     verdict = f'{{"anomaly_name": "none", "anomaly": "N", "event": {SOUND}}}'
     lookalikes = ["7", "-0", "1e5", "1e999", "true", "false", "NaN", "-Infinity", "[1]", "[]", "{}", "9" * 60]
     texts = [with_extra(f'"anomaly": {value}', verdict) for value in (*map(json.dumps, lookalikes), *lookalikes)]
-    assert [row.anomaly for row in messages.decode_verdicts(payloads(spark, texts)).orderBy("seq").collect()] == lookalikes
+    decoded = messages.decode_verdicts(payloads(spark, texts)).orderBy("seq")
+    assert [row.anomaly for row in decoded.collect()] == lookalikes
 
 
 def test_the_plain_copy_truncates_numbers_and_takes_ids_as_text(spark):
@@ -105,19 +108,23 @@ def test_the_plain_copy_truncates_numbers_and_takes_ids_as_text(spark):
         ("transaction_time", "253402300799999.5", datetime(9999, 12, 31, 23, 59, 59, 999000, tzinfo=UTC)),
     ]
     refusals = [("card_id", text) for text in ("null", "7.0", "7e0", "NaN", "true", "9" * 51, f'"{"x" * 51}"')]
-    refusals += [("amount", "2147483648"), ("amount", '"7"'), ("location_2", "1e4"), ("transaction_time", "253402300800000")]
+    refusals += [("amount", "2147483648"), ("amount", '"7"'), ("location_2", "1e4")]
+    refusals += [("transaction_time", "253402300800000")]
     texts = [with_extra(f'"{field}": {text}') for field, text, *_ in cases + refusals]
     rows = dicts(messages.read_ingested_transactions(payloads(spark, texts)).orderBy("seq"))
-    assert [(row[field], row["reason"]) for row, (field, *_) in zip(rows, cases)] == [(value, None) for *_, value in cases]
+    stored = [(row[field], row["reason"]) for row, (field, *_) in zip(rows, cases)]
+    assert stored == [(value, None) for *_, value in cases]
     assert [row["field"] for row in rows[len(cases) :]] == [field for field, _ in refusals]
 
 
 def test_doubles_survive_publishing_and_are_rounded_from_their_shortest_form(spark):
     random = Random(1)
-    rows = [payment(seq, amount=amount) for seq, amount in enumerate([1.005, -0.125, 2.675, 5e-324, 0.004999999999999999])]
+    near_ties = [1.005, -0.125, 2.675, 5e-324, 0.004999999999999999]
+    rows = [payment(seq, amount=amount) for seq, amount in enumerate(near_ties)]
     for seq in range(10, 3000):
         sizes = {field: 10 ** random.uniform(-8, digits - scale) for field, (digits, scale) in STORED_DECIMALS.items()}
-        rows.append(payment(seq, **{field: round(random.uniform(-size, size), seq % 18) for field, size in sizes.items()}))
+        values = {field: round(random.uniform(-size, size), seq % 18) for field, size in sizes.items()}
+        rows.append(payment(seq, **values))
     rows = model.valid(rows)
     published = messages.encode_transactions(frame(spark, rows)).select("seq", "arrived_at", "payload")
     decoded = messages.decode_transactions(published).orderBy("seq")

@@ -11,7 +11,14 @@ from cardwarden.operators.windows import CardWindows
 from cardwarden.schemas import PROFILE
 from tests.builders import START_MS, dicts, event_of, frame, payment
 
-WARM = {"n_normal": 9, "avg_amount": 100.0, "avg_loc1": 50.0, "avg_loc2": 20.0, "avg_time": 7500.0, "last_limit": 1500.0}
+WARM = {
+    "n_normal": 9,
+    "avg_amount": 100.0,
+    "avg_loc1": 50.0,
+    "avg_loc2": 20.0,
+    "avg_time": 7500.0,
+    "last_limit": 1500.0,
+}
 ON_THE_EQUATOR = {**WARM, "avg_loc1": 0.0}
 COLD = None
 
@@ -72,7 +79,9 @@ def verdicts_by_case(spark, thresholds: Thresholds) -> dict[str, list[dict]]:
     known = [{"card_id": CARD_OF[case], **profile} for case, (profile, *_) in CASES.items() if profile]
     profiles = frame(spark, known, {"card_id": "bigint", "n_normal": "bigint", **PROFILE})
     scored = dicts(encode_verdicts(score(CardWindows(frame(spark, rows)), profiles, thresholds)).orderBy("seq"))
-    return {case: [json.loads(row["payload"]) for row in scored if row["card_id"] == card] for case, card in CARD_OF.items()}
+    return {
+        case: [json.loads(row["payload"]) for row in scored if row["card_id"] == card] for case, card in CARD_OF.items()
+    }
 
 
 def labels(verdicts: list[dict]) -> list[str]:
@@ -114,7 +123,8 @@ def test_a_message_carries_exactly_the_winning_rules_evidence(verdicts, case, ev
 
 
 def test_thresholds_can_be_changed(spark):
-    changed = verdicts_by_case(spark, Thresholds(sticky=False, jumps_any_direction=True, freq_rows=9, value_multiple=4.5))
+    thresholds = Thresholds(sticky=False, jumps_any_direction=True, freq_rows=9, value_multiple=4.5)
+    changed = verdicts_by_case(spark, thresholds)
     assert labels(changed["flags stick forwards only"]) == ["none", "value", "none"]
     assert labels(changed["a jump west is not seen"]) == ["card_copy"] * 2
     assert labels(changed["nine rows"]) == ["freq"] * 9

@@ -80,7 +80,8 @@ def test_compacting_again_leaves_one_file_per_day(spark, tmp_path):
     rows = [past_payment(seconds) for seconds in (-1, -0.0001, 0, 1)] + [past_payment(transaction_time=None)]
     for _ in range(2):
         manifest = compact(frame(spark, rows, HISTORY).repartition(3), str(tmp_path))
-        assert dict(manifest.select("event_day", "n_rows").collect()) == {"2025-03-07": 2, "2025-03-08": 2, "unknown": 1}
+        sizes = dict(manifest.select("event_day", "n_rows").collect())
+        assert sizes == {"2025-03-07": 2, "2025-03-08": 2, "unknown": 1}
     assert len(list(tmp_path.rglob("*.parquet"))) == 3
 
 
@@ -103,7 +104,8 @@ def test_nothing_is_removed_that_another_run_wrote(spark, tmp_path):
 
 def test_an_older_review_never_overwrites_a_newer_decision(spark, tmp_path):
     table = OutcomeTable(spark, str(tmp_path))
-    for number, (review_id, seconds, is_fraud) in enumerate([(2, 50, True), (3, 10, False), (4, 90, None), (3, 10, False)]):
+    deliveries = [(2, 50, True), (3, 10, False), (4, 90, None), (3, 10, False)]
+    for number, (review_id, seconds, is_fraud) in enumerate(deliveries):
         review = {"review_id": review_id, "seq": 1, "reviewed_at": at(seconds), "is_fraud": is_fraud}
         table.merge(frame(spark, [review], REVIEW), f"delivery-{number}")
     (outcome,) = dicts(table.read(frame(spark, [payment(1)])))

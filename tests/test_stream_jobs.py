@@ -57,7 +57,10 @@ def test_label_rates_count_verdicts_however_late_they_come(spark, awkward_data,
 
 @pytest.mark.parametrize(
     "kind, table, name",
-    [(WindowBuffer, "card_messages", "buffer_card_window"), (CardSessions, "card_transactions", "stream_card_sessions")],
+    [
+        (WindowBuffer, "card_messages", "buffer_card_window"),
+        (CardSessions, "card_transactions", "stream_card_sessions"),
+    ],
 )
 def test_windows_that_span_batches_are_released_once(spark, awkward_data, tmp_path, kind, table, name):
     feed = FolderTopic(spark, f"{tmp_path}/feed", TABLES[table])
