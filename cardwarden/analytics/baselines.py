@@ -133,7 +133,8 @@ def relocation_effect(
         "new_loc2": "reset_avg_loc2",
     }
     labels = {"before": book.label(), "after": book.against("reset_").label()}
-    windows = CardWindows(lookup_join(transactions, profiles.select("card_id"), ["card_id"], spread_by="seq"))
+    own_rows = lookup_join(transactions, profiles.select("card_id"), ["card_id"], spread_by="seq")
+    windows = CardWindows.of_valid_rows(own_rows)
     totals = {f"n_alerts_{when}": f"count_if({when} != '{NORMAL}')" for when in labels}
     labelled = windows.per_row(book, ["card_id"], places | labels, profiles)
     return labelled.groupBy("card_id", *places).agg(*named(n_rows="count(*)", **totals))

@@ -6,16 +6,17 @@ from cardwarden.analytics.alerts import RAISES_ALERT
 from cardwarden.config import DEFAULT_THRESHOLDS, WATERMARK_SECONDS, Thresholds
 from cardwarden.functions.columns import all_matches, extend, first_match, named
 from cardwarden.operators.rules import COUNTED_AMOUNTS, EVIDENCE_BY_LABEL, NORMAL, RULES, Rule, carries
+from cardwarden.operators.validation import valid_transactions
 from cardwarden.plans.scratch import materialize
 from cardwarden.plans.sequences import Sequences
 from cardwarden.schemas import EVIDENCE
 
 
 def late_transactions(transactions: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
-    """The rows whose time is more than ``delay_seconds`` behind the greatest time that arrived before them."""
-    times = transactions.select("seq", "card_id", "transaction_time")
+    """The valid rows whose time is over ``delay_seconds`` behind the greatest time that arrived before them."""
+    times = valid_transactions(transactions).select("seq", "card_id", "transaction_time")
     # A row that sets the maximum cannot be late, so the running maximum may include the row itself.
-    rows = Sequences.whole(times, ["seq"]).with_running("max", latest="transaction_time").rows
+    rows = Sequences.whole(times, ["seq"], like=transactions).with_running("max", latest="transaction_time").rows
     late = extend(rows, watermark_ms=f"latest - {delay_seconds * 1000}").where("transaction_time < watermark_ms")
     return late.selectExpr("seq", "card_id", "watermark_ms", "watermark_ms - transaction_time AS behind_ms")
 

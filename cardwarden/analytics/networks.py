@@ -6,6 +6,7 @@ from cardwarden.functions.columns import extend, named
 from cardwarden.functions.geo import HAS_POSITION
 from cardwarden.operators.profiles import IS_ALERT
 from cardwarden.operators.reviews import outcomes
+from cardwarden.operators.validation import valid_transactions
 from cardwarden.plans.components import connected_components
 from cardwarden.plans.hot_keys import HotKeys, lookup_join
 from cardwarden.plans.scratch import materialize
@@ -63,10 +64,11 @@ def propagate_risk(
 
     In each step a place takes the mean risk of its cards, and then a card blends its prior with its places' mean.
     """
-    confirmed = transactions.join(outcomes(reviews).where("is_fraud"), "seq", "left")
+    valid = valid_transactions(transactions)
+    confirmed = valid.join(outcomes(reviews).where("is_fraud"), "seq", "left")
     priors = materialize(confirmed.groupBy("card_id").agg(*named(prior="max(int(is_fraud IS TRUE))")), "priors")
-    visits = transactions.where(HAS_POSITION).select("card_id", *PLACE)
-    links = HotKeys.find(visits, ["card_id"]).join(_at_shared_places(visits), priors, spread_by=", ".join(PLACE))
+    visits = valid.where(HAS_POSITION).select("card_id", *PLACE)
+    links = HotKeys.find(transactions, ["card_id"]).join(_at_shared_places(visits), priors, spread_by=", ".join(PLACE))
     links = materialize(links.select("card_id", "prior", *PLACE), "links")
     hot_cards, hot_places = HotKeys.find_each(links, ["card_id"], PLACE)
 
@@ -89,11 +91,11 @@ def compromised_places(transactions: DataFrame, reviews: DataFrame, min_victims:
 
     The exposures are the victims' first visits. ``n_at_risk`` counts the place's cards with no confirmed fraud yet.
     """
-    confirmed = transactions.join(outcomes(reviews).where("is_fraud"), "seq", "left_semi")
+    valid = valid_transactions(transactions)
+    confirmed = valid.join(outcomes(reviews).where("is_fraud"), "seq", "left_semi")
     first_fraud = confirmed.groupBy("card_id").agg(*named(defrauded_at="min(arrived_at)"))
-    placed = transactions.where(HAS_POSITION)
-    visits = placed.groupBy("card_id", *PLACE).agg(*named(visited_at="min(arrived_at)"))
-    visits = HotKeys.find(placed, ["card_id"]).join(visits, first_fraud, spread_by=", ".join(PLACE), how="left")
+    visits = valid.where(HAS_POSITION).groupBy("card_id", *PLACE).agg(*named(visited_at="min(arrived_at)"))
+    visits = HotKeys.find(transactions, ["card_id"]).join(visits, first_fraud, spread_by=", ".join(PLACE), how="left")
     is_victim = "visited_at < defrauded_at"
     totals = named(
         n_cards="count(*)",

@@ -1,4 +1,4 @@
-"""Fraud that the ten rules cannot see, since it spans windows, cards or tables. All take valid transactions."""
+"""Fraud that the ten rules cannot see, since it spans windows, cards or tables. All leave out invalid rows."""
 
 from pyspark.sql import DataFrame
 
@@ -6,6 +6,7 @@ from cardwarden.config import BY_ARRIVAL, DEFAULT_THRESHOLDS, Thresholds
 from cardwarden.functions.clock import ARRIVAL_DAY, HOUR, MICROS, interval_number
 from cardwarden.functions.columns import all_matches, extend, named, struct_of
 from cardwarden.functions.geo import HAS_POSITION, ON_THE_GLOBE, degrees_from, kilometres_from
+from cardwarden.operators.validation import valid_transactions
 from cardwarden.plans.hot_keys import lookup_join
 from cardwarden.plans.sequences import Sequences
 from cardwarden.schemas import HISTORY
@@ -19,11 +20,11 @@ def sliding_bursts(
     The trailing count of an instant is its own window's rows up to that offset, plus the previous window's rows after
     it. Both are running sums over counts per instant, so a group is bounded by the clock's ticks and not by traffic.
     """
-    instants = transactions.groupBy("card_id", "arrived_at").count()
+    valid = valid_transactions(transactions)
+    instants = valid.groupBy("card_id", "arrived_at").count()
     window_no = interval_number("arrived_at", seconds)
-    own, lent = struct_of(window_no=window_no, own="count", lent="0L"), struct_of(
-        window_no=f"{window_no} + 1", own="0L", lent="count"
-    )
+    own = struct_of(window_no=window_no, own="count", lent="0L")
+    lent = struct_of(window_no=f"{window_no} + 1", own="0L", lent="count")
     shares = instants.selectExpr("card_id", "arrived_at", f"inline(array({own}, {lent}))")
     window = "PARTITION BY card_id, window_no"
     by_offset = f"{window} ORDER BY pmod(unix_micros(arrived_at), {seconds * MICROS})"
@@ -33,15 +34,15 @@ def sliding_bursts(
         n_window=f"sum(own) OVER ({window})",
     )
     bursts = counts.where(f"own > 0 AND n_trailing >= {min_rows}")
-    return lookup_join(transactions, bursts, ["card_id", "arrived_at"], spread_by="seq").selectExpr(
+    return lookup_join(valid, bursts, ["card_id", "arrived_at"], spread_by="seq", like=transactions).selectExpr(
         "seq", "card_id", "n_trailing", "n_window", f"n_window < {min_rows} AS missed"
     )
 
 
 def impossible_travel(transactions: DataFrame, min_km: float = 100, max_speed_kmh: float = 1000) -> DataFrame:
     """Payments too far from the card's previous one, in terminal time, for anyone to have made the trip."""
-    placed = transactions.where(f"{HAS_POSITION} AND {ON_THE_GLOBE}")
-    trips = Sequences.per_key(placed, ["card_id"], ["transaction_time", "seq"])
+    placed = valid_transactions(transactions).where(f"{HAS_POSITION} AND {ON_THE_GLOBE}")
+    trips = Sequences.per_key(placed, ["card_id"], ["transaction_time", "seq"], like=transactions)
     legs = trips.with_previous("seq", "location_1", "location_2", "transaction_time").rows.select(
         "seq",
         "card_id",
@@ -61,7 +62,8 @@ def cross_card_conflicts(
 
     A row's partner is the row before its run of one card began, so it is carried forward and never searched for.
     """
-    by_holder = Sequences.per_key(transactions.where(HAS_POSITION), ["user_id"], ["arrived_at", "seq"])
+    placed = valid_transactions(transactions).where(HAS_POSITION)
+    by_holder = Sequences.per_key(placed, ["user_id"], ["arrived_at", "seq"], like=transactions)
     paired = by_holder.with_previous("arrived_at", "seq", "card_id", "location_1", "location_2").with_running(
         "max", partner="IF(previous.card_id != card_id, previous, NULL)"
     )
@@ -78,11 +80,13 @@ def cross_card_conflicts(
 
 def daily_limit_overruns(transactions: DataFrame) -> DataFrame:
     """Days on which a card's running total passes its limit; ``split_only`` if no single payment did."""
-    payments = extend(transactions, arrival_day=ARRIVAL_DAY, amount=f"CAST(amount AS {HISTORY['amount']})")
-    days = Sequences.per_key(payments, ["card_id", "arrival_day"], ["seq"]).with_running("sum", spent="amount")
+    dated = extend(transactions, arrival_day=ARRIVAL_DAY)
+    payments = extend(valid_transactions(dated), amount=f"CAST(amount AS {HISTORY['amount']})")
+    days = Sequences.per_key(payments, ["card_id", "arrival_day"], ["seq"], like=dated)
     crossing_seq = "IF(spent > card_limit, seq, NULL)"
     return (
-        days.rows.groupBy("card_id", "arrival_day")
+        days.with_running("sum", spent="amount")
+        .rows.groupBy("card_id", "arrival_day")
         .agg(
             *named(
                 crossing_seq=f"min({crossing_seq})",
@@ -99,7 +103,7 @@ def limit_periods(transactions: DataFrame) -> DataFrame:
     """Each card's limit over time, as runs of successive payments that state the same limit."""
     opens = "previous.card_limit IS DISTINCT FROM card_limit"
     rows = (
-        Sequences.per_key(transactions, ["card_id"], ["seq"])
+        Sequences.per_key(valid_transactions(transactions), ["card_id"], ["seq"], like=transactions)
         .with_previous("card_limit")
         .with_running("sum", period_no=f"int({opens})")
         .rows
@@ -134,5 +138,6 @@ def registry_mismatches(
         "far_from_home": "base_location_1 IS NOT NULL AND base_location_2 IS NOT NULL"
         f" AND {from_home} > {thresholds.fill('{geo_degrees}')}",
     }
-    checked = lookup_join(transactions, records, ["card_id"], spread_by="seq", how="left")
+    valid = valid_transactions(transactions)
+    checked = lookup_join(valid, records, ["card_id"], spread_by="seq", how="left", like=transactions)
     return checked.selectExpr("seq", f"explode({all_matches(problems)}) AS problem", "card_id")

@@ -1,4 +1,4 @@
-"""What-if studies for choosing the detector's settings. All take valid transactions."""
+"""What-if studies for choosing the detector's settings."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -14,6 +14,7 @@ from cardwarden.operators.profiles import profiles_of
 from cardwarden.operators.reviews import with_outcomes
 from cardwarden.operators.rules import NORMAL, RULE_BY_NAME, RuleBook
 from cardwarden.operators.scoring import score
+from cardwarden.operators.validation import valid_transactions
 from cardwarden.operators.windows import CARD_WINDOW, CardWindows
 from cardwarden.schemas import PROFILE
 
@@ -49,7 +50,7 @@ def grid_flags(book: RuleBook, grid: Mapping[str, Sequence[float]]) -> dict[tupl
 
 
 def threshold_sweep(
-    transactions: DataFrame,
+    windows: CardWindows,
     profiles: DataFrame,
     grid: Mapping[str, Sequence[float]] = THRESHOLD_GRID,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
@@ -58,7 +59,7 @@ def threshold_sweep(
     book = RuleBook(thresholds)
     trials = grid_flags(book, grid)
     flags = {f"trial_{number}": flag for number, flag in enumerate(trials.values())}
-    rows = CardWindows(transactions).per_row(book, ["card_id"], flags, profiles)
+    rows = windows.per_row(book, ["card_id"], flags, profiles)
     per_card = rows.groupBy("card_id").agg(*named(**{column: f"count_if({column})" for column in flags}))
     results = [
         struct_of(
@@ -79,7 +80,7 @@ class _NestedWindows(CardWindows):
 
     def __init__(self, transactions: DataFrame, lengths: Sequence[int]) -> None:
         self._lengths = ", ".join(map(str, lengths))
-        super().__init__(transactions, Windowing(seconds=math.lcm(*lengths)))
+        super().__init__(valid_transactions(transactions), Windowing(math.lcm(*lengths)), like=transactions)
 
     def _gather_ordinary(self, profiles: DataFrame | None) -> DataFrame:
         return super()._gather_ordinary(profiles).repartition(*CARD_WINDOW)
@@ -96,7 +97,7 @@ def window_size_sweep(
     lengths: Sequence[int] = WINDOW_LENGTHS,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """How many rows and windows get each label, for each window length in seconds."""
+    """How many valid rows and windows get each label, for each window length in seconds."""
     windows, book = _NestedWindows(transactions, lengths), RuleBook(thresholds)
     labelled = windows.per_row(book, windows.keys, {"anomaly_name": book.label()}, profiles)
     per_window = labelled.groupBy(*windows.keys, "anomaly_name").count()
@@ -104,20 +105,18 @@ def window_size_sweep(
 
 
 def changed_labels(
-    transactions: DataFrame, profiles: DataFrame, option: Thresholds, default: Thresholds = DEFAULT_THRESHOLDS
+    windows: CardWindows, profiles: DataFrame, option: Thresholds, default: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """The transactions that two sets of thresholds label differently."""
     book = RuleBook(default)
     labels = {"default_name": book.label(), "option_name": book.under(**vars(option)).label()}
-    labelled = CardWindows(transactions).per_row(book, ["seq", "card_id"], labels, profiles)
+    labelled = windows.per_row(book, ["seq", "card_id"], labels, profiles)
     return labelled.where("default_name != option_name")
 
 
-def feedback_effect(
-    transactions: DataFrame, states: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
-) -> DataFrame:
+def feedback_effect(windows: CardWindows, states: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Cross-tabulate the labels under profiles frozen at ``states`` with those under profiles that learn on."""
-    windows, book = CardWindows(transactions), RuleBook(thresholds)
+    book = RuleBook(thresholds)
     frozen = profiles_of(states).selectExpr("card_id", *(f"{name} AS frozen_{name}" for name in PROFILE))
     learning = window_profiles(windows, states, thresholds).drop("n_rows", "n_added")
     both = learning.join(frozen, "card_id", "left").fillna(0, frozen.columns[1:])

@@ -12,7 +12,6 @@ from cardwarden.jobs.intake import publish_transactions, sort_transactions
 from cardwarden.jobs.outcomes import OutcomeTable
 from cardwarden.jobs.scoring import run_replay, run_snapshot
 from cardwarden.operators import injection
-from cardwarden.operators.validation import valid_transactions
 from cardwarden.queries.catalog import all_queries
 from cardwarden.schemas import CARD, HISTORY, MESSAGE, REFUSED_MESSAGE, REVIEW, TRANSACTION
 
@@ -57,8 +56,7 @@ def publish(addresses: Addresses, args: Namespace) -> None:
 
 def inject(addresses: Addresses, args: Namespace) -> None:
     """Write a copy of an archive with labelled fraud planted at random."""
-    archive = valid_transactions(addresses.read(args.transactions, TRANSACTION))
-    chosen = injection.choose_at_random(archive, args.seed, args.rate)
+    chosen = injection.choose_at_random(addresses.read(args.transactions, TRANSACTION), args.seed, args.rate)
     injection.plant(chosen, addresses.read(args.cards, CARD)).write.parquet(args.output)
 
 

@@ -10,7 +10,7 @@ from cardwarden.functions.clock import ARRIVAL_DAY, DAY
 from cardwarden.functions.columns import extend
 from cardwarden.operators.feedback import score_with_feedback
 from cardwarden.operators.profiles import PROFILE_STATE, history_rows, merge_states, profile_states, profiles_of
-from cardwarden.operators.validation import check_transactions, refused, valid_transactions
+from cardwarden.operators.validation import check_transactions, refused
 from cardwarden.operators.windows import CardWindows
 from cardwarden.plans.actions import run_together
 from cardwarden.schemas import PROFILE, VERDICT, casts, ddl
@@ -51,7 +51,7 @@ class Backfill:
         run_together(
             self.spark,
             lambda: self._replace("quarantine", day, refused(check_transactions(arrivals))),
-            lambda: self._score(valid_transactions(arrivals), day),
+            lambda: self._score(arrivals, day),
         )
 
     def run_all(self, transactions: DataFrame) -> list[date]:
@@ -71,7 +71,7 @@ class Backfill:
 
     def _score(self, transactions: DataFrame, day: date) -> None:
         before = self._states_before(day)
-        verdicts = score_with_feedback(CardWindows(transactions, self.windowing), before, self.thresholds)
+        verdicts = score_with_feedback(CardWindows.of_valid_rows(transactions, self.windowing), before, self.thresholds)
         self._replace("verdicts", day, verdicts.selectExpr(*casts(VERDICT)))
         stored = self.verdicts().where(f"day = DATE '{day.isoformat()}'")
         added = extend(profile_states(history_rows(stored)), n_added="n_normal")

@@ -1,5 +1,7 @@
 """Score an archive of transactions in one run. Results go into new tables under ``output``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from cardwarden.config import BY_ARRIVAL, DEFAULT_THRESHOLDS, Thresholds, Windowing
@@ -7,7 +9,6 @@ from cardwarden.jobs.intake import quarantine_invalid
 from cardwarden.operators.feedback import score_with_feedback
 from cardwarden.operators.profiles import card_profiles, history_rows, profile_states
 from cardwarden.operators.scoring import score
-from cardwarden.operators.validation import valid_transactions
 from cardwarden.operators.windows import CardWindows
 from cardwarden.plans.actions import run_together
 from cardwarden.plans.scratch import save
@@ -24,7 +25,7 @@ def run_snapshot(
     """Score against a history that does not change. Writes ``quarantine`` and ``verdicts``; returns the verdicts."""
 
     def write_verdicts() -> DataFrame:
-        windows = CardWindows(valid_transactions(transactions), windowing)
+        windows = CardWindows.of_valid_rows(transactions, windowing)
         return save(score(windows, card_profiles(history), thresholds), f"{output}/verdicts")
 
     return _beside_quarantine(write_verdicts, transactions, output)
@@ -44,7 +45,7 @@ def run_replay(
     """
 
     def write_verdicts_and_history() -> DataFrame:
-        windows = CardWindows(valid_transactions(transactions), windowing)
+        windows = CardWindows.of_valid_rows(transactions, windowing)
         states = None if history is None else profile_states(history)
         verdicts = save(score_with_feedback(windows, states, thresholds), f"{output}/verdicts")
         added = history_rows(verdicts)
@@ -54,7 +55,7 @@ def run_replay(
     return _beside_quarantine(write_verdicts_and_history, transactions, output)
 
 
-def _beside_quarantine(write_results, transactions: DataFrame, output: str) -> DataFrame:
+def _beside_quarantine(write_results: Callable[[], DataFrame], transactions: DataFrame, output: str) -> DataFrame:
     verdicts, _ = run_together(
         transactions.sparkSession, write_results, lambda: quarantine_invalid(transactions, f"{output}/quarantine")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from cardwarden.functions.columns import extend, named
 from cardwarden.learning.features import LARGEST_MEASURE, ROW_KEYS, feature_names
 from cardwarden.operators.profiles import IS_NORMAL
+from cardwarden.operators.validation import valid_transactions
 from cardwarden.plans.hot_keys import lookup_join
 from cardwarden.plans.scratch import materialize, save
 
@@ -50,10 +51,11 @@ def fit_amount_model(history: DataFrame, path: str, min_rows: int = 5) -> DataFr
 
 
 def amount_scores(transactions: DataFrame, model: DataFrame, max_z: float = 3) -> DataFrame:
-    """For each positive amount, how many standard deviations its logarithm lies above its card's mean."""
+    """For each valid, positive amount, how many standard deviations its logarithm lies above its card's mean."""
     own = model.where("card_id IS NOT NULL").selectExpr("card_id", "struct(mu, sigma) AS own")
     pooled = model.where("card_id IS NULL").selectExpr("struct(mu, sigma)").scalar()
-    rows = lookup_join(transactions.where("amount > 0"), own, ["card_id"], spread_by="seq", how="left")
+    payments = valid_transactions(transactions).where("amount > 0")
+    rows = lookup_join(payments, own, ["card_id"], spread_by="seq", how="left", like=transactions)
     rows = extend(rows.withColumn("pooled", pooled), fit="coalesce(own, pooled)")
     scored = rows.selectExpr(
         "seq",

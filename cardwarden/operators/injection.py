@@ -1,6 +1,6 @@
 """Plant labelled fraud in real transactions, to see what the rules catch.
 
-Choosing and planting are separate steps: ``plant`` takes any frame with a ``kind`` column.
+Choosing, which leaves out invalid rows, is a step of its own: ``plant`` takes any frame with a ``kind`` column.
 """
 
 from dataclasses import dataclass
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from cardwarden.functions.columns import extend, named
 from cardwarden.functions.numbers import uniform
+from cardwarden.operators.validation import valid_transactions
 from cardwarden.plans.hot_keys import HotKeys, lookup_join
 from cardwarden.plans.scratch import materialize
 from cardwarden.schemas import EVENT
@@ -86,8 +87,9 @@ def plant(chosen: DataFrame, cards: DataFrame) -> DataFrame:
 
 def _choose(transactions: DataFrame, warm_up: int, is_drawn: str, kind_no: str) -> DataFrame:
     """Rows that are not drawn take a branch of their own, from which Spark drops the join if ``eligible`` is unused."""
+    valid = valid_transactions(transactions)
     # Spark applies the limit on the rank within every task before it shuffles.
-    ranked = extend(transactions.select("card_id", "seq"), row_no="rank() OVER (PARTITION BY card_id ORDER BY seq)")
+    ranked = extend(valid.select("card_id", "seq"), row_no="row_number() OVER (PARTITION BY card_id ORDER BY seq)")
     first_eligible = materialize(ranked.where(f"row_no = {warm_up + 1}"), "warm-up")
     starts = first_eligible.groupBy("card_id").agg(*named(eligible_from="min(seq)"))
     hot = HotKeys.find(transactions, ["card_id"])
@@ -97,8 +99,8 @@ def _choose(transactions: DataFrame, warm_up: int, is_drawn: str, kind_no: str)
         return rows.selectExpr(*transactions.columns, "eligible", f"{kind} AS kind")
 
     drawn_kind = f"IF(eligible, array({', '.join(map(repr, PATTERNS))})[{kind_no}], NULL)"
-    drawn = with_kind(transactions.where(is_drawn), drawn_kind)
-    return drawn.union(with_kind(transactions.where(f"NOT ({is_drawn})"), "string(NULL)"))
+    drawn = with_kind(valid.where(is_drawn), drawn_kind)
+    return drawn.union(with_kind(valid.where(f"NOT ({is_drawn})"), "string(NULL)"))
 
 
 def _by_kind(values: dict[str, str], otherwise: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from cardwarden.functions.columns import extend, named
 from cardwarden.functions.numbers import exact_mean
+from cardwarden.operators.validation import valid_transactions
 from cardwarden.plans.hot_keys import lookup_join
 from cardwarden.schemas import HISTORY, PROFILE, STORED_DECIMALS, Schema, casts
 
@@ -90,6 +91,7 @@ def with_cold_defaults(rows: DataFrame) -> DataFrame:
 
 
 def attach_profiles(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add each card's profile to its transactions, and ``is_cold`` for cards without normal history."""
-    joined = lookup_join(transactions, profiles, ["card_id"], spread_by="seq", how="left")
+    """Add each card's profile to its valid transactions, and ``is_cold`` for cards without normal history."""
+    valid = valid_transactions(transactions)
+    joined = lookup_join(valid, profiles, ["card_id"], spread_by="seq", how="left", like=transactions)
     return extend(with_cold_defaults(joined), is_cold="n_normal = 0")

@@ -15,6 +15,7 @@ from cardwarden.functions.clock import EVENT_INSTANT, interval_start
 from cardwarden.functions.columns import extend, named
 from cardwarden.operators.profiles import with_cold_defaults
 from cardwarden.operators.rules import RuleBook
+from cardwarden.operators.validation import valid_transactions
 from cardwarden.plans.hot_keys import HotKeys
 from cardwarden.plans.scratch import materialize
 from cardwarden.plans.sequences import Sequences, position_of
@@ -31,7 +32,7 @@ def with_window(transactions: DataFrame, windowing: Windowing = BY_ARRIVAL) -> D
 
 
 class CardWindows:
-    """Valid transactions, cut into windows per card. Making one samples the rows for hot cards and windows.
+    """Valid transactions in windows per card. Making one samples them, or ``like``, for hot cards and windows.
 
     The SQL given to ``per_row`` and ``per_window`` comes from a ``RuleBook``. Each row offers it ``n_rows``, the size
     of its window; ``n_same``, the window's rows with exactly its amount; and ``previous``, the row before it.
@@ -46,11 +47,13 @@ class CardWindows:
         transactions: DataFrame,
         windowing: Windowing = BY_ARRIVAL,
         store: Callable[[DataFrame, str], DataFrame] = materialize,
+        like: DataFrame | None = None,
     ) -> None:
         rows = with_window(transactions, windowing)
         self._order = windowing.order
         self._store = store
-        self._hot_cards, self._hot_windows = HotKeys.find_each(rows, ["card_id"], CARD_WINDOW)
+        sampled = rows if like is None else with_window(like, windowing)
+        self._hot_cards, self._hot_windows = HotKeys.find_each(sampled, ["card_id"], CARD_WINDOW)
         self._ordinary, self._crowded = rows, None
         if self._hot_windows:
             is_crowded = f"{self._hot_cards.is_hot} AND {self._hot_windows.is_hot}"
@@ -58,6 +61,12 @@ class CardWindows:
             self._ordinary = rows.where(f"NOT ({is_crowded})")
             self._crowded = store(self._measure_crowded(crowded), "measured")
 
+    @staticmethod
+    def of_valid_rows(transactions: DataFrame, windowing: Windowing = BY_ARRIVAL) -> "CardWindows":
+        """Leave out the invalid rows. Where it can, the sample is drawn before that, and so reads two columns only."""
+        like = transactions if windowing.clock == "arrived_at" else None
+        return CardWindows(valid_transactions(transactions), windowing, like=like)
+
     def per_row(
         self, book: RuleBook, keep: Sequence[str], columns: dict[str, str], profiles: DataFrame | None = None
     ) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -24,3 +25,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def fan_out(rows: DataFrame, first: Callable[[DataFrame], None], *others: Callable[[DataFrame], None]) -> None:
+    """Compute rows once for several writes. The first fills the cache, and the others then run side by side."""
+    with cached(rows):
+        first(rows)
+        run_together(rows.sparkSession, *(partial(write, rows) for write in others))

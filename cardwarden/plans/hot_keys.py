@@ -91,13 +91,19 @@ class HotKeys:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join to a table with one row per key, dealing the rows of hot keys out by ``spread_by``.
 
     Spark's own skew handling stands down when one side is an aggregate or the next step groups by the same key.
+    ``like`` is a frame with much the same keys that is cheaper to sample, such as the rows before a wide filter.
     """
-    return HotKeys.find(rows, keys).join(rows, lookup, spread_by, how).drop("salt")
+    return HotKeys.find(rows if like is None else like, keys).join(rows, lookup, spread_by, how).drop("salt")
 
 
 def _largest_groups(rows: DataFrame, fingerprints: list[str], min_part_rows: int) -> list[dict[int, float]]:

@@ -50,10 +50,11 @@ class Sequences:
         return cls(_with_slice(with_cuts, order, n_cuts), tuple(keys), tuple(order), hot.is_hot)
 
     @classmethod
-    def whole(cls, rows: DataFrame, order: Sequence[str]) -> "Sequences":
+    def whole(cls, rows: DataFrame, order: Sequence[str], like: DataFrame | None = None) -> "Sequences":
         """All rows as one sequence."""
-        part_rows = max(1, rows.count() // part_budget(rows.sparkSession))
-        cuts, n_cuts = _draw_cuts(rows.select(named(cut=position_of(order))), part_rows)
+        like = rows if like is None else like
+        part_rows = max(1, like.count() // part_budget(rows.sparkSession))
+        cuts, n_cuts = _draw_cuts(like.select(named(cut=position_of(order))), part_rows)
         with_cuts = rows.withColumn("_cuts", cuts.selectExpr("sort_array(collect_set(cut))").scalar())
         return cls(_with_slice(with_cuts, order, n_cuts), (), tuple(order), "true")
 

@@ -16,20 +16,20 @@ _WINDOWED_LABEL = ("seq", "card_id", "window_start", "anomaly_name", "anomaly")
 
 def score_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """One label for every valid transaction, by the ten rules against the stored history."""
-    archive = inputs.table(spark, folder, "card_transactions")
+    archive = inputs.archive(spark, folder)
     verdicts = run_snapshot(archive, inputs.history(spark, folder), scratch_folder(spark, "snapshot"))
     return verdicts.select("seq", "card_id", "amount", "anomaly_name", "anomaly")
 
 
 def score_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The labels that the live detector would have given the archive from a cold start."""
-    archive = inputs.table(spark, folder, "card_transactions")
+    archive = inputs.archive(spark, folder)
     return run_replay(archive, None, scratch_folder(spark, "replay")).select(*_WINDOWED_LABEL)
 
 
 def score_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The profile table after scoring the archive day by day. The last day is run twice, which changes nothing."""
-    archive = inputs.table(spark, folder, "card_transactions")
+    archive = inputs.archive(spark, folder)
     backfill = Backfill(spark, scratch_folder(spark, "backfill"))
     backfill.start(inputs.history(spark, folder))
     if days := backfill.run_all(archive):
@@ -39,7 +39,7 @@ def score_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Labels with windows on the terminal's clock, so that late rows meet the burst that they belong to."""
-    windows = CardWindows(inputs.transactions(spark, folder), BY_EVENT_TIME)
+    windows = CardWindows.of_valid_rows(inputs.archive(spark, folder), BY_EVENT_TIME)
     return scoring.score(windows, inputs.profiles(spark, folder)).select(*_WINDOWED_LABEL)
 
 

@@ -18,7 +18,7 @@ def card_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid transaction with its card's baseline; cards without one are cold."""
-    rows = attach_profiles(inputs.transactions(spark, folder), inputs.profiles(spark, folder))
+    rows = attach_profiles(inputs.archive(spark, folder), inputs.profiles(spark, folder))
     return rows.select("seq", "card_id", "amount", "is_cold", *PROFILE)
 
 
@@ -49,7 +49,7 @@ def locked_out_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 def relocation_effect(spark: SparkSession, folder: str) -> DataFrame:
     """How many alerts each card that has moved for good would be spared if its profile were moved with it."""
-    return baselines.relocation_effect(inputs.transactions(spark, folder), inputs.history(spark, folder))
+    return baselines.relocation_effect(inputs.archive(spark, folder), inputs.history(spark, folder))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,14 +30,19 @@ def profiles(spark: SparkSession, folder: str) -> DataFrame:
     return card_profiles(history(spark, folder))
 
 
+def archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived transactions, valid or not."""
+    return table(spark, folder, "card_transactions")
+
+
 def transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The archived transactions that are fit for scoring."""
-    return valid_transactions(table(spark, folder, "card_transactions"))
+    return valid_transactions(archive(spark, folder))
 
 
 def windows(spark: SparkSession, folder: str) -> CardWindows:
     """Those transactions in windows of ten seconds of arrival time."""
-    return CardWindows(transactions(spark, folder))
+    return CardWindows.of_valid_rows(archive(spark, folder))
 
 
 def scored(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def require_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Store the archive's valid and rejected rows, and tell for each row which it is and why."""
-    valid, rejected = intake.sort_transactions(inputs.table(spark, folder, "card_transactions"), _new_table(spark))
+    valid, rejected = intake.sort_transactions(inputs.archive(spark, folder), _new_table(spark))
     return rejected.selectExpr("seq", "false AS is_valid", "field", "reason").unionByName(
         valid.selectExpr("seq", "true AS is_valid"), allowMissingColumns=True
     )
@@ -37,7 +37,7 @@ def sink_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the archive as JSON messages, and return them read back and decoded."""
     work = scratch_folder(spark, "publish")
     topic = FolderTopic(spark, f"{work}/topic")
-    archive = inputs.table(spark, folder, "card_transactions")
+    archive = inputs.archive(spark, folder)
     intake.publish_transactions(archive, topic, f"{work}/quarantine", "archive")
     return messages.decode_transactions(topic.read()).select(*EVENT)
 

@@ -8,33 +8,33 @@ from cardwarden.queries import inputs
 
 def sliding_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Bursts of ten payments within any ten seconds, including those that fixed windows cut in two."""
-    return patterns.sliding_bursts(inputs.transactions(spark, folder))
+    return patterns.sliding_bursts(inputs.archive(spark, folder))
 
 
 def impossible_travel(spark: SparkSession, folder: str) -> DataFrame:
     """Successive payments of a card that are too far apart for the time between them."""
-    return patterns.impossible_travel(inputs.transactions(spark, folder))
+    return patterns.impossible_travel(inputs.archive(spark, folder))
 
 
 def cross_card_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Two cards of one holder used far apart within a minute."""
-    return patterns.cross_card_conflicts(inputs.transactions(spark, folder))
+    return patterns.cross_card_conflicts(inputs.archive(spark, folder))
 
 
 def daily_limit_overrun(spark: SparkSession, folder: str) -> DataFrame:
     """Days on which a card's payments add up to more than its limit."""
-    return patterns.daily_limit_overruns(inputs.transactions(spark, folder))
+    return patterns.daily_limit_overruns(inputs.archive(spark, folder))
 
 
 def limit_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Each card's limit over time, with the largest payment under each limit."""
-    return patterns.limit_periods(inputs.transactions(spark, folder))
+    return patterns.limit_periods(inputs.archive(spark, folder))
 
 
 def registry_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions whose holder, limit or place contradicts the records."""
     cards, holders = inputs.table(spark, folder, "cards"), inputs.table(spark, folder, "card_holders")
-    return patterns.registry_mismatches(inputs.transactions(spark, folder), cards, holders)
+    return patterns.registry_mismatches(inputs.archive(spark, folder), cards, holders)
 
 
 def alert_rings(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,12 +49,12 @@ def alert_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_propagation(spark: SparkSession, folder: str) -> DataFrame:
     """Each card's risk, spread from cards with confirmed fraud through shared places."""
-    return networks.propagate_risk(inputs.transactions(spark, folder), inputs.reviews(spark, folder))
+    return networks.propagate_risk(inputs.archive(spark, folder), inputs.reviews(spark, folder))
 
 
 def compromised_places(spark: SparkSession, folder: str) -> DataFrame:
     """Places where several cards were used before their first confirmed fraud."""
-    return networks.compromised_places(inputs.transactions(spark, folder), inputs.reviews(spark, folder))
+    return networks.compromised_places(inputs.archive(spark, folder), inputs.reviews(spark, folder))
 
 
 def detection_lag(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ def learned_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 def learned_amount_model(spark: SparkSession, folder: str) -> DataFrame:
     """How unusual each amount is, by its card's own spread of amounts."""
     model = outliers.fit_amount_model(inputs.history(spark, folder), f"{scratch_folder(spark, 'amounts')}/model")
-    return outliers.amount_scores(inputs.transactions(spark, folder), model)
+    return outliers.amount_scores(inputs.archive(spark, folder), model)
 
 
 def learned_outlier_score(spark: SparkSession, folder: str) -> DataFrame:

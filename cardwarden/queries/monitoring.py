@@ -58,7 +58,7 @@ def approx_alerted_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_heavy_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's dominant cards, counting valid and invalid rows."""
-    return sketches.heavy_cards(inputs.table(spark, folder, "card_transactions"))
+    return sketches.heavy_cards(inputs.archive(spark, folder))
 
 
 def approx_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +68,7 @@ def approx_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions that arrive behind the five-second watermark, and by how much."""
-    return feed_health.late_transactions(inputs.transactions(spark, folder))
+    return feed_health.late_transactions(inputs.archive(spark, folder))
 
 
 def counter_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,13 +16,13 @@ SEED = 42
 
 def inject_select(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable random choice of the transactions that get a planted anomaly, and of its kind."""
-    chosen = injection.choose_at_random(inputs.transactions(spark, folder), SEED)
+    chosen = injection.choose_at_random(inputs.archive(spark, folder), SEED)
     return chosen.select("seq", "card_id", "eligible", "kind")
 
 
 def inject_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table of the valid transactions with labelled fraud planted in them."""
-    chosen = injection.choose_by_cycle(inputs.transactions(spark, folder))
+    chosen = injection.choose_by_cycle(inputs.archive(spark, folder))
     return materialize(injection.plant(chosen, inputs.table(spark, folder, "cards")), "planted")
 
 
@@ -43,23 +43,23 @@ def rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How many transactions and cards each rule would flag under other thresholds."""
-    return tuning.threshold_sweep(inputs.transactions(spark, folder), inputs.profiles(spark, folder))
+    return tuning.threshold_sweep(inputs.windows(spark, folder), inputs.profiles(spark, folder))
 
 
 def window_size_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How the mix of labels changes with the window length."""
-    return tuning.window_size_sweep(inputs.transactions(spark, folder), inputs.profiles(spark, folder))
+    return tuning.window_size_sweep(inputs.archive(spark, folder), inputs.profiles(spark, folder))
 
 
 def score_options(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions whose label changes when flags do not stick and jumps count in every direction."""
     option = Thresholds(sticky=False, jumps_any_direction=True)
-    return tuning.changed_labels(inputs.transactions(spark, folder), inputs.profiles(spark, folder), option)
+    return tuning.changed_labels(inputs.windows(spark, folder), inputs.profiles(spark, folder), option)
 
 
 def feedback_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Labels under a frozen history against labels under continuous learning."""
-    return tuning.feedback_effect(inputs.transactions(spark, folder), profile_states(inputs.history(spark, folder)))
+    return tuning.feedback_effect(inputs.windows(spark, folder), profile_states(inputs.history(spark, folder)))
 
 
 def review_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,4 +68,4 @@ def review_upsert(spark: SparkSession, folder: str) -> DataFrame:
     oldest, middle, newest = instalments(inputs.reviews(spark, folder), 3, clock="reviewed_at")
     for number, batch in enumerate([newest, middle, oldest, middle]):
         table.merge(batch, f"delivery-{number}")
-    return table.read(inputs.table(spark, folder, "card_transactions"))
+    return table.read(inputs.archive(spark, folder))

@@ -6,6 +6,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark describes the plan anew after every stage, also with its web page off.
+    "spark.sql.ui.explainMode": "simple",
     # A detector batch needs more generated classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets the stream queries of one application share compiled code and Python workers.

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ class DatabaseTable:
     its key in ``<table>_batches``. All three tables are created if absent.
 
     Attributes:
-        properties: Spark's JDBC options, such as ``user``, ``password`` and ``batchsize``.
+        properties: Spark's JDBC options, such as ``user``, ``password``, ``batchsize`` and the ``driver`` class.
         connections: the most connections that a read or a write opens at once.
         split_by: a whole-number column by whose ranges reads are split.
     """
@@ -74,7 +75,7 @@ class DatabaseTable:
             note.setString(1, batch_key)
             note.executeUpdate()
 
-    def _move(self, connection, stage: str) -> int:
+    def _move(self, connection: JavaObject, stage: str) -> int:
         """The stage keeps text in Spark's unbounded type, which some databases assign to VARCHAR only by a cast."""
         widths = _widths(self.schema)
         # One character more than the column holds, so that an overlong text fails the insert and is not cut to fit.
@@ -110,19 +111,26 @@ class DatabaseTable:
             bounds = {"lowerBound": found.getLong(1), "upperBound": found.getLong(2)}
         return {"partitionColumn": self.split_by, "numPartitions": self.connections, **bounds}
 
-    def _quoted_columns(self, connection, table: str, names: Iterable[str]) -> list[str]:
+    def _quoted_columns(self, connection: JavaObject, table: str, names: Iterable[str]) -> list[str]:
         """The columns as the database spells them, since whoever created the table chose their case."""
         spelling = {name.lower(): name for name in self._reader(table).load().columns}
         quote = connection.getMetaData().getIdentifierQuoteString()
         return [f"{quote}{spelling[name]}{quote}" for name in names]
 
-    @contextmanager
-    def _transaction(self) -> Iterator:
+    def _connect(self) -> JavaObject:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        if "driver" not in self.properties:
+            return java.sql.DriverManager.getConnection(self.url, properties)
+        # DriverManager does not see the jars that spark-submit adds, but Spark's class loader does.
+        connector = java.lang.Thread.currentThread().getContextClassLoader().loadClass(self.properties["driver"])
+        return connector.newInstance().connect(self.url, properties)
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        connection = self._connect()
         try:
             connection.setAutoCommit(False)
             yield connection

@@ -17,7 +17,7 @@ from cardwarden.operators.feedback import score_with_feedback
 from cardwarden.operators.messages import encode_verdicts, read_card_messages
 from cardwarden.operators.profiles import PROFILE_STATE, history_rows, merge_states, profile_states, profiles_of
 from cardwarden.operators.windows import CardWindows
-from cardwarden.plans.actions import cached, run_together
+from cardwarden.plans.actions import fan_out, run_together
 from cardwarden.plans.scratch import BatchScratch
 from cardwarden.schemas import TRANSACTION
 from cardwarden.sources.tables import Sink, StateTable
@@ -26,6 +26,16 @@ from cardwarden.streaming.job import HoldsRowsBack, MessageJob
 
 _POLL_SECONDS = 0.1
 
+# A row's ``signal`` is a new "message", one still "waiting" for its window, a clock "tick", or the "end" of input.
+_IS_PAYMENT = "signal IN ('message', 'waiting')"
+_BATCH_FACTS = {
+    "has_ended": "bool_or(signal = 'end')",
+    "has_messages": "bool_or(signal = 'message')",
+    "clock": "max(unix_micros(arrived_at))",
+    "oldest": f"min(unix_micros(arrived_at)) FILTER (WHERE {_IS_PAYMENT})",
+    "newest": f"max(unix_micros(arrived_at)) FILTER (WHERE {_IS_PAYMENT})",
+}
+
 
 class Detector(MessageJob, HoldsRowsBack):
     """Score each card's messages window by window, against a profile that learns from the normal ones.
@@ -105,24 +115,13 @@ class Detector(MessageJob, HoldsRowsBack):
     def _advance(self, arrivals: DataFrame, batch_key: str) -> None:
         waiting = extend(self._open_rows.read(before=batch_key), signal="'waiting'")
         rows = arrivals.select(waiting.columns).union(waiting)
-        is_payment = "signal IN ('message', 'waiting')"
-        seen = rows.agg(
-            *named(
-                has_ended="bool_or(signal = 'end')",
-                has_messages="bool_or(signal = 'message')",
-                clock="max(unix_micros(arrived_at))",
-                oldest=f"min(unix_micros(arrived_at)) FILTER (WHERE {is_payment})",
-                newest=f"max(unix_micros(arrived_at)) FILTER (WHERE {is_payment})",
-            )
-        ).first()
+        seen = rows.agg(*named(**_BATCH_FACTS)).first()
         if seen.oldest is None:
             self._is_idle = True
             return
 
-        length = self.windowing.seconds * MICROS
-        last_window_end = (seen.clock - self.grace_seconds * MICROS) // length * length
-        closed_until = seen.newest + 1 if seen.has_ended else last_window_end
-        payments, is_due = rows.where(is_payment).drop("signal"), f"unix_micros(arrived_at) < {closed_until}"
+        closed_until = seen.newest + 1 if seen.has_ended else self._last_closed_end(seen.clock)
+        payments, is_due = rows.where(_IS_PAYMENT).drop("signal"), f"unix_micros(arrived_at) < {closed_until}"
         steps = []
         if seen.oldest < closed_until:
             steps.append(lambda: self._score(payments.where(is_due), batch_key))
@@ -131,15 +130,17 @@ class Detector(MessageJob, HoldsRowsBack):
         run_together(self.spark, *steps)
         self._is_idle = seen.newest < closed_until
 
+    def _last_closed_end(self, clock_micros: int) -> int:
+        length = self.windowing.seconds * MICROS
+        return (clock_micros - self.grace_seconds * MICROS) // length * length
+
     def _score(self, transactions: DataFrame, batch_key: str) -> None:
         states = self._states.read(before=batch_key, keys=transactions.select("card_id"))
         with BatchScratch() as scratch:
             windows = CardWindows(transactions, self.windowing, scratch.materialize)
-            with cached(score_with_feedback(windows, states, self.thresholds)) as verdicts:
-                verdicts.count()
-                run_together(
-                    self.spark,
-                    lambda: self.verdicts.append(encode_verdicts(verdicts), batch_key),
-                    lambda: self.history.append(history_rows(verdicts), batch_key),
-                    lambda: self._states.upsert(profile_states(history_rows(verdicts)), batch_key),
-                )
+            fan_out(
+                score_with_feedback(windows, states, self.thresholds),
+                lambda verdicts: self.history.append(history_rows(verdicts), batch_key),
+                lambda verdicts: self.verdicts.append(encode_verdicts(verdicts), batch_key),
+                lambda verdicts: self._states.upsert(profile_states(history_rows(verdicts)), batch_key),
+            )

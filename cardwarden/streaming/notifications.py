@@ -9,7 +9,7 @@ from cardwarden.config import DEFAULT_THRESHOLDS, Thresholds
 from cardwarden.operators.messages import read_card_messages
 from cardwarden.operators.scoring import instant_alerts
 from cardwarden.operators.throttle import CHANNEL, PAUSE, due_notifications, merge_pauses, pause_changes
-from cardwarden.plans.actions import cached, run_together
+from cardwarden.plans.actions import fan_out
 from cardwarden.schemas import TRANSACTION
 from cardwarden.sources.tables import Sink, StateTable
 from cardwarden.sources.topics import Feed
@@ -74,10 +74,8 @@ class AlertThrottle(VerdictJob):
 
     def _notify(self, alerts: DataFrame, batch_key: str) -> None:
         pauses = self._pauses.read(before=batch_key, keys=alerts.select(*CHANNEL))
-        with cached(due_notifications(alerts, pauses, self.pause_seconds)) as sent:
-            sent.count()
-            run_together(
-                self.spark,
-                lambda: self.notifications.append(sent, batch_key),
-                lambda: self._pauses.upsert(pause_changes(alerts, sent), batch_key),
-            )
+        fan_out(
+            due_notifications(alerts, pauses, self.pause_seconds),
+            lambda sent: self.notifications.append(sent, batch_key),
+            lambda sent: self._pauses.upsert(pause_changes(alerts, sent), batch_key),
+        )

@@ -14,7 +14,7 @@ from tests.builders import card_message, frame, payment, stored_rows
 from tests.compare import assert_same_rows
 
 
-class Bench:
+class Rig:
     """A detector's feed and outputs in one folder. Each run uses a new instance, as after a restart."""
 
     def __init__(self, spark, folder, **feed_options):
@@ -67,20 +67,20 @@ def test_the_monitor_totals_what_the_detector_publishes(spark, awkward_data, spl
 
 
 def test_windows_and_profiles_survive_restarts_and_a_failure_between_two_writes(spark, tmp_path):
-    bench = Bench(spark, tmp_path)
-    bench.send(payment(1, 0, amount=100), payment(2, 10, amount=90), payment(3, 11, amount=600))
-    bench.detector().catch_up()
-    assert bench.published() == [(1, "none", 0)]
-    assert bench.detector().open_rows().count() == 2
+    rig = Rig(spark, tmp_path)
+    rig.send(payment(1, 0, amount=100), payment(2, 10, amount=90), payment(3, 11, amount=600))
+    rig.detector().catch_up()
+    assert rig.published() == [(1, "none", 0)]
+    assert rig.detector().open_rows().count() == 2
 
-    bench.send(payment(4, 12, amount=80), payment(5, 20, amount=475), payment(6, 21, amount=None))
+    rig.send(payment(4, 12, amount=80), payment(5, 20, amount=475), payment(6, 21, amount=None))
     with pytest.raises(StreamingQueryException, match="the sink is down"):
-        bench.detector(verdicts=UnreachableSink()).catch_up()
-    assert bench.history.read().count() == 4
+        rig.detector(verdicts=UnreachableSink()).catch_up()
+    assert rig.history.read().count() == 4
 
-    bench.send(payment(7, 22, amount=476))
-    bench.detector().finish()
-    assert bench.published() == [
+    rig.send(payment(7, 22, amount=476))
+    rig.detector().finish()
+    assert rig.published() == [
         (1, "none", 0),
         (2, "none", 100),
         (3, "value", 100),
@@ -88,24 +88,24 @@ def test_windows_and_profiles_survive_restarts_and_a_failure_between_two_writes(
         (5, "none", 95),
         (7, "value", 95),
     ]
-    assert bench.history.read().count() == 6
-    assert [row.n_normal for row in bench.detector().profiles().collect()] == [3]
-    assert [(row.seq, row.reason, row.field) for row in bench.quarantine.read().collect()] == [(6, "missing", "amount")]
+    assert rig.history.read().count() == 6
+    assert [row.n_normal for row in rig.detector().profiles().collect()] == [3]
+    assert [(row.seq, row.reason, row.field) for row in rig.quarantine.read().collect()] == [(6, "missing", "amount")]
 
 
 def test_a_paced_backlog_keeps_windows_open_for_the_grace_period(spark, tmp_path):
-    bench = Bench(spark, tmp_path, files_per_batch=1)
-    bench.send(payment(1, 1, amount=0.5), payment(2, 2, amount=0.5), payment(3, 14, card_id=2))
-    bench.send(payment(4, 9, amount=0.5))
-    bench.detector(grace_seconds=5).finish()
-    assert [label for _, label, _ in bench.published()] == ["micro", "micro", "none", "micro"]
+    rig = Rig(spark, tmp_path, files_per_batch=1)
+    rig.send(payment(1, 1, amount=0.5), payment(2, 2, amount=0.5), payment(3, 14, card_id=2))
+    rig.send(payment(4, 9, amount=0.5))
+    rig.detector(grace_seconds=5).finish()
+    assert [label for _, label, _ in rig.published()] == ["micro", "micro", "none", "micro"]
 
 
 def test_without_a_quarantine_a_refused_message_fails_the_job(spark, tmp_path):
-    bench = Bench(spark, tmp_path)
-    bench.send(payment(1, card_limit=None))
+    rig = Rig(spark, tmp_path)
+    rig.send(payment(1, card_limit=None))
     with pytest.raises(StreamingQueryException, match="card_limit is missing"):
-        bench.detector(quarantine=None).catch_up()
+        rig.detector(quarantine=None).catch_up()
 
 
 def test_the_wall_clock_closes_the_last_window_while_the_feed_is_idle(spark, awkward_data):

@@ -7,13 +7,17 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from cardwarden.operators.feedback import score_with_feedback
 from cardwarden.operators.scoring import score
+from cardwarden.operators.windows import CardWindows
 from cardwarden.plans.components import connected_components
 from cardwarden.plans.hot_keys import HotKeys
 from cardwarden.plans.reshape import first_rows, repeat_rows
-from cardwarden.plans.scratch import CHECKPOINT_SETTING, materialize
+from cardwarden.plans.scratch import CHECKPOINT_SETTING, BatchScratch, materialize
 from cardwarden.plans.sequences import Sequences
+from cardwarden.plans.sizes import spread
 from cardwarden.queries import detection, inputs, intake
+from cardwarden.sources.folders import Folder
 from tests.builders import frame, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -97,6 +101,41 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_batchs_scratch_tables_go_when_it_ends_and_others_stay(spark):
+    lasting = materialize(spark.range(3), "test")
+    with BatchScratch() as scratch:
+        passing = scratch.materialize(spark.range(3), "test")
+        assert passing.count() == 3
+    assert not any(Folder(spark, path).exists() for path in passing.inputFiles())
+    assert lasting.count() == 3
+
+
+@pytest.mark.parametrize("n_files, is_shuffled", [(1, True), (4, False)])
+def test_only_an_input_of_too_few_row_groups_is_dealt_out(spark, capsys, n_files, is_shuffled):
+    rows = spark.range(0, 100_000, numPartitions=n_files).selectExpr("id AS seq", "sha(string(id)) AS payload")
+    dealt = spread(materialize(rows, "test"))
+    assert ("Exchange" in plan_of(dealt, capsys)) == is_shuffled and dealt.count() == 100_000
+
+
+def test_a_window_with_a_third_of_all_rows_is_scored_by_many_tasks(spark, skewed, capsys):
+    transactions = skewed.selectExpr(
+        "id AS seq",
+        "timestamp_seconds(IF(key = -1, 0, id)) AS arrived_at",
+        "key AS card_id",
+        "key AS user_id",
+        "50D AS location_1",
+        "20D AS location_2",
+        "double(id % 7 + 20) AS amount",
+        "1500 AS card_limit",
+        "double(id) AS transaction_time",
+    )
+    verdicts = score_with_feedback(CardWindows(transactions))
+    assert "MapInArrow" not in plan_of(verdicts, capsys), "the profiles are read three times, so they must be stored"
+    labels = dict(verdicts.groupBy("anomaly_name").count().collect())
+    assert labels == {"freq_anomaly_flag": ROWS / 3, "none": 2 * ROWS / 3}
+    assert largest_task_share(verdicts, "no_trx") < 0.2
+
+
 def test_scoring_shuffles_the_transactions_once_and_filters_at_the_scans(spark, sample_data, capsys):
     with settings(spark, NO_BROADCAST):
         plan = plan_of(score(inputs.windows(spark, sample_data), inputs.profiles(spark, sample_data)), capsys)

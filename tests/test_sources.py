@@ -71,7 +71,8 @@ def test_a_failed_batch_leaves_nothing_behind(spark, history_table):
 def test_a_stream_creates_and_fills_a_database_table(spark, database_url, tmp_path):
     feed = FolderTopic(spark, f"{tmp_path}/feed")
     feed.append(frame(spark, [card_message(payment(1, 0.1237, amount=99.7))], MESSAGE), "only")
-    target = DatabaseTable(spark, database_url, "copied", INGESTED_TRANSACTION)
+    by_class_name = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    target = DatabaseTable(spark, database_url, "copied", INGESTED_TRANSACTION, by_class_name)
     TransactionIngest(spark, feed, target, None, f"{tmp_path}/job").catch_up()
     assert [tuple(row.values()) for row in dicts(target.read())] == [("1", "1", 50, 20, 99, 1500, at(0.123))]
 
