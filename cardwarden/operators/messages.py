@@ -5,13 +5,15 @@ Every ``read_*`` function keeps all messages with their payloads and adds the ty
 are ``malformed`` (not exactly one JSON object), ``missing`` (absent or null) and ``bad_value`` (anything else).
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from cardwarden.functions.clock import FIRST_MILLISECOND, LAST_MILLISECOND, truncated_instant
 from cardwarden.functions.columns import extend, first_match
 from cardwarden.functions.numbers import is_finite, truncates_into
 from cardwarden.functions.strict_json import IDENTIFIER, TEXT, read_objects
-from cardwarden.operators.validation import accepted, also_refuse, first_fault, is_sound
+from cardwarden.operators.validation import accepted, also_refuse, is_sound
 from cardwarden.plans.sizes import spread
 from cardwarden.schemas import (
     EVENT,
@@ -26,12 +28,13 @@ from cardwarden.schemas import (
 
 _EVENT_STRUCT = f"struct({', '.join(EVENT)})"
 _VERDICT_TEXTS = ("anomaly_name", "anomaly")
+_FAULT = ("reason", "field")
 
 
 def read_card_messages(messages: DataFrame) -> DataFrame:
     """Read messages for the detector, which needs all seven fields as unquoted, finite and storable numbers."""
-    faults = {field: _fault(field, is_sound(field)) for field in EVENT}
-    return read_objects(spread(messages), EVENT).selectExpr(*messages.columns, *EVENT, *_fault_columns(faults))
+    rows = _with_fault(read_objects(spread(messages), EVENT), _unsound(EVENT), required=EVENT)
+    return rows.select(*messages.columns, *EVENT, *_FAULT)
 
 
 def decode_transactions(messages: DataFrame) -> DataFrame:
@@ -48,8 +51,8 @@ def read_verdict_messages(messages: DataFrame, with_evidence: bool = True) -> Da
     evidence = EVIDENCE if with_evidence else {}
     rows = read_objects(spread(messages), {**dict.fromkeys(_VERDICT_TEXTS, TEXT), "event": EVENT, **evidence})
     usable = [f"IF({_is_usable_evidence(name, kind)}, {name}, NULL) AS {name}" for name, kind in evidence.items()]
-    faults = {field: _fault(field, is_sound(field)) for field in (*_VERDICT_TEXTS, *EVENT)}
-    return rows.selectExpr(*messages.columns, *_VERDICT_TEXTS, *EVENT, *usable, *_fault_columns(faults))
+    required = (*_VERDICT_TEXTS, *EVENT)
+    return _with_fault(rows, _unsound(required), required).selectExpr(*messages.columns, *required, *usable, *_FAULT)
 
 
 def read_storable_verdicts(messages: DataFrame) -> DataFrame:
@@ -87,14 +90,16 @@ def encode_verdicts(verdicts: DataFrame) -> DataFrame:
 
 def _read_declared(messages: DataFrame, table: Schema) -> DataFrame:
     """Read messages into a table's types. Text columns are required ids; the others are optional numbers."""
-    layout = {name: IDENTIFIER if kind == "string" else "double" for name, kind in table.items()}
-    values, faults = [], {}
+    ids = [name for name, kind in table.items() if kind == "string"]
+    values, is_faulty = [], {}
     for name, kind in table.items():
         fits = _fits_column(name, kind)
         converted = truncated_instant(name) if kind == "timestamp" else f"CAST({name} AS {kind})"
         values.append(f"IF({fits}, {converted}, NULL) AS {name}")
-        faults[name] = _fault(name, fits, required=kind == "string")
-    return read_objects(spread(messages), layout).selectExpr(*messages.columns, *values, *_fault_columns(faults))
+        null_is_faulty = "true" if name in ids else f"array_contains(mistyped, '{name}')"
+        is_faulty[name] = f"IF({name} IS NULL, {null_is_faulty}, NOT ({fits}))"
+    rows = read_objects(spread(messages), {name: IDENTIFIER if name in ids else "double" for name in table})
+    return _with_fault(rows, is_faulty, required=ids).selectExpr(*messages.columns, *values, *_FAULT)
 
 
 def _fits_column(name: str, kind: str) -> str:
@@ -113,14 +118,16 @@ def _is_usable_evidence(name: str, kind: str) -> str:
     return f"size({name}) = 0 OR {is_finite(f'sort_array({name})[0]')} AND {is_finite(f'array_max({name})')}"
 
 
-def _fault(field: str, is_usable: str, required: bool = True) -> str:
-    cases = {"bad_value": f"IF({field} IS NULL, array_contains(mistyped, '{field}'), NOT ({is_usable}))"}
-    return first_match(cases | {"missing": f"{field} IS NULL"} if required else cases)
+def _unsound(fields: Iterable[str]) -> dict[str, str]:
+    return {field: f"{is_sound(field)} IS NOT TRUE" for field in fields}
 
 
-def _fault_columns(faults: dict[str, str]) -> list[str]:
-    fault = first_fault(faults)
-    return [
-        f"IF(well_formed, {fault['reason']}, 'malformed') AS reason",
-        f"IF(well_formed, {fault['field']}, NULL) AS field",
-    ]
+def _with_fault(objects: DataFrame, is_faulty: dict[str, str], required: Iterable[str]) -> DataFrame:
+    """Turn what ``read_objects`` found into ``field``, the first faulty one, and ``reason``."""
+    rows = extend(objects, field=f"IF(well_formed, {first_match(is_faulty)}, NULL)")
+    is_missing = "false"
+    if is_null := {name: f"{name} IS NULL" for name in required}:
+        is_missing = f"field = {first_match(is_null)} AND NOT array_contains(mistyped, field)"
+    of_field = f"IF({is_missing}, 'missing', 'bad_value')"
+    reason = f"CASE WHEN NOT well_formed THEN 'malformed' WHEN field IS NULL THEN NULL ELSE {of_field} END"
+    return extend(rows, reason=reason)

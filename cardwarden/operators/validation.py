@@ -33,15 +33,8 @@ def check_transactions(transactions: DataFrame) -> DataFrame:
         if field in STORED_DECIMALS:
             cases |= {"not_finite": f"NOT {is_finite(field)}", "too_large": f"NOT {is_sound(field)}"}
         faults[field] = first_match(cases)
-    return extend(transactions, **first_fault(faults))
-
-
-def first_fault(faults: dict[str, str]) -> dict[str, str]:
-    """SQL for the columns ``field`` and ``reason``, from each field's SQL for its own fault."""
-    return {
-        "field": first_match({field: f"{fault} IS NOT NULL" for field, fault in faults.items()}),
-        "reason": f"coalesce({', '.join(faults.values())})",
-    }
+    first_faulty = first_match({field: f"{fault} IS NOT NULL" for field, fault in faults.items()})
+    return extend(transactions, field=first_faulty, reason=f"coalesce({', '.join(faults.values())})")
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -56,8 +49,11 @@ def refused(checked: DataFrame) -> DataFrame:
 
 def also_refuse(checked: DataFrame, condition: str, field: str, reason: str) -> DataFrame:
     """Give a fault to the rows that have none yet and meet a SQL condition."""
-    applies = f"reason IS NULL AND ({condition})"
-    return extend(checked, field=f"IF({applies}, '{field}', field)", reason=f"IF({applies}, '{reason}', reason)")
+    return extend(
+        checked,
+        field=f"IF(reason IS NULL AND ({condition}), '{field}', field)",
+        reason=f"coalesce(reason, IF({condition}, '{reason}', NULL))",
+    )
 
 
 def fail_on_faults(checked: DataFrame) -> None:

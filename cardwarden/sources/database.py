@@ -5,9 +5,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from cardwarden.plans.actions import cached
 from cardwarden.schemas import TEXT_WIDTHS, Schema, casts
 from cardwarden.sources.tables import empty_table
 
@@ -64,11 +64,12 @@ class DatabaseTable:
         self._create(stage, self.schema, widths={})
         with self._transaction() as connection:
             connection.createStatement().executeUpdate(f"DELETE FROM {stage}")
-        loaded = Observation()
-        self._insert(rows.selectExpr(*casts(self.schema)).observe(loaded, F.expr("count(*) AS n_rows")), stage)
+        with cached(rows.selectExpr(*casts(self.schema))) as batch:
+            expected = batch.count()
+            self._insert(batch, stage)
 
         with self._transaction() as connection:
-            moved, expected = self._move(connection, stage), loaded.get["n_rows"]
+            moved = self._move(connection, stage)
             if moved != expected:
                 raise OSError(f"{stage} holds {moved} rows, not {expected}: a task ran twice; retry the batch")
             note = connection.prepareStatement(f"INSERT INTO {ledger} VALUES (?)")

@@ -41,8 +41,10 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def _sort_key(row: tuple) -> list[str]:
-    return [f"{value + 0.0:.7e}" if isinstance(value, float) else str(value) for value in row]
+def _sort_key(row: tuple) -> tuple[list[str], list[float]]:
+    """The last digits of doubles only break ties, so that rounding cannot reorder rows that differ otherwise."""
+    rough = [f"{value + 0.0:.7e}" if isinstance(value, float) else str(value) for value in row]
+    return rough, [value for value in row if isinstance(value, float)]
 
 
 def _same(got, wanted) -> bool:
