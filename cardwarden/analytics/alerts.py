@@ -11,6 +11,7 @@ from cardwarden.operators.rules import NORMAL
 from cardwarden.plans.reshape import first_rows
 from cardwarden.plans.scratch import materialize
 from cardwarden.plans.sequences import Sequences
+from cardwarden.plans.sizes import broadcast_if_short
 
 RAISES_ALERT = "anomaly = 'Y'"
 
@@ -23,7 +24,7 @@ def label_series(verdicts: DataFrame, labels: DataFrame) -> DataFrame:
     points = materialize(verdicts.selectExpr("seq", f"{SERIES} AS series", "transaction_time", "amount"), "points")
     sizes = points.groupBy("series").agg(*named(n_points="count(*)"))
     legend = materialize(labels.withColumnRenamed("anomaly_name", "series").join(sizes, "series"), "legend")
-    return points.join(legend, "series").select(
+    return points.join(broadcast_if_short(legend), "series").select(
         "seq", "series", "display_name", "colour", "transaction_time", "amount", "n_points"
     )
 

@@ -1,21 +1,18 @@
 """What-if studies for choosing the detector's settings."""
 
-import math
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 
 from cardwarden.config import DEFAULT_THRESHOLDS, Thresholds, Windowing
-from cardwarden.functions.clock import MICROS
 from cardwarden.functions.columns import extend, named, struct_of
 from cardwarden.operators.feedback import window_profiles
 from cardwarden.operators.profiles import profiles_of
 from cardwarden.operators.reviews import with_outcomes
 from cardwarden.operators.rules import NORMAL, RULE_BY_NAME, RuleBook
 from cardwarden.operators.scoring import score
-from cardwarden.operators.validation import valid_transactions
-from cardwarden.operators.windows import CARD_WINDOW, CardWindows
+from cardwarden.operators.windows import CardWindows, NestedWindows
 from cardwarden.schemas import PROFILE
 
 # The field of Thresholds that makes each rule stricter or laxer.
@@ -73,24 +70,6 @@ def threshold_sweep(
     return per_card.selectExpr(f"array({', '.join(results)}) AS results").selectExpr("inline(results)")
 
 
-class _NestedWindows(CardWindows):
-    """Windows of several lengths at once. Rows are shuffled by a common multiple, and copied only afterwards."""
-
-    keys = (*CARD_WINDOW, "window_seconds", "part_no")
-
-    def __init__(self, transactions: DataFrame, lengths: Sequence[int]) -> None:
-        self._lengths = ", ".join(map(str, lengths))
-        super().__init__(valid_transactions(transactions), Windowing(math.lcm(*lengths)), like=transactions)
-
-    def _gather_ordinary(self, profiles: DataFrame | None) -> DataFrame:
-        return super()._gather_ordinary(profiles).repartition(*CARD_WINDOW)
-
-    def _subdivide(self, rows: DataFrame) -> DataFrame:
-        rows = extend(rows, window_seconds=f"explode(array({self._lengths}))")
-        offset = "unix_micros(arrived_at) - unix_micros(window_start)"
-        return extend(rows, part_no=f"({offset}) DIV (window_seconds * {MICROS}L)")
-
-
 def window_size_sweep(
     transactions: DataFrame,
     profiles: DataFrame,
@@ -98,7 +77,7 @@ def window_size_sweep(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """How many valid rows and windows get each label, for each window length in seconds."""
-    windows, book = _NestedWindows(transactions, lengths), RuleBook(thresholds)
+    windows, book = NestedWindows(transactions, lengths), RuleBook(thresholds)
     labelled = windows.per_row(book, windows.keys, {"anomaly_name": book.label()}, profiles)
     per_window = labelled.groupBy(*windows.keys, "anomaly_name").count()
     return per_window.groupBy("window_seconds", "anomaly_name").agg(*named(n_rows="sum(count)", n_windows="count(*)"))

@@ -26,7 +26,8 @@ class Backfill:
 
     ``opening`` holds the profile states from the history. ``verdicts``, ``quarantine`` and ``profiles`` are
     partitioned by the UTC ``day`` of arrival; a partition of ``profiles`` is the whole table at that day's end.
-    Running a day again replaces its partitions. If its input has changed, the later days must be run again too.
+    Running a day again replaces each partition that it has rows for. If its input has changed, the later days must be
+    run again too.
     """
 
     spark: SparkSession

@@ -67,6 +67,13 @@ def decode_verdicts(messages: DataFrame, with_evidence: bool = True) -> DataFram
     return accepted(read_verdict_messages(messages, with_evidence)).select(*columns)
 
 
+def decode_alerts(messages: DataFrame, with_evidence: bool = True) -> DataFrame:
+    """The readable verdicts flagged exactly Y. JSON can spell that in two ways, so no other message is parsed."""
+    payload = messages["payload"]
+    candidates = messages.where(payload.contains('"Y"') | payload.contains(r'"Y"'))
+    return decode_verdicts(candidates, with_evidence).where("anomaly = 'Y'")
+
+
 def read_ingested_transactions(messages: DataFrame) -> DataFrame:
     """Read card messages for the plain copy, which requires only the two ids and takes them as text."""
     return _read_declared(messages, INGESTED_TRANSACTION)

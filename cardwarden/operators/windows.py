@@ -5,13 +5,14 @@ window, one too large for a task, is never brought together: its totals are pre-
 rows. ``HotKeys`` bounds the number of crowded windows by the number of shuffle partitions.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.config import BY_ARRIVAL, Windowing
-from cardwarden.functions.clock import EVENT_INSTANT, interval_start
+from cardwarden.functions.clock import EVENT_INSTANT, MICROS, interval_start
 from cardwarden.functions.columns import extend, named
 from cardwarden.operators.profiles import with_cold_defaults
 from cardwarden.operators.rules import RuleBook
@@ -106,12 +107,14 @@ class CardWindows:
         return self._hot_windows if "window_start" in profiles.columns else self._hot_cards
 
     def _gather_ordinary(self, profiles: DataFrame | None) -> DataFrame:
+        """Bring each window's rows together. A hot card's windows get different values of ``salt``."""
         if profiles is None:
             return extend(self._ordinary.repartition(*CARD_WINDOW), salt="0")
         hot = self._hot_keys_of(profiles)
         return with_cold_defaults(hot.join(self._ordinary, profiles, spread_by="window_start", how="left"))
 
     def _measure_ordinary(self, profiles: DataFrame | None) -> DataFrame:
+        """Add ``n_rows``, ``previous`` and ``n_same`` by window functions."""
         ordered = f"{self._partition} ORDER BY {', '.join(self._order)}"
         rows = extend(
             self._subdivide(self._gather_ordinary(profiles)),
@@ -121,6 +124,7 @@ class CardWindows:
         return extend(rows, n_same=f"count(*) OVER ({self._partition}, amount)")
 
     def _measure_crowded(self, rows: DataFrame) -> DataFrame:
+        """Add the same three columns by partial aggregates, salted joins and slices."""
         by_amount = [*self.keys, "amount"]
         repeats = rows.groupBy(*by_amount).agg(*named(n_same="count(*)"))
         sizes = rows.groupBy(*self.keys).agg(*named(n_rows="count(*)"))
@@ -129,6 +133,27 @@ class CardWindows:
         return measured.join(F.broadcast(sizes), list(self.keys), "left")
 
 
+class NestedWindows(CardWindows):
+    """The valid transactions in windows of several lengths at once, told apart by ``window_seconds``.
+
+    Rows are shuffled by a common multiple of the lengths, and copied only afterwards.
+    """
+
+    keys = (*CARD_WINDOW, "window_seconds", "part_no")
+
+    def __init__(self, transactions: DataFrame, lengths: Sequence[int]) -> None:
+        self._lengths = ", ".join(map(str, lengths))
+        super().__init__(valid_transactions(transactions), Windowing(math.lcm(*lengths)), like=transactions)
+
+    def _gather_ordinary(self, profiles: DataFrame | None) -> DataFrame:
+        return super()._gather_ordinary(profiles).repartition(*CARD_WINDOW)
+
+    def _subdivide(self, rows: DataFrame) -> DataFrame:
+        rows = extend(rows, window_seconds=f"explode(array({self._lengths}))")
+        offset = "unix_micros(arrived_at) - unix_micros(window_start)"
+        return extend(rows, part_no=f"({offset}) DIV (window_seconds * {MICROS}L)")
+
+
 def _aggregate(rows: DataFrame, keys: Sequence[str], book: RuleBook) -> DataFrame:
     totals = {name: aggregate for aggregate, name in book.totals.items()}
     return rows.groupBy(*keys).agg(*named(n_rows="count(*)", **totals))

@@ -1,6 +1,9 @@
 """How large an input is, and how many tasks should share it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 10_000
 
 # Below this many stored bytes, a shuffle costs more than further cores save.
 MIN_SPREAD_BYTES = 2 << 20
@@ -18,6 +21,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_if_short(rows: DataFrame) -> DataFrame:
+    """Mark a table of few, narrow rows for broadcast, after counting them. A longer one is left to a shuffle join."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Before costly work on each row, deal an input of too few row groups out over the cores by ``seq``.
 

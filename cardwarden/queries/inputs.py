@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwarden.operators.messages import decode_verdicts
+from cardwarden.operators.messages import decode_alerts, decode_verdicts
 from cardwarden.operators.profiles import card_profiles
 from cardwarden.operators.scoring import score
 from cardwarden.operators.validation import valid_transactions
@@ -53,3 +53,8 @@ def scored(spark: SparkSession, folder: str) -> DataFrame:
 def verdicts(spark: SparkSession, folder: str, with_evidence: bool = False) -> DataFrame:
     """The published verdicts that can be read."""
     return decode_verdicts(table(spark, folder, "verdict_messages"), with_evidence)
+
+
+def alerts(spark: SparkSession, folder: str, with_evidence: bool = False) -> DataFrame:
+    """The alerts among them."""
+    return decode_alerts(table(spark, folder, "verdict_messages"), with_evidence)

@@ -32,12 +32,12 @@ def alert_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_alerted_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The ten cards with the most alerts under each label."""
-    return alerts.top_alerted_cards(inputs.verdicts(spark, folder))
+    return alerts.top_alerted_cards(inputs.alerts(spark, folder))
 
 
 def alert_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Each card's alerts grouped into cases, so that an analyst sees a burst once."""
-    return alerts.alert_cases(inputs.verdicts(spark, folder))
+    return alerts.alert_cases(inputs.alerts(spark, folder))
 
 
 def holder_exposure(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,4 +83,4 @@ def verdict_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_grounds(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each published alert's own event and evidence bear out its label."""
-    return feed_health.alert_grounds(inputs.verdicts(spark, folder, with_evidence=True))
+    return feed_health.alert_grounds(inputs.alerts(spark, folder, with_evidence=True))

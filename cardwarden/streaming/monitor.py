@@ -12,6 +12,7 @@ from cardwarden.operators.messages import encode_verdicts, read_verdict_messages
 from cardwarden.operators.profiles import PROFILE_STATE, history_rows, merge_states, profile_states, profiles_of
 from cardwarden.operators.rules import NORMAL
 from cardwarden.operators.validation import also_refuse
+from cardwarden.plans.sizes import broadcast_if_short
 from cardwarden.schemas import VERDICT
 from cardwarden.sources.tables import FolderTable, Sink, StateTable
 from cardwarden.sources.topics import Feed
@@ -51,7 +52,7 @@ class Monitor(VerdictJob):
 
     def read(self, messages: DataFrame) -> DataFrame:
         """Decode verdicts and place each in its series."""
-        known = self.labels.selectExpr("anomaly_name AS series", "true AS is_known")
+        known = broadcast_if_short(self.labels.selectExpr("anomaly_name AS series", "true AS is_known"))
         verdicts = extend(super().read(messages), series=SERIES).join(known, "series", "left")
         return also_refuse(verdicts, "is_known IS NULL", "anomaly_name", "unknown_label")
 
