@@ -70,7 +70,7 @@ def decode_verdicts(messages: DataFrame, with_evidence: bool = True) -> DataFram
 def decode_alerts(messages: DataFrame, with_evidence: bool = True) -> DataFrame:
     """The readable verdicts flagged exactly Y. JSON can spell that in two ways, so no other message is parsed."""
     payload = messages["payload"]
-    candidates = messages.where(payload.contains('"Y"') | payload.contains(r'"Y"'))
+    candidates = messages.where(payload.contains('"Y"') | payload.contains(r'"\u0059"'))
     return decode_verdicts(candidates, with_evidence).where("anomaly = 'Y'")
 
 

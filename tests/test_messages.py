@@ -94,7 +94,7 @@ def test_a_text_that_looks_like_another_type_is_told_from_that_type(spark):
 
 def test_alerts_are_found_however_their_flag_is_spelt(spark):
     verdict = f'{{"anomaly_name": "none", "event": {SOUND}}}'
-    flags = ['"anomaly":"Y"', r'"anomaly": "Y"', '"anomaly": "y"', '"anomaly": "N", "memo": "Y"']
+    flags = ['"anomaly":"Y"', r'"anomaly": "\u0059"', '"anomaly": "y"', '"anomaly": "N", "memo": "Y"']
     alerts = messages.decode_alerts(payloads(spark, [with_extra(flag, verdict) for flag in flags]))
     assert sorted(row.seq for row in alerts.collect()) == [0, 1]
 
