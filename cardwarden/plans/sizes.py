@@ -35,5 +35,7 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     stored, cores = rows if like is None else like, rows.sparkSession.sparkContext.defaultParallelism
     if stored.isStreaming or not MIN_SPREAD_BYTES <= estimated_bytes(stored) < cores * ROW_GROUP_BYTES:
         return rows
-    busy_tasks = stored.selectExpr("spark_partition_id()").distinct().count()
-    return rows if 2 * busy_tasks >= cores else rows.repartition(cores, "seq")
+    enough, busy_tasks = cores / 2, stored.selectExpr("spark_partition_id()").distinct()
+    if len(stored.inputFiles()) >= enough or busy_tasks.count() >= enough:
+        return rows
+    return rows.repartition(cores, "seq")
