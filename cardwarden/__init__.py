@@ -1,5 +1,12 @@
 """Anomaly detection for payment-card transactions, on Spark tables and streams."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from cardwarden.config import Thresholds, Windowing
 
 __all__ = ["Thresholds", "Windowing"]
+
+# Functions that run in tasks travel with their code, so that executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,75 +1,50 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by alternating large-star and small-star steps (Kiveris and others, 2014).
 
-In each pass every node joins the neighbour with the least hash, and the groups become the nodes of the next graph.
-That shrinks any graph by a constant share, long chains included, so the passes are logarithmic in number.
+A link points from a ``node`` to a lesser ``parent``. Both steps move links to lesser parents without splitting a
+component or adding a link, until each component is a star around its least node. Even a chain takes only a
+logarithmic number of passes. Every step is a grouping and a salted join, so a node may have any number of links.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cardwarden.functions.columns import named
 from cardwarden.plans.hot_keys import lookup_join
-from cardwarden.plans.scratch import materialize
+from cardwarden.plans.scratch import RollingScratch
 
-# A graph that has shrunk to this many edges is finished by one task, which saves the last dozen passes.
-FINISHING_EDGES = 50_000
 
-
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between the bigint columns ``a`` and ``b``, give each ``node`` its ``component``'s least node.
 
     Nodes that are linked to no other are left out.
     """
-    edges = _simple_graph(edges)
-    contractions = []
-    while edges.count() > finishing_edges:
-        leaders = materialize(_choose_leaders(edges, seed=len(contractions)), "leaders")
-        contractions.append(leaders)
-        edges = _simple_graph(_rename_end(_rename_end(edges, leaders), leaders))
-
-    roots = _finish(edges)
-    if not contractions:
-        return roots.withColumnRenamed("root", "component")
-    for leaders in reversed(contractions):
-        joined = lookup_join(leaders, roots.withColumnRenamed("node", "leader"), ["leader"], "node", "left")
-        roots = materialize(joined.selectExpr("node", "coalesce(root, leader) AS root"), "roots")
-    least = roots.groupBy("root").agg(*named(component="min(node)"))
-    return lookup_join(roots, least, ["root"], "node").select("node", "component")
-
-
-def _simple_graph(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lesser_end = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lesser_end} AS end")
-    return offers.groupBy("node").agg(*named(leader=f"min_by(end, xxhash64({seed}, end))"))
+    scratch = RollingScratch("links")
+    links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    links = scratch.advance(links.distinct())
+    while not _are_stars(links):
+        links = scratch.advance(_small_star(scratch.advance(_large_star(links))).distinct())
+    centres = links.selectExpr("parent AS node", "parent").distinct()
+    return links.unionByName(centres).withColumnRenamed("parent", "component")
 
 
-def _rename_end(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Replace end ``a`` by its leader and turn the edge round, so that a second call replaces the other end."""
-    joined = lookup_join(edges, leaders.withColumnRenamed("node", "a"), ["a"], spread_by="b", how="left")
-    return joined.selectExpr("b AS a", "leader AS b")
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node has two parents, and no parent has one."""
+    ends = links.selectExpr("stack(2, node, 1, parent, 0) AS (node, is_child)")
+    roles = ends.groupBy("node").agg(*named(n_parents="sum(is_child)", n_links="count(*)"))
+    return roles.where("n_parents > 0 AND n_links > 1").count() == 0
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find over a graph of checked size. Each node's ``root`` is the least node of its component."""
+def _least_parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(*named(least="min(parent)"))
 
-    def union_find(batches):
-        parents: dict[int, int] = {}
 
-        def root_of(node: int) -> int:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[node]
-            return node
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every node hands its children on to its own least parent."""
+    grandparents = _least_parents(links).withColumnRenamed("node", "parent")
+    joined = lookup_join(links, grandparents, ["parent"], spread_by="node", how="left")
+    return joined.selectExpr("node", "coalesce(least, parent) AS parent")
 
-        for batch in batches:
-            for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                lesser, greater = sorted(map(root_of, ends))
-                parents[greater] = lesser
-        if nodes := list(parents):
-            yield pa.record_batch({"node": nodes, "root": [root_of(node) for node in nodes]})
 
-    return edges.coalesce(1).mapInArrow(union_find, "node bigint, root bigint")
+def _small_star(links: DataFrame) -> DataFrame:
+    """Every node keeps its least parent, and makes its other parents children of that one."""
+    joined = lookup_join(links, _least_parents(links), ["node"], spread_by="parent")
+    return joined.selectExpr("IF(parent = least, node, parent) AS node", "least AS parent")

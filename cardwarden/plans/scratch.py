@@ -1,15 +1,13 @@
 """Working space in the cluster's shared checkpoint folder."""
 
-import tempfile
 import uuid
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwarden.session import shared_folder
 from cardwarden.sources.folders import Folder
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder that every executor can reach. It lasts as long as the Spark application."""
@@ -46,17 +44,23 @@ class BatchScratch:
         return save(rows, f"{folder.path}/rows")
 
 
+class RollingScratch:
+    """The scratch table of a loop. Each pass replaces it, so only two passes ever take up space."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._latest: Folder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the rows, which may be computed from the previous table, and then remove that one."""
+        previous, self._latest = self._latest, _new_folder(rows.sparkSession, self._purpose)
+        stored = save(rows, f"{self._latest.path}/rows")
+        if previous:
+            previous.remove_temporary()
+        return stored
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> Folder:
-    folder = Folder(spark, f"{_shared_root(spark)}/cardwarden-{purpose}-{uuid.uuid4().hex}")
+    folder = Folder(spark, f"{shared_folder(spark)}/cardwarden-{purpose}-{uuid.uuid4().hex}")
     folder.create_temporary()
     return folder
-
-
-def _shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardwarden-"))
-    return spark.sparkContext.getCheckpointDir()

@@ -1,7 +1,12 @@
 """A Spark session for the command line and for tests. The library itself works with any session."""
 
+import tempfile
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -30,3 +35,12 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
         local = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": local_cores}
         builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map=settings or {}).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for all its executors to share. Only a one-process session may name none."""
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return folder.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return Path(tempfile.gettempdir()).as_uri()

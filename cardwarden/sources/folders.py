@@ -17,6 +17,11 @@ class Folder:
         self._published: set[str] = set()
         self._is_temporary = False
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelt out, so that it means the same to every process."""
+        return self._files.makeQualified(self._location).toUri().toString()
+
     def subfolder(self, name: str) -> "Folder":
         """The folder ``name`` within this one, whether or not it exists."""
         return Folder(self.spark, f"{self.path}/{name}")

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from cardwarden.plans.hot_keys import MIN_PART_ROWS_SETTING
-from cardwarden.session import build_session
+from cardwarden.session import CHECKPOINT_SETTING, build_session
 from tests import made_up
 from tests.builders import settings
 
@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         4,
         {
             "spark.driver.memory": "4g",
+            CHECKPOINT_SETTING: str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={home / 'derby.log'}",
         },
@@ -27,13 +28,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A few hundred cards' realistic traffic."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_data() -> str:
     """Enough traffic for the accuracy of a model to be told from chance."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +53,9 @@ def split_everything(spark):
     """Treat a handful of rows as too many for one task, and use a time zone whose clocks change during the data."""
     with settings(spark, {MIN_PART_ROWS_SETTING: "1", "spark.sql.session.timeZone": "America/New_York"}):
         yield
+
+
+def _sample_dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample dataset {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

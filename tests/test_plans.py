@@ -13,10 +13,11 @@ from cardwarden.operators.windows import CardWindows
 from cardwarden.plans.components import connected_components
 from cardwarden.plans.hot_keys import HotKeys
 from cardwarden.plans.reshape import first_rows, repeat_rows
-from cardwarden.plans.scratch import CHECKPOINT_SETTING, BatchScratch, materialize
+from cardwarden.plans.scratch import BatchScratch, RollingScratch, materialize
 from cardwarden.plans.sequences import Sequences
 from cardwarden.plans.sizes import spread
 from cardwarden.queries import detection, inputs, intake
+from cardwarden.session import CHECKPOINT_SETTING
 from cardwarden.sources.folders import Folder
 from tests.builders import frame, settings
 
@@ -76,13 +77,12 @@ def test_sliced_sequences_equal_a_plain_scan(spark, split_everything, keys):
     assert sorted(result.select("id", "previous.id", "total", "peak").collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 20, 1000])
-def test_components_of_a_chain_a_star_and_a_pair(spark, finishing_edges):
+def test_components_of_a_chain_a_star_and_a_pair(spark, split_everything):
     chain = Random(0).sample(range(-20, 40), 60)
     edges = [*zip(chain, chain[1:]), *((130, leaf) for leaf in range(100, 130)), (201, 200), (200, 201), (300, 300)]
     table = frame(spark, [{"a": a, "b": b} for a, b in edges], {"a": "bigint", "b": "bigint"})
     expected = [*((node, -20) for node in chain), *((node, 100) for node in range(100, 131)), (200, 200), (201, 200)]
-    assert sorted(connected_components(table, finishing_edges).collect()) == sorted(expected)
+    assert sorted(connected_components(table).collect()) == sorted(expected)
 
 
 def test_repeating_rows_in_chunks(spark):
@@ -97,7 +97,7 @@ def test_first_rows_of_each_group(spark):
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3), "test")
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(CHECKPOINT_SETTING)
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
@@ -110,6 +110,14 @@ def test_a_batchs_scratch_tables_go_when_it_ends_and_others_stay(spark):
     assert lasting.count() == 3
 
 
+def test_a_loop_keeps_only_its_latest_scratch_table(spark):
+    scratch = RollingScratch("test")
+    first = scratch.advance(spark.range(3))
+    second = scratch.advance(first.selectExpr("id + 1 AS id"))
+    assert not any(Folder(spark, path).exists() for path in first.inputFiles())
+    assert sorted(row.id for row in second.collect()) == [1, 2, 3]
+
+
 @pytest.mark.parametrize("n_files, is_shuffled", [(1, True), (4, False)])
 def test_only_an_input_of_too_few_row_groups_is_dealt_out(spark, capsys, n_files, is_shuffled):
     rows = spark.range(0, 100_000, numPartitions=n_files).selectExpr("id AS seq", "sha(string(id)) AS payload")
