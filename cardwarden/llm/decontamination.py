@@ -121,7 +121,8 @@ class _Scanner:
         words = Words.of(texts, ALPHANUMERIC)
         item_ids = [set(ids) for ids in earlier_ids.to_pylist()]
         is_hit, earlier = np.zeros(len(words.starts), bool), earlier_spans.flatten()
-        is_hit[ranges(earlier.field("first_word").to_numpy(), earlier.field("n_words").to_numpy())] = True
+        first_words = words.bounds[earlier_spans.value_parent_indices()] + earlier.field("first_word").to_numpy()
+        is_hit[ranges(first_words, earlier.field("n_words").to_numpy())] = True
 
         text_of = owners(words.bounds)
         for firsts, width, ids in self._verified_hits(words):
