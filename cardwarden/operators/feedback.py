@@ -1,30 +1,28 @@
 """Scoring with feedback: the rows that a window leaves unflagged train the profile of the card's later windows.
 
-Each profile depends on earlier verdicts, so every card has one step that must run in order. Spark first does all
-that needs no profile and reduces each window to the few rows that might still prove normal: fewer than
-``freq_rows``, and only a placeholder if a window rule fires. A card's ordered work is thus bounded by the clock,
-however many payments it has. Those rows are sorted on disk and streamed through ``profile_walk``.
+Each profile depends on earlier verdicts, so every card has one step that must run in order, ``profile_walk``. An
+ordinary card's rows are shuffled once, measured once, walked and labelled, all in one stage. A hot card's rows stay
+spread out: only those that might still prove normal are walked, fewer than ``freq_rows`` for each window, and the
+windows' profiles are joined back. Its ordered work is thus bounded by the clock, however many payments it has.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from cardwarden.config import DEFAULT_THRESHOLDS, Thresholds
-from cardwarden.functions.columns import struct_of
+from cardwarden.functions.columns import extend, first_match, struct_of
 from cardwarden.functions.numbers import whole_units
 from cardwarden.operators import profile_walk
 from cardwarden.operators.profiles import AVERAGED
-from cardwarden.operators.rules import RULES, RuleBook
-from cardwarden.operators.scoring import score
-from cardwarden.operators.windows import CardWindows
-from cardwarden.schemas import PROFILE, STORED_DECIMALS
+from cardwarden.operators.rules import NORMAL, RULES, RuleBook
+from cardwarden.operators.scoring import as_verdicts, score, window_evidence
+from cardwarden.operators.windows import CARD_WINDOW, CardWindows
+from cardwarden.schemas import EVENT, PROFILE, STORED_DECIMALS, TRANSACTION, ddl
 
-# The walk travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(profile_walk)
-
-_UNITS = {column: 10**scale for column, (_, scale) in STORED_DECIMALS.items()}
+_WALKED = (*EVENT, "window_start", "position", "n_rows")
 
 
 def window_profiles(
@@ -34,55 +32,69 @@ def window_profiles(
 
     ``states`` holds the cards' profile states before their first window; without it all cards start cold.
     """
-    steps = _undecided_rows(windows, thresholds)
-    if states is not None:
-        steps = steps.unionByName(_opening_steps(states), allowMissingColumns=True)
-    ordered = steps.repartition("card_id").sortWithinPartitions("card_id", "window_micros", "position").drop("position")
-    seen = ordered.mapInArrow(partial(profile_walk.walk, vars(thresholds), _UNITS), profile_walk.SEEN_DDL)
-    window_start = "timestamp_micros(window_micros) AS window_start"
-    return seen.selectExpr("card_id", window_start, "n_rows", "n_added", "n_normal", *PROFILE)
-
-
-def score_with_feedback(
-    windows: CardWindows, states: DataFrame | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
-) -> DataFrame:
-    """The verdicts of ``scoring.score``, each window judged against the profile that its predecessors left."""
-    return score(windows, window_profiles(windows, states, thresholds).drop("n_rows", "n_added"), thresholds)
-
-
-def _undecided_rows(windows: CardWindows, thresholds: Thresholds) -> DataFrame:
-    """Each window's first row and those that only a profile could flag, raw for the rules and stored for the sums."""
     book = RuleBook(thresholds)
     findings = {
         "avg_diffs": book.statistic("avg_diffs"),
-        "is_flagged": " OR ".join(book.flag(rule.name) for rule in RULES if not rule.uses_profile),
+        "is_flagged": " OR ".join(_flags_without_profile(book).values()),
         "is_first": "previous IS NULL",
     }
-    raw = ("card_id", "position", "n_rows", "amount", "location_1", "location_2", "card_limit")
-    rows = windows.per_row(book, [*raw, "window_start", "transaction_time"], findings)
-    return rows.where("is_first OR NOT is_flagged").selectExpr(
-        *raw,
-        "avg_diffs",
-        "int(is_flagged) AS is_flagged",
-        "unix_micros(window_start) AS window_micros",
-        *(f"{whole_units(name, *digits)} AS stored_{name}" for name, digits in STORED_DECIMALS.items()),
-        "string(NULL) AS opening",
-    )
+    undecided = windows.per_row(book, _WALKED, findings).where("is_first OR NOT is_flagged")
+    first_rows = _walk(undecided, states, thresholds).where("is_first")
+    return first_rows.select(*CARD_WINDOW, "n_rows", "n_added", "n_normal", *PROFILE)
 
 
-def _opening_steps(states: DataFrame) -> DataFrame:
-    """Each card's starting state in whole units, as JSON. Having no window, it sorts before the card's windows."""
+def score_with_feedback(
+    windows: CardWindows,
+    states: DataFrame | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    keep: Sequence[str] = tuple(TRANSACTION),
+    with_profile: bool = False,
+) -> DataFrame:
+    """The verdicts of ``scoring.score``, each window judged against the profile that its predecessors left."""
+    ordinary, hot = windows.split_by_card()
+    book = RuleBook(thresholds)
+    flags = _flags_without_profile(book)
+    measured = ordinary.per_row(book, list(dict.fromkeys([*keep, *_WALKED])), flags | window_evidence(book))
+    walked = _walk(extend(measured, is_flagged=" OR ".join(flags)), states, thresholds)
+    label = first_match({rule.label: f"{rule.name}_flag" for rule in RULES}, otherwise=f"'{NORMAL}'")
+    verdicts = as_verdicts(extend(walked, anomaly_name=label), keep, with_profile)
+    if hot is None:
+        return verdicts
+    profiles = window_profiles(hot, states, thresholds).drop("n_rows", "n_added")
+    return verdicts.unionByName(score(hot, profiles, thresholds, keep, with_profile))
+
+
+def _flags_without_profile(book: RuleBook) -> dict[str, str]:
+    return {f"{rule.name}_flag": book.flag(rule.name) for rule in RULES if not rule.uses_profile}
+
+
+def _walk(rows: DataFrame, states: DataFrame | None, thresholds: Thresholds) -> DataFrame:
+    """Add the walk's findings. The rules see a row's raw values, and the profile takes them as the history would."""
+    rows = rows.repartition("card_id")
+    if states is None:
+        fields = ", ".join(f"{name}: bigint" for name in profile_walk.COLD_STATE)
+        rows = extend(rows, opening=f"CAST(NULL AS struct<{fields}>)")
+    else:
+        rows = rows.join(states.selectExpr("card_id", f"{_opening()} AS opening"), "card_id", "left")
+    stored = {f"stored_{name}": whole_units(name, *digits) for name, digits in STORED_DECIMALS.items()}
+    steps = extend(rows.sortWithinPartitions(*CARD_WINDOW, "position"), window_micros="unix_micros(window_start)", **stored)
+    kept = steps.drop(*profile_walk.CONSUMED).schema.toNullable()
+    schema = StructType([*kept, *StructType.fromDDL(ddl(profile_walk.FINDINGS))])
+    return steps.mapInArrow(partial(profile_walk.walk, thresholds), schema)
+
+
+def _opening() -> str:
+    """SQL for a profile state as the walk's whole numbers."""
 
     def in_units(value: str, column: str) -> str:
-        return f"CAST({value} * {_UNITS[column]} AS DECIMAL(38,0))"
-
-    opening = struct_of(
-        n_normal="n_normal",
-        **{f"n_{short}": f"n_{short}" for short in AVERAGED},
-        **{f"sum_{short}": in_units(f"coalesce(sum_{short}, 0)", column) for short, column in AVERAGED.items()},
-        n_time="n_time",
-        first_time=in_units("first_time", "transaction_time"),
-        last_time=in_units("latest.transaction_time", "transaction_time"),
-        last_limit="latest.card_limit",
-    )
-    return states.selectExpr("card_id", f"to_json({opening}, map('ignoreNullFields', 'true')) AS opening")
+        return f"CAST({value} * {profile_walk.UNITS[column]} AS DECIMAL(36,0))"
+
+    values = {
+        "first_time": in_units("first_time", "transaction_time"),
+        "last_time": in_units("latest.transaction_time", "transaction_time"),
+        "last_limit": "latest.card_limit",
+    }
+    for short, column in AVERAGED.items():
+        total, base = in_units(f"sum_{short}", column), 1 << profile_walk.LOW_BITS
+        values |= {f"high_{short}": f"{total} DIV {base}", f"low_{short}": f"{total} % {base}"}
+    return struct_of(**{name: f"bigint({values.get(name, name)})" for name in profile_walk.COLD_STATE})

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from cardwarden.functions.columns import extend, named
 from cardwarden.functions.numbers import uniform
 from cardwarden.operators.validation import valid_transactions
-from cardwarden.plans.hot_keys import HotKeys, lookup_join
+from cardwarden.plans.hot_keys import lookup_join
 from cardwarden.plans.scratch import materialize
 from cardwarden.schemas import EVENT
 
@@ -63,15 +63,15 @@ def choose_by_cycle(
     return _choose(transactions, warm_up, f"{phase} < {round(cycle * rate)}", f"int({phase} % {len(PATTERNS)})")
 
 
-def plant(chosen: DataFrame, cards: DataFrame) -> DataFrame:
+def plant(chosen: DataFrame, cards: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Rewrite the rows that have a ``kind`` and expand them into bursts, numbered by ``copy_no``.
 
     All other rows stay as they are, and so do those of cards without a base amount, which lose their kind.
+    ``like`` is a frame that is cheaper to sample for hot cards, such as the transactions before they were chosen from.
     """
     chosen = extend(chosen, card_limit="bigint(card_limit)")
-    untouched = extend(chosen.where("kind IS NULL"), copy_no="0")
     base_amounts = cards.select("card_id", "base_amount")
-    rows = lookup_join(chosen.where("kind IS NOT NULL"), base_amounts, ["card_id"], spread_by="seq", how="left")
+    rows = lookup_join(chosen, base_amounts, ["card_id"], spread_by="seq", how="left", like=like)
     rows = extend(rows, kind="IF(base_amount IS NULL, NULL, kind)")
     unplanted = "IF(kind IS NULL, 1, raise_error('unknown kind of fraud: ' || kind))"
     copies = _by_kind({kind: str(pattern.copies) for kind, pattern in PATTERNS.items()}, unplanted)
@@ -81,26 +81,18 @@ def plant(chosen: DataFrame, cards: DataFrame) -> DataFrame:
         for field in EVENT
     }
     rows = extend(rows, **{field: _by_kind(values, field) for field, values in changes.items() if values})
-    columns = ["seq", "copy_no", "kind", "arrived_at", *EVENT]
-    return rows.select(columns).union(untouched.select(columns))
+    return rows.select("seq", "copy_no", "kind", "arrived_at", *EVENT)
 
 
 def _choose(transactions: DataFrame, warm_up: int, is_drawn: str, kind_no: str) -> DataFrame:
-    """Rows that are not drawn take a branch of their own, from which Spark drops the join if ``eligible`` is unused."""
     valid = valid_transactions(transactions)
     # Spark applies the limit on the rank within every task before it shuffles.
     ranked = extend(valid.select("card_id", "seq"), row_no="row_number() OVER (PARTITION BY card_id ORDER BY seq)")
     first_eligible = materialize(ranked.where(f"row_no = {warm_up + 1}"), "warm-up")
     starts = first_eligible.groupBy("card_id").agg(*named(eligible_from="min(seq)"))
-    hot = HotKeys.find(transactions, ["card_id"])
-
-    def with_kind(rows: DataFrame, kind: str) -> DataFrame:
-        rows = extend(hot.join(rows, starts, spread_by="seq", how="left"), eligible="(seq >= eligible_from) IS TRUE")
-        return rows.selectExpr(*transactions.columns, "eligible", f"{kind} AS kind")
-
-    drawn_kind = f"IF(eligible, array({', '.join(map(repr, PATTERNS))})[{kind_no}], NULL)"
-    drawn = with_kind(valid.where(is_drawn), drawn_kind)
-    return drawn.union(with_kind(valid.where(f"NOT ({is_drawn})"), "string(NULL)"))
+    rows = lookup_join(valid, starts, ["card_id"], spread_by="seq", how="left", like=transactions)
+    kind = f"IF(eligible AND {is_drawn}, array({', '.join(map(repr, PATTERNS))})[{kind_no}], NULL) AS kind"
+    return extend(rows, eligible="(seq >= eligible_from) IS TRUE").selectExpr(*transactions.columns, "eligible", kind)
 
 
 def _by_kind(values: dict[str, str], otherwise: str) -> str:

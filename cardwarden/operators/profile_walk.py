@@ -1,103 +1,193 @@
-"""The ordered step of ``feedback``, which runs inside Spark tasks: carry a card's profile from window to window.
+"""The ordered step of ``feedback``, which runs inside Spark tasks: carry each card's profile from window to window.
 
-It holds one Arrow batch and one card's sums at a time. It only decides which rows train the profile; labels and
-evidence come from the SQL in ``rules``, whose four profile tests ``_walk_card`` must agree with.
+A window's profile depends on which earlier rows were normal, and that on their own windows' profiles. A whole Arrow
+batch is solved at once by guessing: running sums over the rows guessed normal give every profile, those give new
+verdicts, and the cards whose verdicts changed go round again. Each round settles at least one more window of every
+card, and usually all but a few, so the fixed point is exactly what a walk row by row would give.
+
+``_Steps.flags`` must agree with the four rules in ``rules`` that read the profile.
 """
 
-import json
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, islice
-from math import inf
-from operator import itemgetter
-from types import SimpleNamespace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 
-ROWS_PER_BATCH = 10_000
-
-# A profile state in whole numbers of the history's smallest units, so that sums are exact.
-_COLD_STATE = {
-    **dict.fromkeys(("n_normal", "n_amount", "n_loc1", "n_loc2", "n_time", "sum_amount", "sum_loc1", "sum_loc2"), 0),
-    "first_time": inf,
-    "last_time": -inf,
-    "last_limit": -inf,
+from cardwarden.config import Thresholds
+from cardwarden.operators.profiles import AVERAGED
+from cardwarden.schemas import PROFILE, STORED_DECIMALS, Schema
+
+# Sums are in whole numbers of the history's smallest units. They can exceed 64 bits, so each has two parts.
+LOW_BITS = 40
+UNITS = {column: 10**scale for column, (_, scale) in STORED_DECIMALS.items()}
+
+_NEVER = 2**62
+_COUNTS = ("n_normal", "n_time", *(f"n_{short}" for short in AVERAGED))
+_SUMS = tuple(f"{part}_{short}" for short in AVERAGED for part in ("high", "low"))
+COLD_STATE = {**dict.fromkeys(_COUNTS + _SUMS, 0), "first_time": _NEVER, "last_time": -_NEVER, "last_limit": -_NEVER}
+
+PROFILE_RULES = ("limit_change", "close_to_limit", "geo", "value")
+# What the walk adds to each row, and the columns that only the walk needs.
+FINDINGS: Schema = {
+    "n_added": "bigint",
+    "n_normal": "bigint",
+    **PROFILE,
+    **{f"{rule}_flag": "boolean" for rule in PROFILE_RULES},
 }
-_SEEN = np.dtype(
-    [(name, np.int64) for name in ("card_id", "window_micros", "n_rows", "n_added", "n_normal")]
-    + [(name, np.float64) for name in ("avg_amount", "avg_loc1", "avg_loc2", "avg_time", "last_limit")]
-)
-SEEN_DDL = ", ".join(f"{name} {'bigint' if _SEEN[name] == np.int64 else 'double'}" for name in _SEEN.names)
-
-
-def walk(thresholds: dict, units: dict[str, int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn steps, sorted by card, window and position, into the profile that each window sees."""
-    limits, unit = SimpleNamespace(**thresholds), SimpleNamespace(**units)
-    steps = chain.from_iterable(map(_steps_of, batches))
-    seen = chain.from_iterable(_walk_card(own, limits, unit) for _, own in groupby(steps, itemgetter(0)))
-    while len(windows := np.fromiter(islice(seen, ROWS_PER_BATCH), _SEEN)):
-        yield pa.record_batch({name: windows[name] for name in _SEEN.names})
-
-
-def _steps_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-    def values(*names: str) -> Iterator[tuple]:
-        return zip(*(batch[name].fill_null(0).to_numpy().tolist() for name in names))
-
-    return zip(
-        batch["card_id"].to_numpy().tolist(),
-        values("window_micros", "n_rows", "avg_diffs"),
-        values("is_flagged", "amount", "location_1", "location_2", "card_limit"),
-        values("stored_amount", "stored_location_1", "stored_location_2", "stored_transaction_time"),
-        batch["opening"].to_numpy(zero_copy_only=False).tolist(),
-    )
-
-
-def _walk_card(steps: Iterator[tuple], limits: SimpleNamespace, unit: SimpleNamespace) -> Iterator[tuple]:
-    card_id, *_, opening = first_step = next(steps)
-    if opening is None:
-        opening, steps = "{}", chain([first_step], steps)
-    state = SimpleNamespace(**_COLD_STATE | json.loads(opening))
-
-    n_new = 0
-    for (start, n_rows, avg_diffs), rows in groupby(steps, itemgetter(1)):
-        n_before = n_new
-        avg_amount = _mean(state.sum_amount, state.n_amount + n_new, unit.amount)
-        avg_loc1 = _mean(state.sum_loc1, state.n_loc1 + n_new, unit.location_1)
-        avg_loc2 = _mean(state.sum_loc2, state.n_loc2 + n_new, unit.location_2)
-        avg_time = _mean(state.last_time - state.first_time, state.n_time + n_new - 1, unit.transaction_time)
-        last_limit = 0 if state.last_limit == -inf else state.last_limit
-
-        ceiling = limits.value_multiple * avg_amount if avg_amount > 0 else inf
-        reach = limits.geo_degrees if avg_loc1 and avg_loc2 else inf
-        is_quick = n_rows >= limits.quick_run_rows and avg_diffs < limits.quick_gap_share * avg_time
-        for _, _, (is_flagged, amount, loc1, loc2, card_limit), stored, _ in rows:
-            if not (
-                is_flagged
-                or amount > ceiling
-                or abs(loc1 - avg_loc1) > reach
-                or abs(loc2 - avg_loc2) > reach
-                or (is_quick and limits.near_limit_share * card_limit < amount < card_limit)
-                or (0 != last_limit < card_limit and limits.raised_limit_share * card_limit < amount < card_limit)
-            ):
-                _add_row(state, stored, card_limit)
-                n_new += 1
-            elif limits.sticky:
-                break
-        profile = avg_amount, avg_loc1, avg_loc2, avg_time, last_limit
-        yield card_id, start, n_rows, n_new - n_before, state.n_normal + n_before, *profile
-
-
-def _add_row(state: SimpleNamespace, stored: tuple[int, int, int, int], card_limit: int) -> None:
-    amount, loc1, loc2, time = stored
-    state.sum_amount += amount
-    state.sum_loc1 += loc1
-    state.sum_loc2 += loc2
-    if time < state.first_time:
-        state.first_time = time
-    if time > state.last_time or (time == state.last_time and card_limit > state.last_limit):
-        state.last_time, state.last_limit = time, card_limit
-
-
-def _mean(total: float, count: int, unit: int) -> float:
+CONSUMED = ("opening", "window_micros", "is_flagged", *(f"stored_{column}" for column in STORED_DECIMALS))
+_READ = ("card_id", "n_rows", "avg_diffs", "amount", "location_1", "location_2", "card_limit", *CONSUMED[1:])
+
+Columns = dict[str, np.ndarray]
+
+
+def walk(limits: Thresholds, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``FINDINGS`` to rows sorted by card, window and position. Each row has its card's ``opening`` state."""
+    carried_card, carried_state = None, {}
+    for batch in _in_whole_windows(batches):
+        steps = _Steps.of(batch, limits)
+        for name, value in carried_state.items():
+            steps.rows[name] = np.where(steps.rows["card_id"] == carried_card, value, steps.rows[name])
+
+        is_normal = _settle(steps)
+        profile = _profile_of(steps.states(is_normal, steps.window_start))
+        n_before = _before(is_normal)
+        found = {"n_added": n_before[steps.window_end] - n_before[steps.window_start], **profile, **steps.flags(profile)}
+        kept = batch.drop_columns(list(CONSUMED))
+        yield pa.record_batch([*kept.columns, *map(found.get, FINDINGS)], names=[*kept.column_names, *FINDINGS])
+
+        carried_card = steps.rows["card_id"][-1]
+        carried_state = {name: values[-1] for name, values in steps.states(is_normal, steps.window_end).items()}
+
+
+class _Steps:
+    """Rows of whole windows as arrays. Each row's ``rank`` is its place in ``by_time``, within its card."""
+
+    def __init__(self, rows: Columns, by_time: Columns, limits: Thresholds) -> None:
+        self.rows, self._by_time, self._limits = rows, by_time, limits
+        self.card_start, self.card_end = _runs(rows["card_id"])
+        self.window_start, self.window_end = _runs(rows["card_id"], rows["window_micros"])
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, limits: Thresholds) -> Self:
+        rows = {name: batch[name].to_numpy(zero_copy_only=False) for name in _READ}
+        for name, values in zip(COLD_STATE, batch["opening"].flatten()):
+            rows[name] = values.fill_null(COLD_STATE[name]).to_numpy()
+        for short, column in AVERAGED.items():
+            rows[f"own_high_{short}"], rows[f"own_low_{short}"] = np.divmod(rows.pop(f"stored_{column}"), 1 << LOW_BITS)
+
+        time = rows.pop("stored_transaction_time")
+        forwards, (start, end) = np.lexsort((rows["card_limit"], time, rows["card_id"])), _runs(rows["card_id"])
+        mirrored = start + end - 1 - np.arange(len(batch))
+        rows["rank"] = np.argsort(forwards)
+        rows["reverse_rank"] = mirrored[rows["rank"]]
+        by_time = {"time": time[forwards], "limit": rows["card_limit"][forwards], "reversed": time[forwards][mirrored]}
+        return cls(rows, by_time, limits)
+
+    def take(self, chosen: np.ndarray) -> "_Steps":
+        return _Steps({name: values[chosen] for name, values in self.rows.items()}, self._by_time, self._limits)
+
+    def states(self, is_normal: np.ndarray, until: np.ndarray) -> Columns:
+        """For each row, its card's opening state with the normal rows before the position ``until`` added."""
+        rows = self.rows
+
+        def added(values: np.ndarray) -> np.ndarray:
+            running = _before(values)
+            return running[until] - running[self.card_start]
+
+        def highest(ranks: np.ndarray) -> np.ndarray:
+            return np.maximum.accumulate(ranks * is_normal)[until - 1]
+
+        n_new = added(is_normal)
+        state = {name: rows[name] + n_new for name in _COUNTS}
+        state |= {name: rows[name] + added(rows[f"own_{name}"] * is_normal) for name in _SUMS}
+        first_time = np.where(n_new > 0, self._by_time["reversed"][highest(rows["reverse_rank"])], _NEVER)
+        latest = highest(rows["rank"])
+        time, limit = self._by_time["time"][latest], self._by_time["limit"][latest]
+        is_later = (time > rows["last_time"]) | (time == rows["last_time"]) & (limit > rows["last_limit"])
+        is_later &= n_new > 0
+        return state | {
+            "first_time": np.minimum(rows["first_time"], first_time),
+            "last_time": np.where(is_later, time, rows["last_time"]),
+            "last_limit": np.where(is_later, limit, rows["last_limit"]),
+        }
+
+    def flags(self, profile: Columns) -> Columns:
+        """Where each of the ``PROFILE_RULES`` flags a row, given the profile that its window sees."""
+        rows, limits = self.rows, self._limits
+        amount, card_limit, last_limit = rows["amount"], rows["card_limit"], profile["last_limit"]
+        is_raised, is_run = (last_limit != 0) & (last_limit < card_limit), rows["n_rows"] >= limits.quick_run_rows
+        is_quick = is_run & (rows["avg_diffs"] < limits.quick_gap_share * profile["avg_time"])
+        distance = np.maximum(*(np.abs(rows[f"location_{axis}"] - profile[f"avg_loc{axis}"]) for axis in (1, 2)))
+
+        def is_just_under_limit(share: float) -> np.ndarray:
+            return (float(share) * card_limit < amount) & (amount < card_limit)
+
+        hits = {
+            "limit_change": is_raised & is_just_under_limit(limits.raised_limit_share),
+            "close_to_limit": is_quick & is_just_under_limit(limits.near_limit_share),
+            "geo": (profile["avg_loc1"] != 0) & (profile["avg_loc2"] != 0) & (distance > limits.geo_degrees),
+            "value": (profile["avg_amount"] > 0) & (amount > limits.value_multiple * profile["avg_amount"]),
+        }
+        return {f"{rule}_flag": self._sticking(hit) if limits.sticky else hit for rule, hit in hits.items()}
+
+    def _sticking(self, hit: np.ndarray) -> np.ndarray:
+        n_before = _before(hit)
+        return n_before[1:] > n_before[self.window_start]
+
+
+def _settle(steps: _Steps) -> np.ndarray:
+    """Which rows are normal."""
+    is_normal = np.zeros(len(steps.card_start), bool)
+    unsettled = np.arange(len(is_normal))
+    while len(unsettled):
+        guess = is_normal[unsettled]
+        flags = steps.flags(_profile_of(steps.states(guess, steps.window_start)))
+        is_normal[unsettled] = ~np.logical_or.reduce([steps.rows["is_flagged"], *flags.values()])
+        n_changed = _before(is_normal[unsettled] != guess)
+        again = np.flatnonzero(n_changed[steps.card_end] > n_changed[steps.card_start])
+        if len(again) < len(unsettled):
+            unsettled, steps = unsettled[again], steps.take(again)
+    return is_normal
+
+
+def _profile_of(state: Columns) -> Columns:
+    profile = {"n_normal": state["n_normal"]}
+    for short, column in AVERAGED.items():
+        high, low = state[f"high_{short}"], state[f"low_{short}"]
+        total = (high + (low >> LOW_BITS)) * 2.0**LOW_BITS + (low & (1 << LOW_BITS) - 1)
+        profile[f"avg_{short}"] = _mean(total, state[f"n_{short}"], UNITS[column])
+    profile["avg_time"] = _mean(state["last_time"] - state["first_time"], state["n_time"] - 1, UNITS["transaction_time"])
+    return profile | {"last_limit": np.where(state["last_limit"] == -_NEVER, 0.0, state["last_limit"])}
+
+
+def _mean(total: np.ndarray, count: np.ndarray, unit: int) -> np.ndarray:
     """The same two roundings as ``functions.numbers.exact_mean``, so that both give the same double."""
-    return total / (count * float(unit)) if count > 0 else 0.0
+    return np.divide(total, count * float(unit), out=np.zeros(len(total)), where=count > 0)
+
+
+def _before(values: np.ndarray) -> np.ndarray:
+    """The sum of the values before each position, the one after the last included."""
+    running = np.zeros(len(values) + 1, np.int64)
+    np.cumsum(values, out=running[1:])
+    return running
+
+
+def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, where its run of equal keys starts and ends."""
+    is_bound = np.ones(len(keys[0]) + 1, bool)
+    is_bound[1:-1] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    bounds = np.flatnonzero(is_bound)
+    return np.repeat(bounds[:-1], np.diff(bounds)), np.repeat(bounds[1:], np.diff(bounds))
+
+
+def _in_whole_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move each batch's last window, which may go on, to the front of the next."""
+    held = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*held, batch])
+        last_start = _runs(batch["card_id"].to_numpy(), batch["window_micros"].to_numpy())[0][-1]
+        if last_start:
+            yield batch.slice(0, last_start)
+        held = [batch.slice(last_start)]
+    yield from held

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cardwarden.functions.columns import extend, named
+from cardwarden.functions.columns import extend, named, struct_of
 from cardwarden.functions.numbers import exact_mean
 from cardwarden.operators.validation import valid_transactions
 from cardwarden.plans.hot_keys import lookup_join
@@ -56,7 +56,7 @@ def profile_states(history: DataFrame, keys: Sequence[str] = ("card_id",)) -> Da
                 **{f"sum_{short}": f"sum({column})" for short, column in AVERAGED.items()},
                 n_time="count(transaction_time)",
                 first_time="min(transaction_time)",
-                latest="max(struct(transaction_time, card_limit))",
+                latest=_latest("transaction_time", "card_limit"),
             )
         )
     )
@@ -64,7 +64,8 @@ def profile_states(history: DataFrame, keys: Sequence[str] = ("card_id",)) -> Da
 
 def merge_states(states: DataFrame, **further_totals: str) -> DataFrame:
     """Combine each card's states into one, along with any further aggregates."""
-    return states.groupBy("card_id").agg(*named(**MERGED_STATE, **further_totals))
+    merged = MERGED_STATE | {"latest": _latest("latest.transaction_time", "latest.card_limit")}
+    return states.groupBy("card_id").agg(*named(**merged, **further_totals))
 
 
 def profiles_of(states: DataFrame) -> DataFrame:
@@ -95,3 +96,18 @@ def attach_profiles(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     valid = valid_transactions(transactions)
     joined = lookup_join(valid, profiles, ["card_id"], spread_by="seq", how="left", like=transactions)
     return extend(with_cold_defaults(joined), is_cold="n_normal = 0")
+
+
+def _latest(time: str, limit: str) -> str:
+    """SQL for ``max(struct(time, limit))``, in which nulls are least.
+
+    The maximum of a struct makes Spark sort the rows. That of a number is a hash aggregate, so the limit is written
+    into the ten decimal places after the time's four.
+    """
+    no_time, no_limit = "-10000000000000BD", f"{-(2**31) - 1}L"
+    packed = f"max(coalesce({time}, {no_time}) + coalesce({limit} - ({no_limit}), 0) * 0.00000000000001BD)"
+    last_time = f"floor({packed}, 4)"
+    return struct_of(
+        transaction_time=f"CAST(nullif({last_time}, {no_time}) AS {HISTORY['transaction_time']})",
+        card_limit=f"int(nullif(bigint(pmod({packed}, 0.0001BD) * 100000000000000BD), 0) + {no_limit})",
+    )

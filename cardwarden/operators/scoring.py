@@ -20,26 +20,36 @@ def score(
     profiles: DataFrame,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     keep: Sequence[str] = tuple(TRANSACTION),
+    with_profile: bool = False,
 ) -> DataFrame:
     """One verdict per transaction: ``anomaly_name``, ``anomaly`` (Y or N) and the winning rule's evidence.
 
-    The rules that list a window's amounts all rank below freq, so no list is built for a large window.
+    ``with_profile`` adds the struct ``profile``, all that the row's window was judged against.
     """
     book = RuleBook(thresholds)
-    findings = {
-        "anomaly_name": book.label(),
+    findings = {"anomaly_name": book.label(), **window_evidence(book)}
+    shown = dict.fromkeys([*keep, "window_start", "n_rows", *["n_normal"] * with_profile, *PROFILE])
+    return as_verdicts(windows.per_row(book, list(shown), findings, profiles), keep, with_profile)
+
+
+def window_evidence(book: RuleBook) -> dict[str, str]:
+    """What a window can show. The rules that list its amounts all rank below freq, so a large one builds no list."""
+    return {
         "avg_diffs": book.statistic("avg_diffs"),
         "max_diff": book.statistic("max_diff"),
         "amounts_window": book.small_window("amount"),
-        "no_trx": "n_rows",
-        "count": "n_rows",
     }
-    return windows.per_row(book, [*keep, "window_start", *PROFILE], findings, profiles).selectExpr(
+
+
+def as_verdicts(labelled: DataFrame, keep: Sequence[str], with_profile: bool) -> DataFrame:
+    """Reduce rows with a label, a profile and their ``window_evidence`` to what that label reports."""
+    return extend(labelled, no_trx="n_rows", count="n_rows").selectExpr(
         *keep,
         "window_start",
         "anomaly_name",
         f"IF(anomaly_name = '{NORMAL}', 'N', 'Y') AS anomaly",
         *(f"IF({carries(name)}, {name}, NULL) AS {name}" for name in EVIDENCE),
+        *[f"struct(n_normal, {', '.join(PROFILE)}) AS profile"] * with_profile,
     )
 
 

@@ -5,6 +5,8 @@ into stretches of time that are walked side by side. All that a stretch needs fr
 notification, and that comes from a short summary of how each stretch would end, whichever alert opened it.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +23,7 @@ PAUSE: Schema = {**CHANNEL, "notified_micros": "bigint", "n_unreported": "bigint
 
 PAUSES_PER_STRETCH = 60
 
+_NEVER = -(2**62)
 _STRETCH = [*CHANNEL, "stretch_no"]
 _PER_CHANNEL = f"PARTITION BY {', '.join(CHANNEL)} ORDER BY micros"
 _PER_STRETCH = f"PARTITION BY {', '.join(_STRETCH)} ORDER BY micros"
@@ -42,7 +45,7 @@ def due_notifications(alerts: DataFrame, pauses: DataFrame, pause_seconds: int)
         n_before=f"coalesce(n_unreported, 0) + coalesce(sum(n_alerts) OVER ({_PER_STRETCH} {_BEFORE_ROW}), 0)",
         leaves_micros="micros",
     )
-    return _walk(steps, _STRETCH, pause).selectExpr(
+    return keep_due(steps, _STRETCH, pause).selectExpr(
         "seq",
         *CHANNEL,
         "timestamp_micros(micros) AS arrived_at",
@@ -66,7 +69,7 @@ def merge_pauses(rows: DataFrame) -> DataFrame:
 def _stretch_openings(instants: DataFrame, pauses: DataFrame, pause: int) -> DataFrame:
     """For each stretch, the last notification before it, and the alerts before it that no earlier batch reported."""
     endings = _possible_endings(instants, pause).join(pauses, list(CHANNEL), "left")
-    ended = _walk(endings, list(CHANNEL), pause).select(*_STRETCH, "leaves_micros")
+    ended = keep_due(endings, list(CHANNEL), pause).select(*_STRETCH, "leaves_micros")
     stretches = instants.groupBy(_STRETCH).agg(*named(micros="min(micros)", n_alerts="sum(n_alerts)"))
     earlier = f"OVER ({_PER_CHANNEL} {_BEFORE_ROW})"
     return (
@@ -100,25 +103,44 @@ def _possible_endings(instants: DataFrame, pause: int) -> DataFrame:
     return instants.select(*_STRETCH, "micros").groupBy(_STRETCH).applyInArrow(summarise, schema)
 
 
-def _walk(steps: DataFrame, keys: list[str], pause: int) -> DataFrame:
+def keep_due(steps: DataFrame, keys: list[str], pause: int) -> DataFrame:
     """Per key, keep the steps whose ``micros`` is a pause or more after the last notification.
 
     That begins as ``notified_micros`` and becomes each kept step's ``leaves_micros``. A task holds one batch at a time.
     """
 
-    def keep_due(batches):
-        notified = None
-        for batch in batches:
-            due = []
-            columns = (batch[name].to_pylist() for name in ("is_first", "notified_micros", "micros", "leaves_micros"))
-            for index, (is_first, notified_before, micros, leaves_micros) in enumerate(zip(*columns)):
-                if is_first:
-                    notified = notified_before
-                if notified is None or micros - notified >= pause:
-                    due.append(index)
-                    notified = leaves_micros
-            if due:
-                yield batch.take(due)
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = _NEVER
+        for batch in filter(len, batches):
+            is_first, leaves = batch["is_first"].to_numpy(zero_copy_only=False), batch["leaves_micros"].to_numpy()
+            key_no = np.cumsum(is_first) - is_first[0]
+            notified = batch["notified_micros"].fill_null(_NEVER).to_numpy()[np.unique(key_no, return_index=True)[1]]
+            if not is_first[0]:
+                notified[0] = carried
+            due = _follow_pauses(key_no, batch["micros"].to_numpy(), leaves + pause, notified + pause)
+            carried = leaves[due[-1]] if len(due) and key_no[due[-1]] == key_no[-1] else notified[-1]
+            yield batch.take(due)
 
     marked = extend(steps, is_first=f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY micros) = 1")
-    return marked.sortWithinPartitions(*keys, "micros").mapInArrow(keep_due, marked.schema.toNullable())
+    return marked.sortWithinPartitions(*keys, "micros").mapInArrow(in_batches, marked.schema.toNullable())
+
+
+def _follow_pauses(key_no: np.ndarray, times: np.ndarray, pause_ends: np.ndarray, opening_ends: np.ndarray) -> np.ndarray:
+    """The rows that are due, for all keys at once. A binary search links each row to the first after its pause.
+
+    The links are followed from each key's opening pause, with their reach doubled at every step.
+    """
+    instants = np.unique(times)
+    places = key_no * (len(instants) + 1) + np.searchsorted(instants, times)
+    key_at = np.append(key_no, -1)
+
+    def first_from(key: np.ndarray, time: np.ndarray) -> np.ndarray:
+        row = np.searchsorted(places, key * (len(instants) + 1) + np.searchsorted(instants, time))
+        return np.where(key_at[row] == key, row, len(times))
+
+    links = np.append(first_from(key_no, pause_ends), len(times))
+    due, reached = np.empty(0, np.int64), first_from(np.arange(len(opening_ends)), opening_ends)
+    while len(reached := reached[reached < len(times)]):
+        due = np.concatenate([due, reached])
+        reached, links = links[due], links[links]
+    return np.sort(due)

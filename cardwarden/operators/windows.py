@@ -7,6 +7,7 @@ rows. ``HotKeys`` bounds the number of crowded windows by the number of shuffle
 
 import math
 from collections.abc import Callable, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ class CardWindows:
     """
 
     keys: tuple[str, ...] = CARD_WINDOW
+    _gathered_by: tuple[str, ...] = CARD_WINDOW
 
     def __init__(
         self,
@@ -50,7 +52,7 @@ class CardWindows:
         store: Callable[[DataFrame, str], DataFrame] = materialize,
         like: DataFrame | None = None,
     ) -> None:
-        rows = with_window(transactions, windowing)
+        self._rows = rows = with_window(transactions, windowing)
         self._order = windowing.order
         self._store = store
         sampled = rows if like is None else with_window(like, windowing)
@@ -68,6 +70,14 @@ class CardWindows:
         like = transactions if windowing.clock == "arrived_at" else None
         return CardWindows(valid_transactions(transactions), windowing, like=like)
 
+    def split_by_card(self) -> tuple["CardWindows", "CardWindows | None"]:
+        """The windows of the ordinary cards, gathered so that a task has all of a card's, and those of any hot ones."""
+        is_hot = self._hot_cards.is_hot
+        ordinary, hot = copy(self), copy(self)
+        ordinary._ordinary, ordinary._crowded = self._rows.where(f"NOT {is_hot}"), None
+        ordinary._gathered_by, hot._ordinary = ("card_id",), self._ordinary.where(is_hot)
+        return ordinary, hot if self._hot_cards else None
+
     def per_row(
         self, book: RuleBook, keep: Sequence[str], columns: dict[str, str], profiles: DataFrame | None = None
     ) -> DataFrame:
@@ -109,7 +119,7 @@ class CardWindows:
     def _gather_ordinary(self, profiles: DataFrame | None) -> DataFrame:
         """Bring each window's rows together. A hot card's windows get different values of ``salt``."""
         if profiles is None:
-            return extend(self._ordinary.repartition(*CARD_WINDOW), salt="0")
+            return extend(self._ordinary.repartition(*self._gathered_by), salt="0")
         hot = self._hot_keys_of(profiles)
         return with_cold_defaults(hot.join(self._ordinary, profiles, spread_by="window_start", how="left"))
 

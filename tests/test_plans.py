@@ -7,7 +7,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from cardwarden.operators import injection
 from cardwarden.operators.feedback import score_with_feedback
+from cardwarden.operators.profiles import merge_states, profile_states, profiles_of
 from cardwarden.operators.scoring import score
 from cardwarden.operators.windows import CardWindows
 from cardwarden.plans.components import connected_components
@@ -138,7 +140,8 @@ def test_a_window_with_a_third_of_all_rows_is_scored_by_many_tasks(spark, skewed
         "double(id) AS transaction_time",
     )
     verdicts = score_with_feedback(CardWindows(transactions))
-    assert "MapInArrow" not in plan_of(verdicts, capsys), "the profiles are read three times, so they must be stored"
+    walks = re.findall(r"^\(\d+\) MapInArrow", plan_of(verdicts, capsys), re.MULTILINE)
+    assert len(walks) == 1, "only the ordinary cards' walk: the hot card's profiles are read three times, so are stored"
     labels = dict(verdicts.groupBy("anomaly_name").count().collect())
     assert labels == {"freq_anomaly_flag": ROWS / 3, "none": 2 * ROWS / 3}
     assert largest_task_share(verdicts, "no_trx") < 0.2
@@ -152,6 +155,28 @@ def test_scoring_shuffles_the_transactions_once_and_filters_at_the_scans(spark,
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+def count_nodes(plan: str, *kinds: str) -> list[int]:
+    return [len(re.findall(rf"^\(\d+\) {kind}\b", plan, re.MULTILINE)) for kind in kinds]
+
+
+def test_feedback_scans_shuffles_and_measures_no_more_often_than_a_snapshot(spark, sample_data, capsys):
+    windows, states = inputs.windows(spark, sample_data), profile_states(inputs.history(spark, sample_data))
+    with settings(spark, NO_BROADCAST):
+        plans = [plan_of(rows, capsys) for rows in (score_with_feedback(windows, states), inputs.scored(spark, sample_data))]
+    assert [count_nodes(plan, "Scan", "Exchange", "Window") for plan in plans] == [[2, 2, 3]] * 2
+
+
+def test_profiles_are_built_and_merged_without_a_sort(spark, sample_data, capsys):
+    states = profile_states(inputs.history(spark, sample_data))
+    assert "Sort" not in plan_of(profiles_of(merge_states(states.union(states))), capsys)
+
+
+def test_planting_scans_the_transactions_once(spark, sample_data, capsys):
+    chosen = injection.choose_by_cycle(inputs.archive(spark, sample_data))
+    planted = injection.plant(chosen, inputs.table(spark, sample_data, "cards"))
+    assert plan_of(planted, capsys).count("card_transactions.parquet") == 1
+
+
 def test_one_rule_alone_pays_for_no_other(spark, sample_data, capsys):
     plan = plan_of(detection.rule_limit(spark, sample_data), capsys)
     assert len(re.findall(r"^\(\d+\) (Exchange|Window)$", plan, re.MULTILINE)) == 2
