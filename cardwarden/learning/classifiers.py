@@ -11,22 +11,17 @@ from typing import NamedTuple
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardwarden.functions.columns import extend, named
 from cardwarden.learning.features import feature_names
 from cardwarden.operators.reviews import with_outcomes
+from cardwarden.plans.hot_keys import lookup_join
 from cardwarden.plans.scratch import materialize, save
+from cardwarden.plans.sequences import Sequences
 
 _FITTING = {"regParam": 0.002, "maxIter": 40, "tol": 1e-4}
 TRAINING_ROWS_PER_TASK = 50_000
 
-# The rarest kinds beyond this many, which can only be typing errors, are never predicted.
-MAX_KINDS = 100
-
-# Scores are compared at this many decimals when the area under the ROC curve is measured.
-ROC_DECIMALS = 4
-
 
 class Learned(NamedTuple):
     """A model's stored output, and one stored row that says how it did on the held-out cards."""
@@ -64,19 +59,20 @@ def learn_fraud_kinds(features: DataFrame, reviews: DataFrame, output: str) -> L
     """Give every confirmed fraud a ``predicted_kind``. The table ``kinds`` tells what the model's classes mean."""
     names, rows = feature_names(features), materialize(with_outcomes(features, reviews).where("is_fraud"), "features")
     training = rows.where("NOT held_out AND fraud_kind IS NOT NULL")
-    by_frequency = training.groupBy("fraud_kind").count().orderBy(["count", "fraud_kind"], ascending=False)
-    classes = named(kinds="sort_array(collect_list(fraud_kind))", n_rows="sum(count)")
-    kinds, n_rows = save(by_frequency.limit(MAX_KINDS).agg(*classes), f"{output}/kinds").first()
-    known = F.lit(kinds).cast("array<string>")
-
-    classified = extend(rows, prediction="0")
-    if len(kinds) > 1:
-        labelled = training.withColumn("label", F.array_position(known, F.col("fraud_kind")) - 1.0)
-        model = _fit(labelled.where("label >= 0"), names, n_rows, "multinomial")
+    seen = materialize(training.groupBy("fraud_kind").count(), "kinds")
+    numbered = Sequences.whole(seen, ["fraud_kind"]).with_running("sum", kind_no="1").rows
+    kinds = save(numbered.selectExpr("fraud_kind", "kind_no - 1D AS label", "count AS n_rows"), f"{output}/kinds")
+    n_kinds, n_rows = kinds.selectExpr("count(*)", "sum(n_rows)").first()
+
+    classified = extend(rows, prediction="0D")
+    if n_kinds > 1:
+        model = _fit(lookup_join(training, kinds, ["fraud_kind"], spread_by="seq"), names, n_rows, "multinomial")
         model.save(f"{output}/model")
         classified = model.transform(_with_vectors(rows, names))
-    predicted_kind = F.get(known, F.col("prediction").cast("int")).alias("predicted_kind")
-    predictions = save(classified.select("seq", "held_out", "fraud_kind", predicted_kind), f"{output}/predictions")
+    classified = classified.select("seq", "held_out", "fraud_kind", "prediction")
+    meanings = kinds.selectExpr("label AS prediction", "fraud_kind AS predicted_kind")
+    named_kinds = lookup_join(classified, meanings, ["prediction"], spread_by="seq", how="left")
+    predictions = save(named_kinds.drop("prediction"), f"{output}/predictions")
     quality = predictions.where("held_out AND fraud_kind IS NOT NULL").agg(
         *named(n_rows="count(*)", accuracy="try_divide(count_if(predicted_kind = fraud_kind), count(*))")
     )
@@ -84,14 +80,11 @@ def learn_fraud_kinds(features: DataFrame, reviews: DataFrame, output: str) -> L
 
 
 def ranking_quality(rows: DataFrame, score: str) -> DataFrame:
-    """One row with the numbers of both outcomes and the area under the ROC curve of a score between 0 and 1.
-
-    Rows are counted per rounded score first, so the one ordered step reads a fixed number of rows at most.
-    """
-    levels = rows.groupBy(*named(level=f"round({score}, {ROC_DECIMALS})")).agg(
-        *named(fraud="count_if(is_fraud)", sound="count_if(NOT is_fraud)")
-    )
-    ranked = extend(levels, sound_below="sum(sound) OVER (ORDER BY level) - sound / 2")
+    """One row with the numbers of both outcomes and the exact area under the ROC curve of a score."""
+    judged = rows.where("is_fraud IS NOT NULL").selectExpr(f"{score} AS level", "is_fraud")
+    levels = judged.groupBy("level").agg(*named(fraud="count_if(is_fraud)", sound="count_if(NOT is_fraud)"))
+    ranked = Sequences.whole(levels, ["level"], like=judged).with_running("sum", sound_through="sound").rows
+    ranked = extend(ranked, sound_below="sound_through - sound / 2")
     return ranked.agg(
         *named(
             n_fraud="coalesce(sum(fraud), 0)",

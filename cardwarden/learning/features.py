@@ -10,12 +10,12 @@ from cardwarden.operators.windows import CardWindows
 # These identify a row and are never shown to a model.
 ROW_KEYS = ("seq", "card_id")
 
-# Measures are cut off here, so that one absurd row cannot bend a model.
-LARGEST_MEASURE = 1_000
-
 
 def measures(book: RuleBook) -> dict[str, str]:
-    """SQL for quantities that are never negative and grow as a transaction gets stranger, on a logarithmic scale."""
+    """SQL for quantities that are never negative and grow as a transaction gets stranger, on a logarithmic scale.
+
+    Valid transactions have bounded fields, so even the most absurd one has finite measures, all below 100.
+    """
     raw = {
         "amount_to_mean": "IF(avg_amount > 0, amount / avg_amount, 1)",
         "amount_to_limit": "amount / greatest(card_limit, 1)",
@@ -27,7 +27,7 @@ def measures(book: RuleBook) -> dict[str, str]:
         "round_amounts": book.statistic("n_rounded"),
         "longest_step": book.under(jumps_any_direction=True).statistic("max_diff"),
     }
-    return {name: f"ln(1 + least(greatest({value}, 0), {LARGEST_MEASURE}))" for name, value in raw.items()}
+    return {name: f"log1p(greatest({value}, 0))" for name, value in raw.items()}
 
 
 def measured_transactions(windows: CardWindows, profiles: DataFrame) -> DataFrame:

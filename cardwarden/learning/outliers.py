@@ -1,30 +1,30 @@
 """Models of what is usual, fitted without any labels."""
 
 import math
+from collections import Counter
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from cardwarden.functions.columns import extend, named
-from cardwarden.learning.features import LARGEST_MEASURE, ROW_KEYS, feature_names
+from cardwarden.learning.features import ROW_KEYS, feature_names
 from cardwarden.operators.profiles import IS_NORMAL
 from cardwarden.operators.validation import valid_transactions
 from cardwarden.plans.hot_keys import lookup_join
 from cardwarden.plans.scratch import materialize, save
 
 BINS_PER_UNIT = 16
-_N_BINS = int(math.log1p(LARGEST_MEASURE) * BINS_PER_UNIT) + 1
 
 
 def outlier_scores(measured: DataFrame) -> DataFrame:
     """Score the rows of ``features.measured_transactions`` by how far out they lie in each measure's upper tail.
 
     This is the right-tail form of ECOD (Li et al., 2022): the score adds up the negative logarithms of the shares of
-    rows that are at least as extreme. The model is one histogram per measure, of a fixed number of bins.
+    rows that are at least as extreme. The model is one histogram per measure, as long as its logarithms reach.
     """
     names = feature_names(measured)
     binned = materialize(extend(measured, **{name: f"int({name} * {BINS_PER_UNIT})" for name in names}), "measures")
-    histograms = [[0] * _N_BINS for _ in names]
+    histograms = [Counter() for _ in names]
     cells = binned.selectExpr(f"posexplode(array({', '.join(names)})) AS (measure, bin)").groupBy("measure", "bin")
     for measure, bin_no, count in cells.count().collect():
         histograms[measure][bin_no] = count
@@ -32,9 +32,9 @@ def outlier_scores(measured: DataFrame) -> DataFrame:
     return binned.selectExpr(*ROW_KEYS, f"{' + '.join(terms)} AS outlier_score")
 
 
-def _surprises(counts: list[int]) -> str:
+def _surprises(counts: Counter[int]) -> str:
     """SQL for an array with each bin's share of the score."""
-    at_least = list(accumulate(reversed(counts)))[::-1]
+    at_least = list(accumulate(counts[bin_no] for bin_no in range(max(counts, default=0), -1, -1)))[::-1]
     return "array(" + ", ".join(f"{math.log((at_least[0] + 1) / (rows + 1))!r}D" for rows in at_least) + ")"
 
 

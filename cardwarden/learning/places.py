@@ -1,93 +1,82 @@
 """Learn each card's usual places, since one mean position fails for holders who travel or move.
 
-This is k-means for every card at once. A card's rows are first totalled on a grid laid over its own range, which
-bounds the card at a fixed number of weighted cells. Seeding and every Lloyd step are then window functions over
-those cells, all within one stage.
+This is k-means for every card at once, over its distinct positions weighted by their rows. A step joins the positions
+to their card's centres, salted for hot cards, and totals them by nearest centre before the shuffle. Only the cards
+that have not yet settled take the next step.
 """
 
 from pyspark.sql import DataFrame
 
-from cardwarden.functions.columns import extend, named
+from cardwarden.functions.columns import extend, named, struct_of
 from cardwarden.functions.geo import HAS_COORDINATES
 from cardwarden.functions.numbers import exact_mean
-from cardwarden.plans.hot_keys import lookup_join
-
-GRID_CELLS_PER_AXIS = 128
-_CARD = "OVER (PARTITION BY card_id)"
-_AXES = (1, 2)
-_PLACES = range(3)
-
-
-def usual_places(history: DataFrame, lloyd_steps: int = 3) -> DataFrame:
-    """Three places per card, or as many as it has positions, numbered by falling ``n_rows``."""
-    cells = _grid_cells(history.where(HAS_COORDINATES))
-    cells = extend(_with_nearest(_seed_farthest_first(cells)), place="nearest")
-    for _ in range(lloyd_steps):
-        cells = _lloyd_step(cells)
-    places = cells.groupBy("card_id", "place").agg(
-        *named(**{f"centre_{axis}": exact_mean(f"sum(sum_{axis})", "sum(weight)", 6) for axis in _AXES}),
-        *named(n_rows="sum(weight)"),
-    )
-    return places.selectExpr(
+from cardwarden.plans.hot_keys import HotKeys
+from cardwarden.plans.scratch import BatchScratch, RollingScratch
+
+N_PLACES = 3
+
+
+def usual_places(history: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Three places per card, or as many as it has positions, numbered by falling ``n_rows``.
+
+    A card has settled once a step lowers its squared distances by less than the share ``tolerance``.
+    """
+    weighted = history.where(HAS_COORDINATES).groupBy("card_id", "location_1", "location_2").count()
+    weighted = extend(weighted, point=struct_of(centre_1="double(location_1)", centre_2="double(location_2)", n_rows="0L"))
+    latest = RollingScratch("places")
+    with BatchScratch() as scratch:
+        positions = scratch.materialize(weighted, "positions")
+        hot = HotKeys.find(positions, ["card_id"])
+        cards = positions.groupBy("card_id").agg(*named(places="array(max(struct(count, point)).point)"))
+        for _ in range(N_PLACES - 1):
+            cards = latest.advance(_add_farthest(_measured(positions, cards, hot)))
+        cards = extend(cards, cost="double('inf')", is_settled="false")
+        while not (moving := cards.where("NOT is_settled")).isEmpty():
+            moved = _lloyd_step(_measured(positions, moving, hot), moving, tolerance)
+            cards = latest.advance(cards.where("is_settled").unionByName(moved))
+
+    return cards.selectExpr("card_id", "inline(places)").selectExpr(
         "card_id",
         "row_number() OVER (PARTITION BY card_id ORDER BY n_rows DESC, centre_1, centre_2) AS place_no",
         "centre_1",
         "centre_2",
         "n_rows",
-        f"sum(n_rows) {_CARD} AS card_rows",
+        "sum(n_rows) OVER (PARTITION BY card_id) AS card_rows",
     )
 
 
-def _grid_cells(rows: DataFrame) -> DataFrame:
-    """A card's first and last position get cells of their own, so three positions always make three cells."""
-    position = "struct(location_1, location_2)"
-    ranges = rows.groupBy("card_id").agg(
-        *named(
-            first=f"min({position})",
-            last=f"max({position})",
-            span="double(greatest(max(location_1) - min(location_1), max(location_2) - min(location_2)))",
-        )
-    )
-    cell = {f"cell_{axis}": f"floor(try_divide({GRID_CELLS_PER_AXIS}D * location_{axis}, span))" for axis in _AXES}
-    cell["rim"] = f"CASE {position} WHEN first THEN -1 WHEN last THEN 1 ELSE 0 END"
-    cells = (
-        lookup_join(rows, ranges, ["card_id"], spread_by="location_1, location_2, transaction_time", how="left")
-        .groupBy("card_id", *named(**cell))
-        .agg(*named(weight="count(*)", **{f"sum_{axis}": f"sum(location_{axis})" for axis in _AXES}))
-    )
-    return extend(cells.drop(*cell), **{f"at_{axis}": exact_mean(f"sum_{axis}", "weight", 6) for axis in _AXES})
-
-
-def _seed_farthest_first(cells: DataFrame) -> DataFrame:
-    """The first centre is the heaviest cell, and each further one the cell farthest from those before it."""
-    for place in _PLACES:
-        distances = ", ".join(map(_distance_to, range(place)))
-        merit = f"array_min(array({distances}))" if place else "weight"
-        cells = extend(cells, seed=f"max(struct({merit}, at_1, at_2)) {_CARD}")
-        cells = extend(cells, **{f"place_{place}_{axis}": f"seed.at_{axis}" for axis in _AXES})
-    return cells.drop("seed")
-
-
-def _lloyd_step(cells: DataFrame) -> DataFrame:
-    """Move the centres to their cells' means and the cells to the nearest centre, unless that empties a place."""
-    centres = {
-        f"place_{place}_{axis}": f"sum(IF(place = {place}, weight * at_{axis}, NULL)) {_CARD}"
-        f" / sum(IF(place = {place}, weight, NULL)) {_CARD}"
-        for place in _PLACES
-        for axis in _AXES
+def _measured(positions: DataFrame, cards: DataFrame, hot: HotKeys) -> DataFrame:
+    """The cards' positions with the number of their ``nearest`` place, and their squared ``distance`` to it."""
+    rows = hot.join(positions, cards.select("card_id", "places"), spread_by="point")
+    distances = {
+        f"to_{place}": " + ".join(f"pow(point.{axis} - get(places, {place}).{axis}, 2)" for axis in ("centre_1", "centre_2"))
+        for place in range(N_PLACES)
     }
-    moved = _with_nearest(extend(cells, **centres))
-    keeps_all = f"bit_or(shiftleft(1, nearest)) {_CARD} = bit_or(shiftleft(1, place)) {_CARD}"
-    return extend(moved, place=f"IF({keeps_all}, nearest, place)")
+    rows = extend(extend(rows, **distances), distance=f"least({', '.join(distances)})")
+    choices = " ".join(f"WHEN {name} THEN {place}" for place, name in enumerate(distances))
+    return extend(rows, nearest=f"CASE distance {choices} END")
 
 
-def _distance_to(place: int) -> str:
-    """The squared distance, which ranks places as the distance does."""
-    return " + ".join(f"(at_{axis} - place_{place}_{axis}) * (at_{axis} - place_{place}_{axis})" for axis in _AXES)
+def _add_farthest(measured: DataFrame) -> DataFrame:
+    """Seed one more place at each card's position that is farthest from its places so far, if it has another."""
+    farthest = measured.groupBy("card_id").agg(*named(seed="max(struct(distance, point, places))"))
+    return farthest.selectExpr("card_id", "array_union(seed.places, array(seed.point)) AS places")
 
 
-def _with_nearest(cells: DataFrame) -> DataFrame:
-    """Add ``nearest``, the first of the places whose centre is closest."""
-    distances = {f"to_{place}": _distance_to(place) for place in _PLACES}
-    choices = " ".join(f"WHEN {name} THEN {place}" for place, name in enumerate(distances))
-    return extend(extend(cells, **distances), nearest=f"CASE least({', '.join(distances)}) {choices} END")
+def _lloyd_step(measured: DataFrame, cards: DataFrame, tolerance: float) -> DataFrame:
+    """Move each place to the mean of the rows nearest to it. A card whose place would empty stays as it is."""
+
+    def moved(place: int) -> str:
+        own = f"FILTER (WHERE nearest = {place})"
+        means = {f"centre_{n}": exact_mean(f"sum(location_{n} * count) {own}", f"sum(count) {own}", 6) for n in (1, 2)}
+        return struct_of(**means, n_rows=f"sum(count) {own}")
+
+    new_places = f"filter(array({', '.join(map(moved, range(N_PLACES)))}), place -> place.n_rows > 0)"
+    totals = measured.groupBy("card_id").agg(*named(new_places=new_places, new_cost="sum(distance * count)"))
+    keeps_all = "size(new_places) = size(places)"
+    return cards.join(totals, "card_id").selectExpr(
+        "card_id",
+        f"IF({keeps_all}, new_places, places) AS places",
+        "new_cost AS cost",
+        f"NOT ({keeps_all} AND new_cost < {1 - tolerance!r}D * cost) AS is_settled",
+    )

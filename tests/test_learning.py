@@ -6,12 +6,15 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cardwarden.learning import classifiers, features, forecast, places, segments
+from cardwarden.functions.columns import extend
+from cardwarden.learning import classifiers, features, forecast, outliers, places, segments
+from cardwarden.operators.profiles import card_profiles
 from cardwarden.operators.reviews import HELD_OUT
+from cardwarden.operators.windows import CardWindows
 from cardwarden.queries import inputs, learning
 from cardwarden.queries.plain_sql import with_dependencies
 from cardwarden.schemas import HISTORY
-from tests.builders import frame, past_payment, stored_rows
+from tests.builders import frame, past_payment, payment, stored_rows
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -33,7 +36,7 @@ def test_fraud_scores_rank_held_out_cards_well(spark, sample_data, tmp_path):
     rows, reviews = features_of(spark, sample_data), inputs.reviews(spark, sample_data)
     learned = classifiers.learn_fraud_scores(rows, reviews, str(tmp_path))
     area = area_under_roc(learned.rows.where("held_out"), "fraud_score")
-    assert area >= 0.8 and learned.quality.first().area_under_roc == pytest.approx(area, abs=0.002)
+    assert area >= 0.8 and learned.quality.first().area_under_roc == pytest.approx(area)
     assert learned.rows.where("fraud_score BETWEEN 0 AND 1").count() == inputs.transactions(spark, sample_data).count()
 
 
@@ -54,6 +57,38 @@ def test_fraud_kinds_are_mostly_right_on_held_out_cards(spark, larger_data, tmp_
     assert len(judged) >= 500 and accuracy >= 0.6 and learned.quality.first().accuracy == pytest.approx(accuracy)
 
 
+def test_held_out_kinds_do_not_affect_any_prediction(spark, awkward_data, tmp_path):
+    held_out = inputs.transactions(spark, awkward_data).where(HELD_OUT).selectExpr("seq", "'invented' AS other_kind")
+    reviews = inputs.reviews(spark, awkward_data).join(held_out, "seq", "left")
+    altered = extend(reviews, fraud_kind="coalesce(other_kind, fraud_kind)")
+    results = classifiers.learn_fraud_kinds(features_of(spark, awkward_data), altered, str(tmp_path)).rows
+    assert not results.where("fraud_kind = 'invented'").isEmpty()
+    unaltered = learning.learned_fraud_kind(spark, awkward_data)
+    assert_same_rows(*(rows.select("seq", "predicted_kind").collect() for rows in (results, unaltered)))
+
+
+def test_the_rarest_of_very_many_kinds_is_learned_too(spark, tmp_path):
+    rows = spark.range(1, 302).selectExpr("id AS seq", "0L AS card_id", "double(id = 301) AS is_odd_one")
+    reviews = rows.selectExpr(
+        "seq AS review_id", "seq", "timestamp_seconds(0) AS reviewed_at", "true AS is_fraud"
+    ).selectExpr("*", "string((seq + 1) DIV 2) AS fraud_kind")
+    predictions = classifiers.learn_fraud_kinds(rows, reviews, str(tmp_path)).rows
+    assert predictions.where("seq = 301").first().predicted_kind == "151"
+
+
+def test_the_area_under_the_curve_tells_nearly_equal_scores_apart(spark):
+    rows = spark.range(4).selectExpr("0.5 + id * 1e-9 AS score", "id IN (1, 3) AS is_fraud")
+    assert classifiers.ranking_quality(rows, "score").first() == (2, 2, 0.75)
+
+
+def test_a_million_times_the_mean_is_stranger_than_ten_thousand_times(spark):
+    rows = [payment(seq, 10 * seq, amount=amount, card_limit=1) for seq, amount in enumerate([101.0, 1e6 + 1, 1e8 + 1])]
+    profiles = card_profiles(frame(spark, [past_payment()], HISTORY))
+    scored = outliers.outlier_scores(features.measured_transactions(CardWindows(frame(spark, rows)), profiles))
+    ordinary, large, absurd = (row.outlier_score for row in scored.orderBy("seq").collect())
+    assert ordinary < large < absurd
+
+
 def test_one_sided_reviews_give_constant_answers(spark, awkward_data, tmp_path):
     rows, reviews = features_of(spark, awkward_data), inputs.reviews(spark, awkward_data).where("fraud_kind = 'geo'")
     scored = classifiers.learn_fraud_scores(rows, reviews, f"{tmp_path}/a").rows
@@ -114,6 +149,12 @@ def test_three_positions_make_three_places_however_close_two_of_them_are(spark):
     assert [(row.centre_1, row.n_rows) for row in found] == [(1.0, 3), (1.000001, 2), (999.0, 1)]
 
 
+def test_a_far_outlier_does_not_merge_two_nearby_places(spark, split_everything):
+    latitudes = [47.0 + step / 100 for step in range(10)] + [49.5 + step / 100 for step in range(8)] + [999.0]
+    found = places.usual_places(frame(spark, [past_payment(location_1=north) for north in latitudes], HISTORY))
+    assert [(row.centre_1, row.n_rows) for row in found.orderBy("place_no").collect()] == [(47.045, 10), (49.535, 8), (999, 1)]
+
+
 def test_the_forecast_beats_a_flat_line(spark, larger_data):
     hours = learning.alert_forecast(spark, larger_data).toPandas()
     days_back = f"DATE '{hours.hour_start.min().date()}' - event_day"
