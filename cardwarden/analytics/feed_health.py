@@ -11,6 +11,14 @@ from cardwarden.plans.scratch import materialize
 from cardwarden.plans.sequences import Sequences
 from cardwarden.schemas import EVIDENCE
 
+# For the rules that test only the row: what the evidence must show for any row of the window to have hit them.
+_SOME_ROW_CAN_HIT = {
+    "limit_change": f"last_limit != 0 AND last_limit < {2**31 - 1}",
+    "identical": "exists(amounts_window, one -> size(filter(amounts_window, other -> other = one)) >= {identical_rows})",
+    "geo": "avg_loc1 != 0 AND avg_loc2 != 0",
+    "value": "avg_amount > 0",
+}
+
 
 def late_transactions(transactions: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
     """The valid rows whose time is over ``delay_seconds`` behind the greatest time that arrived before them."""
@@ -57,7 +65,7 @@ def alert_grounds(verdicts: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
     """Test each published alert's rule again on the event and evidence in the message itself.
 
     Its ``grounds`` are ``confirmed``; ``inherited``, if only an earlier row of its window can have hit the rule;
-    ``contradicted``, if the evidence shows that the window does not meet it; or ``unverifiable``, if some is missing.
+    ``contradicted``, if the evidence shows that no row of the window can; or ``unverifiable``, if some is missing.
     """
     counted = {**COUNTED_AMOUNTS, "n_same": "amount = own_amount"}
     alerts = extend(
@@ -70,7 +78,7 @@ def alert_grounds(verdicts: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
     def grounds_of(rule: Rule) -> str:
         findings = {
             "unverifiable": " OR ".join(f"{name} IS NULL" for name in rule.evidence),
-            "contradicted": f"NOT ({rule.window_test or 'true'})",
+            "contradicted": f"NOT ({rule.window_test or _SOME_ROW_CAN_HIT.get(rule.name, 'true')})",
             "inherited": f"NOT ({rule.row_test or 'true'})",
         }
         return thresholds.fill(first_match(findings, otherwise="'confirmed'"), statistic=rule.statistic or "")

@@ -6,6 +6,11 @@ WITH tested AS (
             WHEN 'micro' THEN len(list_filter(amounts_window, lambda other: other <= 1)) >= 3
             WHEN 'card_copy' THEN max_diff > 3
             WHEN 'rounded' THEN len(list_filter(amounts_window, lambda other: other % 100 = 0)) >= 3
+            WHEN 'limit_change' THEN last_limit <> 0 AND last_limit < 2147483647
+            WHEN 'identical' THEN len(list_filter(
+                amounts_window, lambda one: len(list_filter(amounts_window, lambda other: other = one)) >= 3)) > 0
+            WHEN 'geo' THEN avg_loc1 <> 0 AND avg_loc2 <> 0
+            WHEN 'value' THEN avg_amount > 0
             ELSE true
         END AS window_fits,
         CASE rule
