@@ -19,6 +19,7 @@ from cardwarden.operators.profiles import (
     profiles_of,
 )
 from cardwarden.operators.rules import NORMAL, RuleBook
+from cardwarden.operators.validation import valid_transactions
 from cardwarden.operators.windows import CardWindows
 from cardwarden.plans.hot_keys import HotKeys, lookup_join
 from cardwarden.plans.reshape import repeat_rows
@@ -134,14 +135,35 @@ def relocation_effect(
     }
     labels = {"before": book.label(), "after": book.against("reset_").label()}
     own_rows = lookup_join(transactions, profiles.select("card_id"), ["card_id"], spread_by="seq")
-    windows = CardWindows.of_valid_rows(own_rows)
+    windows = CardWindows(valid_transactions(own_rows), like=transactions)
     totals = {f"n_alerts_{when}": f"count_if({when} != '{NORMAL}')" for when in labels}
     labelled = windows.per_row(book, ["card_id"], places | labels, profiles)
     return labelled.groupBy("card_id", *places).agg(*named(n_rows="count(*)", **totals))
 
 
 def robust_profiles(history: DataFrame, multiple: int = 5) -> DataFrame:
-    """Each card's mean normal amount, after removing amounts above ``multiple`` times the mean until none is left.
+    """Each card's mean normal amount, after removing amounts above ``multiple`` times the mean until none is left."""
+    # Only positive amounts are removed, so count and total both fall with every pass.
+    totals = named(
+        n_rows="max(n_kept)",
+        n_kept="min(n_kept)",
+        n_rounds="max(n_rounds)",
+        avg_amount="double(max(total)) / (100D * max(n_kept))",
+        robust_amount="double(min(total)) / (100D * min(n_kept))",
+    )
+    return _trimming_passes(history, multiple).groupBy("card_id").agg(*totals)
+
+
+def stored_outliers(history: DataFrame, multiple: int = 5) -> DataFrame:
+    """The normal rows that ``robust_profiles`` removes."""
+    trimmed = _trimming_passes(history, multiple).where("n_rounds > 0")
+    ceilings = trimmed.groupBy("card_id").agg(*named(largest_kept="min(largest)"))
+    rows = lookup_join(history.where(IS_NORMAL), ceilings, ["card_id"], spread_by="transaction_time")
+    return rows.where("amount * 100 > largest_kept").select(history.columns)
+
+
+def _trimming_passes(history: DataFrame, multiple: int) -> DataFrame:
+    """A card's count, total and largest amount before the first pass, and after each that removes some.
 
     The work is done on counts per distinct amount, in exact cents, and each pass takes only the unsettled cards.
     """
@@ -160,18 +182,4 @@ def robust_profiles(history: DataFrame, multiple: int = 5) -> DataFrame:
     while not (unsettled := passes[-1].where(f"total > 0 AND largest * n_kept > {multiple} * total")).isEmpty():
         kept = hot.join(amounts, unsettled, spread_by="cents").where(f"cents * n_kept <= {multiple} * total")
         passes.append(summarise(kept, len(passes)))
-
-    # Only positive amounts are removed, so count and total both fall with every pass.
-    return (
-        reduce(DataFrame.union, passes)
-        .groupBy("card_id")
-        .agg(
-            *named(
-                n_rows="max(n_kept)",
-                n_kept="min(n_kept)",
-                n_rounds="max(n_rounds)",
-                avg_amount="double(max(total)) / (100D * max(n_kept))",
-                robust_amount="double(min(total)) / (100D * min(n_kept))",
-            )
-        )
-    )
+    return reduce(DataFrame.union, passes)

@@ -21,14 +21,16 @@ class Addresses:
     jdbc: dict[str, str] = field(default_factory=dict, repr=False)
     kafka: dict[str, str] = field(default_factory=dict, repr=False)
 
-    def topic(self, address: str, start: str = "earliest", batch_limit: int | None = None) -> FolderTopic | KafkaTopic:
+    def topic(
+        self, address: str, start: str = "earliest", batch_limit: int | None = None, group: str | None = None
+    ) -> FolderTopic | KafkaTopic:
         """A feed of JSON messages."""
         if not address.startswith(_KAFKA):
-            return FolderTopic(self.spark, address, start=start, files_per_batch=batch_limit)
+            return FolderTopic(self.spark, address, start=start, files_per_batch=batch_limit, group=group)
         servers, _, topic = address.removeprefix(_KAFKA).partition("/")
         if not (servers and topic):
             raise ValueError(f"a Kafka address has the form {_KAFKA}SERVERS/TOPIC")
-        return KafkaTopic(self.spark, servers, topic, start, batch_limit, self.kafka)
+        return KafkaTopic(self.spark, servers, topic, start, batch_limit, self.kafka, group)
 
     def table(self, address: str, schema: Schema) -> Table:
         """A table, whether or not it exists yet."""

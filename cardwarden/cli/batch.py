@@ -1,15 +1,16 @@
 """The commands that run once over tables."""
 
 from argparse import Namespace
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from cardwarden.cli.addresses import Addresses
 from cardwarden.cli.options import CommandSet, threshold_options, thresholds_of, window_options
 from cardwarden.config import Windowing
 from cardwarden.jobs import history
-from cardwarden.jobs.backfill import Backfill
+from cardwarden.jobs.backfill import Backfill, ReviewFeedback
 from cardwarden.jobs.intake import publish_transactions, sort_transactions
 from cardwarden.jobs.outcomes import OutcomeTable
+from cardwarden.jobs.retention import RetainedHistory
 from cardwarden.jobs.scoring import run_replay, run_snapshot
 from cardwarden.operators import injection
 from cardwarden.queries.catalog import all_queries
@@ -48,6 +49,21 @@ def backfill(addresses: Addresses, args: Namespace) -> None:
         job.run_all(archive)
 
 
+def nightly(addresses: Addresses, args: Namespace) -> None:
+    """Apply the analysts' decisions so far to the stored history, and score one day against it."""
+    job = ReviewFeedback(addresses.spark, args.folder, thresholds_of(args), Windowing(args.window_seconds))
+    job.start(addresses.read(args.history, HISTORY))
+    job.run_day(addresses.read(args.transactions, TRANSACTION), addresses.read(args.reviews, REVIEW), args.day)
+
+
+def retire(addresses: Addresses, args: Namespace) -> None:
+    """Move the history rows before a UTC day to an archive, keeping a summary that leaves every profile unchanged."""
+    table = RetainedHistory(addresses.spark, args.folder)
+    if not table.exists():
+        table.append(addresses.read(args.history, HISTORY), "opening")
+    table.retire(datetime.combine(args.before, time.min, UTC))
+
+
 def publish(addresses: Addresses, args: Namespace) -> None:
     """Publish an archive as card messages."""
     archive = addresses.read(args.transactions, TRANSACTION)
@@ -56,8 +72,9 @@ def publish(addresses: Addresses, args: Namespace) -> None:
 
 def inject(addresses: Addresses, args: Namespace) -> None:
     """Write a copy of an archive with labelled fraud planted at random."""
-    chosen = injection.choose_at_random(addresses.read(args.transactions, TRANSACTION), args.seed, args.rate)
-    injection.plant(chosen, addresses.read(args.cards, CARD)).write.parquet(args.output)
+    archive = addresses.read(args.transactions, TRANSACTION)
+    chosen = injection.choose_at_random(archive, args.seed, args.rate)
+    injection.plant(chosen, addresses.read(args.cards, CARD), like=archive).write.parquet(args.output)
 
 
 def reviews(addresses: Addresses, args: Namespace) -> None:
@@ -95,6 +112,14 @@ def add_commands(commands: CommandSet) -> None:
     parser.add_argument("--history", metavar="TABLE", help="what the first day starts from")
     parser.add_argument("--day", type=date.fromisoformat, help="the UTC day of arrival; by default all, oldest first")
 
+    parser = commands.add(nightly, *rules, transactions="TABLE", reviews="TABLE", folder="FOLDER")
+    parser.add_argument("--history", metavar="TABLE", help="what the first day starts from")
+    parser.add_argument("--day", type=date.fromisoformat, required=True, help="the UTC day of arrival")
+
+    parser = commands.add(retire, folder="FOLDER")
+    parser.add_argument("--history", metavar="TABLE", help="what the live table starts as")
+    parser.add_argument("--before", type=date.fromisoformat, required=True, help="the first UTC day that stays live")
+
     parser = commands.add(inject, transactions="TABLE", cards="TABLE", output="FOLDER")
     parser.add_argument("--rate", type=float, default=injection.RATE, help="the share of rows that become fraud")
     parser.add_argument("--seed", type=int, default=0)

@@ -6,16 +6,18 @@ from typing import Any
 from cardwarden import schemas
 from cardwarden.cli.addresses import Addresses
 from cardwarden.cli.options import CommandSet, threshold_options, thresholds_of, window_options
+from cardwarden.jobs.corrections import CorrectableHistory
 from cardwarden.operators.profiles import card_profiles
 from cardwarden.operators.throttle import NOTIFICATION
 from cardwarden.plans.scratch import materialize
 from cardwarden.sources.topics import START_POSITIONS, FolderTopic
-from cardwarden.streaming.detector import Detector
-from cardwarden.streaming.ingest import CounterIngest, HistoryIngest, TransactionIngest
+from cardwarden.streaming.confirmation import ConfirmedFraud
+from cardwarden.streaming.detector import AUDITED_VERDICT, Detector
+from cardwarden.streaming.ingest import CounterIngest, HistoryIngest, Relay, TransactionIngest
 from cardwarden.streaming.job import LIVE_INTERVAL, MessageJob, StreamJob
 from cardwarden.streaming.monitor import LabelRates, Monitor, ProfileKeeper, VerdictSplitter
 from cardwarden.streaming.notifications import INSTANT_ALERT, AlertThrottle, InstantAlerts
-from cardwarden.streaming.stateful import DISORDER, CardSessions, ConfirmedFraud, RedeliveryFilter, WindowBuffer
+from cardwarden.streaming.stateful import CardSessions, RedeliveryFilter, WindowBuffer
 
 _COPIES = {
     "transactions": (TransactionIngest, schemas.INGESTED_TRANSACTION),
@@ -26,22 +28,25 @@ _COPIES = {
 
 def detect(addresses: Addresses, args: Namespace) -> None:
     """Run the live detector. On its first start it learns the profiles from the history table."""
-    history = addresses.table(args.history, schemas.HISTORY)
-    job = _message_job(
-        Detector,
-        addresses,
-        args,
-        verdicts=addresses.topic(args.verdicts),
-        history=history,
-        thresholds=thresholds_of(args),
-        window_seconds=args.window_seconds,
-        grace_seconds=args.grace_seconds,
-        wall_clock=args.wall_clock,
-    )
-    job.learn_from(history.read())
+    job = _detector(addresses, args)
+    job.learn_from(job.history.read())
     _run(job, args)
 
 
+def correct(addresses: Addresses, args: Namespace) -> None:
+    """Add and re-flag rows of a stopped detector's history, and let it go on with the corrected profiles."""
+    job, reflagged = _detector(addresses, args), addresses.read(args.reflag, {**schemas.HISTORY, "new_flag": "string"})
+    job.learn_from(job.history.read())
+    job.correct_history(addresses.read(args.add, schemas.HISTORY), reflagged, args.name)
+    _run(job, args)
+
+
+def relay(addresses: Addresses, args: Namespace) -> None:
+    """Copy the messages that a consumer group has not yet received into a table, unchanged."""
+    source = addresses.topic(args.source, args.start, args.batch_limit, args.group)
+    _run(Relay(addresses.spark, source, addresses.table(args.to, schemas.MESSAGE), args.folder), args)
+
+
 def monitor(addresses: Addresses, args: Namespace) -> None:
     """Follow the verdict feed and keep totals, plot points and an alert log."""
     job = _message_job(Monitor, addresses, args, labels=addresses.read(args.labels, schemas.LABEL))
@@ -86,26 +91,26 @@ def notify(addresses: Addresses, args: Namespace) -> None:
 
 def deduplicate(addresses: Addresses, args: Namespace) -> None:
     """Store each card message once, however often the broker delivers it."""
-    source = addresses.topic(args.source, args.start, args.batch_limit)
+    source = addresses.topic(args.source, args.start, args.batch_limit, args.group)
     _run(RedeliveryFilter(addresses.spark, source, args.output, args.folder), args)
 
 
 def windows(addresses: Addresses, args: Namespace) -> None:
     """Release each card's windows of messages, whole and in order, as they close."""
-    source = addresses.topic(args.source, args.start, args.batch_limit)
-    _run(WindowBuffer(addresses.spark, source, args.output, args.folder, args.window_seconds, args.disorder), args)
+    source = addresses.topic(args.source, args.start, args.batch_limit, args.group)
+    _run(WindowBuffer(addresses.spark, source, args.output, args.folder, args.window_seconds, args.grace_seconds), args)
 
 
 def sessions(addresses: Addresses, args: Namespace) -> None:
     """Cut a folder of typed transactions into each card's spells of activity."""
     source = _typed_feed(addresses, args)
-    _run(CardSessions(addresses.spark, source, args.output, args.folder, args.window_seconds, args.disorder), args)
+    _run(CardSessions(addresses.spark, source, args.output, args.folder, args.window_seconds, args.grace_seconds), args)
 
 
 def confirm(addresses: Addresses, args: Namespace) -> None:
     """Match a folder of typed transactions with the reviews that call them fraud in time."""
     source, reviews = _typed_feed(addresses, args), FolderTopic(addresses.spark, args.reviews, schemas.REVIEW)
-    _run(ConfirmedFraud(addresses.spark, source, reviews, args.output, args.folder, args.hours, args.disorder), args)
+    _run(ConfirmedFraud(addresses.spark, source, reviews, args.output, args.folder, args.hours), args)
 
 
 def add_commands(commands: CommandSet) -> None:
@@ -113,24 +118,30 @@ def add_commands(commands: CommandSet) -> None:
     stream, thresholds, window = _stream_options(), threshold_options(), window_options()
     messages = ArgumentParser(add_help=False, parents=[stream])
     messages.add_argument("--strict", action="store_true", help="fail on a message instead of quarantining it")
-    watermarked = ArgumentParser(add_help=False, parents=[stream])
-    watermarked.add_argument("--disorder", default=DISORDER, help="how far the feed may be out of arrival order")
-
-    parser = commands.add(detect, messages, thresholds, window, verdicts="FEED", history="TABLE")
-    parser.add_argument("--grace-seconds", type=int, default=0, help="how long a window stays open after its end")
-    parser.add_argument("--wall-clock", action="store_true", help="window by this machine's clock, not the broker's")
-
+    grace = ArgumentParser(add_help=False)
+    grace.add_argument("--grace-seconds", type=int, default=0, help="how far behind the feed a message may be published")
+    detector = ArgumentParser(add_help=False, parents=[messages, thresholds, window, grace])
+    detector.add_argument("--wall-clock", action="store_true", help="window by this machine's clock, not the broker's")
+    detector.add_argument("--echo", action="store_true", help="publish each sender's whole message as the event")
+    detector.add_argument("--audit", metavar="TABLE", help="where to log the profile behind each verdict")
+
+    commands.add(detect, detector, verdicts="FEED", history="TABLE")
+    parser = commands.add(correct, detector, verdicts="FEED", history="TABLE", name="NAME")
+    parser.add_argument("--add", metavar="TABLE", help="history rows to add")
+    parser.add_argument("--reflag", metavar="TABLE", help="history rows as they stand, each with its new_flag")
+
+    commands.add(relay, stream, to="TABLE")
     commands.add(monitor, messages, labels="TABLE")
     commands.add(ingest, messages, to="TABLE").add_argument("kind", choices=_COPIES)
     commands.add(split, messages, alerts="FEED", normal="FOLDER")
     commands.add(rates, messages)
     commands.add(profiles, messages)
     commands.add(instant, messages, thresholds, history="TABLE", to="TABLE")
-    commands.add(notify, messages, to="TABLE").add_argument("--pause-seconds", type=int, default=60)
+    commands.add(notify, messages, grace, to="TABLE").add_argument("--pause-seconds", type=int, default=60)
     commands.add(deduplicate, stream, output="FOLDER")
-    commands.add(windows, watermarked, window, output="FOLDER")
-    commands.add(sessions, watermarked, window, output="FOLDER")
-    commands.add(confirm, watermarked, reviews="FOLDER", output="FOLDER").add_argument("--hours", type=int, default=24)
+    commands.add(windows, stream, grace, window, output="FOLDER")
+    commands.add(sessions, stream, grace, window, output="FOLDER")
+    commands.add(confirm, stream, reviews="FOLDER", output="FOLDER").add_argument("--hours", type=int, default=24)
 
 
 def _stream_options() -> ArgumentParser:
@@ -150,13 +161,30 @@ def _stream_options() -> ArgumentParser:
 
 
 def _message_job[Job: MessageJob](kind: type[Job], addresses: Addresses, args: Namespace, **options: Any) -> Job:
-    source = addresses.topic(args.source, args.start, args.batch_limit)
+    source = addresses.topic(args.source, args.start, args.batch_limit, args.group)
     quarantine = None if args.strict else addresses.table(f"{args.folder}/quarantine", schemas.REFUSED_MESSAGE)
     return kind(addresses.spark, source, quarantine=quarantine, folder=args.folder, **options)
 
 
+def _detector(addresses: Addresses, args: Namespace) -> Detector:
+    table = addresses.table(args.history, schemas.HISTORY)
+    return _message_job(
+        Detector,
+        addresses,
+        args,
+        verdicts=addresses.topic(args.verdicts),
+        history=CorrectableHistory(addresses.spark, table, f"{args.folder}/corrections"),
+        thresholds=thresholds_of(args),
+        window_seconds=args.window_seconds,
+        grace_seconds=args.grace_seconds,
+        wall_clock=args.wall_clock,
+        echo=args.echo,
+        audit=args.audit and addresses.table(args.audit, AUDITED_VERDICT),
+    )
+
+
 def _typed_feed(addresses: Addresses, args: Namespace) -> FolderTopic:
-    return FolderTopic(addresses.spark, args.source, schemas.TRANSACTION, args.start, args.batch_limit)
+    return FolderTopic(addresses.spark, args.source, schemas.TRANSACTION, args.start, args.batch_limit, args.group)
 
 
 def _run(job: StreamJob, args: Namespace) -> None:

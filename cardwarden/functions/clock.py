@@ -1,4 +1,6 @@
-"""Time arithmetic in UTC, whatever the session's time zone is. Every function maps SQL to SQL."""
+"""Time arithmetic in UTC, whatever the session's time zone is. Every function gives SQL."""
+
+from datetime import date
 
 MICROS = 1_000_000
 HOUR = 3_600
@@ -19,11 +21,21 @@ def interval_start(timestamp: str, seconds: int) -> str:
     return f"timestamp_micros({floor_to(f'unix_micros({timestamp})', seconds * MICROS)})"
 
 
+def interval_end_micros(timestamp: str, seconds: int) -> str:
+    """The end of that interval, in microseconds since the epoch."""
+    return f"({floor_to(f'unix_micros({timestamp})', seconds * MICROS)} + {seconds * MICROS})"
+
+
 def interval_number(timestamp: str, seconds: int) -> str:
     """How many whole intervals of ``seconds`` lie between the epoch and a timestamp."""
     return f"({floor_to(f'unix_micros({timestamp})', seconds * MICROS)} DIV {seconds * MICROS})"
 
 
+def midnight(day: date) -> str:
+    """The instant at which a UTC day begins."""
+    return f"TIMESTAMP '{day.isoformat()} 00:00:00Z'"
+
+
 def utc_day(timestamp: str) -> str:
     """The UTC date of a timestamp."""
     return f"date_from_unix_date(CAST({interval_number(timestamp, DAY)} AS INT))"

@@ -1,89 +1,155 @@
-"""Catch up on an archive one day at a time, each run continuing from the profiles that the last one stored."""
+"""Score an archive one day at a time, each run continuing from what the earlier ones stored."""
 
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
 from datetime import date, timedelta
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.config import BY_ARRIVAL, DEFAULT_THRESHOLDS, Thresholds, Windowing
-from cardwarden.functions.clock import ARRIVAL_DAY, DAY
+from cardwarden.functions.clock import ARRIVAL_DAY, DAY, midnight
 from cardwarden.functions.columns import extend
 from cardwarden.operators.feedback import score_with_feedback
 from cardwarden.operators.profiles import PROFILE_STATE, history_rows, merge_states, profile_states, profiles_of
-from cardwarden.operators.validation import check_transactions, refused
+from cardwarden.operators.reviews import outcomes
+from cardwarden.operators.validation import check_transactions, refused, valid_transactions
 from cardwarden.operators.windows import CardWindows
-from cardwarden.plans.actions import run_together
-from cardwarden.schemas import PROFILE, VERDICT, casts, ddl
+from cardwarden.plans.actions import cached, run_together
+from cardwarden.plans.scratch import BatchScratch
+from cardwarden.schemas import HISTORY, PROFILE, REFUSED_TRANSACTION, VERDICT, Schema, casts, ddl
 from cardwarden.sources.folders import Folder
-from cardwarden.sources.tables import replace_partitions
+from cardwarden.sources.tables import DailyTable
 
-_STORED_STATE = {**PROFILE_STATE, "n_added": "bigint"}
+_STORED_STATE: Schema = {**PROFILE_STATE, "n_added": "bigint"}
 
 
-@dataclass(frozen=True)
-class Backfill:
+class DailyScoring(ABC):
     """Daily scoring with feedback. All state is under ``folder``, so every day can be a run of its own.
 
-    ``opening`` holds the profile states from the history. ``verdicts``, ``quarantine`` and ``profiles`` are
-    partitioned by the UTC ``day`` of arrival; a partition of ``profiles`` is the whole table at that day's end.
-    Running a day again replaces each partition that it has rows for. If its input has changed, the later days must be
-    run again too.
+    ``opening`` holds the profile states from the history. ``verdicts`` and ``quarantine`` are partitioned by the UTC
+    ``day`` of arrival.
     """
 
-    spark: SparkSession
-    folder: str
-    thresholds: Thresholds = DEFAULT_THRESHOLDS
-    windowing: Windowing = BY_ARRIVAL
+    verdict_schema: Schema = VERDICT
 
-    def __post_init__(self) -> None:
-        if self.windowing.clock != "arrived_at" or DAY % self.windowing.seconds:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        thresholds: Thresholds = DEFAULT_THRESHOLDS,
+        windowing: Windowing = BY_ARRIVAL,
+    ) -> None:
+        if windowing.clock != "arrived_at" or DAY % windowing.seconds:
             raise ValueError("a daily run needs windows on arrived_at that end at midnight")
+        self.spark = spark
+        self.folder = Folder(spark, folder)
+        self.thresholds = thresholds
+        self.windowing = windowing
+        self._verdicts = DailyTable(spark, f"{folder}/verdicts", self.verdict_schema)
+        self._quarantine = DailyTable(spark, f"{folder}/quarantine", REFUSED_TRANSACTION)
+        self._states = DailyTable(spark, f"{folder}/profiles", _STORED_STATE)
 
     def start(self, history: DataFrame) -> None:
         """Store the profiles that the first day begins with, unless that has been done."""
-        folder = Folder(self.spark, self.folder)
-        if not folder.has("opening"):
-            folder.publish("opening", extend(profile_states(history), n_added="0").selectExpr(*casts(_STORED_STATE)))
+        if not self.folder.has("opening"):
+            states = extend(profile_states(history), n_added="0")
+            self.folder.publish("opening", states.selectExpr(*casts(_STORED_STATE)))
+
+    def verdicts(self) -> DataFrame:
+        """The verdicts of all days run so far."""
+        return self._verdicts.read()
+
+    @abstractmethod
+    def _states_before(self, day: date) -> DataFrame:
+        """The profile states with which a day begins."""
+
+    def _opening(self) -> DataFrame:
+        return self.spark.read.schema(ddl(_STORED_STATE)).parquet(f"{self.folder.path}/opening")
+
+    def _score(self, transactions: DataFrame, day: date) -> None:
+        arrivals = transactions.where(f"arrived_at >= {midnight(day)} AND arrived_at < {midnight(day + timedelta(1))}")
+        self._quarantine.replace(day, refused(check_transactions(arrivals)))
+        with BatchScratch() as scratch:
+            windows = CardWindows(valid_transactions(arrivals), self.windowing, scratch.materialize, like=arrivals)
+            verdicts = score_with_feedback(windows, self._states_before(day), self.thresholds, with_profile=True)
+            self._verdicts.replace(day, verdicts)
+
+
+class Backfill(DailyScoring):
+    """Catch up on an archive. A day of ``profiles`` is the whole profile table at that day's end.
+
+    Running a day again replaces all that was stored for it. If its input has changed, the later days must be run
+    again too.
+    """
 
     def run_day(self, transactions: DataFrame, day: date) -> None:
         """Score the transactions that arrived on ``day`` and merge their normal rows into the profile table."""
-        begin, end = (f"TIMESTAMP '{midnight.isoformat()} 00:00:00Z'" for midnight in (day, day + timedelta(days=1)))
-        arrivals = transactions.where(f"arrived_at >= {begin} AND arrived_at < {end}")
-        run_together(
-            self.spark,
-            lambda: self._replace("quarantine", day, refused(check_transactions(arrivals))),
-            lambda: self._score(arrivals, day),
-        )
+        self._score(transactions, day)
+        added = extend(profile_states(history_rows(self._verdicts.read(day))), n_added="n_normal")
+        self._states.replace(day, merge_states(self._states_before(day).unionByName(added), n_added="sum(n_added)"))
 
     def run_all(self, transactions: DataFrame) -> list[date]:
         """Run every day on which a transaction arrived, oldest first, and return those days."""
-        days = sorted(day for (day,) in transactions.selectExpr(ARRIVAL_DAY).distinct().collect())
+        days = arrival_days(transactions)
         for day in days:
             self.run_day(transactions, day)
         return days
 
-    def verdicts(self) -> DataFrame:
-        """The verdicts of all days run so far."""
-        return self.spark.read.schema(ddl({**VERDICT, "day": "date"})).parquet(f"{self.folder}/verdicts")
-
     def profiles(self) -> DataFrame:
         """The current profile table; ``n_added`` counts the normal rows that the daily runs contributed."""
         return profiles_of(self._states_before(date.max)).select("card_id", "n_normal", "n_added", *PROFILE)
 
-    def _score(self, transactions: DataFrame, day: date) -> None:
-        before = self._states_before(day)
-        verdicts = score_with_feedback(CardWindows.of_valid_rows(transactions, self.windowing), before, self.thresholds)
-        self._replace("verdicts", day, verdicts.selectExpr(*casts(VERDICT)))
-        stored = self.verdicts().where(f"day = DATE '{day.isoformat()}'")
-        added = extend(profile_states(history_rows(stored)), n_added="n_normal")
-        after = merge_states(before.unionByName(added), n_added="sum(n_added)")
-        self._replace("profiles", day, after.selectExpr(*casts(_STORED_STATE)))
+    def _states_before(self, day: date) -> DataFrame:
+        earlier = [stored for stored in self._states.days() if stored < day]
+        return self._states.read(earlier[-1]) if earlier else self._opening()
+
+
+class ReviewFeedback(DailyScoring):
+    """Nightly scoring in which analysts have the last word: cleared alerts train profiles, confirmed fraud does not.
+
+    ``history`` holds the scored rows by day, with their ``seq`` and current flags. A day of ``profiles`` holds the
+    states of that day's normal rows alone, so a decision rewrites just the day of its transaction. Labels never change.
+    """
+
+    verdict_schema = {**VERDICT, "profile": f"struct<{ddl({'n_normal': 'bigint', **PROFILE})}>"}
+
+    def run_day(self, transactions: DataFrame, reviews: DataFrame, day: date) -> None:
+        """Apply the decisions made before ``day`` began, and score that day. A day that has been run is left alone."""
+        if day not in self._verdicts.days():
+            self.apply_decisions(reviews.where(f"reviewed_at < {midnight(day)}"))
+            self._score(transactions, day)
+        if day not in self._history.days():
+            self._store_history(day, outcomes(reviews.limit(0)))
+
+    def apply_decisions(self, reviews: DataFrame) -> None:
+        """Give every scored row the flag of its outcome among all the reviews so far, or its own if it has none."""
+        with cached(outcomes(reviews)) as decided:
+            overruled = self.history().join(decided, "seq").where("is_fraud != (anomaly_flag = 'Y')")
+            days = {day for (day,) in overruled.select("day").distinct().collect()}
+            days |= set(self._verdicts.days()) - set(self._history.days())
+            run_together(self.spark, *(partial(self._store_history, day, decided) for day in days))
+
+    def history(self) -> DataFrame:
+        """The rows that the daily runs have added to the history, with their ``seq`` and ``day``."""
+        return self._history.read()
+
+    @cached_property
+    def _history(self) -> DailyTable:
+        return DailyTable(self.spark, f"{self.folder.path}/history", {"seq": "bigint", **HISTORY})
+
+    def _store_history(self, day: date, decided: DataFrame) -> None:
+        """The states go first: if the history's write fails, its old flags make the next run do both again."""
+        judged = self._verdicts.read(day).join(decided, "seq", "left")
+        flagged = extend(judged, anomaly_flag="CASE is_fraud WHEN true THEN 'Y' WHEN false THEN 'N' ELSE anomaly END")
+        with cached(flagged.selectExpr("seq", *casts(HISTORY))) as rows:
+            self._states.replace(day, extend(profile_states(rows), n_added="n_normal"))
+            self._history.replace(day, rows)
 
     def _states_before(self, day: date) -> DataFrame:
-        partitions = Folder(self.spark, f"{self.folder}/profiles").names()
-        earlier = [name for name in partitions if name < f"day={day.isoformat()}"]
-        source = f"profiles/{earlier[-1]}" if earlier else "opening"
-        return self.spark.read.schema(ddl(_STORED_STATE)).parquet(f"{self.folder}/{source}")
+        earlier = self._states.read().where(f"day < DATE '{day.isoformat()}'").drop("day")
+        return merge_states(self._opening().unionByName(earlier))
+
 
-    def _replace(self, table: str, day: date, rows: DataFrame) -> None:
-        replace_partitions(extend(rows, day=f"DATE '{day.isoformat()}'"), f"{self.folder}/{table}", "day")
+def arrival_days(transactions: DataFrame) -> list[date]:
+    """The UTC days on which a transaction arrived, oldest first."""
+    return sorted(day for (day,) in transactions.selectExpr(ARRIVAL_DAY).distinct().collect())

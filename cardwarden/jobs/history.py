@@ -25,6 +25,12 @@ def count_copies(published: DataFrame, history: DataFrame) -> DataFrame:
     return feed.union(table).groupBy(*HISTORY).agg(*named(in_feed="sum(in_feed)", in_table="sum(in_table)"))
 
 
+def lacking_rows(published: DataFrame, history: DataFrame) -> DataFrame:
+    """Each published row as often as the history is short of it."""
+    short = count_copies(published, history).selectExpr(*HISTORY, "in_feed - in_table AS n_lacking")
+    return repeat_rows(short, "n_lacking")
+
+
 def reconcile(verdict_messages: DataFrame, history: DataFrame) -> DataFrame:
     """Per day of the transactions, how many rows reached both outputs of the detector, and how many only one."""
     copies = count_copies(history_rows(accepted(read_storable_verdicts(verdict_messages))), history)
@@ -40,11 +46,10 @@ def repair(verdict_messages: DataFrame, history: Table, quarantine: Sink, batch_
     ``batch_key`` names this repair; a repair that is given further verdicts needs a new one.
     """
     with cached(read_storable_verdicts(verdict_messages)) as checked:
-        copies = count_copies(history_rows(accepted(checked)), history.read())
-        lacking = copies.where("in_feed > in_table").selectExpr(*HISTORY, "in_feed - in_table AS n_lacking")
+        lacking = lacking_rows(history_rows(accepted(checked)), history.read())
         run_together(
             checked.sparkSession,
-            lambda: history.append(repeat_rows(lacking, "n_lacking"), batch_key),
+            lambda: history.append(lacking, batch_key),
             lambda: quarantine.append(refused(checked), batch_key),
         )
 

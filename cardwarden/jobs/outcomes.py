@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwarden.functions.columns import named
 from cardwarden.operators.reviews import DECISION
 from cardwarden.plans.actions import cached
-from cardwarden.sources.tables import FolderTable, StateTable
+from cardwarden.sources.tables import FolderTable, StateTable, not_yet_in
 
 _OUTCOME = {
     "seq": "bigint",
@@ -26,8 +26,7 @@ class OutcomeTable:
 
     def merge(self, reviews: DataFrame, batch_key: str) -> None:
         """Upsert a batch of reviews. After a failure, retry it under the same key before merging any other."""
-        unseen = reviews.dropDuplicates(["review_id"]).join(self._ledger.read(), "review_id", "left_anti")
-        with cached(unseen):
+        with cached(not_yet_in(self._ledger.read(), reviews, "review_id")) as unseen:
             changes = unseen.selectExpr("seq", f"{DECISION} AS decision", "1 AS n_reviews")
             self._outcomes.upsert(_merge_outcomes(changes), batch_key)
             self._ledger.append(unseen, batch_key)

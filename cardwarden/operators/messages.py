@@ -29,6 +29,7 @@ from cardwarden.schemas import (
 _EVENT_STRUCT = f"struct({', '.join(EVENT)})"
 _VERDICT_TEXTS = ("anomaly_name", "anomaly")
 _FAULT = ("reason", "field")
+_BEFORE_ECHO = ',"event":'
 
 
 def read_card_messages(messages: DataFrame) -> DataFrame:
@@ -95,6 +96,29 @@ def encode_verdicts(verdicts: DataFrame) -> DataFrame:
     return extend(verdicts, payload=f"to_json({message}, map('ignoreNullFields', 'true'))")
 
 
+def echo_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Like ``encode_verdicts``, but the event is the JSON object in ``as_sent``, character for character, and last."""
+    head = f"to_json(struct(anomaly_name, anomaly, {', '.join(EVIDENCE)}), map('ignoreNullFields', 'true'))"
+    return extend(verdicts, payload=f"concat(trim(TRAILING '}}' FROM {head}), '{_BEFORE_ECHO}', as_sent, '}}')")
+
+
+def decode_echoes(messages: DataFrame, *text_keys: str) -> DataFrame:
+    """Read what ``echo_verdicts`` wrote: ``seq``, the label, the ``event`` as sent and its sorted ``extra_keys``.
+
+    Each of the ``text_keys`` becomes a column, which is null unless the event has a JSON string under that key.
+    """
+    event_start = f"instr(payload, '{_BEFORE_ECHO}') + {len(_BEFORE_ECHO)}"
+    events = messages.selectExpr(
+        "seq",
+        f"get_json_object(substring_index(payload, '{_BEFORE_ECHO}', 1) || '}}', '$.anomaly_name') AS anomaly_name",
+        f"substring(payload, {event_start}, length(payload) - ({event_start})) AS payload",
+    )
+    keys = "map_keys(from_json(payload, 'map<string, string>'))"
+    extra_keys = f"sort_array(array_except({keys}, array({', '.join(map(repr, EVENT))}))) AS extra_keys"
+    rows = read_objects(events, dict.fromkeys(text_keys, TEXT)) if text_keys else events
+    return rows.selectExpr("seq", "anomaly_name", "payload AS event", extra_keys, *text_keys)
+
+
 def _read_declared(messages: DataFrame, table: Schema) -> DataFrame:
     """Read messages into a table's types. Text columns are required ids; the others are optional numbers."""
     ids = [name for name, kind in table.items() if kind == "string"]

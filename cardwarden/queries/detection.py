@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.config import BY_EVENT_TIME
-from cardwarden.jobs.backfill import Backfill
+from cardwarden.jobs.backfill import Backfill, ReviewFeedback, arrival_days
 from cardwarden.jobs.scoring import run_replay, run_snapshot
 from cardwarden.operators import feedback, messages, scoring
 from cardwarden.operators.windows import CardWindows
@@ -37,6 +37,18 @@ def score_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.profiles()
 
 
+def review_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels, the profiles behind them and the final flags, when each night applies the analysts' decisions so far."""
+    archive, reviews = inputs.archive(spark, folder), inputs.reviews(spark, folder)
+    job = ReviewFeedback(spark, scratch_folder(spark, "review-feedback"))
+    job.start(inputs.history(spark, folder))
+    for day in arrival_days(archive):
+        job.run_day(archive, reviews, day)
+    job.apply_decisions(reviews)
+    flags = job.history().selectExpr("seq", "anomaly_flag AS final_flag")
+    return job.verdicts().select("seq", "card_id", "anomaly_name", "profile.*").join(flags, "seq")
+
+
 def score_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Labels with windows on the terminal's clock, so that late rows meet the burst that they belong to."""
     windows = CardWindows.of_valid_rows(inputs.archive(spark, folder), BY_EVENT_TIME)

@@ -1,9 +1,12 @@
 """The history table and the card profiles that come from it."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.analytics import baselines, sketches
 from cardwarden.jobs import history
+from cardwarden.jobs.retention import RetainedHistory
 from cardwarden.operators.profiles import attach_profiles
 from cardwarden.plans.scratch import scratch_folder
 from cardwarden.queries import inputs
@@ -75,3 +78,12 @@ def history_repair(spark: SparkSession, folder: str) -> DataFrame:
 def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest of the history, rewritten as a compact table partitioned by day."""
     return history.compact(inputs.history(spark, folder), f"{scratch_folder(spark, 'compaction')}/history")
+
+
+def history_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's live and archived rows and its unchanged profile, after two weekly retention runs and a repeat."""
+    table = RetainedHistory(spark, scratch_folder(spark, "retention"))
+    table.append(inputs.history(spark, folder), "opening")
+    for day in (10, 17, 17):
+        table.retire(datetime(2025, 2, day, tzinfo=UTC))
+    return table.profiles()

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwarden.learning import classifiers, features, forecast, outliers, places, segments, thresholds
+from cardwarden.learning import classifiers, features, forecast, outliers, places, point_in_time, segments, thresholds
 from cardwarden.operators.reviews import with_outcomes
-from cardwarden.plans.scratch import scratch_folder
+from cardwarden.plans.scratch import materialize, scratch_folder
 from cardwarden.queries import inputs
 
 
@@ -56,3 +56,9 @@ def alert_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     return features.transaction_features(inputs.windows(spark, folder), inputs.profiles(spark, folder))
+
+
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table of each card's recent pace, spending, places and known fraud, as each payment found them."""
+    table = point_in_time.point_in_time_features(inputs.archive(spark, folder), inputs.reviews(spark, folder))
+    return materialize(table, "point-in-time")

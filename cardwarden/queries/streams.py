@@ -1,10 +1,18 @@
 """The stream jobs, each run over a stored feed to its end. What is returned is read back from the job's output."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwarden.functions.columns import named
-from cardwarden.operators.messages import decode_verdicts
+from cardwarden.analytics.baselines import stored_outliers
+from cardwarden.functions.columns import extend, named
+from cardwarden.jobs.corrections import CorrectableHistory
+from cardwarden.jobs.history import lacking_rows
+from cardwarden.operators.messages import decode_echoes, decode_verdicts, read_storable_verdicts
+from cardwarden.operators.profiles import history_rows
 from cardwarden.operators.throttle import NOTIFICATION
+from cardwarden.operators.validation import accepted
+from cardwarden.plans.actions import run_together
 from cardwarden.plans.scratch import save, scratch_folder
 from cardwarden.queries import inputs
 from cardwarden.schemas import HISTORY, INGESTED_TRANSACTION, PROCESSED_EVENT, REFUSED_MESSAGE, VERDICT, Schema
@@ -12,14 +20,16 @@ from cardwarden.sources.dataset import Dataset
 from cardwarden.sources.tables import FolderTable
 from cardwarden.sources.topics import Feed, FolderTopic
 from cardwarden.streaming.application import Application
-from cardwarden.streaming.detector import Detector
-from cardwarden.streaming.ingest import CopyJob, CounterIngest, HistoryIngest, TransactionIngest
+from cardwarden.streaming.confirmation import ConfirmedFraud
+from cardwarden.streaming.detector import AUDITED_VERDICT, Detector
+from cardwarden.streaming.ingest import CopyJob, CounterIngest, HistoryIngest, Relay, TransactionIngest
 from cardwarden.streaming.monitor import LabelRates, Monitor, ProfileKeeper, VerdictSplitter
 from cardwarden.streaming.notifications import INSTANT_ALERT, AlertThrottle, InstantAlerts
 from cardwarden.streaming.replay import instalments, run_in_instalments
-from cardwarden.streaming.stateful import CardSessions, ConfirmedFraud, WindowBuffer
+from cardwarden.streaming.stateful import CardSessions, WindowBuffer
 
 _LABEL = ("seq", "card_id", "amount", "anomaly_name", "anomaly")
+_RECEIVED: Schema = {"group_name": "string", "seq": "bigint", "instalment": "int", "payload": "string"}
 
 
 class _Run:
@@ -41,9 +51,9 @@ class _Run:
     def published(self, topic: str) -> DataFrame:
         return decode_verdicts(self.topic(topic).read(), with_evidence=False)
 
-    def detector(self, source: Feed, wall_clock: bool = False) -> Detector:
-        verdicts, history = self.topic("verdicts"), self.table("history", HISTORY)
-        return Detector(self.spark, source, verdicts, history, self.quarantine, self.job_folder, wall_clock=wall_clock)
+    def detector(self, source: Feed, **options) -> Detector:
+        outputs = {"verdicts": self.topic("verdicts"), "history": self.table("history", HISTORY)}
+        return Detector(self.spark, source, quarantine=self.quarantine, folder=self.job_folder, **outputs | options)
 
     def copy(self, job: type[CopyJob], feed: str, table: str, schema: Schema) -> DataFrame:
         target = self.table(table, schema)
@@ -80,15 +90,65 @@ def score_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
 def score_wall_clock(spark: SparkSession, folder: str) -> DataFrame:
     """The verdicts of the detector on the machine's clock, which runs until its last window has closed by itself.
 
-    ``arrived_at`` is when a message was read. The stored feed is read all at once, so it fills a single window.
+    The stored feed is published in three parts, each in a new ten-second interval. ``arrived_at`` is when it was read.
     """
     run = _Run(spark, folder)
-    detector = run.detector(run.feed("card_messages"), wall_clock=True)
+    topic, pieces = run.topic("messages"), instalments(inputs.table(spark, folder, "card_messages"), 3)
+    detector = run.detector(topic, wall_clock=True)
     detector.learn_from(inputs.history(spark, folder))
-    detector.run_until_idle()
+    detector.run_until_idle(partial(topic.append, piece, f"part-{number}") for number, piece in enumerate(pieces))
     return run.published("verdicts").select(*_LABEL, "arrived_at")
 
 
+def live_history_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels and the profiles behind them, from a detector whose history is repaired and rid of outliers at noon."""
+    run, stored = _Run(spark, folder), inputs.history(spark, folder)
+    topic, audit = run.topic("messages"), run.table("audit", AUDITED_VERDICT)
+    history = CorrectableHistory(spark, run.table("history", HISTORY), f"{run.work}/corrections")
+    history.append(stored, "opening")
+    messages, is_morning = inputs.table(spark, folder, "card_messages"), "arrived_at < TIMESTAMP '2025-03-11 12:00:00Z'"
+
+    def restarted() -> Detector:
+        return run.detector(topic, history=history, audit=audit)
+
+    restarted().learn_from(history.read())
+    topic.append(messages.where(is_morning), "morning")
+    restarted().finish()
+
+    published = history_rows(accepted(read_storable_verdicts(inputs.table(spark, folder, "verdict_messages"))))
+    restarted().correct_history(lacking_rows(published, stored), extend(stored_outliers(stored), new_flag="'Y'"), "noon")
+
+    topic.append(messages.where(f"NOT {is_morning}"), "afternoon")
+    restarted().finish()
+    return audit.read()
+
+
+def echo_sender_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdicts of a detector that echoes each sender's whole message, with the extra keys and memo in it."""
+    run = _Run(spark, folder)
+    detector = run.detector(run.feed("card_messages"), echo=True)
+    detector.learn_from(inputs.history(spark, folder))
+    detector.finish()
+    return decode_echoes(run.topic("verdicts").read(), "memo")
+
+
+def consumer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """What two consumer groups receive of a feed that is published in three parts, each reading when it likes."""
+    run = _Run(spark, folder)
+    starts, topic = {"detector": "earliest", "ingest": "latest"}, run.topic("messages")
+    received = {group: run.table(f"received/{group}", _RECEIVED) for group in starts}
+
+    def consume(group: str, instalment: int) -> None:
+        source = FolderTopic(spark, topic.folder.path, start=starts[group], group=group)
+        Relay(spark, source, received[group], run.job_folder, group_name=repr(group), instalment=str(instalment)).catch_up()
+
+    part = "1 + " + " + ".join(f"int(arrived_at >= TIMESTAMP '2025-03-11 {hour}:00:00Z')" for hour in (10, 16))
+    for instalment, groups in (1, starts), (2, ["ingest"]), (3, starts), (3, starts):
+        topic.append(inputs.table(spark, folder, "card_messages").where(f"{part} = {instalment}"), f"part-{instalment}")
+        run_together(spark, *(partial(consume, group, instalment) for group in groups))
+    return run.table("received", _RECEIVED).read()
+
+
 def detect_and_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The monitor's totals per label, for the verdict feed that the detector publishes from the card messages."""
     run = _Run(spark, folder)
@@ -184,8 +244,14 @@ def stream_alert_throttle(spark: SparkSession, folder: str) -> DataFrame:
     """The notifications sent, at most one a minute per card and label, with one restart halfway."""
     run = _Run(spark, folder)
     topic, sent = run.topic("verdicts"), run.table("notifications", NOTIFICATION)
-    pieces = instalments(inputs.table(spark, folder, "verdict_messages"), 2)
-    run_in_instalments(pieces, topic, lambda: AlertThrottle(spark, topic, sent, run.quarantine, run.job_folder))
+    first_half, second_half = instalments(inputs.table(spark, folder, "verdict_messages"), 2)
+
+    def throttle() -> AlertThrottle:
+        return AlertThrottle(spark, topic, sent, run.quarantine, run.job_folder)
+
+    run_in_instalments([first_half], topic, throttle)
+    topic.append(second_half, "rest")
+    throttle().finish()
     return sent.read()
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwarden.analytics import tuning
+from cardwarden.analytics import blocking, tuning
 from cardwarden.config import Thresholds
 from cardwarden.jobs.outcomes import OutcomeTable
 from cardwarden.operators import injection, scoring
@@ -22,8 +22,8 @@ def inject_select(spark: SparkSession, folder: str) -> DataFrame:
 
 def inject_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table of the valid transactions with labelled fraud planted in them."""
-    chosen = injection.choose_by_cycle(inputs.archive(spark, folder))
-    return materialize(injection.plant(chosen, inputs.table(spark, folder, "cards")), "planted")
+    archive, cards = inputs.archive(spark, folder), inputs.table(spark, folder, "cards")
+    return materialize(injection.plant(injection.choose_by_cycle(archive), cards, like=archive), "planted")
 
 
 def injection_recall(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +36,11 @@ def rule_precision(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.label_precision(inputs.scored(spark, folder), inputs.reviews(spark, folder))
 
 
+def block_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label, the fraud that blocking a card for an hour after an alert would stop, and the honest payments too."""
+    return blocking.block_backtest(inputs.scored(spark, folder), inputs.reviews(spark, folder))
+
+
 def rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Which rules flag the same transactions, and so hide each other."""
     return tuning.rule_overlap(scoring.all_flags(inputs.windows(spark, folder), inputs.profiles(spark, folder)))

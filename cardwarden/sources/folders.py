@@ -62,12 +62,29 @@ class Folder:
         entries = self._files.listStatus(self._location) if self.exists() else []
         return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
 
-    def publish(self, name: str, rows: DataFrame) -> None:
+    def publish(self, name: str, rows: DataFrame, partition_by: list[str] | None = None) -> None:
         """Write rows as the Parquet folder ``name``, which readers see whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{draft}", partitionBy=partition_by)
+        self._reveal(draft, name)
+
+    def supersede(self, name: str, rows: DataFrame) -> None:
+        """Publish rows, even none, in place of the entry ``name``, from which they may be computed.
+
+        An entry that an earlier run wrote is not removed, but put aside under a name that Spark's readers skip.
+        """
+        draft = f"_draft-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{draft}")
+        self.withdraw(name)
+        if self.has(name):
+            aside = f"_superseded-{name.replace('=', '-')}-{uuid.uuid4().hex}"
+            self._files.rename(self._entry(name), self._entry(aside))
         self._reveal(draft, name)
 
+    def size_of(self, name: str) -> int:
+        """The bytes in an entry."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def publish_text(self, name: str, text: str) -> None:
         """Write a small text file, which readers see whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"

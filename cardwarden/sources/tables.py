@@ -1,6 +1,8 @@
 """Parquet tables that jobs write batch by batch. Writing a batch again changes nothing."""
 
+import math
 from collections.abc import Callable
+from datetime import date
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwarden.schemas import Schema, casts, ddl
 from cardwarden.sources.folders import Folder
 
+BUCKET_BYTES = 4 << 20
+# A state table is written anew once its changes are this share of its size.
+REWRITE_SHARE = 0.25
+
 
 class Sink(Protocol):
     """Anything that takes rows in batches: a folder, a topic or a database table."""
@@ -37,6 +43,17 @@ def replace_partitions(rows: DataFrame, path: str, column: str, rows_per_file: i
     writer.partitionBy(column).parquet(path, mode="overwrite")
 
 
+def near_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a stored table within the range of an integer key of some rows. The scan skips the rest."""
+    least, greatest = rows.selectExpr(f"min({key})", f"max({key})").first()
+    return table.where(table[key].between(least, greatest))
+
+
+def not_yet_in(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """One row for each value of an integer key that a stored table lacks."""
+    return rows.dropDuplicates([key]).join(near_keys(table, rows, key).select(key), key, "left_anti")
+
+
 class FolderTable:
     """An append-only table with one subfolder per batch, which any Parquet reader takes for a partition."""
 
@@ -51,6 +68,11 @@ class FolderTable:
         if not self.folder.has(name):
             self.folder.publish(name, rows.selectExpr(*casts(self.schema)))
 
+    def batch(self, batch_key: str) -> DataFrame | None:
+        """The rows of one batch, or None if it has not been added."""
+        own = FolderTable(self.spark, f"{self.folder.path}/batch={batch_key}", self.schema)
+        return own.read() if own.exists() else None
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self.folder.exists()
@@ -62,27 +84,58 @@ class FolderTable:
         return self.spark.read.schema(ddl(self.schema)).parquet(self.folder.path, recursiveFileLookup=True)
 
 
+class DailyTable:
+    """A table partitioned by ``day``, whose days are written, and written again, one at a time."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
+        self.spark = spark
+        self.schema = schema
+        self.folder = Folder(spark, path)
+
+    def replace(self, day: date, rows: DataFrame) -> None:
+        """Make the table's columns of ``rows`` all that the day holds, also if there are no rows."""
+        self.folder.supersede(f"day={day.isoformat()}", rows.selectExpr(*casts(self.schema)))
+
+    def days(self) -> list[date]:
+        """The days that have been written, oldest first."""
+        return [date.fromisoformat(name.removeprefix("day=")) for name in self.folder.names()]
+
+    def read(self, day: date | None = None) -> DataFrame:
+        """The rows of one day, or all rows with their ``day``."""
+        schema, name = (self.schema, f"day={day.isoformat()}") if day else ({**self.schema, "day": "date"}, "")
+        if not self.folder.has(name):
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(ddl(schema)).parquet(f"{self.folder.path}/{name}")
+
+
 class _Version(NamedTuple):
+    """A ``whole`` table, one batch's ``changes``, or all changes since the last whole table ``folded`` together."""
+
     number: int
     kind: str
+    n_buckets: int
     batch_key: str
 
     @classmethod
     def parse(cls, name: str) -> "_Version":
-        number, kind, batch_key = name.split("-", 2)
-        return cls(int(number), kind, batch_key)
+        number, layout, batch_key = name.split("-", 2)
+        kind, _, n_buckets = layout.partition("_")
+        return cls(int(number), kind, int(n_buckets or 1), batch_key)
 
     @property
     def name(self) -> str:
-        return f"{self.number:012d}-{self.kind}-{self.batch_key}"
+        layout = self.kind if self.n_buckets == 1 else f"{self.kind}_{self.n_buckets}"
+        return f"{self.number:012d}-{layout}-{self.batch_key}"
 
 
 class StateTable:
     """A table that one job keeps current, and that a retried batch can read as it was before that batch.
 
     ``merge`` combines any rows of one key into one row, in any order and grouping. An upsert therefore only writes
-    its changes, and readers merge them in. Every ``compact_every`` batches the whole table is written anew, and
-    versions that this object wrote and no retry can need any more are removed.
+    its changes, and readers merge them in. Every ``compact_every`` batches the changes are folded together, and the
+    whole table is written anew only once they are a fair share of it. A large table is stored in hash buckets of its
+    first column, so that a batch reads just the buckets of its keys. Versions that this object wrote and no retry can
+    need any more are removed.
     """
 
     def __init__(
@@ -92,33 +145,37 @@ class StateTable:
         schema: Schema,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         compact_every: int = 16,
+        bucket_bytes: int = BUCKET_BYTES,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, path)
         self._merge = merge
         self._compact_every = compact_every
+        self._bucket_bytes = bucket_bytes
 
     def read(self, before: str | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch. ``keys`` limits it to the keys in that frame."""
         versions = self._versions()
         batch_keys = [version.batch_key for version in versions]
-        live = _since_last_whole(versions[: batch_keys.index(before)] if before in batch_keys else versions)
-        rows = self._scan(live)
+        live = _live(versions[: batch_keys.index(before)] if before in batch_keys else versions)
+        rows = self._scan(live, keys)
         if keys is not None:
             rows = rows.join(keys.distinct(), keys.columns, "left_semi")
         return self._merged(rows) if len(live) > 1 else rows
 
     def upsert(self, changes: DataFrame, batch_key: str) -> None:
         """Merge in a batch of changes that has one row per key, unless the batch is already there."""
-        live = _since_last_whole(self._versions())
-        changes = changes.selectExpr(*casts(self.schema))
-        if not live:
-            self._commit(changes, "whole", batch_key)
-        elif len(live) < self._compact_every:
-            self._commit(changes, "changes", batch_key)
+        live, changes = _live(self._versions()), changes.selectExpr(*casts(self.schema))
+        if not live or len(live) < self._compact_every:
+            self._commit(changes, "changes" if live else "whole", batch_key)
+            return
+        whole_bytes, *changed = (self.folder.size_of(version.name) for version in live)
+        n_buckets = math.ceil((whole_bytes + sum(changed)) / self._bucket_bytes)
+        if 1 < n_buckets < 2 * live[0].n_buckets and sum(changed) < REWRITE_SHARE * whole_bytes:
+            self._commit(self._merged(self._scan(live[1:]).unionByName(changes)), "folded", batch_key)
         else:
-            self._commit(self._merged(self._scan(live).unionByName(changes)), "whole", batch_key)
+            self._commit(self._merged(self._scan(live).unionByName(changes)), "whole", batch_key, n_buckets)
 
     def replace(self, rows: DataFrame, batch_key: str) -> None:
         """Make ``rows`` the whole content, unless the batch is already there."""
@@ -128,27 +185,43 @@ class StateTable:
         """Whether any batch has been written."""
         return bool(self._versions())
 
-    def _commit(self, rows: DataFrame, kind: str, batch_key: str) -> None:
+    def _commit(self, rows: DataFrame, kind: str, batch_key: str, n_buckets: int = 1) -> None:
         versions = self._versions()
         if any(version.batch_key == batch_key for version in versions):
             return
-        self.folder.publish(_Version(versions[-1].number + 1 if versions else 0, kind, batch_key).name, rows)
-        for outdated in versions[: len(versions) - len(_since_last_whole(versions))]:
+        name = _Version(versions[-1].number + 1 if versions else 0, kind, n_buckets, batch_key).name
+        if n_buckets > 1:
+            bucketed = rows.selectExpr("*", self._bucket_of(n_buckets)).repartition("bucket")
+            self.folder.publish(name, bucketed, partition_by=["bucket"])
+        else:
+            self.folder.publish(name, rows)
+        for outdated in set(versions) - set(_live(versions)):
             self.folder.withdraw(outdated.name)
 
     def _versions(self) -> list[_Version]:
         return [_Version.parse(name) for name in self.folder.names()]
 
-    def _scan(self, versions: list[_Version]) -> DataFrame:
-        if not versions:
-            return empty_table(self.spark, self.schema)
+    def _scan(self, versions: list[_Version], keys: DataFrame | None = None) -> DataFrame:
         paths = [f"{self.folder.path}/{version.name}" for version in versions]
-        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+        if keys is not None and versions and versions[0].n_buckets > 1:
+            buckets = keys.selectExpr(self._bucket_of(versions[0].n_buckets)).distinct()
+            touched = {f"bucket={row.bucket}" for row in buckets.collect()}
+            paths[:1] = [f"{paths[0]}/{name}" for name in Folder(self.spark, paths[0]).names() if name in touched]
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*paths, recursiveFileLookup=True)
+
+    def _bucket_of(self, n_buckets: int) -> str:
+        key, kind = next(iter(self.schema.items()))
+        return f"pmod(xxhash64(CAST({key} AS {kind})), {n_buckets}) AS bucket"
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows).selectExpr(*casts(self.schema))
 
 
-def _since_last_whole(versions: list[_Version]) -> list[_Version]:
-    start = max((index for index, version in enumerate(versions) if version.kind == "whole"), default=0)
-    return versions[start:]
+def _live(versions: list[_Version]) -> list[_Version]:
+    """The versions that together are the table."""
+    live: list[_Version] = []
+    for version in versions:
+        live = [*{"whole": [], "folded": live[:1], "changes": live}[version.kind], version]
+    return live

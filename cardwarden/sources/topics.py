@@ -1,9 +1,11 @@
 """Feeds of messages, in a folder or on a Kafka broker. Either kind can be published to and subscribed to."""
 
+import re
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwarden.plans.sizes import spread
 from cardwarden.schemas import MESSAGE, Schema, ddl
@@ -13,6 +15,8 @@ from cardwarden.sources.tables import FolderTable
 START_POSITIONS = ("earliest", "latest")
 MAX_KAFKA_PARTITIONS = 1 << 16
 
+_ORIGIN = "struct(unix_micros(_metadata.file_modification_time) AS written, _metadata.file_path AS path) AS origin"
+
 
 class Feed(Protocol):
     """The input of a stream job.
@@ -20,20 +24,25 @@ class Feed(Protocol):
     Attributes:
         order: the columns that put its rows in arrival order.
         is_paced: whether a backlog is read in several batches.
+        group: the consumer group that reads it. Each group of a job has a position of its own.
     """
 
     order: tuple[str, ...]
     is_paced: bool
+    group: str | None
+
+    def subscribe(self, position: Folder) -> DataFrame:
+        """The feed as a stream. What a subscription must remember across restarts goes into ``position``."""
 
-    def subscribe(self, job_folder: Folder) -> DataFrame:
-        """The feed as a stream. What a subscription must remember across restarts goes into ``job_folder``."""
+    def unread_from(self, batch: DataFrame, clock: str) -> int | None:
+        """The least ``clock``, in microseconds, that the backlog after a batch can still bring; None without any."""
 
 
 class FolderTopic(FolderTable):
     """A feed of Parquet files, by default with the columns ``seq``, ``arrived_at`` and ``payload``.
 
-    ``start`` says where a job without a checkpoint begins: at the ``earliest`` message, or after the ``latest``.
-    ``files_per_batch`` paces a backlog; it suits folders whose files were written in arrival order.
+    ``start`` says where a consumer without a stored position begins: at the ``earliest`` message, or after the
+    ``latest``. ``files_per_batch`` paces a backlog, whose files may be in any order.
     """
 
     order = ("seq",)
@@ -45,23 +54,44 @@ class FolderTopic(FolderTable):
         schema: Schema = MESSAGE,
         start: str = "earliest",
         files_per_batch: int | None = None,
+        group: str | None = None,
     ) -> None:
         super().__init__(spark, path, schema)
-        self.start = _checked(start)
+        _check(start, group)
+        self.start = start
         self.files_per_batch = files_per_batch
+        self.group = group
         self.is_paced = files_per_batch is not None
+        self._least_in_file: dict[tuple[int, str], int] = {}
 
-    def subscribe(self, job_folder: Folder) -> DataFrame:
-        """The folder's present and future files as a stream."""
+    def subscribe(self, position: Folder) -> DataFrame:
+        """The folder's present and future files as a stream. The rows of a paced one name their ``origin``."""
         reader = self.spark.readStream.schema(ddl(self.schema)).option("recursiveFileLookup", True)
         if self.is_paced:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        rows = reader.parquet(self._watched_path())
-        last_skipped = self._last_skipped(job_folder) if self.start == "latest" else None
-        if last_skipped is not None:
-            rows = rows.where(f"seq > {last_skipped}")
+        rows = reader.parquet(self._watched_path()).selectExpr("*", _ORIGIN)
+        if self.start == "latest" and not (position.has("skipped_files") or position.has("checkpoint/metadata")):
+            position.publish("skipped_files", self.read().selectExpr("_metadata.file_path AS skipped").distinct())
+        if position.has("skipped_files"):
+            skipped = self.spark.read.parquet(f"{position.path}/skipped_files")
+            rows = rows.join(skipped, rows["origin.path"] == skipped["skipped"], "left_anti")
+        rows = rows if self.is_paced else rows.drop("origin")
         return spread(rows, like=self.read()) if "payload" in self.schema else rows
 
+    def unread_from(self, batch: DataFrame, clock: str) -> int | None:
+        """Spark reads files in the order in which they were written. Each later one is scanned once, for one column."""
+        if not self.is_paced:
+            return None
+        just_read = set(map(tuple, batch.where("origin IS NOT NULL").select("origin.*").distinct().collect()))
+        reached, _ = max(just_read, default=(0, ""))
+        scanned, _ = max(self._least_in_file, default=(0, ""))
+        later = self.read().selectExpr(_ORIGIN, clock).where(f"origin.written >= {max(reached, scanned)}")
+        for origin, least in later.groupBy("origin").agg(F.min(F.unix_micros(clock))).dropna().collect():
+            self._least_in_file[tuple(origin)] = least
+        for file in [file for file in self._least_in_file if file[0] < reached or file in just_read]:
+            del self._least_in_file[file]
+        return min(self._least_in_file.values(), default=None)
+
     def _watched_path(self) -> str:
         """A file stream takes a folder or a pattern, so a single file is given as a pattern that matches just it."""
         if self.folder.is_file():
@@ -71,11 +101,6 @@ class FolderTopic(FolderTable):
             self.folder.create()
         return self.folder.path
 
-    def _last_skipped(self, job_folder: Folder) -> int | None:
-        if not job_folder.has("start_position"):
-            job_folder.publish("start_position", self.read().selectExpr("max(seq) AS seq"))
-        return self.spark.read.parquet(f"{job_folder.path}/start_position").first().seq
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -90,12 +115,13 @@ class KafkaTopic:
     start: str = "latest"
     messages_per_batch: int | None = None
     options: dict[str, str] = field(default_factory=dict, repr=False)
+    group: str | None = None
 
     # Offsets order one partition only, so the broker's timestamp goes first.
     order = ("arrived_at", "seq")
 
     def __post_init__(self) -> None:
-        _checked(self.start)
+        _check(self.start, self.group)
 
     @property
     def is_paced(self) -> bool:
@@ -107,12 +133,20 @@ class KafkaTopic:
         """What the connector is told when a job subscribes."""
         pace = {"maxOffsetsPerTrigger": str(self.messages_per_batch)} if self.is_paced else {}
         address = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic}
-        return {**address, "startingOffsets": self.start, **pace, **self.options}
+        group = {"kafka.group.id": self.group} if self.group else {}
+        return {**address, "startingOffsets": self.start, **pace, **self.options, **group}
 
-    def subscribe(self, job_folder: Folder) -> DataFrame:
+    def subscribe(self, position: Folder) -> DataFrame:
         """The topic as a stream of messages. The connector keeps its offsets in Spark's own checkpoint."""
         return from_kafka_records(self.spark.readStream.format("kafka").options(**self.read_options).load())
 
+    def unread_from(self, batch: DataFrame, clock: str) -> int | None:
+        """A paced batch takes something from every partition with a backlog, so the one that lags most decides."""
+        if not self.is_paced:
+            return None
+        partitions = batch.groupBy(F.col("seq") % MAX_KAFKA_PARTITIONS)
+        return partitions.agg(F.max_by(F.unix_micros(clock), "seq").alias("reached")).agg(F.min("reached")).first()[0]
+
     def append(self, rows: DataFrame, batch_key: str) -> None:
         """Publish each row's ``payload``."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
@@ -133,7 +167,8 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("CAST(payload AS BINARY) AS value")
 
 
-def _checked(start: str) -> str:
+def _check(start: str, group: str | None) -> None:
     if start not in START_POSITIONS:
         raise ValueError(f"start must be one of {START_POSITIONS}, not {start!r}")
-    return start
+    if group is not None and not re.fullmatch(r"[A-Za-z0-9][\w.-]*", group):
+        raise ValueError(f"a group's name has letters, digits, dots, dashes and underscores, unlike {group!r}")

@@ -6,44 +6,42 @@ with the batch operators. Every write carries the batch's key and every read is
 batch that is retried after any failure gives the same verdicts and stores them once.
 """
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from cardwarden.config import BY_ARRIVAL, DEFAULT_THRESHOLDS, Thresholds, Windowing
-from cardwarden.functions.clock import MICROS
-from cardwarden.functions.columns import extend, named
+from cardwarden.functions.clock import MICROS, interval_end_micros
+from cardwarden.functions.columns import extend
+from cardwarden.jobs.corrections import CorrectableHistory
 from cardwarden.operators.feedback import score_with_feedback
-from cardwarden.operators.messages import encode_verdicts, read_card_messages
+from cardwarden.operators.messages import echo_verdicts, encode_verdicts, read_card_messages
 from cardwarden.operators.profiles import PROFILE_STATE, history_rows, merge_states, profile_states, profiles_of
 from cardwarden.operators.windows import CardWindows
-from cardwarden.plans.actions import fan_out, run_together
+from cardwarden.plans.actions import fan_out
+from cardwarden.plans.hot_keys import lookup_join
 from cardwarden.plans.scratch import BatchScratch
-from cardwarden.schemas import TRANSACTION
+from cardwarden.schemas import PROFILE, TRANSACTION, Schema
 from cardwarden.sources.tables import Sink, StateTable
 from cardwarden.sources.topics import Feed
-from cardwarden.streaming.job import HoldsRowsBack, MessageJob
+from cardwarden.streaming.frontier import BEGINNING, HoldsRowsBack
+from cardwarden.streaming.job import stop_between_batches
 
-_POLL_SECONDS = 0.1
+# A label with the whole profile that its window was judged against.
+AUDITED_VERDICT: Schema = {"seq": "bigint", "card_id": "bigint", "anomaly_name": "string", "n_normal": "bigint", **PROFILE}
 
-# A row's ``signal`` is a new "message", one still "waiting" for its window, a clock "tick", or the "end" of input.
-_IS_PAYMENT = "signal IN ('message', 'waiting')"
-_BATCH_FACTS = {
-    "has_ended": "bool_or(signal = 'end')",
-    "has_messages": "bool_or(signal = 'message')",
-    "clock": "max(unix_micros(arrived_at))",
-    "oldest": f"min(unix_micros(arrived_at)) FILTER (WHERE {_IS_PAYMENT})",
-    "newest": f"max(unix_micros(arrived_at)) FILTER (WHERE {_IS_PAYMENT})",
-}
+_POLL_SECONDS = 0.05
 
 
-class Detector(MessageJob, HoldsRowsBack):
+class Detector(HoldsRowsBack):
     """Score each card's messages window by window, against a profile that learns from the normal ones.
 
-    By default a window closes once a message arrives ``grace_seconds`` after its end, by the broker's clock, so a
-    rerun gives the same verdicts. With ``wall_clock``, messages are stamped when they are read and windows close by
-    the machine's clock, even while the feed is idle. No message is dropped: one whose window has closed is scored
-    with whatever else is that late.
+    A window closes when the feed's ``frontier`` passes its end, by the broker's clock, so neither a rerun nor another
+    cut into batches changes a verdict. With ``wall_clock``, messages are stamped when they are read and windows close
+    by the machine's clock, even while the feed is idle. With ``echo``, a verdict's event is the sender's whole JSON
+    object and not just its seven fields. ``audit`` gets a row of ``AUDITED_VERDICT`` for each verdict.
     """
 
     def __init__(
@@ -58,6 +56,8 @@ class Detector(MessageJob, HoldsRowsBack):
         window_seconds: int = BY_ARRIVAL.seconds,
         grace_seconds: int = 0,
         wall_clock: bool = False,
+        echo: bool = False,
+        audit: Sink | None = None,
     ) -> None:
         super().__init__(spark, source, quarantine, folder)
         self.verdicts = verdicts
@@ -66,81 +66,114 @@ class Detector(MessageJob, HoldsRowsBack):
         self.windowing = Windowing(window_seconds, order=source.order)
         self.grace_seconds = grace_seconds
         self.wall_clock = wall_clock
-        self._open_rows = StateTable(spark, f"{folder}/open_rows", TRANSACTION)
+        self.echo = echo
+        self.audit = audit
+        self.held_schema = TRANSACTION | ({"as_sent": "string"} if echo else {})
         self._states = StateTable(spark, f"{folder}/profiles", PROFILE_STATE, merge_states)
-        self._is_idle = False
+        self._last_tick = self._last_arrival = BEGINNING
 
     def learn_from(self, history: DataFrame) -> None:
         """Start the profiles from an existing history. Does nothing once the job has profiles of its own."""
         if not self._states.is_started():
             self._states.upsert(profile_states(history), "opening")
 
+    def correct_history(self, added: DataFrame, reflagged: DataFrame, name: str) -> None:
+        """Apply a ``CorrectableHistory.correct`` between two runs, and rebuild the profiles of the cards it touches.
+
+        They are rebuilt from the table, which must therefore also hold what the detector first learned from. Open
+        windows stay open, and are judged against the new profiles. A name that comes again changes nothing.
+        """
+        if not isinstance(self.history, CorrectableHistory):
+            raise TypeError("the detector's history must be a CorrectableHistory")
+        if not self.is_between_batches():
+            raise RuntimeError("a batch is running or has failed; let the detector catch up first")
+        cards = self.history.correct(added, reflagged, name)
+        rebuilt = profile_states(lookup_join(self.history.read(), cards, ["card_id"], spread_by="transaction_time"))
+        others = self._states.read().join(cards, "card_id", "left_anti")
+        self._states.replace(others.unionByName(rebuilt), f"correction.{name}")
+
     def profiles(self) -> DataFrame:
         """The profiles that the next windows will be judged against."""
         return profiles_of(self._states.read())
 
-    def open_rows(self) -> DataFrame:
-        """The transactions that wait for their window to close."""
-        return self._open_rows.read()
+    def run_until_idle(self, deliveries: Iterable[Callable[[], None]] = (), interval: str = "1 second") -> None:
+        """Run live on the wall clock until the feed is idle and its last window has closed by itself.
 
-    def run_until_idle(self, interval: str = "1 second") -> None:
-        """Run live on the wall clock, and stop after the first batch that leaves no window open."""
+        Each of the ``deliveries`` publishes to the feed, and is called when the window of the one before has ended.
+        """
         if not self.wall_clock:
             raise ValueError("only the wall clock closes windows while the feed is idle; use finish")
-        self._is_idle = False
-        query = self.start(interval)
+        query, length = self.start(interval), self.windowing.seconds * MICROS
         try:
-            while not (self._is_idle or query.awaitTermination(_POLL_SECONDS)):
-                pass
+            for deliver in deliveries:
+                _wait(query, lambda: _now() // length > self._last_arrival // length)
+                deliver()
+                self._await_backlog(query)
+            self._await_backlog(query)
+            _wait(query, lambda: self._last_tick // length > self._last_arrival // length)
         finally:
-            query.stop()
+            stop_between_batches(query)
+        if failure := query.exception():
+            raise failure
+
+    @property
+    def closes_at(self) -> str:
+        """The end of a payment's window."""
+        return interval_end_micros("arrived_at", self.windowing.seconds)
 
-    def read(self, messages: DataFrame) -> DataFrame:
-        """Decode card messages. ``signal`` tells them from the rows that only move the clock."""
-        return extend(read_card_messages(messages), signal="'message'")
+    def check(self, messages: DataFrame) -> DataFrame:
+        """Decode card messages, keeping them ``as_sent`` if they are echoed."""
+        rows = read_card_messages(messages)
+        return extend(rows, as_sent="payload") if self.echo else rows
 
     def stream(self) -> DataFrame:
         """The messages, the end of input and, on the wall clock, a tick every second."""
-        rows = super().stream().unionByName(self.end_of_input().selectExpr("'end' AS signal"), allowMissingColumns=True)
         if not self.wall_clock:
-            return rows
+            return super().stream()
         ticks = self.spark.readStream.load(format="rate", rowsPerSecond=1, numPartitions=1)
-        rows = rows.unionByName(ticks.selectExpr("'tick' AS signal"), allowMissingColumns=True)
+        rows = super().stream().unionByName(ticks.selectExpr("'tick' AS signal"), allowMissingColumns=True)
         return extend(rows, arrived_at="current_timestamp()")
 
     def writes(self, rows: DataFrame, batch_key: str) -> list[Callable[[], None]]:
-        """Score the windows that this batch closes, and carry the other rows over."""
-        return [lambda: self._advance(rows, batch_key)]
-
-    def _advance(self, arrivals: DataFrame, batch_key: str) -> None:
-        waiting = extend(self._open_rows.read(before=batch_key), signal="'waiting'")
-        rows = arrivals.select(waiting.columns).union(waiting)
-        seen = rows.agg(*named(**_BATCH_FACTS)).first()
-        if seen.oldest is None:
-            self._is_idle = True
-            return
-
-        closed_until = seen.newest + 1 if seen.has_ended else self._last_closed_end(seen.clock)
-        payments, is_due = rows.where(_IS_PAYMENT).drop("signal"), f"unix_micros(arrived_at) < {closed_until}"
-        steps = []
-        if seen.oldest < closed_until:
-            steps.append(lambda: self._score(payments.where(is_due), batch_key))
-        if steps or seen.has_messages:
-            steps.append(lambda: self._open_rows.replace(payments.where(f"NOT {is_due}"), batch_key))
-        run_together(self.spark, *steps)
-        self._is_idle = seen.newest < closed_until
-
-    def _last_closed_end(self, clock_micros: int) -> int:
-        length = self.windowing.seconds * MICROS
-        return (clock_micros - self.grace_seconds * MICROS) // length * length
+        """Score the windows that this batch closes."""
+        return [lambda: self._score(rows, batch_key)]
+
+    def _frontier(self, batch: DataFrame, waiting: DataFrame, seen: Row) -> int:
+        if not self.wall_clock or seen.clock is None:
+            return super()._frontier(batch, waiting, seen)
+        if seen.oldest is not None:
+            self._last_arrival = seen.clock
+        self._last_tick = seen.clock
+        return seen.clock
+
+    def _await_backlog(self, query: StreamingQuery) -> None:
+        """A batch lists its files before it reads the clock, so only the second one from now is sure to see them all."""
+        for _ in range(2):
+            since = _now()
+            _wait(query, lambda: self._last_tick > max(since, self._last_arrival))
 
     def _score(self, transactions: DataFrame, batch_key: str) -> None:
         states = self._states.read(before=batch_key, keys=transactions.select("card_id"))
+        encode = echo_verdicts if self.echo else encode_verdicts
+        writes = [
+            lambda verdicts: self.history.append(history_rows(verdicts), batch_key),
+            lambda verdicts: self.verdicts.append(encode(verdicts), batch_key),
+            lambda verdicts: self._states.upsert(profile_states(history_rows(verdicts)), batch_key),
+        ]
+        if self.audit:
+            shown = "seq", "card_id", "anomaly_name", "profile.*"
+            writes.append(lambda verdicts: self.audit.append(verdicts.select(*shown), batch_key))
         with BatchScratch() as scratch:
             windows = CardWindows(transactions, self.windowing, scratch.materialize)
-            fan_out(
-                score_with_feedback(windows, states, self.thresholds),
-                lambda verdicts: self.history.append(history_rows(verdicts), batch_key),
-                lambda verdicts: self.verdicts.append(encode_verdicts(verdicts), batch_key),
-                lambda verdicts: self._states.upsert(profile_states(history_rows(verdicts)), batch_key),
-            )
+            keep = tuple(self.held_schema)
+            fan_out(score_with_feedback(windows, states, self.thresholds, keep, bool(self.audit)), *writes)
+
+
+def _now() -> int:
+    return time.time_ns() // 1000
+
+
+def _wait(query: StreamingQuery, is_reached: Callable[[], bool]) -> None:
+    """Wait for a condition, or for the query to end. Its failure is raised."""
+    while not (is_reached() or query.awaitTermination(_POLL_SECONDS)):
+        pass

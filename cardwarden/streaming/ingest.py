@@ -1,15 +1,33 @@
-"""Continuous copies of a JSON feed into a typed table."""
+"""Continuous copies of a feed into a table, as it is or typed."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.config import WATERMARK_SECONDS
+from cardwarden.functions.columns import extend
 from cardwarden.operators.messages import read_counter_messages, read_ingested_transactions, read_storable_verdicts
 from cardwarden.operators.profiles import history_rows
 from cardwarden.sources.tables import Sink
 from cardwarden.sources.topics import Feed
-from cardwarden.streaming.job import MessageJob
+from cardwarden.streaming.job import MessageJob, StreamJob
+
+
+class Relay(StreamJob):
+    """Append every message to ``target`` without decoding it, with a column for each of the SQL ``tags``."""
+
+    def __init__(self, spark: SparkSession, source: Feed, target: Sink, folder: str, **tags: str) -> None:
+        super().__init__(spark, source, folder)
+        self.target = target
+        self.tags = tags
+
+    def stream(self) -> DataFrame:
+        """The messages beyond the stored position of the source's group."""
+        return extend(self.source.subscribe(self.position), **self.tags)
+
+    def process(self, batch: DataFrame, batch_key: str) -> None:
+        """Append the batch."""
+        self.target.append(batch, batch_key)
 
 
 class CopyJob(MessageJob):
@@ -46,7 +64,7 @@ class TransactionIngest(DeclaredCopyJob):
     view_name = "card_events"
     event_time = "transaction_time"
 
-    def read(self, messages: DataFrame) -> DataFrame:
+    def check(self, messages: DataFrame) -> DataFrame:
         """Decode card messages into the table's types."""
         return read_ingested_transactions(messages)
 
@@ -57,7 +75,7 @@ class CounterIngest(DeclaredCopyJob):
     view_name = "counter_events"
     event_time = "event_timestamp"
 
-    def read(self, messages: DataFrame) -> DataFrame:
+    def check(self, messages: DataFrame) -> DataFrame:
         """Decode counter messages into the table's types."""
         return read_counter_messages(messages)
 
@@ -65,7 +83,7 @@ class CounterIngest(DeclaredCopyJob):
 class HistoryIngest(CopyJob):
     """Copy published verdicts, alerts and normal ones alike, into a table of ``schemas.HISTORY``."""
 
-    def read(self, messages: DataFrame) -> DataFrame:
+    def check(self, messages: DataFrame) -> DataFrame:
         """Decode the verdicts that the history can store."""
         return read_storable_verdicts(messages)
 

@@ -1,13 +1,13 @@
-"""What all stream jobs share: their folder, how they are started, and how they learn that the input has ended."""
+"""What all stream jobs share: their folder, how they are started and stopped, and how they handle a batch."""
 
+import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from cardwarden.functions.columns import extend
 from cardwarden.operators.validation import accepted, fail_on_faults, refused
@@ -18,25 +18,29 @@ from cardwarden.sources.topics import Feed
 
 LIVE_INTERVAL = "10 seconds"
 
-
-class LateRowsDropped(RuntimeError):
-    """Rows came in further out of arrival order than the job was told to expect, and Spark left them out."""
+_POLL_SECONDS = 0.01
 
 
 class StreamJob(ABC):
-    """A stream query over ``source`` whose checkpoint and state live in ``folder``. It resumes where it stopped."""
+    """A stream query over ``source`` whose checkpoint and state live in ``folder``. It resumes where it stopped.
 
-    # Spark settings that apply to this query alone.
-    settings: dict[str, str] = {}
+    Each batch is handled by batch operators and written under a key that a retry repeats. State is kept in tables, so
+    none of it is on an executor's heap and no key's state has to fit in one task.
+    """
 
     def __init__(self, spark: SparkSession, source: Feed, folder: str) -> None:
         self.spark = spark
         self.source = source
         self.folder = Folder(spark, folder)
+        self.position = self.folder.subfolder(f"groups/{source.group}") if source.group else self.folder
 
     @abstractmethod
-    def writer(self) -> DataStreamWriter:
-        """The query, complete but for its checkpoint and trigger."""
+    def stream(self) -> DataFrame:
+        """The rows that are cut into batches."""
+
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_key: str) -> None:
+        """Handle one batch. Doing so again under the same key changes no table."""
 
     def start(self, interval: str = LIVE_INTERVAL) -> StreamingQuery:
         """Run live, with one batch and one checkpoint per interval, until the returned query is stopped."""
@@ -44,70 +48,34 @@ class StreamJob(ABC):
 
     def catch_up(self) -> None:
         """Process what has arrived so far, then stop. Open windows stay open for the next run."""
-        query = self._launch(availableNow=True)
-        query.awaitTermination()
-        steps = [step for progress in query.recentProgress for step in progress.stateOperators]
-        if dropped := sum(step.numRowsDroppedByWatermark for step in steps):
-            raise LateRowsDropped(f"at least {dropped} rows were behind the watermark; allow for more disorder")
+        self._launch(availableNow=True).awaitTermination()
 
     def finish(self) -> None:
         """Process what has arrived, knowing that nothing more will come."""
         self.catch_up()
 
-    def _launch(self, **trigger: str | bool) -> StreamingQuery:
-        with _overridden(self.spark, self.settings):
-            return self.writer().trigger(**trigger).start(checkpointLocation=f"{self.folder.path}/checkpoint")
-
-
-class HoldsRowsBack(StreamJob):
-    """A job that keeps rows until later ones show that their window is over."""
-
-    def finish(self) -> None:
-        """Process what has arrived, and then close all windows, since nothing more will come."""
-        if self.source.is_paced:
-            self.catch_up()
-        self._end_notes.publish_text(uuid.uuid4().hex, "end of input")
-        self.catch_up()
-
-    def end_of_input(self) -> DataFrame:
-        """A stream with one row for each call of ``finish``. Being input, it is seen again by a retried batch."""
-        return self.spark.readStream.text(self._end_notes.path)
-
-    @cached_property
-    def _end_notes(self) -> Folder:
-        notes = self.folder.subfolder("end_of_input")
-        notes.create()
-        return notes
-
-
-class BatchwiseJob(StreamJob):
-    """A job that handles each batch with batch operators, and writes it under a key that a retry repeats."""
-
-    @abstractmethod
-    def stream(self) -> DataFrame:
-        """The rows that are cut into batches."""
-
-    @abstractmethod
-    def process(self, batch: DataFrame, batch_key: str) -> None:
-        """Handle one batch. Doing so again under the same key changes no table."""
-
-    def writer(self) -> DataStreamWriter:
-        """The query that hands each batch to ``process``."""
-        return self.stream().writeStream.foreachBatch(lambda batch, number: self.process(batch, self.batch_key(number)))
+    def is_between_batches(self) -> bool:
+        """Whether every batch that was begun has been completed."""
+        begun, completed = (self.position.subfolder(f"checkpoint/{log}").names() for log in ("offsets", "commits"))
+        return not begun or max(filter(str.isdigit, begun), key=int) in completed
 
     def batch_key(self, number: int) -> str:
         """Batch numbers start at 0 in every checkpoint, so the key also names the checkpoint."""
         return f"{self._checkpoint_name}.{number:010d}"
 
+    def _launch(self, **trigger: str | bool) -> StreamingQuery:
+        writer = self.stream().writeStream.foreachBatch(lambda rows, number: self.process(rows, self.batch_key(number)))
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.position.path}/checkpoint")
+
     @cached_property
     def _checkpoint_name(self) -> str:
-        names = self.folder.subfolder("checkpoint/name")
+        names = self.position.subfolder("checkpoint/name")
         if not names.names():
             names.publish_text(uuid.uuid4().hex[:12], type(self).__name__)
         return names.names()[0]
 
 
-class MessageJob(BatchwiseJob):
+class MessageJob(StreamJob):
     """A job that decodes JSON messages once per batch, sets aside the refused ones and fans out the rest.
 
     Without a ``quarantine``, a refused message fails the job.
@@ -118,7 +86,7 @@ class MessageJob(BatchwiseJob):
         self.quarantine = quarantine
 
     @abstractmethod
-    def read(self, messages: DataFrame) -> DataFrame:
+    def check(self, messages: DataFrame) -> DataFrame:
         """Decode messages, as the ``read_*`` functions of ``operators.messages`` do."""
 
     @abstractmethod
@@ -127,11 +95,11 @@ class MessageJob(BatchwiseJob):
 
     def stream(self) -> DataFrame:
         """The decoded messages. Only the refused ones keep their payload."""
-        return self.decode(self.source.subscribe(self.folder))
+        return self.decode(self.source.subscribe(self.position))
 
     def decode(self, messages: DataFrame) -> DataFrame:
         """Messages in the form that ``process`` takes."""
-        return extend(self.read(messages), payload="IF(reason IS NULL, NULL, payload)")
+        return extend(self.check(messages), payload="IF(reason IS NULL, NULL, payload)")
 
     def process(self, batch: DataFrame, batch_key: str) -> None:
         """Write one batch to the quarantine and to all outputs, side by side."""
@@ -141,17 +109,15 @@ class MessageJob(BatchwiseJob):
                 if self.quarantine is None:
                     fail_on_faults(batch)
                 set_aside.append(lambda: self.quarantine.append(refused(batch), batch_key))
-            run_together(self.spark, *set_aside, *self.writes(accepted(batch), batch_key))
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back at once."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+            run_together(self.spark, *set_aside, *self._steps(batch, batch_key))
+
+    def _steps(self, batch: DataFrame, batch_key: str) -> list[Callable[[], None]]:
+        return self.writes(accepted(batch), batch_key)
+
+
+def stop_between_batches(query: StreamingQuery) -> None:
+    """Stop a live query as soon as its running batch is complete, so that no write is interrupted."""
+    running_after = query.lastProgress and query.lastProgress.batchId
+    while query.status["isTriggerActive"] and running_after == (query.lastProgress and query.lastProgress.batchId):
+        time.sleep(_POLL_SECONDS)
+    query.stop()

@@ -28,7 +28,7 @@ class VerdictJob(MessageJob):
 
     needs_evidence = False
 
-    def read(self, messages: DataFrame) -> DataFrame:
+    def check(self, messages: DataFrame) -> DataFrame:
         """Decode verdicts."""
         return read_verdict_messages(messages, self.needs_evidence)
 
@@ -50,10 +50,10 @@ class Monitor(VerdictJob):
         self.alert_log = FolderTable(spark, f"{folder}/alert_log", VERDICT)
         self._totals = StateTable(spark, f"{folder}/totals", LABEL_TOTAL, _merge_totals, compact_every=1)
 
-    def read(self, messages: DataFrame) -> DataFrame:
+    def check(self, messages: DataFrame) -> DataFrame:
         """Decode verdicts and place each in its series."""
         known = broadcast_if_short(self.labels.selectExpr("anomaly_name AS series", "true AS is_known"))
-        verdicts = extend(super().read(messages), series=SERIES).join(known, "series", "left")
+        verdicts = extend(super().check(messages), series=SERIES).join(known, "series", "left")
         return also_refuse(verdicts, "is_known IS NULL", "anomaly_name", "unknown_label")
 
     def writes(self, rows: DataFrame, batch_key: str) -> list[Callable[[], None]]:

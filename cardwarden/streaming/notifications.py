@@ -10,9 +10,10 @@ from cardwarden.operators.messages import read_card_messages
 from cardwarden.operators.scoring import instant_alerts
 from cardwarden.operators.throttle import CHANNEL, PAUSE, due_notifications, merge_pauses, pause_changes
 from cardwarden.plans.actions import fan_out
-from cardwarden.schemas import TRANSACTION
+from cardwarden.schemas import ARRIVAL, TRANSACTION
 from cardwarden.sources.tables import Sink, StateTable
 from cardwarden.sources.topics import Feed
+from cardwarden.streaming.frontier import HoldsRowsBack
 from cardwarden.streaming.job import MessageJob
 from cardwarden.streaming.monitor import VerdictJob
 
@@ -40,7 +41,7 @@ class InstantAlerts(MessageJob):
         self.alerts = alerts
         self.thresholds = thresholds
 
-    def read(self, messages: DataFrame) -> DataFrame:
+    def check(self, messages: DataFrame) -> DataFrame:
         """Decode card messages."""
         return read_card_messages(messages)
 
@@ -49,8 +50,14 @@ class InstantAlerts(MessageJob):
         return [lambda: self.alerts.append(instant_alerts(rows, self.profiles, self.thresholds), batch_key)]
 
 
-class AlertThrottle(VerdictJob):
-    """Pass on at most one alert per pause for each card and label, telling how many were suppressed before it."""
+class AlertThrottle(VerdictJob, HoldsRowsBack):
+    """Pass on at most one alert per pause for each card and label, telling how many were suppressed before it.
+
+    An alert is decided once the feed's frontier has passed it, so that an earlier one in a later batch still counts.
+    """
+
+    held_schema = ARRIVAL | CHANNEL
+    closes_at = "(unix_micros(arrived_at) + 1)"
 
     def __init__(
         self,
@@ -60,17 +67,23 @@ class AlertThrottle(VerdictJob):
         quarantine: Sink | None,
         folder: str,
         pause_seconds: int = 60,
+        grace_seconds: int = 0,
     ) -> None:
         if pause_seconds <= 0:
             raise ValueError("pause_seconds must be positive")
         super().__init__(spark, source, quarantine, folder)
         self.notifications = notifications
         self.pause_seconds = pause_seconds
+        self.grace_seconds = grace_seconds
         self._pauses = StateTable(spark, f"{folder}/pauses", PAUSE, merge_pauses)
 
+    def hold(self, arrivals: DataFrame, waiting: DataFrame) -> DataFrame:
+        """Only alerts wait; the other verdicts just move the frontier."""
+        return super().hold(arrivals.where(RAISES_ALERT), waiting)
+
     def writes(self, rows: DataFrame, batch_key: str) -> list[Callable[[], None]]:
-        """Send the batch's notifications and note the pauses that they begin."""
-        return [lambda: self._notify(rows.where(RAISES_ALERT), batch_key)]
+        """Send the notifications among the released alerts, and note the pauses that they begin."""
+        return [lambda: self._notify(rows, batch_key)]
 
     def _notify(self, alerts: DataFrame, batch_key: str) -> None:
         pauses = self._pauses.read(before=batch_key, keys=alerts.select(*CHANNEL))

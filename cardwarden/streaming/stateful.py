@@ -1,50 +1,48 @@
-"""Jobs on Spark's own stateful operators, each appending to a Parquet table exactly once.
+"""Jobs that must remember earlier batches. Each appends to the folder table ``output`` exactly once.
 
-Their watermarks follow the broker's clock or the machine's, never a terminal's. ``disorder`` says how far the feed
-may be out of arrival order across batches.
+Refused messages and invalid transactions go to ``quarantine`` in the job's folder.
 """
 
-from abc import abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cardwarden.config import BY_ARRIVAL, DEFAULT_THRESHOLDS, Thresholds
-from cardwarden.functions.clock import HOUR, MICROS
+from cardwarden.functions.clock import MICROS, interval_end_micros, interval_start
 from cardwarden.functions.columns import extend, named
-from cardwarden.operators.messages import decode_transactions
+from cardwarden.operators.messages import read_card_messages
 from cardwarden.operators.rules import STATISTICS
-from cardwarden.operators.validation import valid_transactions
-from cardwarden.schemas import TRANSACTION
+from cardwarden.operators.validation import check_transactions
+from cardwarden.schemas import REFUSED_MESSAGE, REFUSED_TRANSACTION, TRANSACTION, Schema
+from cardwarden.sources.tables import FolderTable, not_yet_in
 from cardwarden.sources.topics import Feed
-from cardwarden.streaming.job import HoldsRowsBack, StreamJob
+from cardwarden.streaming.frontier import HoldsRowsBack
+from cardwarden.streaming.job import MessageJob
 
-DISORDER = "1 minute"
+_SESSION_TOTALS: Schema = {"n_rows": "bigint", "n_micro": "bigint", "max_amount": "double"}
 
 
-class AppendJob(StreamJob):
-    """A job whose result is appended to the folder ``output``."""
+class AppendJob(MessageJob):
+    """A job, on card messages unless it reads something else, whose result has the columns ``written``."""
 
-    def __init__(self, spark: SparkSession, source: Feed, output: str, folder: str) -> None:
-        super().__init__(spark, source, folder)
-        self.output = output
+    written: Schema
+    refused: Schema = REFUSED_MESSAGE
 
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The stream that is written."""
+    def __init__(self, spark: SparkSession, source: Feed, output: str, folder: str) -> None:
+        super().__init__(spark, source, FolderTable(spark, f"{folder}/quarantine", self.refused), folder)
+        self.output = FolderTable(spark, output, self.written)
 
-    def writer(self) -> DataStreamWriter:
-        """The query that appends ``result`` to the output."""
-        return self.result().writeStream.format("parquet").option("path", self.output)
+    def check(self, messages: DataFrame) -> DataFrame:
+        """Decode card messages."""
+        return read_card_messages(messages)
 
     def read(self) -> DataFrame:
         """What has been written so far."""
-        return self.spark.read.schema(self.result().schema).parquet(self.output)
+        return self.output.read()
 
 
 class WindowJob(AppendJob, HoldsRowsBack):
-    """A job that groups each card's rows by spans of arrival time. After ``finish`` it takes no further input."""
+    """A job that groups each card's rows by spans of ``seconds`` of arrival time."""
 
     def __init__(
         self,
@@ -53,106 +51,92 @@ class WindowJob(AppendJob, HoldsRowsBack):
         output: str,
         folder: str,
         seconds: int = BY_ARRIVAL.seconds,
-        disorder: str = DISORDER,
+        grace_seconds: int = 0,
         thresholds: Thresholds = DEFAULT_THRESHOLDS,
     ) -> None:
         super().__init__(spark, source, output, folder)
-        self.span = f"{seconds} seconds"
-        self.disorder = disorder
+        self.seconds = seconds
+        self.grace_seconds = grace_seconds
         self.thresholds = thresholds
 
-    def watermarked(self, rows: DataFrame) -> DataFrame:
-        """The end of input is a row from the far future. It closes every window but its own, so it is never written."""
-        end = self.end_of_input().selectExpr("TIMESTAMP '9999-01-01 00:00:00Z' AS arrived_at")
-        return rows.unionByName(end, allowMissingColumns=True).withWatermark("arrived_at", self.disorder)
-
 
 class WindowBuffer(WindowJob):
     """Hold card messages per card and tumbling window, and release each window whole and in order when it closes."""
 
-    def result(self) -> DataFrame:
-        """One row per closed window."""
-        rows = self.watermarked(decode_transactions(self.source.subscribe(self.folder)))
-        totals = {
-            "n_rows": "count(*)",
-            "first_seq": "min(seq)",
-            "last_seq": "max(seq)",
-            "amounts_window": f"sort_array(collect_list(struct({', '.join(self.source.order)}, amount))).amount",
-        }
-        windows = rows.groupBy("card_id", F.window("arrived_at", self.span)).agg(*named(**totals))
-        return windows.selectExpr("card_id", "window.start AS window_start", *totals)
+    held_schema = {name: TRANSACTION[name] for name in ("seq", "arrived_at", "card_id", "amount")}
+    written = {
+        "card_id": "bigint",
+        "window_start": "timestamp",
+        **dict.fromkeys(("n_rows", "first_seq", "last_seq"), "bigint"),
+        "amounts_window": "array<double>",
+    }
+
+    @property
+    def closes_at(self) -> str:
+        """The end of a message's window."""
+        return interval_end_micros("arrived_at", self.seconds)
+
+    def writes(self, rows: DataFrame, batch_key: str) -> list[Callable[[], None]]:
+        """Append one row per closed window."""
+        totals = named(
+            n_rows="count(*)",
+            first_seq="min(seq)",
+            last_seq="max(seq)",
+            amounts_window=f"sort_array(collect_list(struct({', '.join(self.source.order)}, amount))).amount",
+        )
+        windows = rows.groupBy("card_id", *named(window_start=interval_start("arrived_at", self.seconds))).agg(*totals)
+        return [lambda: self.output.append(windows, batch_key)]
 
 
 class CardSessions(WindowJob):
-    """Cut a feed of typed transactions into each card's spells of activity, which end after a longer pause."""
-
-    # Each task merges its rows into sessions before the shuffle, so a hot card sends sessions and not rows.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
-    def result(self) -> DataFrame:
-        """One row per closed session."""
-        rows = self.watermarked(valid_transactions(self.source.subscribe(self.folder)))
-        totals = {
-            "first_at": "min(arrived_at)",
-            "last_at": "max(arrived_at)",
-            "n_rows": "count(*)",
-            "n_micro": self.thresholds.fill(STATISTICS["n_micro"]),
-            "max_amount": "max(amount)",
-            "is_burst": self.thresholds.fill("count(*) >= {freq_rows}"),
-        }
-        sessions = rows.groupBy("card_id", F.session_window("arrived_at", self.span)).agg(*named(**totals))
-        return sessions.select("card_id", *totals)
+    """Cut a feed of typed transactions into each card's spells of activity, which end after a longer pause.
 
+    An open session is held as one row of totals, whose ``arrived_at`` is its last. New rows are first totalled by
+    slots as long as the pause, which no session's end can split, so a card's ordered work is bounded by the clock.
+    """
 
-class RedeliveryFilter(AppendJob):
-    """Store each card message once, however often the broker delivers it. Equal payments with two ``seq`` both stay.
+    refused = REFUSED_TRANSACTION
+    held_schema = {"card_id": "bigint", "first_at": "timestamp", "arrived_at": "timestamp", **_SESSION_TOTALS}
+    written = {"card_id": "bigint", "first_at": "timestamp", "last_at": "timestamp", **_SESSION_TOTALS, "is_burst": "boolean"}
 
-    A message is remembered for ``memory`` after it was read, by the machine's clock, so none can be too old to count.
-    """
+    @property
+    def closes_at(self) -> str:
+        """The first instant that no longer continues a session."""
+        return f"(unix_micros(arrived_at) + {self.seconds * MICROS + 1})"
 
-    def __init__(self, spark: SparkSession, source: Feed, output: str, folder: str, memory: str = "1 day") -> None:
-        super().__init__(spark, source, output, folder)
-        self.memory = memory
+    def check(self, messages: DataFrame) -> DataFrame:
+        """Validate typed transactions, which have no payload."""
+        return extend(check_transactions(messages), payload="string(NULL)")
+
+    def hold(self, arrivals: DataFrame, waiting: DataFrame) -> DataFrame:
+        """The open sessions and the new rows, merged wherever no longer pause separates them."""
+        slots = arrivals.groupBy("card_id", *named(slot=interval_start("arrived_at", self.seconds))).agg(
+            *named(first_at="min(arrived_at)", arrived_at="max(arrived_at)", n_rows="count(*)"),
+            *named(n_micro=self.thresholds.fill(STATISTICS["n_micro"]), max_amount="max(amount)"),
+        )
+        in_order = "PARTITION BY card_id ORDER BY first_at, arrived_at"
+        reach = f"max({self.closes_at}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        spans = extend(slots.drop("slot").unionByName(waiting), opens=f"unix_micros(first_at) >= {reach}")
+        sessions = extend(spans, session_no=f"count_if(opens) OVER ({in_order})").groupBy("card_id", "session_no")
+        return sessions.agg(
+            *named(first_at="min(first_at)", arrived_at="max(arrived_at)", n_rows="sum(n_rows)"),
+            *named(n_micro="sum(n_micro)", max_amount="max(max_amount)"),
+        ).drop("session_no")
 
-    def result(self) -> DataFrame:
-        """The first delivery of every message that can be scored."""
-        rows = extend(decode_transactions(self.source.subscribe(self.folder)), read_at="current_timestamp()")
-        return rows.withWatermark("read_at", self.memory).dropDuplicatesWithinWatermark(["seq"]).select(*TRANSACTION)
+    def writes(self, rows: DataFrame, batch_key: str) -> list[Callable[[], None]]:
+        """Append one row per closed session."""
+        sessions = extend(rows, last_at="arrived_at", is_burst=self.thresholds.fill("n_rows >= {freq_rows}"))
+        return [lambda: self.output.append(sessions, batch_key)]
 
 
-class ConfirmedFraud(AppendJob):
-    """Match a feed of typed transactions with the reviews that call them fraud within ``hours`` of their arrival.
+class RedeliveryFilter(AppendJob):
+    """Store each card message once, however often the broker delivers it. Equal payments with two ``seq`` both stay.
 
-    Either side may come first. Spark forgets a transaction once the reviews have moved past its deadline.
+    The output itself is the memory, so nothing is ever forgotten. A batch reads only its own range of ``seq`` there.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: Feed,
-        reviews: Feed,
-        output: str,
-        folder: str,
-        hours: int = 24,
-        disorder: str = DISORDER,
-    ) -> None:
-        super().__init__(spark, source, output, folder)
-        self.reviews = reviews
-        self.hours = hours
-        self.disorder = disorder
-
-    def result(self) -> DataFrame:
-        """One row per matching review."""
-        payments = valid_transactions(self.source.subscribe(self.folder)).selectExpr(
-            "seq AS payment_seq", "arrived_at", "card_id", "amount"
-        )
-        reviews = self.reviews.subscribe(self.folder.subfolder("reviews")).where("is_fraud")
-        # Spark adds whole days by the local calendar, so the state gets an hour more and the exact test follows.
-        in_time = f"reviewed_at >= arrived_at AND reviewed_at <= arrived_at + INTERVAL {self.hours + 1} HOURS"
-        matches = payments.withWatermark("arrived_at", self.disorder).join(
-            reviews.withWatermark("reviewed_at", self.disorder), F.expr(f"seq = payment_seq AND {in_time}")
-        )
-        delay = "(unix_micros(reviewed_at) - unix_micros(arrived_at))"
-        return matches.where(f"{delay} <= {self.hours * HOUR * MICROS}").selectExpr(
-            "review_id", "seq", "card_id", "amount", "fraud_kind", f"{delay} DIV {MICROS} AS delay_seconds"
-        )
+    written = TRANSACTION
+
+    def writes(self, rows: DataFrame, batch_key: str) -> list[Callable[[], None]]:
+        """Append the messages that are not stored yet."""
+        return [lambda: self.output.append(not_yet_in(self.read(), rows.select(*TRANSACTION), "seq"), batch_key)]

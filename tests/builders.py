@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cardwarden.schemas import EVENT, MESSAGE, TRANSACTION, Schema, ddl
+from cardwarden.schemas import EVENT, MESSAGE, REVIEW, TRANSACTION, Schema, ddl
 from tests.model import as_stored
 
 START = datetime(2025, 3, 8, tzinfo=UTC)
@@ -62,6 +62,21 @@ def frame(spark, rows: list[dict], schema: Schema = TRANSACTION):
     return spark.createDataFrame(arrow_table(rows, schema), ddl(schema))
 
 
+def reviews_of(spark, *opinions: tuple[int, float, bool | None]):
+    """Reviews from a ``seq``, the seconds after the start, and whether it is fraud."""
+    rows = [
+        {"review_id": number, "seq": seq, "reviewed_at": at(seconds), "is_fraud": is_fraud}
+        for number, (seq, seconds, is_fraud) in enumerate(opinions)
+    ]
+    return frame(spark, rows, REVIEW)
+
+
+def publish_shuffled(rows, topic, n_files: int = 3, key: str = "seq") -> None:
+    """Publish rows as files that each reach over the whole time."""
+    for number in range(n_files):
+        topic.append(rows.where(f"pmod(hash({key}), {n_files}) = {number}").coalesce(1), f"file-{number}")
+
+
 def payloads(spark, texts):
     rows = [{"seq": seq, "arrived_at": at(seq), "payload": text} for seq, text in enumerate(texts)]
     return frame(spark, rows, MESSAGE)

@@ -21,9 +21,12 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, folder: str, statement: str, may_be_empty: bool = False) -> None:
     actual, expected = result.toArrow(), run_sql(folder, statement)
     assert actual.column_names == expected.column_names
+    for got, wanted in zip(actual.schema, expected.schema):
+        assert _kind(got.type) == _kind(wanted.type), f"{got.name} is {got.type}, expected {wanted.type}"
+    assert len(expected) or may_be_empty, "the statement gives no rows, so nothing would be compared"
     assert_same_rows(plain_rows(actual), plain_rows(expected))
 
 
@@ -41,6 +44,15 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def _kind(column_type: pa.DataType) -> str:
+    """A type without what the two engines choose differently: DuckDB sums integers in 128 bits, for instance."""
+    if pa.types.is_list(column_type):
+        return f"list of {_kind(column_type.value_type)}"
+    if pa.types.is_integer(column_type) or pa.types.is_decimal(column_type):
+        return f"exact to {getattr(column_type, 'scale', 0)} places"
+    return "instant" if pa.types.is_timestamp(column_type) and column_type.tz else str(column_type)
+
+
 def _sort_key(row: tuple) -> tuple[list[str], list[float]]:
     """The last digits of doubles only break ties, so that rounding cannot reorder rows that differ otherwise."""
     rough = [f"{value + 0.0:.7e}" if isinstance(value, float) else str(value) for value in row]

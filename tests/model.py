@@ -121,13 +121,17 @@ def labels_of(window: list[dict], profile: Profile, limits: Thresholds) -> list[
     return [f"{min(names, key=PRIORITY.index)}_anomaly_flag" if names else "none" for names in flags]
 
 
+def window_of(row: dict) -> tuple:
+    arrival = row["arrived_at"]
+    return row["card_id"], arrival.replace(second=arrival.second // 10 * 10, microsecond=0)
+
+
 def replay(transactions: list[dict], history: list[dict], limits: Thresholds = DEFAULT_THRESHOLDS) -> Replay:
     known, windows = defaultdict(list), defaultdict(list)
     for row in history:
         known[row["card_id"]].append(row)
     for row in sorted(transactions, key=lambda row: row["seq"]):
-        arrival = row["arrived_at"]
-        windows[row["card_id"], arrival.replace(second=arrival.second // 10 * 10, microsecond=0)].append(row)
+        windows[window_of(row)].append(row)
 
     result = Replay({}, [], list(history))
     for (card, start), window in sorted(windows.items()):

@@ -71,6 +71,10 @@ def test_publish_detect_monitor_and_ingest(spark, data, capsys):
         (f"profiles {VERDICT_FEED}", "job/profiles", 1),
         (f"notify {VERDICT_FEED} --to {OUT}", "out", 1),
         (f"instant {CARD_FEED} --history {HISTORY} --to {OUT}", "out", 1),
+        (f"nightly --transactions {ARCHIVE} --reviews {REVIEWS} --folder {OUT} --day 2025-03-08", "out/history", 2),
+        (f"retire --history {HISTORY} --folder {OUT} --before 2025-03-08", "out/archive", 1),
+        (f"relay {CARD_FEED} --group ingest --to {OUT}", "out", 2),
+        (f"correct {CARD_FEED} --verdicts {OUT} --history {OUT}2 --add {HISTORY} --name a --audit {OUT}3", "out3", 2),
         (f"deduplicate {CARD_FEED} --output {OUT}", "out", 2),
         (f"windows {CARD_FEED} --output {OUT}", "out", 1),
         (f"sessions --source {ARCHIVE} {TO_THE_END} --output {OUT} --window-seconds 5", "out", 2),

@@ -1,16 +1,18 @@
 """The live detector: batches, restarts, failures and clocks."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cardwarden.operators.messages import decode_verdicts
-from cardwarden.queries import streams
-from cardwarden.schemas import HISTORY, MESSAGE, REFUSED_MESSAGE
+from cardwarden.operators.messages import decode_echoes, decode_verdicts
+from cardwarden.queries import inputs, streams
+from cardwarden.schemas import EVENT, HISTORY, MESSAGE, REFUSED_MESSAGE
 from cardwarden.sources.tables import FolderTable
 from cardwarden.sources.topics import FolderTopic
 from cardwarden.streaming.detector import Detector
 from tests import model
-from tests.builders import card_message, frame, payment, stored_rows
+from tests.builders import card_message, dicts, frame, payment, publish_shuffled, stored_rows
 from tests.compare import assert_same_rows
 
 
@@ -108,10 +110,78 @@ def test_without_a_quarantine_a_refused_message_fails_the_job(spark, tmp_path):
         rig.detector(quarantine=None).catch_up()
 
 
-def test_the_wall_clock_closes_the_last_window_while_the_feed_is_idle(spark, awkward_data):
-    result = streams.score_wall_clock(spark, awkward_data).collect()
-    (read_at,) = {row.arrived_at for row in result}
-    restamped = [{**row, "arrived_at": read_at} for row in model.decode(stored_rows(awkward_data, "card_messages"))]
-    expected = model.replay(restamped, stored_rows(awkward_data, "transaction_history")).labels
-    assert_same_rows([(row.seq, row.anomaly_name) for row in result], expected.items())
-    assert not spark.streams.active
+def test_a_shuffled_paced_backlog_gives_the_labels_of_the_model(spark, awkward_data, tmp_path):
+    rig = Rig(spark, tmp_path, files_per_batch=1)
+    publish_shuffled(inputs.table(spark, awkward_data, "card_messages"), rig.feed)
+    rig.detector().learn_from(inputs.history(spark, awkward_data))
+    rig.detector().finish()
+    labels = decode_verdicts(rig.verdicts.read()).select("seq", "anomaly_name")
+    assert_same_rows(labels.collect(), expected_run(awkward_data).labels.items())
+
+
+def test_a_message_from_the_future_closes_no_other_cards_window(spark, tmp_path):
+    rig = Rig(spark, tmp_path)
+    for rows in [payment(1, 1, amount=0.5), payment(2, 86_400, card_id=2)], [payment(3, 2, amount=0.5)]:
+        rig.send(*rows)
+        rig.detector().catch_up()
+    rig.send(payment(4, 9.9, amount=0.5), payment(5, 10, card_id=3))
+    rig.detector().catch_up()
+    assert rig.published() == [(1, "micro", 0), (3, "micro", 0), (4, "micro", 0)]
+
+
+def test_a_message_behind_the_grace_period_is_scored_and_listed_as_late(spark, tmp_path):
+    rig = Rig(spark, tmp_path)
+    for rows in [payment(1, 1), payment(2, 11), payment(3, 24)], [payment(4, 9), payment(5, 19)]:
+        rig.send(*rows)
+        rig.detector(grace_seconds=5).catch_up()
+    rig.detector(grace_seconds=5).finish()
+    assert [seq for seq, _, _ in rig.published()] == [1, 2, 3, 4, 5]
+    assert [row.seq for row in rig.detector().late_rows.read().collect()] == [4]
+
+
+def test_an_echoed_event_is_the_senders_whole_object(spark, tmp_path):
+    # Made-up extras, some of them named like parts of a verdict.
+    extras = [
+        "",
+        r', "memo": 5, "memo": "żó\"łć \ud83d\ude00 }", "Z": {"a": [null, 1e400, 12345678901234567890123]}',
+        r', "anomaly_name": "geo_anomaly_flag","event": {"amount": 9e9}, "\u00e9": NaN, "Amount": 1, "memo": {}',
+    ]
+    messages = [card_message(payment(seq, 10 * seq)) for seq in range(3)]
+    for message, extra in zip(messages, extras):
+        message["payload"] = f" {message['payload'][:-1]}{extra}}}\n"
+    rig = Rig(spark, tmp_path)
+    rig.feed.append(frame(spark, messages, MESSAGE), "all")
+    rig.detector(echo=True).catch_up()
+    rig.detector(echo=True).finish()
+    assert rig.published() == [(0, "none", 0), (1, "none", 100), (2, "none", 100)]
+    assert rig.history.read().columns == list(HISTORY)
+    assert sorted(decode_echoes(rig.verdicts.read(), "memo").collect()) == [
+        (0, "none", messages[0]["payload"], [], None),
+        (1, "none", messages[1]["payload"], ["Z", "memo"], 'żó"łć 😀 }'),
+        (2, "none", messages[2]["payload"], ["Amount", "anomaly_name", "event", "memo", "é"], None),
+    ]
+
+
+def test_echoing_realistic_messages_changes_no_label(spark, sample_data):
+    labels, expected = expected_run(sample_data).labels, []
+    for message in stored_rows(sample_data, "card_messages"):
+        if message["seq"] in labels:
+            sent = model.parse_object(message["payload"])
+            memo = sent["memo"] if isinstance(sent.get("memo"), str) else None
+            expected.append((message["seq"], labels[message["seq"]], message["payload"], sorted(sent.keys() - EVENT), memo))
+    assert any(memo for *_, memo in expected)
+    assert_same_rows(streams.echo_sender_keys(spark, sample_data).collect(), expected)
+
+
+def test_the_wall_clock_closes_each_interval_on_time_and_the_last_while_idle(spark, awkward_data, capfd):
+    result = streams.score_wall_clock(spark, awkward_data)
+    read_at = {row["seq"]: row["arrived_at"] for row in dicts(result)}
+    rows = [{**row, "arrived_at": read_at[row["seq"]]} for row in model.decode(stored_rows(awkward_data, "card_messages"))]
+    expected = model.replay(rows, stored_rows(awkward_data, "transaction_history")).labels
+    assert_same_rows(result.select("seq", "anomaly_name").collect(), expected.items())
+
+    ends = sorted({instant.timestamp() // 10 * 10 + 10 for instant in read_at.values()})
+    batches = {Path(path.removeprefix("file:")).parent for path in result.inputFiles()}
+    published = sorted(batch.stat().st_mtime for batch in batches)
+    assert len(ends) == len(published) == 3 and all(end <= instant < end + 10 for end, instant in zip(ends, published))
+    assert not spark.streams.active and "Exception in thread" not in capfd.readouterr().err

@@ -18,6 +18,12 @@ WITHOUT_ROWS = (
     "learned_fraud_kind",
     "learned_outlier_score",
     "learned_card_segments",
+    "learned_card_places",
+    "review_feedback",
+    "history_retention",
+    "point_in_time_features",
+    "block_backtest",
+    "stream_review_join",
 )
 WITH_ROWS_OF_ZEROS = {"rule_overlap": 45, "threshold_sweep": 35, "learned_thresholds": 3}
 

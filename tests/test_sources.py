@@ -6,13 +6,14 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from cardwarden.cli.addresses import Addresses
 from cardwarden.jobs.history import compact, repair
 from cardwarden.jobs.outcomes import OutcomeTable
 from cardwarden.operators.profiles import card_profiles
 from cardwarden.schemas import HISTORY, INGESTED_TRANSACTION, MESSAGE, REFUSED_MESSAGE, REVIEW
 from cardwarden.sources.database import DatabaseTable
 from cardwarden.sources.folders import Folder
-from cardwarden.sources.tables import FolderTable, StateTable
+from cardwarden.sources.tables import FolderTable, StateTable, not_yet_in
 from cardwarden.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from cardwarden.streaming.ingest import TransactionIngest
 from tests.builders import at, card_message, dicts, frame, past_payment, payloads, payment, verdict_message
@@ -21,8 +22,11 @@ from tests.compare import assert_same_rows
 COUNTS = {"key": "bigint", "n": "bigint"}
 
 
-def counts_table(spark, path) -> StateTable:
-    return StateTable(spark, str(path), COUNTS, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 2)
+def counts_table(spark, path, **options) -> StateTable:
+    def merge(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    return StateTable(spark, str(path), COUNTS, merge, 2, **options)
 
 
 @pytest.fixture
@@ -96,6 +100,26 @@ def test_a_state_table_merges_compacts_and_remembers_the_state_before_a_batch(sp
     assert len(table.folder.names()) == 2
 
 
+def test_a_small_batch_reads_only_its_bucket_of_a_large_state_table_and_does_not_rewrite_it(spark, tmp_path):
+    table, one = counts_table(spark, tmp_path, bucket_bytes=200_000), frame(spark, [{"key": 7, "n": 1}], COUNTS)
+    table.upsert(spark.range(200_000).selectExpr("id AS key", "1 AS n"), "opening")
+    for number in range(6):
+        table.upsert(one, f"batch-{number}")
+    own = table.read(keys=one.select("key"))
+    assert own.collect() == [(7, 7)] and table.read(before="batch-5", keys=one.select("key")).collect() == [(7, 6)]
+    whole, part = ([path for path in rows.inputFiles() if "whole" in path] for rows in (table.read(), own))
+    assert len(part) == 1 and len(whole) > 3 and all("batch-1" in path for path in whole)
+    assert table.read().count() == 200_000
+
+
+def test_a_ledger_is_read_only_in_the_range_of_a_batchs_ids(spark, tmp_path, capsys):
+    ledger = FolderTable(spark, str(tmp_path), {"id": "bigint"})
+    ledger.append(spark.range(100), "first")
+    unseen = not_yet_in(ledger.read(), spark.range(98, 101).union(spark.range(100, 101)), "id")
+    unseen.explain("formatted")
+    assert "GreaterThanOrEqual(id,98)" in capsys.readouterr().out and unseen.collect() == [(100,)]
+
+
 def test_nothing_is_removed_that_another_run_wrote(spark, tmp_path):
     for number in range(4):
         counts_table(spark, tmp_path).replace(frame(spark, [{"key": 0, "n": number}], COUNTS), f"batch-{number}")
@@ -134,3 +158,18 @@ def test_a_kafka_subscription_states_its_start_and_pace(spark):
     }
     with pytest.raises(ValueError, match="start must be"):
         KafkaTopic(spark, "broker.example:9092", "cards", "middle")
+
+
+def test_each_kafka_source_names_its_own_consumer_group(spark):
+    addresses = Addresses(spark, kafka={"kafka.group.id": "shared"})
+    topics = [addresses.topic("kafka://broker.example:9092/cards", group=group) for group in ("detector", None)]
+    assert [topic.read_options["kafka.group.id"] for topic in topics] == ["detector", "shared"]
+    with pytest.raises(ValueError, match="group"):
+        addresses.topic("kafka://broker.example:9092/cards", group="../detector")
+
+
+def test_the_kafka_partition_that_lags_most_holds_the_frontier_back(spark):
+    records = spark.sql("VALUES (0, 0L, 50), (0, 1L, 60), (1, 0L, 99), (1, 1L, 20) AS t(partition, offset, seconds)")
+    batch = from_kafka_records(records.selectExpr("*", "timestamp_seconds(seconds) AS timestamp", "X'' AS value"))
+    topic = KafkaTopic(spark, "broker.example:9092", "cards", messages_per_batch=4)
+    assert topic.unread_from(batch, "arrived_at") == 20_000_000

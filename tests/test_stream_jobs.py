@@ -9,13 +9,13 @@ from cardwarden.schemas import INGESTED_TRANSACTION, MESSAGE, REFUSED_MESSAGE, R
 from cardwarden.sources.dataset import TABLES
 from cardwarden.sources.tables import FolderTable
 from cardwarden.sources.topics import FolderTopic
-from cardwarden.streaming.ingest import TransactionIngest
-from cardwarden.streaming.job import LateRowsDropped
+from cardwarden.streaming.confirmation import ConfirmedFraud
+from cardwarden.streaming.ingest import Relay, TransactionIngest
 from cardwarden.streaming.monitor import LabelRates, Monitor, ProfileKeeper, VerdictSplitter
 from cardwarden.streaming.notifications import AlertThrottle
 from cardwarden.streaming.replay import instalments, run_in_instalments
-from cardwarden.streaming.stateful import CardSessions, ConfirmedFraud, RedeliveryFilter, WindowBuffer
-from tests.builders import START_MS, card_message, frame, payment, verdict_message
+from cardwarden.streaming.stateful import CardSessions, RedeliveryFilter, WindowBuffer
+from tests.builders import START_MS, card_message, frame, payment, publish_shuffled, reviews_of, verdict_message
 from tests.compare import assert_matches_sql
 
 
@@ -55,18 +55,21 @@ def test_label_rates_count_verdicts_however_late_they_come(spark, awkward_data,
     assert_matches_sql(job().rates.read(), awkward_data, statement("stream_label_rates"))
 
 
-@pytest.mark.parametrize(
+WINDOW_JOBS = pytest.mark.parametrize(
     "kind, table, name",
     [
         (WindowBuffer, "card_messages", "buffer_card_window"),
         (CardSessions, "card_transactions", "stream_card_sessions"),
     ],
 )
+
+
+@WINDOW_JOBS
 def test_windows_that_span_batches_are_released_once(spark, awkward_data, tmp_path, kind, table, name):
     feed = FolderTopic(spark, f"{tmp_path}/feed", TABLES[table])
 
     def job():
-        return kind(spark, feed, f"{tmp_path}/out", f"{tmp_path}/job", disorder="1 second")
+        return kind(spark, feed, f"{tmp_path}/out", f"{tmp_path}/job")
 
     run_in_instalments(instalments(inputs.table(spark, awkward_data, table), 3), feed, job)
     released_early = job().read().count()
@@ -75,11 +78,51 @@ def test_windows_that_span_batches_are_released_once(spark, awkward_data, tmp_pa
     assert_matches_sql(job().read(), awkward_data, statement(name))
 
 
-def test_rows_behind_the_watermark_are_reported(spark, tmp_path):
+@WINDOW_JOBS
+def test_a_shuffled_backlog_read_file_by_file_gives_the_result_of_one_batch(
+    spark, awkward_data, tmp_path, kind, table, name
+):
+    feed = FolderTopic(spark, f"{tmp_path}/feed", TABLES[table], files_per_batch=1)
+    publish_shuffled(inputs.table(spark, awkward_data, table), feed)
+    job = kind(spark, feed, f"{tmp_path}/out", f"{tmp_path}/job")
+    job.finish()
+    assert_matches_sql(job.read(), awkward_data, statement(name))
+    assert job.late_rows.read().isEmpty() and job.open_rows().isEmpty()
+
+
+def test_a_row_published_after_its_session_was_released_is_kept_and_listed_as_late(spark, tmp_path):
     feed = FolderTopic(spark, f"{tmp_path}/feed", TRANSACTION)
-    pieces = [frame(spark, [payment(1, 3600)]), frame(spark, [payment(2, 0)])]
-    with pytest.raises(LateRowsDropped):
-        run_in_instalments(pieces, feed, lambda: CardSessions(spark, feed, f"{tmp_path}/out", f"{tmp_path}/job"))
+    job = CardSessions(spark, feed, f"{tmp_path}/out", f"{tmp_path}/job")
+    run_in_instalments([frame(spark, [payment(1, 0), payment(2, 3600)])], feed, lambda: job)
+    feed.append(frame(spark, [payment(3, 10), payment(4, 1800)]), "behind")
+    job.finish()
+    assert [row.n_rows for row in job.read().collect()] == [1, 1, 1, 1]
+    assert [row.seq for row in job.late_rows.read().collect()] == [3]
+
+
+def test_shuffled_feeds_read_file_by_file_match_every_review(spark, awkward_data, tmp_path):
+    payments, reviews = (
+        FolderTopic(spark, f"{tmp_path}/{name}", TABLES[name], files_per_batch=1)
+        for name in ("card_transactions", "fraud_reviews")
+    )
+    publish_shuffled(inputs.archive(spark, awkward_data), payments)
+    publish_shuffled(inputs.reviews(spark, awkward_data), reviews, n_files=2, key="review_id")
+    job = ConfirmedFraud(spark, payments, reviews, f"{tmp_path}/out", f"{tmp_path}/job")
+    job.catch_up()
+    assert_matches_sql(job.read(), awkward_data, statement("stream_review_join"))
+
+
+def test_a_forgotten_row_is_still_found_for_a_partner_that_comes_late(spark, tmp_path):
+    payments, reviews = FolderTopic(spark, f"{tmp_path}/a", TRANSACTION), FolderTopic(spark, f"{tmp_path}/b", REVIEW)
+    job, week = ConfirmedFraud(spark, payments, reviews, f"{tmp_path}/out", f"{tmp_path}/job"), 7 * 86_400
+    all_reviews = reviews_of(spark, (4, 60, True), (2, week, True), (1, 60, True), (5, 60, True))
+    deliveries = [([payment(1), payment(2, week)], "review_id < 2"), ([payment(3, week)], "false")]
+    for number, (rows, chosen) in enumerate([*deliveries, ([payment(4), payment(5)], "review_id >= 2")]):
+        payments.append(frame(spark, rows), str(number))
+        reviews.append(all_reviews.where(chosen), str(number))
+        job.catch_up()
+    assert sorted(row.seq for row in job.waiting_payments().collect()) == [2, 3]
+    assert sorted(row.seq for row in job.read().collect()) == [1, 2, 4, 5]
 
 
 def test_reviews_may_come_before_their_transactions(spark, awkward_data, tmp_path):
@@ -109,9 +152,30 @@ def test_a_pause_outlasts_a_restart_and_is_not_prolonged(spark, feed, tmp_path):
     sent = FolderTable(spark, f"{tmp_path}/sent", NOTIFICATION)
     pieces = [alerts((2, 0), (1, 0), (3, 30)), alerts((4, 59.999999)), alerts((5, 60), (6, 119), (7, 120))]
     run_in_instalments(pieces, feed, lambda: AlertThrottle(spark, feed, sent, None, f"{tmp_path}/job"))
+    AlertThrottle(spark, feed, sent, None, f"{tmp_path}/job").finish()
     assert sorted(sent.read().select("seq", "n_suppressed").collect()) == [(1, 0), (5, 3), (7, 1)]
 
 
+def test_a_shuffled_backlog_is_throttled_in_order_of_arrival(spark, awkward_data, quarantine, tmp_path):
+    feed, sent = FolderTopic(spark, f"{tmp_path}/feed", files_per_batch=1), FolderTable(spark, f"{tmp_path}/to", NOTIFICATION)
+    publish_shuffled(inputs.table(spark, awkward_data, "verdict_messages"), feed)
+    AlertThrottle(spark, feed, sent, quarantine, f"{tmp_path}/job").finish()
+    assert_matches_sql(sent.read(), awkward_data, statement("stream_alert_throttle"))
+
+
+def test_a_groups_stored_position_wins_over_its_start_and_is_its_own(spark, feed, tmp_path):
+    def receive(group: str, start: str) -> list[int]:
+        target = FolderTable(spark, f"{tmp_path}/{group}", MESSAGE)
+        Relay(spark, FolderTopic(spark, feed.folder.path, start=start, group=group), target, f"{tmp_path}/job").catch_up()
+        return sorted(row.seq for row in target.read().collect())
+
+    assert receive("first", "earliest") == []
+    feed.append(card_messages(spark, payment(5)), "backlog")
+    assert receive("second", "latest") == []
+    feed.append(card_messages(spark, payment(2)), "news")
+    assert receive("first", "latest") == [2, 5] and receive("second", "earliest") == [2]
+
+
 def test_a_batch_that_is_processed_twice_counts_once(spark, feed, quarantine, tmp_path):
     verdicts = [verdict_message(payment(1)), verdict_message(payment(2), "geo_anomaly_flag"), card_message(payment(3))]
     alerts, normal = FolderTopic(spark, f"{tmp_path}/alerts"), FolderTable(spark, f"{tmp_path}/normal", VERDICT)
