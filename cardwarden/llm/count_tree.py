@@ -56,7 +56,7 @@ class _Boxes:
 
 
 class CountTree:
-    """An R-tree, bulk-loaded from the top. The children of node ``i`` are the ``FAN_OUT`` nodes from ``i * FAN_OUT``."""
+    """An R-tree, bulk-loaded from the top. Node ``i`` has the ``FAN_OUT`` children from ``i * FAN_OUT`` on."""
 
     def __init__(self, points: np.ndarray) -> None:
         sizes = points.sum(axis=1, dtype=np.int64)
@@ -104,7 +104,8 @@ class Overlaps:
 
     def _bitmaps(self, sets: np.ndarray, n_words: int) -> np.ndarray:
         bits = np.zeros(len(sets) * n_words * 64, bool)
-        bits[np.repeat(np.arange(len(sets)) * n_words * 64, self._sizes[sets]) + self._bit_of[self._tokens_of(sets)]] = 1
+        row_starts = np.repeat(np.arange(len(sets)) * n_words * 64, self._sizes[sets])
+        bits[row_starts + self._bit_of[self._tokens_of(sets)]] = True
         return np.packbits(bits).view(np.uint64).reshape(len(sets), n_words)
 
 

@@ -22,7 +22,7 @@ FURNITURE_NAMES = frozenset(
 CONTENT_TAGS = {"article": 3, "main": 2}
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 # Phrases that notices, adverts and comment sections use, and that articles seldom do.
-_NOTICE = re.compile(r"©|cookie|rights reserved|privacy|subscribe|sign up|log in|advert|sponsor|comment|reply|read more")
+_NOTICE = re.compile("©|cookie|rights reserved|privacy|subscribe|sign up|log in|advert|sponsor|comment|reply|read more")
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WORD_BANDS = (2, 4, 8, 16, 32, 64)

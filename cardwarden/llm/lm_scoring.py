@@ -117,7 +117,8 @@ def _encode_shards(words: Broadcast, shard_bytes: int, batches: Iterator[pa.Reco
         found = Words.of(Texts.of(chunk["text"]), BETWEEN_BLANKS)
         rank, n_words = vocabulary.get_indexer(found.hashes().view(np.int64)), np.diff(found.bounds)
         tokens = np.insert(np.where(rank < 0, _UNKNOWN, _FIRST_WORD + rank), found.bounds[1:][n_words > 0], _END)
-        per_document = {"doc_ids": chunk["doc_id"], "in_target": chunk["in_target"], "n_tokens": n_words + (n_words > 0)}
+        n_tokens = n_words + (n_words > 0)
+        per_document = {"doc_ids": chunk["doc_id"], "in_target": chunk["in_target"], "n_tokens": n_tokens}
         row = {name: arrays.as_lists(values, np.array([0, len(chunk)])) for name, values in per_document.items()}
         yield pa.record_batch({**row, "tokens": arrays.pack_small(tokens, np.array([0, len(tokens)]))})
 

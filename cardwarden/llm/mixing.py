@@ -102,7 +102,7 @@ class Mix:
         if budget is None:
             budget = sources.selectExpr("coalesce(sum(source_size), 0)").first()[0]
         sources = extend(
-            fill_targets(sources, budget, max_epochs), whole_epochs="coalesce(floor(try_divide(target, source_size)), 0)"
+            fill_targets(sources, budget, max_epochs), whole_epochs="nvl(floor(try_divide(target, source_size)), 0)"
         )
         sources = extend(sources, remainder="bigint(round(target)) - whole_epochs * source_size")
         return cls(materialize(sources.join(_draw_remainders(draws, sources), "source_key", "left"), "mix"), seed)

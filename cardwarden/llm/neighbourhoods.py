@@ -1,7 +1,7 @@
 """Cut a corpus into small, overlapping neighbourhoods, so that any two similar documents share one.
 
 One R-tree over a whole corpus would not fit in a task, and in hundreds of dimensions every document would visit most
-of it. So Spark partitions the corpus first, without losing a pair. Each shingle gets a *rank*: how common it is, and its
+of it. So Spark partitions the corpus first, without losing a pair. Each shingle has a *rank*: how common it is, and its
 *anchor*, the least document that has it. Two similar sets share so much that their first shared shingle by rank is
 among the rarest quarter of either, at a similarity of 0.75 (Chaudhuri, Ganti and Kaushik, 2006). A document joins the
 neighbourhood of each anchor in that part of its set. Most documents have no shared shingle there and join none, and a
@@ -36,7 +36,12 @@ _RANK_COUNTS = "doc_id bigint, level bigint, anchor bigint, n_ranked bigint"
 
 
 def neighbourhoods(
-    texts: DataFrame, sets: DataFrame, n_postings: int, width: int, threshold: Fraction, sample_rate: float = SAMPLE_RATE
+    texts: DataFrame,
+    sets: DataFrame,
+    n_postings: int,
+    width: int,
+    threshold: Fraction,
+    sample_rate: float = SAMPLE_RATE,
 ) -> DataFrame:
     """The rows of ``sets``, by ``doc_id`` with ``n_shingles``, once for each ``anchor`` whose neighbourhood they join.
 

@@ -29,7 +29,8 @@ def augment(text: str, spans: list[tuple[int, int]], n_lines: int, chance: rando
     words = [word for word in text.split() if len(word) < 16 and word.rstrip(".,").isalpha()] or ["text"]
     spans = list(spans)
     for _ in range(n_lines):
-        before, secret, after = _credential(chance, words) if chance.random() < 0.5 else (_look_alike(chance, words), "", "")
+        is_secret = chance.random() < 0.5
+        before, secret, after = _credential(chance, words) if is_secret else (_look_alike(chance, words), "", "")
         left, right = (chance.choices(words, k=chance.choice([0, 2, 3])) for _ in range(2))
         text += "\n" + " ".join([*left, before])
         if secret:
@@ -71,7 +72,8 @@ def _key(chance: random.Random) -> str:
 def _password(chance: random.Random, words: list[str]) -> str:
     memorable = chance.choice(words).rstrip(".,") + _draw(chance, string.digits, 1, 4)
     drawn = _draw(chance, chance.choice([_LETTERS_AND_DIGITS, _HEX]), 8, 20)
-    return chance.choice([memorable, memorable.capitalize(), drawn, drawn, f"{memorable}{chance.choice('#$!_')}{drawn}"])
+    both = memorable + chance.choice("#$!_") + drawn
+    return chance.choice([memorable, memorable.capitalize(), drawn, drawn, both])
 
 
 def _look_alike(chance: random.Random, words: list[str]) -> str:

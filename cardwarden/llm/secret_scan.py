@@ -84,7 +84,7 @@ def find_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, tagger: ChainModel, replacement: str = REDACTED) -> DataFrame:
-    """The documents with each secret in ``text`` replaced. Their columns, and texts without secrets, stay as they are."""
+    """The documents with each secret in ``text`` replaced. Other columns, and texts without secrets, do not change."""
     return rewrite_texts(docs, lambda texts: find_secrets(texts, tagger), replacement)
 
 

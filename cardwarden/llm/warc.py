@@ -69,11 +69,8 @@ class Collection:
         texts = (f"make_valid_utf8(string({name})) AS {name}" for name in ("url", "html"))
         identity = f"IF(octet_length(html) >= {max(1, min_revisit_bytes)}, unhex(sha2(html, 256)), NULL)"
         pages = extend(pages.selectExpr("bigint(page_id) AS page_id", *texts), identity=identity)
-        originals = pages.where("identity IS NOT NULL").groupBy("identity")
-        originals = originals.agg(*named(original="max(struct(page_id, url))", n_pages="count(*)")).where("n_pages > 1")
         with BatchScratch() as scratch:
-            originals = originals.selectExpr("identity", "original.page_id AS original_id", "original.url AS original_url")
-            marked = attach(pages, scratch.materialize(originals, "originals"), ["identity"], "page_id", "left")
+            marked = attach(pages, scratch.materialize(_originals(pages), "originals"), ["identity"], "page_id", "left")
             revisits = "original_id IS NOT NULL AND NOT page_id <=> original_id"
             original = f"IF({revisits}, named_struct('page_id', original_id, 'url', original_url), NULL) AS original"
             records = marked.selectExpr("page_id", "url", "binary(coalesce(html, '')) AS payload", original)
@@ -108,6 +105,13 @@ class Collection:
         return responses.unionByName(followed).selectExpr("page_id", "url", "string(payload) AS html")
 
 
+def _originals(pages: DataFrame) -> DataFrame:
+    """For the ``identity`` of each payload that several pages have, the id and address of the page that keeps it."""
+    payloads = pages.where("identity IS NOT NULL").groupBy("identity")
+    repeated = payloads.agg(*named(original="max(struct(page_id, url))", n_pages="count(*)")).where("n_pages > 1")
+    return repeated.select("identity", *named(original_id="original.page_id", original_url="original.url"))
+
+
 def _write_records(folder_uri: str, date: str, file_bytes: int, pages: Iterator[dict]) -> Iterator[dict]:
     writer = None
     for page in pages:

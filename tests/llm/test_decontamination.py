@@ -40,7 +40,8 @@ def leaky():
     long, other = prose(chance, 30).split(), prose(chance, 12)
     items = [(10, " ".join(long)), (9, " ".join(long[5:17])), (9, other), (2, "Zip, zap!"), (None, "x1 y2 z3")]
     items += [(3, None), (4, "?!"), (5, "zip zap"), (6, "ÉÉ")]
-    texts = [*BLANK_TEXTS, " ".join(long[:9]), " ".join(long[9:]), "zip", "zap ZIP_zap", "x1-y2\nz3", "éé", other, other]
+    texts = [*BLANK_TEXTS, " ".join(long[:9]), " ".join(long[9:]), "zip", "zap ZIP_zap", "x1-y2\nz3", "éé"]
+    texts += [other, other]
     texts += [f"{prose(chance, 50_000)} {', '.join(long[3:19])} ka {other}"]
     return texts, items
 

@@ -28,7 +28,8 @@ def unmarked_page(chance: Random, n_paragraphs: int) -> tuple[str, str]:
 def model(spark):
     chance = Random(0)
     rows = [(number, *unmarked_page(chance, chance.randint(1, 8))) for number in range(80)]
-    return train_extractor(spark.createDataFrame([*rows, (80, None, "ka"), (81, "<p>ka", None), (82, "<br>", "")], LABELLED))
+    rows += [(80, None, "ka"), (81, "<p>ka", None), (82, "<br>", "")]
+    return train_extractor(spark.createDataFrame(rows, LABELLED))
 
 
 @pytest.mark.parametrize(
@@ -56,7 +57,8 @@ def test_held_out_pages_without_any_marks_are_extracted_exactly(spark, model):
 
 
 def test_pages_without_text_give_empty_texts(spark, model):
-    pages = spark.createDataFrame([(1, None), (2, ""), (2, ""), (None, "<p> <script>ka")], "page_id bigint, html string")
+    rows = [(1, None), (2, ""), (2, ""), (None, "<p> <script>ka")]
+    pages = spark.createDataFrame(rows, "page_id bigint, html string")
     extracted = extract_main_text(with_columns_named(pages, "text", "n_kept"), model)
     assert [tuple(row)[2:] for row in extracted.collect()] == [("", 0, 0)] * 4
     assert extract_main_text(pages.limit(0), model).count() == 0

@@ -32,7 +32,8 @@ def brute_force(texts: list, threshold: Fraction, width: int) -> list[tuple]:
 
 def tangled_texts() -> list:
     """Copies, near copies on both sides of the threshold, a chain, and a passage that a third of the texts share."""
-    chance, texts = Random(0), [*BLANK_TEXTS, None, "ka", "KA", "ka lo", "ka  lo\n", "É ka", "é ka", "ka " * 40, "ka " * 9]
+    chance = Random(0)
+    texts = [*BLANK_TEXTS, None, "ka", "KA", "ka lo", "ka  lo\n", "É ka", "é ka", "ka " * 40, "ka " * 9]
     for n_words, n_copies in (12, 8), (60, 50), (150, 25), (4000, 3):
         original = words(chance, n_words)
         for _ in range(n_copies):

@@ -16,7 +16,8 @@ TOXIC, COPY, NEAR_COPY, LEAK, SECRET = set(range(100, 130)), 200, 201, 202, 203
 def write_tables(spark, folder: str, keep: str) -> str:
     chance = Random(0)
     question = prose(chance, 15)
-    texts = dict(enumerate([*BLANK_TEXTS, prose(chance, 3_000) + "o" * 1_000_000, *(prose(chance, 80) for _ in range(96))]))
+    very_long = prose(chance, 3_000) + "o" * 1_000_000
+    texts = dict(enumerate([*BLANK_TEXTS, very_long, *(prose(chance, 80) for _ in range(96))]))
     texts |= {doc_id: f"{prose(chance, 30)} blarg {prose(chance, 30)} blarg" for doc_id in TOXIC}
     texts |= {COPY: texts[10], NEAR_COPY: f"{texts[11]} ka lo", LEAK: f"{prose(chance, 40)} {question}"}
     texts[SECRET] = "ka lo password=hunter2hunter2 mi"

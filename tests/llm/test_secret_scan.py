@@ -21,7 +21,8 @@ PATTERNS = [
 
 def brute_force(text: str | None) -> list[tuple]:
     matches = ((kind, match, least) for kind, pattern, least in PATTERNS for match in re.finditer(pattern, text or ""))
-    return sorted(((kind, *match.span(1)) for kind, match, least in matches if len(match[1]) >= least), key=lambda s: s[1])
+    spans = [(kind, *match.span(1)) for kind, match, least in matches if len(match[1]) >= least]
+    return sorted(spans, key=lambda span: span[1])
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +101,8 @@ def test_the_query_digests_the_rules_spans_and_leaves_prose_alone(spark, sample_
     found = by_id(queries.document_secrets(spark, sample_data))
     for doc in queries.table(spark, sample_data, "documents").collect():
         spans, row = brute_force(doc.text), found[doc.doc_id]
-        assert row.base_sha256 == hashlib.sha256(",".join("{}:{}:{}".format(*span) for span in spans).encode()).hexdigest()
-        assert [row.n_assign, row.n_access, row.n_hex] == [sum(span[0] == kind for span in spans) for kind, _, _ in PATTERNS]
+        listed, kinds = ",".join("{}:{}:{}".format(*span) for span in spans), [span[0] for span in spans]
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert [row.n_assign, row.n_access, row.n_hex] == [kinds.count(kind) for kind, _, _ in PATTERNS]
     assert sum(row.n_hex for row in found.values()) > 0
     assert sum(row.n_tagged > 0 for row in found.values()) < 0.01 * len(found)

@@ -37,7 +37,8 @@ def test_the_fit_recovers_the_weights_and_thresholds_behind_the_grades():
 
 def test_held_out_documents_get_their_grades(spark, model):
     chance = Random(1)
-    scored = score_severity(documents(spark, [graded_text(chance, number % 4) for number in range(200)]), model).collect()
+    docs = documents(spark, [graded_text(chance, number % 4) for number in range(200)])
+    scored = score_severity(docs, model).collect()
     assert sum(row.grade == row.doc_id % 4 for row in scored) >= 195
     for row in scored:
         assert sum(row.grade_probabilities) == pytest.approx(1) and min(row.grade_probabilities) >= 0
