@@ -30,7 +30,8 @@ def block_backtest(
     for each, and a card's share is bounded by the clock.
     """
     judged = verdicts.select("seq", "card_id", "window_start", "amount", "anomaly_name", "anomaly")
-    windows = judged.join(outcomes(reviews), "seq", "left").groupBy("card_id", *named(micros="unix_micros(window_start)"))
+    judged = extend(judged.join(outcomes(reviews), "seq", "left"), micros="unix_micros(window_start)")
+    windows = judged.groupBy("card_id", "micros")
     first_label = "min_by(anomaly_name, seq) FILTER (WHERE anomaly = 'Y')"
     windows = materialize(windows.agg(*named(anomaly_name=first_label, **_DECLINED)), "windows")
 

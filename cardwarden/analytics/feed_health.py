@@ -14,7 +14,7 @@ from cardwarden.schemas import EVIDENCE
 # For the rules that test only the row: what the evidence must show for any row of the window to have hit them.
 _SOME_ROW_CAN_HIT = {
     "limit_change": f"last_limit != 0 AND last_limit < {2**31 - 1}",
-    "identical": "exists(amounts_window, one -> size(filter(amounts_window, other -> other = one)) >= {identical_rows})",
+    "identical": "exists(amounts_window, one -> size(filter(amounts_window, each -> each = one)) >= {identical_rows})",
     "geo": "avg_loc1 != 0 AND avg_loc2 != 0",
     "value": "avg_amount > 0",
 }

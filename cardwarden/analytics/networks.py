@@ -9,7 +9,7 @@ from cardwarden.operators.reviews import outcomes
 from cardwarden.operators.validation import valid_transactions
 from cardwarden.plans.components import connected_components
 from cardwarden.plans.hot_keys import HotKeys, lookup_join
-from cardwarden.plans.scratch import materialize
+from cardwarden.plans.scratch import RollingScratch, materialize
 
 PLACE = ["location_1", "location_2"]
 STEPS_PER_LINEAGE_CUT = 5
@@ -74,9 +74,10 @@ def propagate_risk(
 
     blend = f"{prior_weight}D * max(prior) + {1 - prior_weight}D * avg(risk)"
     linked = links.groupBy("card_id").agg(*named(n_places="count(*)", risk="double(max(prior))"))
+    scratch = RollingScratch("risk")
     for step in range(steps):
         if step and step % STEPS_PER_LINEAGE_CUT == 0:
-            linked = materialize(linked, "risk")
+            linked = scratch.advance(linked)
         from_cards = hot_cards.join(links, linked.select("card_id", "risk"), spread_by=", ".join(PLACE))
         places = from_cards.groupBy(PLACE).agg(*named(risk="avg(risk)"))
         from_places = hot_places.join(links, places, spread_by="card_id")

@@ -119,7 +119,7 @@ def add_commands(commands: CommandSet) -> None:
     messages = ArgumentParser(add_help=False, parents=[stream])
     messages.add_argument("--strict", action="store_true", help="fail on a message instead of quarantining it")
     grace = ArgumentParser(add_help=False)
-    grace.add_argument("--grace-seconds", type=int, default=0, help="how far behind the feed a message may be published")
+    grace.add_argument("--grace-seconds", type=int, default=0, help="how far behind the feed a message may come")
     detector = ArgumentParser(add_help=False, parents=[messages, thresholds, window, grace])
     detector.add_argument("--wall-clock", action="store_true", help="window by this machine's clock, not the broker's")
     detector.add_argument("--echo", action="store_true", help="publish each sender's whole message as the event")
@@ -149,6 +149,7 @@ def _stream_options() -> ArgumentParser:
     options.add_argument("--source", required=True, metavar="FEED")
     options.add_argument("--folder", required=True, help="where the job keeps its checkpoint, state and quarantine")
     options.add_argument("--start", choices=START_POSITIONS, default="earliest", help="where a new job begins")
+    options.add_argument("--group", help="the consumer group, which has a position in the feed of its own")
     options.add_argument("--batch-limit", type=int, help="the most files or Kafka messages in one batch")
     options.add_argument("--interval", default=LIVE_INTERVAL, help="the time between live batches")
     options.add_argument(

@@ -22,7 +22,8 @@ def usual_places(history: DataFrame, tolerance: float = 0.01) -> DataFrame:
     A card has settled once a step lowers its squared distances by less than the share ``tolerance``.
     """
     weighted = history.where(HAS_COORDINATES).groupBy("card_id", "location_1", "location_2").count()
-    weighted = extend(weighted, point=struct_of(centre_1="double(location_1)", centre_2="double(location_2)", n_rows="0L"))
+    as_place = struct_of(centre_1="double(location_1)", centre_2="double(location_2)", n_rows="0L")
+    weighted = extend(weighted, point=as_place)
     latest = RollingScratch("places")
     with BatchScratch() as scratch:
         positions = scratch.materialize(weighted, "positions")
@@ -49,7 +50,7 @@ def _measured(positions: DataFrame, cards: DataFrame, hot: HotKeys) -> DataFrame
     """The cards' positions with the number of their ``nearest`` place, and their squared ``distance`` to it."""
     rows = hot.join(positions, cards.select("card_id", "places"), spread_by="point")
     distances = {
-        f"to_{place}": " + ".join(f"pow(point.{axis} - get(places, {place}).{axis}, 2)" for axis in ("centre_1", "centre_2"))
+        f"to_{place}": " + ".join(f"pow(point.centre_{n} - get(places, {place}).centre_{n}, 2)" for n in (1, 2))
         for place in range(N_PLACES)
     }
     rows = extend(extend(rows, **distances), distance=f"least({', '.join(distances)})")

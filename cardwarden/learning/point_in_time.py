@@ -85,4 +85,4 @@ def _fraud_events(payments: DataFrame, reviews: DataFrame) -> DataFrame:
     decisions = Sequences.per_key(reviews.where("is_fraud IS NOT NULL"), ["seq"], ["reviewed_at", "review_id"])
     changes = extend(decisions.with_previous("is_fraud").rows, change="int(is_fraud) - int(previous.is_fraud IS TRUE)")
     dated = lookup_join(changes.where("change != 0"), payments, ["seq"], spread_by="review_id", like=reviews)
-    return dated.selectExpr("card_id", "greatest(micros, unix_micros(reviewed_at)) AS micros", "change AS n_known_fraud")
+    return dated.select("card_id", *named(micros="greatest(micros, unix_micros(reviewed_at))", n_known_fraud="change"))

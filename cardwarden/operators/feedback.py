@@ -77,7 +77,8 @@ def _walk(rows: DataFrame, states: DataFrame | None, thresholds: Thresholds) ->
     else:
         rows = rows.join(states.selectExpr("card_id", f"{_opening()} AS opening"), "card_id", "left")
     stored = {f"stored_{name}": whole_units(name, *digits) for name, digits in STORED_DECIMALS.items()}
-    steps = extend(rows.sortWithinPartitions(*CARD_WINDOW, "position"), window_micros="unix_micros(window_start)", **stored)
+    ordered = rows.sortWithinPartitions(*CARD_WINDOW, "position")
+    steps = extend(ordered, window_micros="unix_micros(window_start)", **stored)
     kept = steps.drop(*profile_walk.CONSUMED).schema.toNullable()
     schema = StructType([*kept, *StructType.fromDDL(ddl(profile_walk.FINDINGS))])
     return steps.mapInArrow(partial(profile_walk.walk, thresholds), schema)

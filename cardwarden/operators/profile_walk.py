@@ -52,7 +52,8 @@ def walk(limits: Thresholds, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         is_normal = _settle(steps)
         profile = _profile_of(steps.states(is_normal, steps.window_start))
         n_before = _before(is_normal)
-        found = {"n_added": n_before[steps.window_end] - n_before[steps.window_start], **profile, **steps.flags(profile)}
+        n_added = n_before[steps.window_end] - n_before[steps.window_start]
+        found = {"n_added": n_added, **profile, **steps.flags(profile)}
         kept = batch.drop_columns(list(CONSUMED))
         yield pa.record_batch([*kept.columns, *map(found.get, FINDINGS)], names=[*kept.column_names, *FINDINGS])
 
@@ -157,7 +158,8 @@ def _profile_of(state: Columns) -> Columns:
         high, low = state[f"high_{short}"], state[f"low_{short}"]
         total = (high + (low >> LOW_BITS)) * 2.0**LOW_BITS + (low & (1 << LOW_BITS) - 1)
         profile[f"avg_{short}"] = _mean(total, state[f"n_{short}"], UNITS[column])
-    profile["avg_time"] = _mean(state["last_time"] - state["first_time"], state["n_time"] - 1, UNITS["transaction_time"])
+    all_gaps = state["last_time"] - state["first_time"]
+    profile["avg_time"] = _mean(all_gaps, state["n_time"] - 1, UNITS["transaction_time"])
     return profile | {"last_limit": np.where(state["last_limit"] == -_NEVER, 0.0, state["last_limit"])}
 
 

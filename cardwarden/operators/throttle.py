@@ -125,7 +125,9 @@ def keep_due(steps: DataFrame, keys: list[str], pause: int) -> DataFrame:
     return marked.sortWithinPartitions(*keys, "micros").mapInArrow(in_batches, marked.schema.toNullable())
 
 
-def _follow_pauses(key_no: np.ndarray, times: np.ndarray, pause_ends: np.ndarray, opening_ends: np.ndarray) -> np.ndarray:
+def _follow_pauses(
+    key_no: np.ndarray, times: np.ndarray, pause_ends: np.ndarray, opening_ends: np.ndarray
+) -> np.ndarray:
     """The rows that are due, for all keys at once. A binary search links each row to the first after its pause.
 
     The links are followed from each key's opening pause, with their reach doubled at every step.

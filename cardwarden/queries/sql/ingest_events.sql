@@ -6,6 +6,6 @@ WITH raw AS (
 )
 SELECT try_cast(trunc(try_cast(counter AS DOUBLE)) AS INTEGER) AS test_data,
     CASE WHEN trunc(try_cast(millis AS DOUBLE)) BETWEEN -62135596800000 AND 253402300799999
-        THEN make_timestamp(trunc(millis::DOUBLE)::BIGINT * 1000) END AS event_timestamp
+        THEN make_timestamptz(trunc(millis::DOUBLE)::BIGINT * 1000) END AS event_timestamp
 FROM raw
 WHERE (counter IS NULL OR test_data IS NOT NULL) AND (millis IS NULL OR event_timestamp IS NOT NULL)

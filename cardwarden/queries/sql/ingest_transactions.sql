@@ -15,7 +15,7 @@ WITH raw AS (
         try_cast(trunc(try_cast(texts[3] AS DOUBLE)) AS INTEGER) AS amount,
         try_cast(trunc(try_cast(texts[4] AS DOUBLE)) AS INTEGER) AS card_limit,
         CASE WHEN trunc(try_cast(texts[5] AS DOUBLE)) BETWEEN -62135596800000 AND 253402300799999
-            THEN make_timestamp(trunc(texts[5]::DOUBLE)::BIGINT * 1000) END AS transaction_time
+            THEN make_timestamptz(trunc(texts[5]::DOUBLE)::BIGINT * 1000) END AS transaction_time
     FROM raw
 )
 SELECT * EXCLUDE (texts)

@@ -116,7 +116,8 @@ def live_history_correction(spark: SparkSession, folder: str) -> DataFrame:
     restarted().finish()
 
     published = history_rows(accepted(read_storable_verdicts(inputs.table(spark, folder, "verdict_messages"))))
-    restarted().correct_history(lacking_rows(published, stored), extend(stored_outliers(stored), new_flag="'Y'"), "noon")
+    outliers = extend(stored_outliers(stored), new_flag="'Y'")
+    restarted().correct_history(lacking_rows(published, stored), outliers, "noon")
 
     topic.append(messages.where(f"NOT {is_morning}"), "afternoon")
     restarted().finish()
@@ -140,7 +141,8 @@ def consumer_groups(spark: SparkSession, folder: str) -> DataFrame:
 
     def consume(group: str, instalment: int) -> None:
         source = FolderTopic(spark, topic.folder.path, start=starts[group], group=group)
-        Relay(spark, source, received[group], run.job_folder, group_name=repr(group), instalment=str(instalment)).catch_up()
+        tags = {"group_name": repr(group), "instalment": str(instalment)}
+        Relay(spark, source, received[group], run.job_folder, **tags).catch_up()
 
     part = "1 + " + " + ".join(f"int(arrived_at >= TIMESTAMP '2025-03-11 {hour}:00:00Z')" for hour in (10, 16))
     for instalment, groups in (1, starts), (2, ["ingest"]), (3, starts), (3, starts):

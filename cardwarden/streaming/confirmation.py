@@ -40,7 +40,7 @@ class ConfirmedFraud(StreamJob):
         self.output = FolderTable(spark, output, MATCH)
         self._patience = hours * HOUR * MICROS
         self._payments = _Side(source, self.folder.subfolder("payments"), _PAYMENT, valid_transactions)
-        self._reviews = _Side(reviews, self.folder.subfolder("reviews"), _CONFIRMATION, lambda rows: rows.where("is_fraud"))
+        self._reviews = _Side(reviews, self.folder.subfolder("reviews"), _CONFIRMATION, _calling_fraud)
 
     def read(self) -> DataFrame:
         """The matches so far."""
@@ -82,7 +82,9 @@ class ConfirmedFraud(StreamJob):
 class _Side:
     """One of the two feeds, with its rows that are ``waiting``. The second column of ``schema`` is its clock."""
 
-    def __init__(self, feed: FolderTopic, folder: Folder, schema: Schema, usable: Callable[[DataFrame], DataFrame]) -> None:
+    def __init__(
+        self, feed: FolderTopic, folder: Folder, schema: Schema, usable: Callable[[DataFrame], DataFrame]
+    ) -> None:
         self.feed, self.forget_before = feed, BEGINNING
         self._clock, self._columns, self._usable = list(schema)[1], list(schema), usable
         self._marks = Marks(folder.subfolder("frontier"))
@@ -115,3 +117,7 @@ class _Side:
 
     def _unforgotten(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"unix_micros({self._clock}) >= {self.forget_before}")
+
+
+def _calling_fraud(reviews: DataFrame) -> DataFrame:
+    return reviews.where("is_fraud")

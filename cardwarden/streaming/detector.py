@@ -23,14 +23,14 @@ from cardwarden.operators.windows import CardWindows
 from cardwarden.plans.actions import fan_out
 from cardwarden.plans.hot_keys import lookup_join
 from cardwarden.plans.scratch import BatchScratch
-from cardwarden.schemas import PROFILE, TRANSACTION, Schema
+from cardwarden.schemas import PROFILE, TRANSACTION
 from cardwarden.sources.tables import Sink, StateTable
 from cardwarden.sources.topics import Feed
 from cardwarden.streaming.frontier import BEGINNING, HoldsRowsBack
 from cardwarden.streaming.job import stop_between_batches
 
 # A label with the whole profile that its window was judged against.
-AUDITED_VERDICT: Schema = {"seq": "bigint", "card_id": "bigint", "anomaly_name": "string", "n_normal": "bigint", **PROFILE}
+AUDITED_VERDICT = {"seq": "bigint", "card_id": "bigint", "anomaly_name": "string", "n_normal": "bigint", **PROFILE}
 
 _POLL_SECONDS = 0.05
 
@@ -147,7 +147,7 @@ class Detector(HoldsRowsBack):
         return seen.clock
 
     def _await_backlog(self, query: StreamingQuery) -> None:
-        """A batch lists its files before it reads the clock, so only the second one from now is sure to see them all."""
+        """A batch lists its files before it reads the clock, so only the second from now is sure to see them all."""
         for _ in range(2):
             since = _now()
             _wait(query, lambda: self._last_tick > max(since, self._last_arrival))

@@ -137,7 +137,8 @@ class HoldsRowsBack(MessageJob):
         if steps or seen.oldest is not None:
             steps.append(lambda: self._waiting.replace(held.where(f"NOT {is_due}"), batch_key))
         if seen.oldest is not None and seen.oldest < mark.released_before:
-            steps.append(lambda: self.late_rows.append(arrivals.where(f"{_MICROS} < {mark.released_before}"), batch_key))
+            late = arrivals.where(f"{_MICROS} < {mark.released_before}")
+            steps.append(lambda: self.late_rows.append(late, batch_key))
         run_together(self.spark, *steps)
 
     def _frontier(self, batch: DataFrame, waiting: DataFrame, seen: Row) -> int:

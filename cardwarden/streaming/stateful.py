@@ -97,7 +97,12 @@ class CardSessions(WindowJob):
 
     refused = REFUSED_TRANSACTION
     held_schema = {"card_id": "bigint", "first_at": "timestamp", "arrived_at": "timestamp", **_SESSION_TOTALS}
-    written = {"card_id": "bigint", "first_at": "timestamp", "last_at": "timestamp", **_SESSION_TOTALS, "is_burst": "boolean"}
+    written = {
+        "card_id": "bigint",
+        **dict.fromkeys(("first_at", "last_at"), "timestamp"),
+        **_SESSION_TOTALS,
+        "is_burst": "boolean",
+    }
 
     @property
     def closes_at(self) -> str:

@@ -32,9 +32,9 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
     random = Random(seed)
     archive, published = _traffic(random), _traffic(random)
     return {
-        "card_transactions": archive,
+        "card_transactions": [*archive, payment(1600, card_id=300, card_limit=3000, amount=2850.0)],
         "card_messages": _with_broken([card_message(row) for row in _traffic(random)]),
-        "transaction_history": _history(random, published),
+        "transaction_history": [*_history(random, published), past_payment(card_id=300)],
         "verdict_messages": _with_broken([_verdict(random, row) for row in published]),
         "counter_messages": _with_broken(_counter(random)),
         "fraud_reviews": _reviews(random, archive),

@@ -168,7 +168,8 @@ def test_echoing_realistic_messages_changes_no_label(spark, sample_data):
         if message["seq"] in labels:
             sent = model.parse_object(message["payload"])
             memo = sent["memo"] if isinstance(sent.get("memo"), str) else None
-            expected.append((message["seq"], labels[message["seq"]], message["payload"], sorted(sent.keys() - EVENT), memo))
+            extra_keys = sorted(sent.keys() - EVENT)
+            expected.append((message["seq"], labels[message["seq"]], message["payload"], extra_keys, memo))
     assert any(memo for *_, memo in expected)
     assert_same_rows(streams.echo_sender_keys(spark, sample_data).collect(), expected)
 
@@ -176,7 +177,8 @@ def test_echoing_realistic_messages_changes_no_label(spark, sample_data):
 def test_the_wall_clock_closes_each_interval_on_time_and_the_last_while_idle(spark, awkward_data, capfd):
     result = streams.score_wall_clock(spark, awkward_data)
     read_at = {row["seq"]: row["arrived_at"] for row in dicts(result)}
-    rows = [{**row, "arrived_at": read_at[row["seq"]]} for row in model.decode(stored_rows(awkward_data, "card_messages"))]
+    accepted = model.decode(stored_rows(awkward_data, "card_messages"))
+    rows = [{**row, "arrived_at": read_at[row["seq"]]} for row in accepted]
     expected = model.replay(rows, stored_rows(awkward_data, "transaction_history")).labels
     assert_same_rows(result.select("seq", "anomaly_name").collect(), expected.items())
 

@@ -16,9 +16,11 @@ def test_the_latest_limit_goes_by_time_then_by_limit_with_nulls_least(spark):
     times, limits = [None, -LAST_TIME, -0.0001, 0.0, LAST_TIME], [None, -(2**31), -1, 2**31 - 1]
     rows = [past_payment(transaction_time=time, card_limit=limit) for time in times for limit in limits]
     pairs = list(combinations(rows, 2))
-    first, second = (frame(spark, [{**pair[side], "card_id": card} for card, pair in enumerate(pairs)], HISTORY) for side in (0, 1))
+    sides = ([{**pair[side], "card_id": card} for card, pair in enumerate(pairs)] for side in (0, 1))
+    first, second = (frame(spark, side, HISTORY) for side in sides)
     expected = {card: model.profile_of(pair).last_limit for card, pair in enumerate(pairs)}
-    for states in profile_states(first.union(second)), merge_states(profile_states(first).union(profile_states(second))):
+    merged = merge_states(profile_states(first).union(profile_states(second)))
+    for states in profile_states(first.union(second)), merged:
         assert dict(profiles_of(states).select("card_id", "last_limit").collect()) == expected
 
 
@@ -27,7 +29,8 @@ def test_sums_beyond_64_bits_stay_exact_in_the_walk(spark):
     rows = [payment(seq, 10 * seq, amount=-LARGEST_AMOUNT) for seq in range(3)]
     seen = window_profiles(CardWindows(frame(spark, rows)), profile_states(frame(spark, history, HISTORY)))
     cents = -999_999_999_999_999
-    assert sorted(seen.select("n_normal", "avg_amount").collect()) == [(n, float(n * cents) / (n * 100)) for n in range(16_384, 16_387)]
+    expected = [(n, float(n * cents) / (n * 100)) for n in range(16_384, 16_387)]
+    assert sorted(seen.select("n_normal", "avg_amount").collect()) == expected
 
 
 def test_a_card_whose_every_verdict_depends_on_the_one_before(spark):

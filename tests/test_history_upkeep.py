@@ -79,7 +79,8 @@ def test_a_correction_at_noon_equals_two_replays(spark, sample_data):
 
 
 def test_nightly_decisions_equal_a_replay_of_each_day_on_reflagged_rows(spark, awkward_data):
-    rows, history = model.valid(stored_rows(awkward_data, "card_transactions")), stored_rows(awkward_data, "transaction_history")
+    rows = model.valid(stored_rows(awkward_data, "card_transactions"))
+    history = stored_rows(awkward_data, "transaction_history")
     reviews = sorted(stored_rows(awkward_data, "fraud_reviews"), key=lambda row: (row["reviewed_at"], row["review_id"]))
     labels, expected = {}, []
 
@@ -90,11 +91,13 @@ def test_nightly_decisions_equal_a_replay_of_each_day_on_reflagged_rows(spark, a
 
     for day in sorted({row["arrived_at"].date() for row in rows}):
         flags, today = flags_before(day), [row for row in rows if row["arrived_at"].date() == day]
-        replay = model.replay(today, history + [model.as_stored(row, flags[row["seq"]]) for row in rows if row["seq"] in flags])
+        earlier = [model.as_stored(row, flags[row["seq"]]) for row in rows if row["seq"] in flags]
+        replay = model.replay(today, history + earlier)
         labels |= replay.labels
         expected += audited(today, replay)
     final = flags_before(date.max)
-    assert_same_rows(detection.review_feedback(spark, awkward_data).collect(), [(*row, final[row[0]]) for row in expected])
+    result = detection.review_feedback(spark, awkward_data)
+    assert_same_rows(result.collect(), [(*row, final[row[0]]) for row in expected])
 
 
 def test_decisions_count_from_the_next_midnight_and_a_day_is_run_once(spark, tmp_path):

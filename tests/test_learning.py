@@ -82,10 +82,11 @@ def test_the_area_under_the_curve_tells_nearly_equal_scores_apart(spark):
 
 
 def test_a_million_times_the_mean_is_stranger_than_ten_thousand_times(spark):
-    rows = [payment(seq, 10 * seq, amount=amount, card_limit=1) for seq, amount in enumerate([101.0, 1e6 + 1, 1e8 + 1])]
+    amounts = [101.0] * 10 + [1e6 + 1, 1e8 + 1]
+    rows = [payment(seq, 10 * seq, amount=amount, card_limit=1) for seq, amount in enumerate(amounts)]
     profiles = card_profiles(frame(spark, [past_payment()], HISTORY))
     scored = outliers.outlier_scores(features.measured_transactions(CardWindows(frame(spark, rows)), profiles))
-    ordinary, large, absurd = (row.outlier_score for row in scored.orderBy("seq").collect())
+    *_, ordinary, large, absurd = (row.outlier_score for row in scored.orderBy("seq").collect())
     assert ordinary < large < absurd
 
 
@@ -152,7 +153,7 @@ def test_three_positions_make_three_places_however_close_two_of_them_are(spark):
 def test_a_far_outlier_does_not_merge_two_nearby_places(spark, split_everything):
     latitudes = [47.0 + step / 100 for step in range(10)] + [49.5 + step / 100 for step in range(8)] + [999.0]
     found = places.usual_places(frame(spark, [past_payment(location_1=north) for north in latitudes], HISTORY))
-    assert [(row.centre_1, row.n_rows) for row in found.orderBy("place_no").collect()] == [(47.045, 10), (49.535, 8), (999, 1)]
+    assert found.orderBy("place_no").select("centre_1", "n_rows").collect() == [(47.045, 10), (49.535, 8), (999, 1)]
 
 
 def test_the_forecast_beats_a_flat_line(spark, larger_data):

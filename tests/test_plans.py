@@ -162,7 +162,8 @@ def count_nodes(plan: str, *kinds: str) -> list[int]:
 def test_feedback_scans_shuffles_and_measures_no_more_often_than_a_snapshot(spark, sample_data, capsys):
     windows, states = inputs.windows(spark, sample_data), profile_states(inputs.history(spark, sample_data))
     with settings(spark, NO_BROADCAST):
-        plans = [plan_of(rows, capsys) for rows in (score_with_feedback(windows, states), inputs.scored(spark, sample_data))]
+        both = score_with_feedback(windows, states), inputs.scored(spark, sample_data)
+        plans = [plan_of(verdicts, capsys) for verdicts in both]
     assert [count_nodes(plan, "Scan", "Exchange", "Window") for plan in plans] == [[2, 2, 3]] * 2
 
 

@@ -5,7 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from cardwarden.analytics import alerts, baselines, blocking, casework, feed_health, networks, patterns, sketches, tuning
+from cardwarden.analytics import alerts, baselines, casework, feed_health, networks, patterns, sketches, tuning
+from cardwarden.analytics.blocking import block_backtest
 from cardwarden.config import Thresholds
 from cardwarden.learning.point_in_time import point_in_time_features
 from cardwarden.operators import injection, scoring
@@ -43,7 +44,8 @@ def windows_of(spark, *rows: dict) -> CardWindows:
 @pytest.fixture
 def monitored(spark):
     """Two geo alerts on one card and one on another, around a normal row and one whose flag is in the wrong case."""
-    rows = verdict(1), verdict(2, 1, "none"), verdict(3, 2, flag="y"), verdict(4, DAY - TICK), verdict(5, DAY, card_id=0)
+    others = verdict(2, 1, "none"), verdict(3, 2, flag="y")
+    rows = verdict(1), *others, verdict(4, DAY - TICK), verdict(5, DAY, card_id=0)
     return verdicts_of(spark, *rows)
 
 
@@ -87,12 +89,14 @@ def test_a_holder_is_exposed_through_registered_cards_only(spark):
     history = history_of(spark, past_payment(flag="Y", user_id=2), past_payment(), past_payment(flag="Y", card_id=9))
     cards = frame(spark, [{"card_id": 1, "user_id": 1}, {"card_id": 2, "user_id": 1}], CARD)
     holders = frame(spark, [{"user_id": 1}, {"user_id": 2}], CARD_HOLDER)
-    assert table(alerts.holder_exposure(history, cards, holders)) == [(1, 2, 2, 1, 1, 100, 0.5), (2, 0, 0, 0, 0, 0, None)]
+    exposure = table(alerts.holder_exposure(history, cards, holders))
+    assert exposure == [(1, 2, 2, 1, 1, 100, 0.5), (2, 0, 0, 0, 0, 0, None)]
 
 
 def test_grid_cells_round_down_and_skip_rows_without_a_position(spark):
     places = [("Y", -0.000001, 0.0), ("N", 0.0, 0.5), ("Y", 0.0, 0.0)]
-    history = history_of(spark, *(past_payment(0, flag, location_1=north, location_2=east) for flag, north, east in places))
+    rows = (past_payment(0, flag, location_1=north, location_2=east) for flag, north, east in places)
+    history = history_of(spark, *rows)
     assert table(alerts.alert_grid(history), "cell_1", "cell_2", "n_rows", "lift") == [(-1, 0, 1, 2), (0, 0, 1, 0)]
 
 
@@ -121,7 +125,8 @@ def moved_away(card: int, hours: list[float]) -> list[dict]:
 
 def test_a_lock_out_takes_five_later_alerts_over_a_whole_day(spark):
     rows = moved_away(1, [1, 2, 3, 4, 25]) + moved_away(2, [1, 2, 3, 4, 24.999]) + moved_away(3, [0, 2, 3, 4, 26])
-    assert table(baselines.locked_out_cards(history_of(spark, *rows)), "card_id", "n_alerts", "streak_loc1") == [(1, 5, 10)]
+    locked_out = baselines.locked_out_cards(history_of(spark, *rows))
+    assert table(locked_out, "card_id", "n_alerts", "streak_loc1") == [(1, 5, 10)]
 
 
 def test_relocation_clears_the_new_place_and_flags_the_old_one(spark):
@@ -140,8 +145,9 @@ def test_trimming_goes_on_until_no_amount_is_above_five_times_the_mean(spark):
 
 
 def test_detection_lag_counts_only_confirmed_fraud_before_its_first_alert(spark):
-    rows = verdict(1, 0, "none"), verdict(2, 5), verdict(3, 9.9), verdict(4, 9.9, "none"), verdict(5, 0, "none", card_id=2)
-    reviews = reviews_of(spark, (1, 60, True), (2, 60, True), (2, 61, False), (3, 60, True), (4, 60, True), (5, 60, True))
+    never_caught = verdict(5, 0, "none", card_id=2)
+    rows = verdict(1, 0, "none"), verdict(2, 5), verdict(3, 9.9), verdict(4, 9.9, "none"), never_caught
+    reviews = reviews_of(spark, *((seq, 60, True) for seq in range(1, 6)), (2, 61, False))
     lags = table(casework.detection_lag(verdicts_of(spark, *rows), reviews))
     assert lags == [(1, 3, 1, at(0), at(9.9), 9, 100), (2, 1, 0, at(0), None, None, 100)]
 
@@ -157,7 +163,7 @@ def test_a_block_starts_after_its_window_and_is_not_prolonged(spark):
     first_window = verdict(2, 1, "value"), verdict(1, 2), verdict(3, 9, "none")
     declined = verdict(4, 10, "none", amount=1.005), verdict(5, 3610 - TICK, "value", amount=-5.0)
     rows = verdicts_of(spark, *first_window, *declined, verdict(6, 3610, "value"))
-    result = blocking.block_backtest(rows, reviews_of(spark, (3, DAY, True), (4, DAY, True), (5, DAY, False)))
+    result = block_backtest(rows, reviews_of(spark, (3, DAY, True), (4, DAY, True), (5, DAY, False)))
     assert table(result) == [("geo", 1, 1, 2, 1, 1, Decimal("1.01"), -5), ("value", 1, 1, 0, 0, 0, 0, 0)]
 
 
@@ -168,7 +174,8 @@ def test_a_row_exactly_five_seconds_behind_is_not_late(spark):
 
 def test_counter_values_are_lost_or_repeated_in_runs(spark):
     events = frame(spark, [{"test_data": value} for value in (1, 2, 2, 3, 3, 6, 6, None)], {"test_data": "int"})
-    assert table(feed_health.counter_gaps(events)) == [("lost", 4, 5, 2, 0), ("repeated", 2, 3, 2, 4), ("repeated", 6, 6, 1, 2)]
+    gaps = table(feed_health.counter_gaps(events))
+    assert gaps == [("lost", 4, 5, 2, 0), ("repeated", 2, 3, 2, 4), ("repeated", 6, 6, 1, 2)]
 
 
 def published(spark, *cases: tuple):
@@ -217,12 +224,14 @@ def alerts_at(spark, *visits: tuple):
 
 
 def test_rings_chain_through_identical_places_only(spark):
-    visits = [(3, 1.0, 1.0), (2, 1.0, 1.0), (2, 5.0, 5.0), (1, 5.0, 5.0), (4, 5.000001, 5.0), (4, 0.0, 0.0), (5, 0.0, 0.0)]
+    unlinked = [(4, 5.000001, 5.0), (4, 0.0, 0.0), (5, 0.0, 0.0)]
+    visits = [(3, 1.0, 1.0), (2, 1.0, 1.0), (2, 5.0, 5.0), (1, 5.0, 5.0), *unlinked]
     assert table(networks.alert_rings(alerts_at(spark, *visits))) == [(1, 1, 3, 1), (2, 1, 3, 2), (3, 1, 3, 1)]
 
 
 def test_hot_cells_join_at_a_corner_but_not_across_a_cell_of_one_card(spark):
-    visits = [(card, *place) for card in (1, 2) for place in [(1.0, 1.0), (1.5, 0.999999), (2.5, 0.5)]] + [(1, 2.0, 0.5)]
+    shared = [(1.0, 1.0), (1.5, 0.999999), (2.5, 0.5)]
+    visits = [(card, *place) for card in (1, 2) for place in shared] + [(1, 2.0, 0.5)]
     cells = table(networks.alert_hotspots(alerts_at(spark, *visits)), "cell_1", "cell_2", "hotspot_1", "n_cells")
     assert cells == [(2, 2, 2, 2), (3, 1, 2, 2), (5, 1, 5, 1)]
 
@@ -237,7 +246,8 @@ def test_a_place_is_compromised_by_visits_strictly_before_the_fraud(spark):
     visits = [payment(card, card, card_id=card) for card in (1, 2, 3, 4)]
     fraud = [payment(10 + card, 3, card_id=card, location_1=float(card)) for card in (1, 2, 3)]
     reviews = reviews_of(spark, *((row["seq"], 60, True) for row in fraud))
-    assert table(networks.compromised_places(frame(spark, visits + fraud), reviews)) == [(50, 20, 4, 2, 1, at(1), at(2), 0.5)]
+    places = table(networks.compromised_places(frame(spark, visits + fraud), reviews))
+    assert places == [(50, 20, 4, 2, 1, at(1), at(2), 0.5)]
 
 
 def test_a_sliding_burst_spans_two_fixed_windows_and_excludes_its_oldest_instant(spark):
@@ -295,11 +305,13 @@ def test_a_sweep_flags_amounts_strictly_above_each_multiple(spark, usual):
 
 def test_a_longer_window_joins_a_burst_that_a_shorter_one_cuts(spark, usual):
     rows = frame(spark, [payment(seq, 3 + seq, amount=0.5) for seq in range(3)])
-    assert table(tuning.window_size_sweep(rows, usual, (5, 10))) == [(5, "none", 3, 2), (10, "micro_anomaly_flag", 3, 1)]
+    sweep = table(tuning.window_size_sweep(rows, usual, (5, 10)))
+    assert sweep == [(5, "none", 3, 2), (10, "micro_anomaly_flag", 3, 1)]
 
 
 def test_without_stickiness_only_the_later_row_changes_its_label(spark, usual):
-    changed = tuning.changed_labels(windows_of(spark, payment(1, amount=501.0), payment(2)), usual, Thresholds(sticky=False))
+    windows = windows_of(spark, payment(1, amount=501.0), payment(2))
+    changed = tuning.changed_labels(windows, usual, Thresholds(sticky=False))
     assert table(changed) == [(2, 1, "value_anomaly_flag", "none")]
 
 

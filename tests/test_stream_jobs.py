@@ -157,7 +157,8 @@ def test_a_pause_outlasts_a_restart_and_is_not_prolonged(spark, feed, tmp_path):
 
 
 def test_a_shuffled_backlog_is_throttled_in_order_of_arrival(spark, awkward_data, quarantine, tmp_path):
-    feed, sent = FolderTopic(spark, f"{tmp_path}/feed", files_per_batch=1), FolderTable(spark, f"{tmp_path}/to", NOTIFICATION)
+    feed = FolderTopic(spark, f"{tmp_path}/feed", files_per_batch=1)
+    sent = FolderTable(spark, f"{tmp_path}/sent", NOTIFICATION)
     publish_shuffled(inputs.table(spark, awkward_data, "verdict_messages"), feed)
     AlertThrottle(spark, feed, sent, quarantine, f"{tmp_path}/job").finish()
     assert_matches_sql(sent.read(), awkward_data, statement("stream_alert_throttle"))
@@ -166,7 +167,8 @@ def test_a_shuffled_backlog_is_throttled_in_order_of_arrival(spark, awkward_data
 def test_a_groups_stored_position_wins_over_its_start_and_is_its_own(spark, feed, tmp_path):
     def receive(group: str, start: str) -> list[int]:
         target = FolderTable(spark, f"{tmp_path}/{group}", MESSAGE)
-        Relay(spark, FolderTopic(spark, feed.folder.path, start=start, group=group), target, f"{tmp_path}/job").catch_up()
+        source = FolderTopic(spark, feed.folder.path, start=start, group=group)
+        Relay(spark, source, target, f"{tmp_path}/job").catch_up()
         return sorted(row.seq for row in target.read().collect())
 
     assert receive("first", "earliest") == []
