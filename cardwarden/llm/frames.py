@@ -40,7 +40,9 @@ def chunks(
         yield from map(batch.slice, bounds[:-1], np.diff(bounds))
 
 
-def annotate(rows: DataFrame, inputs: Sequence[str], added: str, analyse: Callable[..., Sequence]) -> DataFrame:
+def annotate(
+    rows: DataFrame, inputs: Sequence[str], added: str, analyse: Callable[..., Sequence], chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Add the columns that ``added`` declares, in place of any of the same names, without a shuffle.
 
     ``analyse`` gets a chunk of each of the ``inputs`` and returns one array for each new column. The first input is a
@@ -58,7 +60,7 @@ def annotate(rows: DataFrame, inputs: Sequence[str], added: str, analyse: Callab
     output_names = schema.names
 
     def add_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, read[0]):
+        for chunk in chunks(batches, read[0], chunk_bytes):
             found = map(pa.array, analyse(*map(chunk.column, read)), new_types)
             yield pa.record_batch([*map(chunk.column, kept), *found], names=output_names)
 

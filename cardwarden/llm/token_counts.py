@@ -6,24 +6,25 @@ pre-tokens into a trie and computes one forward score for each node, however man
 ends a pre-token stores its token count, and a document's count is the sum over its pre-tokens.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
 from cardwarden.functions.columns import named
-from cardwarden.llm.arrays import pack, sums, unpack
-from cardwarden.llm.frames import annotate
+from cardwarden.llm.arrays import bounds_of, pack, ranges, run_bounds, sums, unpack
+from cardwarden.llm.frames import annotate, chunks
 from cardwarden.llm.texts import SPACE
 
-# A task's trie starts anew beyond this many nodes. That bounds its memory and changes no count.
-MAX_TRIE_NODES = 600_000
+# Sorted pre-tokens go into one trie up to about this size. That bounds a task's memory and changes no count.
+TRIE_BYTES = 500_000
 
 # How much less likely than the rarest piece a character outside the vocabulary is, in natural logarithms.
 UNKNOWN_PENALTY = 10.0
@@ -31,6 +32,9 @@ UNKNOWN_PENALTY = 10.0
 _SPACE_MARK = "▁"
 _LINE_FEED = ord("\n")
 _CODE_POINT_BITS = 21
+_FIRST_OF_EACH_UTF8_LENGTH = (0, 0x80, 0x800, 0x10000)
+_CHUNK_BYTES = 12 << 20
+_NODES_AT_ONCE = 8_192
 _COUNTS = "n_pretokens bigint, n_tokens bigint, log_probability double"
 
 
@@ -62,83 +66,107 @@ class UnigramVocabulary:
         return cls(dict(zip(pieces, scores.tolist())), any(map(model.is_byte, range(len(model)))))
 
 
-def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, max_trie_nodes: int = MAX_TRIE_NODES) -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, trie_bytes: int = TRIE_BYTES) -> DataFrame:
     """Add ``n_pretokens``, and the ``n_tokens`` and ``log_probability`` of each whole text's best segmentation.
 
     A space is put before the text, as SentencePiece does. Of equally likely segmentations, that with the longer last
     piece counts. A null or empty text has no tokens and log-probability 0. Every row, repeated or not, gives one row,
     and none is shuffled.
     """
-    trie = PrefixTrie(vocabulary.scores, vocabulary.byte_fallback, max_trie_nodes)
+    segmenter = Segmenter(vocabulary)
 
     def count(texts: pa.Array) -> list[np.ndarray]:
         pretokens, bounds = _pretokenize(texts)
         encoded = pretokens.dictionary_encode()
-        terminals = np.array([trie.terminal(pretoken) for pretoken in encoded.dictionary.to_pylist()]).reshape(-1, 2)
-        scores, counts = terminals.T[:, encoded.indices.to_numpy()]
-        return [np.diff(bounds), sums(counts.astype(np.int64), bounds), sums(scores, bounds)]
+        distinct = pa.record_batch({"text": encoded.dictionary, "number": np.arange(len(encoded.dictionary))})
+        scores, counts = np.zeros(len(distinct)), np.zeros(len(distinct), np.int64)
+        for part in chunks([distinct.sort_by("text")], "text", trie_bytes):
+            trie, numbers = Trie(part["text"]), part["number"].to_numpy()
+            scores[numbers], counts[numbers] = (values[trie.terminals] for values in segmenter.forward(trie))
+        which = encoded.indices.to_numpy()
+        return [np.diff(bounds), sums(counts[which], bounds), sums(scores[which], bounds)]
 
-    return annotate(docs, ["text"], _COUNTS, count)
+    return annotate(docs, ["text"], _COUNTS, count, _CHUNK_BYTES)
 
 
 def token_totals(counted: DataFrame, by: Sequence[str]) -> DataFrame:
     """Total the result of ``count_tokens`` by some columns, with the tokens per pre-token, null if there are none."""
     return counted.groupBy(*by).agg(
-        *named(n_documents="count(*)", n_tokens="sum(n_tokens)", fertility="try_divide(sum(n_tokens), sum(n_pretokens))")
+        *named(n_documents="count(*)", n_tokens="sum(n_tokens)"),
+        *named(fertility="try_divide(sum(n_tokens), sum(n_pretokens))"),
     )
 
 
-class PrefixTrie:
-    """Pre-tokens by their prefixes. Each node holds the score and token count of its prefix's best segmentation."""
+class Trie:
+    """Distinct, non-empty strings by their prefixes, as arrays. Node 0 is the root, and the others follow by depth."""
 
-    def __init__(self, piece_scores: dict[str, float], byte_fallback: bool, max_nodes: int = MAX_TRIE_NODES) -> None:
-        self._piece_scores, self._byte_fallback, self._max_nodes = piece_scores, byte_fallback, max_nodes
-        self._longest_piece = max(map(len, piece_scores), default=1)
-        self._unknown_score = min(piece_scores.values(), default=0.0) - UNKNOWN_PENALTY
-        self._clear()
+    def __init__(self, sorted_strings: pa.Array) -> None:
+        lengths, n_strings = pc.utf8_length(sorted_strings).to_numpy(), max(1, len(sorted_strings))
+        characters = np.frombuffer(unpack(sorted_strings, np.uint8)[0].tobytes().decode().encode("utf-32-le"), np.int32)
+        bounds = bounds_of(lengths)
+
+        # In sorted order a string shares most with the one before it, and needs new nodes from where they part.
+        above = np.arange(len(characters)) - np.repeat(np.append(0, lengths[:-1])[: len(lengths)], lengths)
+        parts = np.flatnonzero((characters != characters[above]) | (above >= np.repeat(bounds[:-1], lengths)))
+        n_shared = parts[np.searchsorted(parts, bounds[:-1])] - bounds[:-1]
+        depths, n_new = ranges(n_shared + 1, lengths - n_shared), lengths - n_shared
+        places = np.sort(np.append(0, depths * n_strings + np.repeat(np.arange(len(lengths)), n_new)))
+
+        self.depths, strings = np.divmod(places, n_strings)
+        self.characters = np.append(0, characters[bounds[strings[1:]] + self.depths[1:] - 1])
+        self.parents = np.maximum(np.searchsorted(places, places - n_strings, "right") - 1, 0)
+        self.terminals = np.empty(len(lengths), np.int64)
+        ends = np.flatnonzero(self.depths[1:] == lengths[strings[1:]]) + 1
+        self.terminals[strings[ends]] = ends
 
     def __len__(self) -> int:
-        """The prefixes scored so far, the empty one included."""
-        return len(self._nodes)
-
-    def terminal(self, pretoken: str) -> tuple[float, int]:
-        """The score and token count of a pre-token, which is inserted unless it is there already."""
-        return self._terminals.get(pretoken) or self._insert(pretoken)
-
-    def _clear(self) -> None:
-        self._nodes: list[tuple[float, int]] = [(0.0, 0)]
-        self._children: dict[int, int] = {}
-        self._terminals: dict[str, tuple[float, int]] = {}
-
-    def _insert(self, pretoken: str) -> tuple[float, int]:
-        if len(self._nodes) >= self._max_nodes:
-            self._clear()
-        node, path = 0, self._nodes[:1]
-        for end, character in enumerate(pretoken, 1):
-            edge = node << _CODE_POINT_BITS | ord(character)
-            if node := self._children.get(edge):
-                path.append(self._nodes[node])
-                continue
-            del path[: -self._longest_piece]
-            path.append(self._forward(pretoken[end - len(path) : end], path))
-            node = len(self._nodes)
-            if node < self._max_nodes:
-                self._children[edge] = node
-                self._nodes.append(path[-1])
-        self._terminals[pretoken] = path[-1]
-        return path[-1]
-
-    def _forward(self, tail: str, ancestors: list[tuple[float, int]]) -> tuple[float, int]:
-        """Extend the best of the nearest ancestors by one piece. ``tail`` is the text after the first of them."""
-        best, n_tokens = -math.inf, 0
-        for start, (score, count) in enumerate(ancestors):
-            piece_score = self._piece_scores.get(tail[start:])
-            if piece_score is not None and score + piece_score > best:
-                best, n_tokens = score + piece_score, count + 1
-        score, count = ancestors[-1]
-        if tail[-1] not in self._piece_scores and score + self._unknown_score > best:
-            return score + self._unknown_score, count + (len(tail[-1].encode()) if self._byte_fallback else 1)
-        return best, n_tokens
+        return len(self.parents)
+
+
+class Segmenter:
+    """Finds best segmentations along a trie of pre-tokens. The pieces are kept in a second trie, spelt backwards."""
+
+    def __init__(self, vocabulary: UnigramVocabulary) -> None:
+        backwards = sorted(piece[::-1] for piece in vocabulary.scores if piece)
+        pieces = Trie(pa.array(backwards, pa.string()))
+        self._edges = pd.Index(pieces.parents[1:] << _CODE_POINT_BITS | pieces.characters[1:])
+        self._piece_scores = np.full(len(pieces), -np.inf)
+        self._piece_scores[pieces.terminals] = [vocabulary.scores[piece[::-1]] for piece in backwards]
+        self._longest_piece = max(1, pieces.depths[-1])
+        self._unknown_score = min(vocabulary.scores.values(), default=0.0) - UNKNOWN_PENALTY
+        self._byte_fallback = vocabulary.byte_fallback
+
+    def forward(self, trie: Trie) -> tuple[np.ndarray, np.ndarray]:
+        """The score and token count of the best segmentation of every node's prefix, one level of the trie a step."""
+        scores, counts = np.zeros(len(trie)), np.zeros(len(trie), np.int64)
+        for first in range(1, len(trie), _NODES_AT_ONCE):
+            nodes = np.arange(first, min(first + _NODES_AT_ONCE, len(trie)))
+            origins, gains, n_tokens = self._last_pieces(trie, nodes)
+            row_starts = np.arange(len(nodes)) * self._longest_piece
+            for start, end in pairwise(run_bounds(trie.depths[nodes]).tolist()):
+                totals = scores[origins[start:end]] + gains[start:end]
+                best = row_starts[start:end] + totals.argmax(axis=1)
+                before = origins.take(best)
+                scores[first + start : first + end] = scores[before] + gains.take(best)
+                counts[first + start : first + end] = counts[before] + n_tokens.take(best)
+        return scores, counts
+
+    def _last_pieces(self, trie: Trie, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each node and each length of a piece, longest first: the node before that piece, its score and tokens."""
+        shape = len(nodes), self._longest_piece
+        origins, gains, n_tokens = np.zeros(shape, np.int64), np.full(shape, -np.inf), np.ones(shape, np.int8)
+        row, reached, matched = np.arange(len(nodes)), nodes, np.zeros(len(nodes), np.int64)
+        for length in range(1, self._longest_piece + 1):
+            matched = self._edges.get_indexer(matched << _CODE_POINT_BITS | trie.characters[reached]) + 1
+            going = np.flatnonzero((matched > 0) & (reached > 0))
+            row, reached, matched = row[going], trie.parents[reached[going]], matched[going]
+            origins[row, -length], gains[row, -length] = reached, self._piece_scores[matched]
+        unknown = np.flatnonzero(gains[:, -1] == -np.inf)
+        origins[unknown, -1], gains[unknown, -1] = trie.parents[nodes[unknown]], self._unknown_score
+        if self._byte_fallback:
+            characters = trie.characters[nodes[unknown]]
+            n_tokens[unknown, -1] = np.searchsorted(_FIRST_OF_EACH_UTF8_LENGTH, characters, "right")
+        return origins, gains, n_tokens
 
 
 def _pretokenize(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:

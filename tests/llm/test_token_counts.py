@@ -4,11 +4,12 @@ import os
 import struct
 from random import Random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from cardwarden.llm import queries
-from cardwarden.llm.token_counts import UNKNOWN_PENALTY, PrefixTrie, UnigramVocabulary, count_tokens, token_totals
+from cardwarden.llm.token_counts import UNKNOWN_PENALTY, Segmenter, Trie, UnigramVocabulary, count_tokens, token_totals
 from tests.llm.corpus import BLANK_TEXTS, by_id, documents, with_columns_named
 
 PIECES = {" ": -2.13, "  ": -3.01, "a": -2.57, "b": -2.91, " a": -3.3, "ab": -3.77, "ba": -6.1, "bab": -4.03, "é": -5.0}
@@ -39,26 +40,27 @@ def unigram_model_file(vocabulary: UnigramVocabulary) -> bytes:
     return b"".join([*pieces, message(2, unigram_with_byte_fallback), message(3, keep_all_spaces)])
 
 
-@pytest.mark.parametrize("max_trie_nodes", [10_000, 4])
-def test_counts_are_those_of_the_best_of_all_segmentations(spark, max_trie_nodes):
+@pytest.mark.parametrize("trie_bytes", [10_000, 4])
+def test_counts_are_those_of_the_best_of_all_segmentations(spark, trie_bytes):
     chance = Random(0)
     texts = [*BLANK_TEXTS, *("".join(chance.choices("aaabbb  é😀\n", k=chance.randint(1, 12))) for _ in range(150))]
     docs = with_columns_named(documents(spark, texts * 2), "n_tokens")
-    counted = by_id(count_tokens(docs, UnigramVocabulary(PIECES), max_trie_nodes))
+    counted = by_id(count_tokens(docs, UnigramVocabulary(PIECES), trie_bytes))
     for doc_id, text in enumerate(texts * 2):
         score, n_tokens = max(segmentations(f" {text}" if text else ""))
         assert (counted[doc_id].log_probability, counted[doc_id].n_tokens) == (pytest.approx(score), n_tokens)
 
 
 def test_a_shared_prefix_is_scored_once_and_ties_go_to_the_longer_piece():
-    trie = PrefixTrie({"a": -1.0, "aa": -2.0, "b": -1.0}, byte_fallback=False)
-    assert [trie.terminal(word)[1] for word in ("aab", "aaba", "aa", "aab", "aa😀")] == [2, 3, 1, 2, 2]
+    trie = Trie(pa.array(["aa", "aab", "aaba", "aa😀"]))
+    _, counts = Segmenter(UnigramVocabulary({"a": -1.0, "aa": -2.0, "b": -1.0}, byte_fallback=False)).forward(trie)
+    assert counts[trie.terminals].tolist() == [1, 2, 3, 2]
     assert len(trie) == len({"", "a", "aa", "aab", "aaba", "aa😀"})
 
 
 def test_a_very_long_word_and_totals_by_source(spark):
     docs = documents(spark, ["a" * 200_000, "a a", None]).selectExpr("*", "IF(doc_id < 2, 'web', NULL) AS source")
-    totals = token_totals(count_tokens(docs, UnigramVocabulary(PIECES), max_trie_nodes=1000), ["source"])
+    totals = token_totals(count_tokens(docs, UnigramVocabulary(PIECES), trie_bytes=1000), ["source"])
     assert set(totals.collect()) == {("web", 2, 200_002, 200_002 / 3), (None, 1, 0, None)}
     assert count_tokens(docs.limit(0), UnigramVocabulary(PIECES)).count() == 0
 
@@ -73,4 +75,5 @@ def test_the_query_agrees_with_sentencepiece(spark, sample_data, tmp_path):
     # SentencePiece adds its scores in single precision, which now and then turns a near tie in a long text.
     differences = [abs(counted[doc.doc_id].n_tokens - len(encoder.encode(doc.text))) for doc in docs]
     assert max(differences) <= 1 and sum(differences) <= 0.01 * len(docs)
-    assert UnigramVocabulary.from_sentencepiece(str(tmp_path / "unigram.model")).scores == pytest.approx(vocabulary.scores)
+    read_again = UnigramVocabulary.from_sentencepiece(str(tmp_path / "unigram.model"))
+    assert read_again.scores == pytest.approx(vocabulary.scores)
