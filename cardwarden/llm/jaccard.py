@@ -1,12 +1,16 @@
 """An exact Jaccard self-join of documents on their word shingles, by count-vector R-trees.
 
 1. Documents with equal sets are collapsed into one representative, however many there are.
-2. Spark partitions the representatives into ``neighbourhoods``, and cuts large ones into tiles of bounded size.
-3. In each tile a ``CountTree`` yields the pairs whose overlap bound is high enough, and these are verified.
-4. A tile reports only each document's number of links and one edge of a spanning forest, never the pairs. The
-   forests are merged into connected components.
+2. Spark partitions the representatives into ``neighbourhoods``, and cuts large ones into blocks of bounded size.
+3. Blocks meet in tiles, where an R-tree finds the pairs to verify (``tile_join``).
+4. The tiles' spanning forests are merged into connected components.
+
+Counting every link takes all blocks of a neighbourhood to meet each other. Finding only the components does not: first
+each block meets itself and a few pivots, which connects most of a large group of near copies, and then only the
+documents outside the neighbourhood's largest component meet all others. That keeps the work on such a group linear.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
@@ -15,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cardwarden.functions.columns import extend, named
-from cardwarden.llm.arrays import bounds_of, owners, pack, unpack
-from cardwarden.llm.count_tree import CountTree, Overlaps, count_vectors, is_similar
+from cardwarden.llm.arrays import pack
 from cardwarden.llm.frames import annotate, attach, having_ids, without_ids, wrapped
 from cardwarden.llm.neighbourhoods import SAMPLE_RATE, neighbourhoods
 from cardwarden.llm.shingles import fingerprints, shingle_sets
+from cardwarden.llm.tile_join import FOREST, join_tile
 from cardwarden.plans.components import connected_components
 from cardwarden.plans.scratch import BatchScratch, materialize
 from cardwarden.plans.sizes import shuffle_partitions
@@ -27,11 +31,12 @@ from cardwarden.plans.sizes import shuffle_partitions
 SHINGLE_WORDS = 5
 THRESHOLD = Fraction(3, 4)
 
-# The shingles in a block of a neighbourhood; a tile is two blocks. Each set also counts for its own arrays.
-BLOCK_SHINGLES = 600_000
-_SET_OVERHEAD = 200
-_PROBES_AT_ONCE = 64
+# The shingles in a block of a neighbourhood. The pivots are as many as fit this many times into a block.
+BLOCK_SHINGLES = 300_000
+_PIVOT_SETS_PER_BLOCK = 16
 
+# Besides its shingles, a set takes up a row in each of a tile's arrays.
+_WEIGHT = "sum(n_shingles + 200)"
 _SUMMARY = "n_shingles bigint, fingerprint binary"
 
 
@@ -39,14 +44,16 @@ def jaccard_join(
     docs: DataFrame,
     threshold: Fraction | float = THRESHOLD,
     shingle_words: int = SHINGLE_WORDS,
+    count_links: bool = True,
     block_shingles: int = BLOCK_SHINGLES,
     sample_rate: float = SAMPLE_RATE,
 ) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of at least ``threshold``.
 
     Returns one row for each ``doc_id``: ``n_shingles``, ``component_id`` (the least id that its links reach, its own
-    included), ``n_links`` (the other documents that it is linked with, copies included) and ``n_rows``.
-    ``block_shingles`` and ``sample_rate`` only steer how the work is spread.
+    included), ``n_links`` (the other documents that it is linked with, copies included) and ``n_rows``. Without
+    ``count_links`` the components are the same, but there is no ``n_links``, whose cost grows with the square of a
+    group of near copies. ``block_shingles`` and ``sample_rate`` only steer how the work is spread.
 
     A text of fewer than ``shingle_words`` words is one shingle. One that is null or has no words has an empty set and
     no links. Rows that share an id are one document, with the largest of their sets, and ``n_rows`` counts them. Rows
@@ -68,17 +75,18 @@ def jaccard_join(
         sets = documents.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
         sets = scratch.materialize(sets.agg(*named(doc_id="min(doc_id)", n_copies="count(*)")), "sets")
 
-        members = neighbourhoods(texts, sets, n_postings, shingle_words, threshold, sample_rate)
-        members = scratch.materialize(members, "neighbourhoods")
-        tiles = _tiles(texts, members, shingle_words, block_shingles, scratch)
-        forests = tiles.applyInArrow(
-            lambda tile: _join_tile(tile, threshold), "doc_id bigint, root bigint, n_near bigint"
+        linker = _Linker(texts, shingle_words, threshold, block_shingles, scratch)
+        members = linker.members(neighbourhoods(texts, sets, n_postings, shingle_words, threshold, sample_rate))
+        linked = linker.with_all_links(members) if count_links else linker.with_enough_links(members)
+        groups = sets.join(linked, "doc_id", "left").where("n_copies > 1 OR component IS NOT NULL")
+        groups = groups.select(
+            "fingerprint", *named(component_id="coalesce(component, doc_id)", n_links="n_copies - 1 + nvl(n_near, 0)")
         )
-        groups = materialize(_grouped_sets(sets, scratch.materialize(forests, "forests")), "groups")
+        groups = materialize(groups, "groups")
 
-    return attach(documents, groups, ["fingerprint"], spread_by="doc_id", how="left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "nvl(n_links, 0) AS n_links", "n_rows"
-    )
+    joined = attach(documents, groups, ["fingerprint"], spread_by="doc_id", how="left")
+    links = ["coalesce(n_links, 0) AS n_links"] if count_links else []
+    return joined.selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", *links, "n_rows")
 
 
 def drop_near_duplicates(
@@ -88,9 +96,9 @@ def drop_near_duplicates(
 
     Of the rows that share an id, the one that ``jaccard_join`` took for the document stays.
     """
-    joined = jaccard_join(docs, threshold, shingle_words)
-    kept = without_ids(docs, materialize(joined.where("component_id != doc_id OR n_rows > 1"), "duplicates"))
-    repeated = joined.where("component_id = doc_id AND n_rows > 1")
+    joined = jaccard_join(docs, threshold, shingle_words, count_links=False)
+    affected = materialize(joined.where("component_id != doc_id OR n_rows > 1"), "duplicates")
+    kept, repeated = without_ids(docs, affected), affected.where("component_id = doc_id")
     if repeated.isEmpty():
         return kept
     rows = wrapped(having_ids(docs, repeated), "doc_id", "text")
@@ -99,100 +107,89 @@ def drop_near_duplicates(
     return kept.union(chosen.select("doc.*"))
 
 
+@dataclass(frozen=True)
+class _Linker:
+    """Finds the ``component``, and perhaps the ``n_near`` links, of each ``doc_id`` that is similar to another.
+
+    A neighbourhood has ``n_loose`` blocks that meet all of its blocks, and ``n_settled`` that do not meet each other.
+    """
+
+    texts: DataFrame
+    width: int
+    threshold: Fraction
+    block_shingles: int
+    scratch: BatchScratch
+
+    def members(self, placed: DataFrame) -> DataFrame:
+        """The rows of neighbourhoods with two or more sets, with their ``n_blocks`` and the set's earlier anchors."""
+        placed = self.scratch.materialize(placed, "neighbourhoods")
+        sizes = placed.groupBy("anchor").agg(*named(n_members="count(*)", n_blocks=self._blocks_for(_WEIGHT)))
+        sizes = self.scratch.materialize(sizes.where("n_members > 1").drop("n_members"), "neighbourhood-sizes")
+        before = "PARTITION BY doc_id ORDER BY anchor ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        sized = attach(placed, sizes, ["anchor"], spread_by="doc_id")
+        members = extend(sized, earlier_anchors=f"collect_list(anchor) OVER ({before})")
+        return self.scratch.materialize(members, "members")
+
+    def with_all_links(self, members: DataFrame) -> DataFrame:
+        """Let all blocks meet."""
+        forests = self._forests(extend(members, is_loose="true", n_loose="n_blocks", n_settled="0"), count_links=True)
+        counts = forests.groupBy("doc_id").agg(*named(n_near="sum(n_near)"))
+        return _components(forests).join(counts, "doc_id")
+
+    def with_enough_links(self, members: DataFrame) -> DataFrame:
+        """Let only those documents meet that are not yet known to be connected."""
+        is_pivot = f"n_blocks = 1 OR pmod(xxhash64(doc_id, anchor), n_blocks * {_PIVOT_SETS_PER_BLOCK}) = 0"
+        first_pass = extend(members, is_loose=is_pivot, n_loose="1L", n_settled="IF(n_blocks = 1, 0, n_blocks)")
+        known = _components(self._forests(first_pass, meets_own_block=True))
+        if not (large := members.where("n_blocks > 1")).isEmpty():
+            forests = self._forests(self._around_largest_component(large, known)).select("doc_id", "root")
+            known = _components(forests.union(known))
+        return extend(known, n_near="0")
+
+    def _around_largest_component(self, members: DataFrame, known: DataFrame) -> DataFrame:
+        members = extend(members.join(known, "doc_id", "left"), component="coalesce(component, doc_id)")
+        members = self.scratch.materialize(members, "connected-members")
+        parts = members.groupBy("anchor", "component").agg(*named(weight=_WEIGHT))
+        plans = parts.groupBy("anchor").agg(
+            *named(largest="max_by(component, weight)", n_settled=self._blocks_for("max(weight)")),
+            *named(n_loose=self._blocks_for("sum(weight) - max(weight)")),
+        )
+        plans = self.scratch.materialize(plans.where("n_loose > 0"), "largest-components")
+        return extend(attach(members, plans, ["anchor"], spread_by="doc_id"), is_loose="component != largest")
+
+    def _forests(self, members: DataFrame, count_links: bool = False, meets_own_block: bool = False) -> DataFrame:
+        """Send each member's set to the tiles of its block, and join every tile."""
+        block = "IF(is_loose, pmod(xxhash64(doc_id), n_loose), n_loose + pmod(xxhash64(doc_id), n_settled))"
+        met = "sequence(0L, n_loose + IF(is_loose, n_settled, 0) - 1)"
+        met = f"array_union({met}, array({block}))" if meets_own_block else met
+        place = f"struct(anchor, earlier_anchors, {block} AS block, {met} AS met)"
+        places = members.groupBy("fingerprint", "doc_id", "n_copies").agg(*named(places=f"collect_list({place})"))
+
+        ids = self.scratch.materialize(members.select("doc_id").distinct(), "member-ids")
+        shingle = partial(_with_shingles, self.width)
+        sets = annotate(having_ids(self.texts, ids), ["text"], "fingerprint binary, shingles binary", shingle)
+        sets = sets.select("fingerprint", "shingles").dropDuplicates(["fingerprint"]).join(places, "fingerprint")
+        sent = extend(sets.selectExpr("doc_id", "n_copies", "shingles", "inline(places)"), other="explode(met)")
+        sent = extend(sent, first_block="least(block, other)", second_block="greatest(block, other)").drop("met")
+
+        tile, threshold = ("anchor", "first_block", "second_block"), self.threshold
+        tiles = sent.repartition(shuffle_partitions(sent.sparkSession), *tile).groupBy(*tile)
+        forests = tiles.applyInArrow(lambda rows: join_tile(rows, threshold, count_links), FOREST)
+        return self.scratch.materialize(forests, "forests")
+
+    def _blocks_for(self, weight: str) -> str:
+        return f"ceil(({weight}) / {self.block_shingles})"
+
+
+def _components(forests: DataFrame) -> DataFrame:
+    return connected_components(forests.selectExpr("doc_id AS a", "root AS b")).withColumnRenamed("node", "doc_id")
+
+
 def _summarize(width: int, texts: pa.Array) -> list:
     hashes, bounds = shingle_sets(texts, width)
     return [np.diff(bounds), fingerprints(hashes, bounds)]
 
 
-def _tiles(texts: DataFrame, members: DataFrame, width: int, block_shingles: int, scratch: BatchScratch):
-    """The members' sets, grouped so that each two blocks of a neighbourhood meet once, and each block meets itself."""
-    sizes = members.groupBy("anchor").agg(
-        *named(n_members="count(*)", n_blocks=f"ceil(sum(n_shingles + {_SET_OVERHEAD}) / {block_shingles})")
-    )
-    sizes = scratch.materialize(sizes.where("n_members > 1").drop("n_members"), "neighbourhood-sizes")
-    members = attach(members, sizes, ["anchor"], spread_by="doc_id").groupBy("fingerprint", "doc_id", "n_copies")
-    members = scratch.materialize(members.agg(*named(homes="collect_list(struct(anchor, n_blocks))")), "members")
-
-    def shingle(column: pa.Array) -> list:
-        hashes, bounds = shingle_sets(column, width)
-        return [fingerprints(hashes, bounds), pack(hashes, bounds)]
-
-    sets = annotate(having_ids(texts, members), ["text"], "fingerprint binary, shingles binary", shingle)
-    sets = sets.select("fingerprint", "shingles").dropDuplicates(["fingerprint"]).join(members, "fingerprint")
-    placed = extend(
-        sets.selectExpr("doc_id", "n_copies", "shingles", "homes", "inline(homes)"),
-        block="pmod(xxhash64(doc_id), n_blocks)",
-        earlier_anchors="filter(homes.anchor, other -> other < anchor)",
-        other_block="explode(sequence(0L, n_blocks - 1))",
-    )
-    tile = named(first_block="least(block, other_block)", second_block="greatest(block, other_block)")
-    placed = placed.select("doc_id", "n_copies", "shingles", "earlier_anchors", "block", "anchor", *tile)
-    keys = "anchor", "first_block", "second_block"
-    return placed.repartition(shuffle_partitions(texts.sparkSession), *keys).groupBy(*keys)
-
-
-def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each linked document of a tile: the least one that it reaches there, and its links, copies counted."""
-    tile = tile.sort_by("doc_id")
-    doc_ids, n_copies, block = (tile[name].to_numpy() for name in ("doc_id", "n_copies", "block"))
-    probing, indexed = (np.flatnonzero(block == tile[name][0].as_py()) for name in ("first_block", "second_block"))
-    roots, n_near = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-    for first, second in _similar_pairs(tile, probing, indexed, threshold):
-        np.add.at(n_near, first, n_copies[second])
-        np.add.at(n_near, second, n_copies[first])
-        roots = _merge_trees(roots, first, second)
-    linked = np.flatnonzero(n_near)
-    return pa.table({"doc_id": doc_ids[linked], "root": doc_ids[roots[linked]], "n_near": n_near[linked]})
-
-
-def _similar_pairs(tile: pa.Table, probing: np.ndarray, indexed: np.ndarray, threshold: Fraction):
-    """Batches of the pairs of a probing and an indexed row that are similar and belong to this tile."""
-    owned = _owned_pairs(tile, probing, indexed)
-    probing, owned = probing[owned.any(axis=1)], owned[owned.any(axis=1)]
-    if not len(probing):
-        return
-    shingles, bounds = unpack(tile["shingles"], np.uint64)
-    points, sizes = count_vectors(shingles, bounds), np.diff(bounds)
-    tree, overlaps = CountTree(points[indexed]), Overlaps(shingles, bounds)
-    for start in range(0, len(probing), _PROBES_AT_ONCE):
-        batch = slice(start, start + _PROBES_AT_ONCE)
-        probe, point = tree.search(points[probing[batch]], owned[batch], threshold)
-        first, second = probing[batch][probe], indexed[point]
-        overlap = overlaps.between(first, second)
-        verified = is_similar(overlap, sizes[first] + sizes[second] - overlap, threshold)
-        yield first[verified], second[verified]
-
-
-def _owned_pairs(tile: pa.Table, probing: np.ndarray, indexed: np.ndarray) -> np.ndarray:
-    """Which pairs are this tile's to count: each once, and only in the first neighbourhood that has both."""
-    owned = (probing[:, None] < indexed) | (not np.array_equal(probing, indexed))
-    lists = tile["earlier_anchors"].combine_chunks()
-    anchors, which = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    row = owners(bounds_of(lists.value_lengths().to_numpy()))
-    bitmaps = np.zeros((-(-len(anchors) // 8), len(tile)), np.uint8)
-    np.bitwise_or.at(bitmaps, (which // 8, row), (1 << which % 8).astype(np.uint8))
-    for bits in bitmaps:
-        affected = np.flatnonzero(bits[probing])
-        owned[affected] &= bits[probing[affected], None] & bits[indexed] == 0
-    return owned
-
-
-def _merge_trees(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Give the rows of each pair one root, the least that they reach."""
-    while (apart := roots[first] != roots[second]).any():
-        first, second = roots[first[apart]], roots[second[apart]]
-        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-        while not np.array_equal(above := roots[roots], roots):
-            roots = above
-    return roots
-
-
-def _grouped_sets(sets: DataFrame, forests: DataFrame) -> DataFrame:
-    """The ``component_id`` and ``n_links`` of each set that has copies or similar sets, by ``fingerprint``."""
-    components = connected_components(forests.selectExpr("doc_id AS a", "root AS b"))
-    links = forests.select("doc_id", "n_near").unionByName(components.withColumnRenamed("node", "doc_id"), True)
-    links = links.groupBy("doc_id").agg(*named(n_near="sum(n_near)", component="min(component)"))
-    joined = sets.join(links, "doc_id", "left").selectExpr(
-        "fingerprint", "coalesce(component, doc_id) AS component_id", "n_copies - 1 + coalesce(n_near, 0) AS n_links"
-    )
-    return joined.where("n_links > 0")
+def _with_shingles(width: int, texts: pa.Array) -> list:
+    hashes, bounds = shingle_sets(texts, width)
+    return [fingerprints(hashes, bounds), pack(hashes, bounds)]

@@ -69,7 +69,7 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near copies, at a Jaccard similarity of 0.75 on shingles of five words."""
-    return jaccard_join(table(spark, sf_dir, "documents")).drop("n_rows")
+    return jaccard_join(table(spark, sf_dir, "documents"), count_links=False).drop("n_rows")
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:

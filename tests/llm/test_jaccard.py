@@ -61,6 +61,12 @@ def test_components_and_links_are_those_of_all_pairs(spark, threshold, width, sp
         assert sorted(jaccard_join(docs, threshold, width, **tuning).collect()) == brute_force(texts, threshold, width)
 
 
+def test_components_are_the_same_when_connected_documents_are_not_compared(spark):
+    texts = tangled_texts()
+    joined = jaccard_join(documents(spark, texts), count_links=False, block_shingles=700)
+    assert sorted(joined.drop("n_rows").collect()) == [row[:3] for row in brute_force(texts, Fraction(3, 4), 5)]
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     numbered = [f"w{number}" for number in range(13)]
     joined = jaccard_join(documents(spark, [" ".join(numbered[:10]), " ".join(numbered[:12]), " ".join(numbered[3:])]))
