@@ -1,9 +1,11 @@
 """Cut a page into its leaf blocks: the runs of text between block-level tags, each with its place in the tree."""
 
+import html
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from typing import NamedTuple
 
 # The HTML standard's element classes: those that break the flow of text, have no end tag, or are never displayed.
 BLOCK_TAGS = frozenset(
@@ -25,6 +27,19 @@ _IMPLIED_ENDS = {
     "option": ({"option"}, {"select"}),
     "a": ({"a"}, set()),
 }
+_CONTROL_TAGS = frozenset("button label option select textarea".split())
+
+# A comment, a tag or a declaration. One that is never closed runs to the end of the page, as it does in a browser.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+      | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
+      | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"(?ai)</{tag}[\s/>]|\Z") for tag in ("script", "style", "textarea", "title")}
+# Python refuses to read a number of thousands of digits.
+_ABSURD_REFERENCE = re.compile("&#[0-9]{1000,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -37,6 +52,13 @@ class Element:
     parent: "Element | None"
     n_chars: int = 0
 
+    def lineage(self) -> Iterator["Element"]:
+        """The element and its ancestors, innermost first."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 @dataclass
 class Block:
@@ -49,79 +71,103 @@ class Block:
 
 @dataclass
 class Page:
-    """A page's blocks in order, and its elements with parents before their children."""
+    """A page's title, its blocks in order, and its elements with parents before their children."""
 
+    title: str = ""
     blocks: list[Block] = field(default_factory=list)
     elements: list[Element] = field(default_factory=lambda: [Element("", "", None)])
 
 
-def parse_page(html: str | None) -> Page:
-    """Parse any markup, however broken. Character references are decoded, and a line break ends a block."""
-    parser = _BlockParser()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
-    for element in reversed(parser.page.elements[1:]):
-        element.parent.n_chars += element.n_chars
-    return parser.page
+def parse_page(markup: str | None) -> Page:
+    """Parse any markup, however broken, in linear time. References are decoded, and a line break ends a block."""
+    markup, builder, position = markup or "", _PageBuilder(), 0
+    while match := _MARKUP.search(markup, position):
+        builder.add_text(markup[position : match.start()])
+        tag, position = (match["tag"] or "").lower(), match.end()
+        if match["closing"]:
+            builder.close({tag})
+        elif tag:
+            builder.open(tag, match["attributes"])
+            if match["attributes"].endswith("/") and tag != "a":
+                builder.close({tag})
+            elif tag in _RAW_TEXT_ENDS:
+                position = _RAW_TEXT_ENDS[tag].search(markup, position).start()
+                builder.add_text(markup[match.end() : position])
+    builder.add_text(markup[position:])
+    return builder.finish()
+
+
+class _Open(NamedTuple):
+    tag: str
+    element: Element
+    is_unseen: bool
+
 
+class _PageBuilder:
+    """Keeps the stack of open tags, each with the block-level element that it is or is in."""
 
-class _BlockParser(HTMLParser):
     def __init__(self) -> None:
-        super().__init__()
-        self.page = Page()
-        self._open = [("", self.page.elements[0], False)]
-        self._n_open: Counter[str] = Counter()
+        self._page = Page()
+        self._stack = [_Open("", self._page.elements[0], False)]
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._n_link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attribute_text: str) -> None:
         if tag in VOID_TAGS:
-            if tag in ("br", "hr") and not self._open[-1][2]:
-                self.end_block()
+            if tag in ("br", "hr") and not self._stack[-1].is_unseen:
+                self._end_block()
             return
-        if tag in BLOCK_TAGS and tag not in ("button", "label", "select", "option", "textarea"):
-            self._close({"p"}, UNSEEN_TAGS)
+        if tag in BLOCK_TAGS and tag not in _CONTROL_TAGS:
+            self.close({"p"}, UNSEEN_TAGS)
         if tag in _IMPLIED_ENDS:
-            self._close(*_IMPLIED_ENDS[tag])
+            self.close(*_IMPLIED_ENDS[tag])
 
-        (_, element, is_unseen), attributes = self._open[-1], dict(attrs)
-        is_unseen = is_unseen or tag in UNSEEN_TAGS or "hidden" in attributes
-        is_unseen = is_unseen or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
+        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        element, is_unseen = self._stack[-1].element, self._stack[-1].is_unseen or tag in UNSEEN_TAGS or is_hidden
         if tag in BLOCK_TAGS and not is_unseen:
-            self.end_block()
+            self._end_block()
             element = Element(tag, " ".join(filter(None, map(attributes.get, ("class", "id", "role")))), element)
-            self.page.elements.append(element)
-        self._open.append((tag, element, is_unseen))
-        self._n_open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        self._close({tag}, set())
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
-            self._pieces.append(data)
-            if self._n_open["a"]:
-                self._n_link_chars += len(data.strip())
-
-    def end_block(self) -> None:
+            self._page.elements.append(element)
+        self._depths[tag].append(len(self._stack))
+        self._stack.append(_Open(tag, element, is_unseen))
+
+    def close(self, tags: Iterable[str], containers: Iterable[str] = ()) -> None:
+        """End the innermost open element of one of the tags and all that is open in it, unless a container is."""
+        depth = self._innermost(tags)
+        if not depth or self._innermost(containers) > depth:
+            return
+        if self._stack[depth - 1].element is not self._stack[-1].element:
+            self._end_block()
+        while len(self._stack) > depth:
+            self._depths[self._stack.pop().tag].pop()
+
+    def add_text(self, text: str) -> None:
+        top = self._stack[-1]
+        if text and not top.is_unseen:
+            self._pieces.append(text := _decoded(text))
+            self._n_link_chars += len(text.strip()) if self._depths["a"] else 0
+        elif top.tag == "title" and not self._page.title:
+            self._page.title = " ".join(_decoded(text).split())
+
+    def finish(self) -> Page:
+        self._end_block()
+        for element in reversed(self._page.elements[1:]):
+            element.parent.n_chars += element.n_chars
+        return self._page
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max((depths[-1] for depths in map(self._depths.get, tags) if depths), default=0)
+
+    def _end_block(self) -> None:
         """Make a block of the text since the last one, unless it is blank."""
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            block = Block(text, min(self._n_link_chars, len(text)), self._open[-1][1])
+            block = Block(text, min(self._n_link_chars, len(text)), self._stack[-1].element)
             block.element.n_chars += len(text) - block.n_link_chars
-            self.page.blocks.append(block)
+            self._page.blocks.append(block)
         self._pieces, self._n_link_chars = [], 0
 
-    def _close(self, tags: set[str], containers: set[str] | frozenset[str]) -> None:
-        """End the innermost open element of one of the tags, and all that is open in it."""
-        if not any(map(self._n_open.get, tags)):
-            return
-        depth = len(self._open) - 1
-        while (tag := self._open[depth][0]) not in tags:
-            if tag in containers:
-                return
-            depth -= 1
-        if self._open[depth - 1][1] is not self._open[-1][1]:
-            self.end_block()
-        while len(self._open) > depth:
-            self._n_open[self._open.pop()[0]] -= 1
+
+def _decoded(text: str) -> str:
+    return html.unescape(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text

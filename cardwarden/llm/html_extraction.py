@@ -17,10 +17,10 @@ from cardwarden.llm.arrays import bounds_of
 from cardwarden.llm.crf import EXAMPLES, ChainModel, example_rows
 from cardwarden.llm.frames import annotate, draw_rows
 from cardwarden.llm.html_blocks import Page, parse_page
-from cardwarden.llm.html_features import feature_slots, marked_as_article
+from cardwarden.llm.html_features import Layout
 
 # The model is fitted on at most so many labelled pages, and only on pages of at most so many blocks.
-MAX_TRAINING_PAGES = 1_500
+MAX_TRAINING_PAGES = 2_000
 MAX_TRAINING_BLOCKS = 1_000
 
 _L2_PENALTY = 0.3
@@ -33,7 +33,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     """
 
     def marked_texts(htmls: pa.Array) -> list[list[str]]:
-        return [[_joined(page, marked_as_article(page)) for page in map(parse_page, htmls.to_pylist())]]
+        return [[_joined(page, Layout(page).marked) for page in map(parse_page, htmls.to_pylist())]]
 
     return annotate(pages, ["html"], "main_text string", marked_texts).where("main_text != ''")
 
@@ -50,7 +50,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, se
             page = parse_page(row["html"])
             if len(page.blocks) <= MAX_TRAINING_BLOCKS:
                 labels = _aligned(page, row["main_text"])
-                yield example_rows(feature_slots(page), labels, bounds_of([len(labels)]))
+                yield example_rows(Layout(page).feature_slots(), labels, bounds_of([len(labels)]))
 
     pages = labelled.selectExpr(*(f"make_valid_utf8({name}) AS {name}" for name in ("html", "main_text")))
     drawn = draw_rows(pages.where("main_text IS NOT NULL"), "html", max_pages, seed)
@@ -68,7 +68,8 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     def extract(htmls: pa.Array) -> list[list]:
         parsed = [parse_page(html) for html in htmls.to_pylist()]
         bounds = bounds_of([len(page.blocks) for page in parsed])
-        labels = np.split(model.decode(np.hstack([feature_slots(page) for page in parsed]), bounds), bounds[1:-1])
+        slots = np.hstack([Layout(page).feature_slots() for page in parsed])
+        labels = np.split(model.decode(slots, bounds), bounds[1:-1])
         return [list(map(_joined, parsed, labels)), np.diff(bounds), list(map(np.count_nonzero, labels))]
 
     return annotate(pages, ["html"], "text string, n_blocks bigint, n_kept bigint", extract)

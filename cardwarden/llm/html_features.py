@@ -4,6 +4,7 @@ import re
 import zlib
 from bisect import bisect
 from collections import Counter
+from itertools import dropwhile
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WORD_BANDS = (2, 4, 8, 16, 32, 64)
 _SHARE_BANDS = (0.01, 0.1, 0.3, 0.6, 0.9)
 _NOTICE_CHARS = 300
-_N_TEMPLATES = 16
+_N_TEMPLATES = 20
+_DEEPEST_LEVEL = 4
 
 
 class Context(NamedTuple):
@@ -45,95 +47,122 @@ class Context(NamedTuple):
     below_headed: int = -1
 
 
-def contexts(page: Page) -> dict[Element, Context]:
-    """The context of each element. One that holds the headline and most of the text is never furniture."""
-    densest, headed = _densest(page), _headed(page)
-    wrappers, element = set(), headed or densest
-    while element:
-        if 2 * element.n_chars > page.elements[0].n_chars and (headed or element.tag in ("html", "body", "form")):
-            wrappers.add(element)
-        element = element.parent
-
-    found: dict[Element | None, Context] = {None: Context()}
-    for element in page.elements:
-        outer = found[element.parent]
-        names = {word.lower() for word in _NAME_WORD.findall(element.names)}
-        mark = element.tag if element.tag in FURNITURE_TAGS else min(names & FURNITURE_NAMES, default="")
-        if element in wrappers or mark == "header" and outer.furniture:
-            mark = ""
-        found[element] = Context(
-            (element.tag, *outer.path[:2]),
-            mark or outer.furniture,
-            max(outer.content, CONTENT_TAGS.get(element.tag, int(not names.isdisjoint(CONTENT_NAMES)))),
-            0 if element is densest else outer.below_densest + (outer.below_densest >= 0),
-            0 if element is headed else outer.below_headed + (outer.below_headed >= 0),
-        )
-    return found
-
-
-def marked_as_article(page: Page) -> list[bool]:
-    """Which blocks the page's own markup puts in its article. All false if it marks none."""
-    found = contexts(page)
-    return _marked([found[block.element] for block in page.blocks])
-
-
-def feature_slots(page: Page) -> np.ndarray:
-    """A row of slots for each feature template, with a column for each block."""
-    found = contexts(page)
-    places = [found[block.element] for block in page.blocks]
-    marked, page_chars = _marked(places), max(1, page.elements[0].n_chars)
-    has_marks, has_headline = any(marked), any(place.below_headed >= 0 for place in places)
-    slots, previous = [], page.elements[0]
-    for block, place, is_marked in zip(page.blocks, places, marked):
-        tag, text, parent = place.path[0], block.text, block.element.parent or block.element
-        length, links = bisect(_WORD_BANDS, text.count(" ") + 1), bisect(_SHARE_BANDS, block.n_link_chars / len(text))
-        densest, headed = min(place.below_densest, 4), min(place.below_headed, 4) if has_headline else None
-        features = (
-            f"tag {tag}",
-            f"parent {place.path[:2]}",
-            f"path {place.path}",
-            f"furniture {place.furniture} {tag == 'h1'}",
-            f"zone {bool(place.furniture)} {place.content}",
-            f"marked {is_marked} {has_marks}",
-            f"marked text {is_marked} {has_marks} {links > 3}",
-            f"densest {densest} {tag} {has_marks}",
-            f"headed {headed} {tag} {has_marks}",
-            f"within {densest >= 0} {headed is None or headed >= 0}",
-            f"share {bisect(_SHARE_BANDS, parent.n_chars / page_chars)} {has_marks}",
-            f"sibling {parent is previous.parent} {tag == previous.tag}",
-            f"words {length} {has_marks}",
-            f"links {links} {length > 3}",
-            f"sentence {text[-1] in '.!?'} {length > 2}",
-            f"notice {len(text) < _NOTICE_CHARS and bool(_NOTICE.search(text.lower()))}",
-        )
-        slots += [zlib.crc32(feature.encode()) for feature in features]
-        previous = block.element
-    return (np.array(slots, np.int64) % N_SLOTS).reshape(-1, _N_TEMPLATES).T
-
-
-def _marked(places: list[Context]) -> list[bool]:
-    """The blocks under the surest content mark of the page that are not furniture. A header's headline counts."""
-    sureness = [place.content * (place.furniture in ("", "header" * (place.path[0] == "h1"))) for place in places]
-    in_densest = [sure for sure, place in zip(sureness, places) if sure and place.below_densest >= 0]
-    needed = max(in_densest or sureness, default=0)
-    return [sure > 0 and sure >= needed for sure in sureness]
-
-
-def _densest(page: Page) -> Element | None:
-    """The element whose own paragraphs have the most text outside links."""
-    n_chars: Counter[Element] = Counter()
-    for block in page.blocks:
-        holds_paragraphs = block.element.n_chars > len(block.text) or not block.element.parent
-        n_chars[block.element if holds_paragraphs else block.element.parent] += len(block.text) - block.n_link_chars
-    return max(n_chars, key=n_chars.get, default=None)
-
-
-def _headed(page: Page) -> Element | None:
-    """The least element that holds more text than the page's longest top-level heading outside links."""
-    headings = [element for element in page.elements if element.tag == "h1" and element.n_chars]
-    element = headline = max(headings, key=lambda heading: heading.n_chars, default=None)
-    while element and (element.n_chars == headline.n_chars or element.tag in ("header", "hgroup")):
-        if element.tag in CONTENT_TAGS:
-            break
-        element = element.parent
-    return element
+class Layout:
+    """A page's likely ``headline``, each block's context, and which blocks its own markup has ``marked`` as article."""
+
+    def __init__(self, page: Page) -> None:
+        self.page = page
+        self._names = {element: set(map(str.lower, _NAME_WORD.findall(element.names))) for element in page.elements}
+        headings = [block for block in page.blocks if block.element.tag in ("h1", "h2") and block.element.n_chars]
+        headings = [block for block in headings if block.element.tag == "h1" or block.text in page.title]
+        self.headline = max(headings, key=lambda block: (block.text in page.title, len(block.text)), default=None)
+        self._densest, self._spine = self._find_densest(), self._find_spine()
+        self._contexts = self._find_contexts()
+        self.contexts = [self._contexts[block.element] for block in page.blocks]
+        self.marked = self._find_marked()
+
+    def feature_slots(self) -> np.ndarray:
+        """A row of slots for each feature template, with a column for each block."""
+        page, has_marks = self.page, any(self.marked)
+        slots, before, stage = [], Context(), "ahead" if self.headline else "unknown"
+        for block, previous, place, is_marked in zip(page.blocks, [None, *page.blocks], self.contexts, self.marked):
+            tag, text, parent = place.path[0], block.text, block.element.parent or block.element
+            length = bisect(_WORD_BANDS, text.count(" ") + 1)
+            links = bisect(_SHARE_BANDS, block.n_link_chars / len(text))
+            densest, headed = min(place.below_densest, _DEEPEST_LEVEL), min(place.below_headed, _DEEPEST_LEVEL)
+            stage = "headline" if block is self.headline else {"headline": "lead", "lead": "body"}.get(stage, stage)
+            features = (
+                f"tag {tag}",
+                f"parent {place.path[:2]}",
+                f"path {place.path}",
+                f"furniture {place.furniture} {stage == 'headline'}",
+                f"zone {bool(place.furniture)} {place.content}",
+                f"marked {is_marked} {has_marks}",
+                f"marked text {is_marked} {place.content} {links > 3}",
+                f"densest {densest} {tag} {has_marks}",
+                f"headed {headed} {tag} {has_marks} {stage == 'unknown'}",
+                f"within {densest >= 0} {headed >= 0} {stage}",
+                f"stage {stage} {bool(place.furniture)}",
+                f"share {bisect(_SHARE_BANDS, parent.n_chars / max(1, page.elements[0].n_chars))} {has_marks}",
+                f"sibling {previous and parent is previous.element.parent} {tag == before.path[0]}",
+                f"likeness {place.path == before.path} {place.below_headed == before.below_headed}",
+                f"follows {before.path[0]} {tag} {previous and parent is previous.element}",
+                f"bare {block.element.n_chars > len(text)} {densest == 0} {length > 1}",
+                f"words {length} {has_marks}",
+                f"links {links} {length > 3}",
+                f"sentence {text[-1] in '.!?'} {length > 2}",
+                f"notice {len(text) < _NOTICE_CHARS and bool(_NOTICE.search(text.lower()))}",
+            )
+            slots += [zlib.crc32(feature.encode()) for feature in features]
+            before = place
+        return (np.array(slots, np.int64) % N_SLOTS).reshape(-1, _N_TEMPLATES).T
+
+    def _sureness(self, element: Element) -> int:
+        return CONTENT_TAGS.get(element.tag, int(not self._names[element].isdisjoint(CONTENT_NAMES)))
+
+    def _find_densest(self) -> Element | None:
+        """The element whose own paragraphs have the most text outside links."""
+        n_chars: Counter[Element] = Counter()
+        for block in self.page.blocks:
+            holds_paragraphs = block.element.n_chars > len(block.text) or not block.element.parent
+            n_chars[block.element if holds_paragraphs else block.element.parent] += len(block.text) - block.n_link_chars
+        return max(n_chars, key=n_chars.get, default=None)
+
+    def _find_spine(self) -> list[Element]:
+        """The least element in which the headline heads further text, and its ancestors."""
+
+        def is_only_heading(element: Element) -> bool:
+            is_bare = element.n_chars == self.headline.element.n_chars and element.tag not in CONTENT_TAGS
+            return is_bare or element.tag in ("header", "hgroup") or "header" in self._names[element]
+
+        return list(dropwhile(is_only_heading, self.headline.element.lineage())) if self.headline else []
+
+    def _find_contexts(self) -> dict[Element | None, Context]:
+        """What wraps the headline with its article, or with most of the page, is no furniture, whatever its name."""
+        half = self.page.elements[0].n_chars / 2
+        wrappers = set(dropwhile(lambda outer: outer.n_chars <= half and outer.tag not in CONTENT_TAGS, self._spine))
+        found: dict[Element | None, Context] = {None: Context()}
+        for element in self.page.elements:
+            outer, tag = found[element.parent], element.tag
+            mark = tag if tag in FURNITURE_TAGS else min(self._names[element] & FURNITURE_NAMES, default="")
+            is_whole_page = tag in ("html", "body") or tag == "form" and element.n_chars == 2 * half
+            if element in wrappers or is_whole_page or mark == "header" and outer.furniture:
+                mark = ""
+            found[element] = Context(
+                (tag, *outer.path[:2]),
+                mark or outer.furniture,
+                max(outer.content, self._sureness(element)),
+                0 if element is self._densest else outer.below_densest + (outer.below_densest >= 0),
+                0 if element in self._spine[:1] else outer.below_headed + (outer.below_headed >= 0),
+            )
+        return found
+
+    def _find_marked(self) -> list[bool]:
+        """The blocks of the marked article that are not furniture, and the headline that goes with it."""
+        article = self._find_article()
+        inside = {article} - {None}
+        for element in self.page.elements:
+            if element.parent in inside:
+                inside.add(element)
+        has_headline = article is not None and (article in self._spine or article.parent in self._spine[:1])
+        return [
+            has_headline if block is self.headline else block.element in inside and not place.furniture
+            for block, place in zip(self.page.blocks, self.contexts)
+        ]
+
+    def _find_article(self) -> Element | None:
+        """Of the marked elements with much text: the surest and innermost around the headline, or else the largest."""
+        n_chars: Counter[Element | None] = Counter()
+        for block, place in zip(self.page.blocks, self.contexts):
+            n_chars[block.element] += (len(block.text) - block.n_link_chars) * (not place.furniture)
+        for element in reversed(self.page.elements):
+            n_chars[element.parent] += n_chars[element]
+        marked = [element for element in self.page.elements if n_chars[element] and self._sureness(element)]
+        enough, spine = max(map(n_chars.get, marked), default=0) / 3, set(self._spine)
+
+        def merit(element: Element) -> tuple:
+            is_headed = element in spine
+            is_large = n_chars[element] >= enough or is_headed and element.tag in CONTENT_TAGS
+            return is_large, is_headed, self._sureness(element), -n_chars[element] if is_headed else n_chars[element]
+
+        return max(marked, key=merit, default=None)

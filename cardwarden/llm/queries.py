@@ -117,7 +117,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, sf_dir: str, labelled: DataFrame | None = None) -> DataFrame:
     """Each page's article as plain text. The model learns from pages that mark their own, and any ``labelled`` ones."""
     pages = table(spark, sf_dir, "pages").select("page_id", "url", "html")
-    drawn = draw_rows(pages.select("html"), "html", html_extraction.MAX_TRAINING_PAGES // 2, seed=0)
+    drawn = draw_rows(pages.select("html"), "html", html_extraction.MAX_TRAINING_PAGES // 4, seed=0)
     marked = materialize(html_extraction.label_by_markup(drawn), "marked-pages")
     model = html_extraction.train_extractor(marked if labelled is None else marked.unionByName(labelled))
     extracted = html_extraction.extract_main_text(pages, model)

@@ -41,9 +41,10 @@ def model(spark):
         ("<p>a<span hidden>b</span><i style='DISPLAY: none'>c</i>d<p hidden>e<p>f", ["ad", "f"]),
         ("<table><tr><td>a<td>b<tr><td><ul><li>c<li>d</table>1 < 2", ["a", "b", "c", "d", "1 < 2"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("<![x[ ]]><p title='>'>a&#" + "9" * 5000 + ";<?x?><svg/>b" + "<a " * 200_000, ["a\ufffdb"]),
         (None, []),
     ],
-    ids=["white space", "unseen", "mixed content", "hidden", "implied ends", "deep", "null"],
+    ids=["white space", "unseen", "mixed content", "hidden", "implied ends", "deep", "hostile", "null"],
 )
 def test_leaf_blocks(markup, blocks):
     assert [block.text for block in parse_page(markup).blocks] == blocks
@@ -71,9 +72,10 @@ def test_a_model_without_labelled_pages_extracts_nothing(spark):
 
 def test_markup_labels_leave_out_the_furniture_in_and_around_an_article(spark):
     marked = """<body class="has-sidebar"><form><header><h1><a>Site</a></h1></header><nav>Menu</nav><main><p>Outside
-        <article><header><h1>The headline</h1><p>Byline</header><p>The first paragraph, which is the longest by far.
+        <article class="tag-social"><header><h1>The headline</h1><p>Byline</header>
+        <p>The first paragraph, which is the longest by far.
         <div class="ad-slot">Buy</div><ul><li>A point</ul><section id="userComments"><article>No</article></section>
-        </article></main><aside>Also</aside><footer>End</footer></form>"""
+        </article><article><h3>A teaser</h3></article></main><aside>Also</aside><footer>End</footer></form>"""
     labelled = label_by_markup(spark.createDataFrame([(marked,), ("<p>Unmarked",), (None,)], "html string"))
     expected = "The headline\nThe first paragraph, which is the longest by far.\nA point"
     assert [row.main_text for row in labelled.collect()] == [expected]
