@@ -11,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cardwarden.llm.arrays import bounds_of, owners, pack, unpack
+from cardwarden.llm.arrays import bounds_of, owners, pack, ranges, unpack
 from cardwarden.llm.fitting import minimize
 
 N_SLOTS = 1 << 18
+PIECE_ITEMS = 256
 
 # A labelled chain as a row, with its items' slots and labels packed.
 EXAMPLES = "slots binary, labels binary"
@@ -42,10 +43,11 @@ class ChainModel:
         weights[seen], opening, transitions = likelihood.split(fitted)
         return cls(weights, opening, transitions)
 
-    def decode(self, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def decode(self, slots: np.ndarray, bounds: np.ndarray, piece_items: int = PIECE_ITEMS) -> np.ndarray:
         """The most probable labels of each chain, by Viterbi's algorithm. Ties go to the lower label."""
-        lattice = _Lattice(bounds)
-        best = np.ascontiguousarray(_emissions(self.weights, slots)[lattice.items].T, float)
+        scores = _emissions(self.weights, slots).astype(float)
+        lattice = _Lattice(np.union1d(bounds, self._cut_long_chains(scores, bounds, piece_items)))
+        best = np.ascontiguousarray(scores[lattice.items].T)
         best[:, lattice.first] += self.opening[:, None]
         for before, after in lattice.steps:
             best[:, after] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
@@ -55,6 +57,33 @@ class ChainModel:
         labels[lattice.items] = best.argmax(axis=0)
         return labels
 
+    def _cut_long_chains(self, scores: np.ndarray, bounds: np.ndarray, piece_items: int) -> np.ndarray:
+        """Where long chains are cut into pieces that can be decoded side by side. Their best path stays the same.
+
+        The best score through each piece, between any two labels, gives the best path's label at every cut. Those
+        labels are then written into the items' ``scores``.
+        """
+        long = np.flatnonzero(np.diff(bounds) > 2 * piece_items)
+        if not len(long):
+            return bounds
+        n_pieces = -(-np.diff(bounds)[long] // piece_items)
+        chain, number = np.repeat(long, n_pieces), ranges(np.zeros_like(long), n_pieces)
+        starts = bounds[chain] + number * piece_items
+        lasts = np.minimum(starts + piece_items, bounds[chain + 1]) - 1
+
+        through = np.where((number > 0)[:, None, None], self.transitions, self.opening) + scores[starts, None]
+        for items in starts + np.arange(1, piece_items)[:, None]:
+            extended = (through[..., None] + self.transitions).max(axis=2) + scores[np.minimum(items, lasts), None]
+            through = np.where((items <= lasts)[:, None, None], extended, through)
+        for piece in range(1, len(starts)):
+            through[piece] += through[piece - 1].max(axis=0)[:, None]
+        label = through[-1].max(axis=0).argmax()
+        for piece in reversed(range(len(starts))):
+            scores[lasts[piece], np.arange(len(self.opening)) != label] = -np.inf
+            label = through[piece, :, label].argmax()
+            scores[starts[piece]] += (self.transitions[label] - self.opening) * (number[piece] > 0)
+        return starts
+
 
 def example_rows(slots: np.ndarray, labels: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
     """The chains that have items, as rows of ``EXAMPLES``."""

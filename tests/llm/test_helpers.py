@@ -82,15 +82,16 @@ def path_score(model: ChainModel, slots: np.ndarray, path: tuple) -> float:
 @pytest.fixture
 def random_chains():
     chance = np.random.default_rng(0)
-    bounds = arrays.bounds_of([3, 0, 1, 6, 4, 6])
+    bounds = arrays.bounds_of([3, 0, 1, 7, 4, 6])
     model = ChainModel(chance.normal(size=(7, 3)), chance.normal(size=3), 2 * chance.normal(size=(3, 3)))
     chains = [slice(start, end) for start, end in zip(bounds, bounds[1:]) if end > start]
     return model, chance.integers(0, 7, (2, bounds[-1])), bounds, chains
 
 
-def test_viterbi_finds_the_best_of_all_paths(random_chains):
+@pytest.mark.parametrize("piece_items", [1, 2, 100])
+def test_viterbi_finds_the_best_of_all_paths(random_chains, piece_items):
     model, slots, bounds, chains = random_chains
-    labels = model.decode(slots, bounds)
+    labels = model.decode(slots, bounds, piece_items)
     for chain in chains:
         paths = product(range(3), repeat=chain.stop - chain.start)
         assert tuple(labels[chain]) == max(paths, key=lambda path: path_score(model, slots[:, chain], path))
