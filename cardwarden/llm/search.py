@@ -17,14 +17,17 @@ from pyspark.sql import DataFrame
 
 from cardwarden.functions.columns import extend
 from cardwarden.llm.arrays import run_bounds
+from cardwarden.plans.sizes import shuffle_partitions
 
 # The terms, plus one for each row, in a block of queries or a shard of the corpus.
-BLOCK_ENTRIES = 500_000
+# Each side is copied once for every part of the other, so parts are as large as a task can comfortably hold.
+BLOCK_ENTRIES = 2_000_000
 # The scores that are accumulated at once, few enough to stay in the CPU's cache.
 SCORE_CELLS = 1 << 18
 # A term in more than this share of a shard is scattered into one dense row, which all its queries then add.
 DENSE_SHARE = 0.1
 
+_TILE = ("block", "shard")
 _WINNERS = "query_id bigint, vec_id bigint, score bigint"
 _LONG = np.iinfo(np.int64)
 
@@ -53,15 +56,18 @@ def top_k(
     """
     queries, corpus = _sound_rows(queries), _sound_rows(corpus)
     n_blocks, n_shards = _part_count(queries, block_entries), _part_count(corpus, block_entries)
+    n_shards = max(n_shards, corpus.sparkSession.sparkContext.defaultParallelism // n_blocks)
     blocks = extend(queries.distinct(), block=_own_part(n_blocks), shard=_every_part(n_shards))
     shards = extend(corpus, block=_every_part(n_blocks), shard=_own_part(n_shards))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard.sort_by("vec_id"), k, exclude_own)
 
-    tiles = blocks.groupBy("block", "shard").cogroup(shards.groupBy("block", "shard"))
+    n_tasks = shuffle_partitions(corpus.sparkSession)
+    blocks, shards = (side.repartition(n_tasks, *_TILE).groupBy(*_TILE) for side in (blocks, shards))
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return tiles.applyInArrow(search, _WINNERS).selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    winners = blocks.cogroup(shards).applyInArrow(search, _WINNERS)
+    return winners.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
 def _sound_rows(rows: DataFrame) -> DataFrame:
