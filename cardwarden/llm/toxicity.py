@@ -49,7 +49,12 @@ class SeverityModel:
 
 
 def fit_severity(
-    docs: DataFrame, labels: DataFrame, split_top_grade: bool = False, max_examples: int = MAX_EXAMPLES, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    split_top_grade: bool = False,
+    max_examples: int = MAX_EXAMPLES,
+    max_markers: int = MAX_MARKERS,
+    seed: int = 0,
 ) -> SeverityModel:
     """Fit a model to ``labels`` of ``doc_id`` and ``grade``, which counts up from 0 for clean.
 
@@ -62,7 +67,7 @@ def fit_severity(
     examples = docs.selectExpr("doc_id", "make_valid_utf8(string(text)) AS text").join(F.broadcast(chosen), "doc_id")
     with BatchScratch() as scratch:
         examples = scratch.materialize(examples.groupBy("text").agg(*named(grade="max(grade)")), "examples")
-        markers = _choose_markers(examples)
+        markers = _choose_markers(examples, max_markers)
 
         def featurize(texts: pa.Array) -> list[pa.ListArray]:
             features, values, bounds = _features(texts, HashSet(markers), len(markers))
@@ -153,7 +158,7 @@ def _features(texts: pa.Array, markers: HashSet, n_markers: int) -> tuple[np.nda
     return features, values, np.searchsorted(text, np.arange(len(texts) + 1))
 
 
-def _choose_markers(examples: DataFrame) -> np.ndarray:
+def _choose_markers(examples: DataFrame, max_markers: int) -> np.ndarray:
     """The hashes of the words whose share of toxic examples is most clearly above their share of clean ones."""
 
     def count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +177,7 @@ def _choose_markers(examples: DataFrame) -> np.ndarray:
     apart = f"{_log_likelihood('toxic', 'clean')} + {_log_likelihood(f'{n_toxic} - toxic', f'{n_clean} - clean')}"
     evidence = f"2 * ({apart} - {_log_likelihood(str(n_toxic), str(n_clean))}) AS evidence"
     leaning = counts.where(f"toxic * {n_clean}L > clean * {n_toxic}L").selectExpr("word", evidence)
-    best = leaning.where(f"evidence >= {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "word").limit(MAX_MARKERS)
+    best = leaning.where(f"evidence >= {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "word").limit(max_markers)
     return np.sort(best.toArrow()["word"].to_numpy().view(np.uint64))
 
 
