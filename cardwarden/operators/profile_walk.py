@@ -2,7 +2,7 @@
 
 A window's profile depends on which earlier rows were normal, and that on their own windows' profiles. A whole Arrow
 batch is solved at once by guessing: running sums over the rows guessed normal give every profile, those give new
-verdicts, and the cards whose verdicts changed go round again. Each round settles at least one more window of every
+verdicts, and the cards whose verdicts changed are solved again. Each pass settles at least one more window of every
 card, and usually all but a few, so the fixed point is exactly what a walk row by row would give.
 
 ``_Steps.flags`` must agree with the four rules in ``rules`` that read the profile.

@@ -167,12 +167,15 @@ class StateTable:
     def upsert(self, changes: DataFrame, batch_key: str) -> None:
         """Merge in a batch of changes that has one row per key, unless the batch is already there."""
         live, changes = _live(self._versions()), changes.selectExpr(*casts(self.schema))
-        if not live or len(live) < self._compact_every:
-            self._commit(changes, "changes" if live else "whole", batch_key)
+        if not live:
+            self._commit(changes, "whole", batch_key)
             return
         whole_bytes, *changed = (self.folder.size_of(version.name) for version in live)
         n_buckets = math.ceil((whole_bytes + sum(changed)) / self._bucket_bytes)
-        if 1 < n_buckets < 2 * live[0].n_buckets and sum(changed) < REWRITE_SHARE * whole_bytes:
+        is_outgrown = n_buckets > 2 * live[0].n_buckets
+        if len(live) < self._compact_every and not is_outgrown:
+            self._commit(changes, "changes", batch_key)
+        elif n_buckets > 1 and sum(changed) < REWRITE_SHARE * whole_bytes and not is_outgrown:
             self._commit(self._merged(self._scan(live[1:]).unionByName(changes)), "folded", batch_key)
         else:
             self._commit(self._merged(self._scan(live).unionByName(changes)), "whole", batch_key, n_buckets)

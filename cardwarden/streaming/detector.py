@@ -103,6 +103,7 @@ class Detector(HoldsRowsBack):
         """
         if not self.wall_clock:
             raise ValueError("only the wall clock closes windows while the feed is idle; use finish")
+        self._last_arrival = BEGINNING if self.open_rows().isEmpty() else _now()
         query, length = self.start(interval), self.windowing.seconds * MICROS
         try:
             for deliver in deliveries:

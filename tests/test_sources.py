@@ -108,7 +108,7 @@ def test_a_small_batch_reads_only_its_bucket_of_a_large_state_table_and_does_not
     own = table.read(keys=one.select("key"))
     assert own.collect() == [(7, 7)] and table.read(before="batch-5", keys=one.select("key")).collect() == [(7, 6)]
     whole, part = ([path for path in rows.inputFiles() if "whole" in path] for rows in (table.read(), own))
-    assert len(part) == 1 and len(whole) > 3 and all("batch-1" in path for path in whole)
+    assert len(part) == 1 and len(whole) > 3 and all("batch-0" in path for path in whole)
     assert table.read().count() == 200_000
 
 
