@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.llm.arrays import HashSet, as_lists, owners, ranges, run_bounds, sums
 from cardwarden.llm.frames import annotate, broadcast_bytes, wrapped
-from cardwarden.llm.spans import rewrite_texts
+from cardwarden.llm.spans import replace_spans, rewrite_texts
 from cardwarden.llm.texts import ALPHANUMERIC, Texts, Words, window_hashes
 from cardwarden.plans.scratch import RollingScratch
 
@@ -71,7 +71,15 @@ def cut_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, replacement: str = ""
 ) -> DataFrame:
     """The documents with the spans of hit words cut out of ``text``. All rows and all other columns stay."""
-    return rewrite_texts(docs, lambda texts: find_contamination(texts, benchmark, window_words), replacement)
+
+    def cut(texts: pa.Array, spans: pa.ListArray) -> list[pa.Array]:
+        places = [[(span["start"], span["end"]) for span in own] for own in spans.to_pylist()]
+        return [replace_spans(texts, places, replacement)]
+
+    def rewrite(rows: DataFrame) -> DataFrame:
+        return annotate(find_contamination(rows, benchmark, window_words), ["text", "spans"], "text string", cut)
+
+    return rewrite_texts(docs, rewrite)
 
 
 @dataclass(frozen=True)

@@ -5,13 +5,13 @@ token's shape, its neighbouring words and the kind of its file. The tagger's spa
 rules, so it can find more than they do but never less. The scan does not shuffle.
 """
 
+import math
 import random
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardwarden.llm.arrays import ranges, run_bounds
 from cardwarden.llm.crf import EXAMPLES, ChainModel, example_rows
@@ -19,7 +19,7 @@ from cardwarden.llm.frames import annotate, draw_rows
 from cardwarden.llm.secret_examples import augment
 from cardwarden.llm.secret_rules import Span, rule_spans
 from cardwarden.llm.secret_tokens import DIGIT, Tokens
-from cardwarden.llm.spans import rewrite_texts
+from cardwarden.llm.spans import replace_spans, rewrite_texts
 from cardwarden.llm.texts import Texts
 
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -36,11 +36,6 @@ _PLAIN_TOKENS = 40
 _L2_PENALTY = 0.1
 
 
-def label_by_rules(docs: DataFrame) -> DataFrame:
-    """Add the ``spans`` that the fixed rules find, as labels for a corpus that has no others."""
-    return annotate(docs, ["text"], _SPANS, lambda texts: [rule_spans(texts)])
-
-
 def train_tagger(
     docs: DataFrame,
     has_labels: bool = False,
@@ -54,17 +49,20 @@ def train_tagger(
     rules find. About ``augmented_lines`` lines with random credentials and harmless look-alikes are added to the
     draw, which teaches the tagger formats that the labels lack. Without any text, the tagger finds nothing.
     """
-    drawn = draw_rows(docs.select("text", *["spans"] * has_labels), "text", max_documents, seed)
-    lines_each = -(-augmented_lines // max(1, drawn.count()))
+    texts = docs.selectExpr("make_valid_utf8(string(text)) AS text", *["spans"] * has_labels)
+    drawn = draw_rows(texts, "text", max_documents, seed)
+    lines_each = math.ceil(augmented_lines / max(1, drawn.count()))
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            chance = random.Random(f"{seed} {row['text']}")
-            spans = [(span["start"], span["end"]) for span in row["spans"] or []]
-            yield _training_chains(row["text"], spans, lines_each, chance)
+        for batch in batches:
+            if has_labels:
+                labels = [[(span["start"], span["end"]) for span in own or []] for own in batch["spans"].to_pylist()]
+            else:
+                labels = _places(rule_spans(batch["text"]))
+            for text, spans in zip(batch["text"].to_pylist(), labels):
+                yield _training_chains(text, spans, lines_each, random.Random(f"{seed} {text}"))
 
-    labelled = drawn.withColumn("text", F.make_valid_utf8("text")) if has_labels else label_by_rules(drawn)
-    return ChainModel.fit(labelled.mapInArrow(examples, EXAMPLES), n_labels=3, l2=_L2_PENALTY)
+    return ChainModel.fit(drawn.mapInArrow(examples, EXAMPLES), n_labels=3, l2=_L2_PENALTY)
 
 
 def find_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
@@ -73,19 +71,27 @@ def find_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
     The kind is a rule's name, or ``tagged`` for a span of the tagger that lies within no rule's. Spans are sorted by
     start, and then by rule with the tagger last. A null or empty text has none. Every row, repeated or not, gives one.
     """
-
-    def scan(texts: pa.Array) -> list[list[list[Span]]]:
-        found = rule_spans(texts)
-        for row, start, end in _tag(Tokens(Texts.of(texts)), tagger):
-            found[row].append(Span(TAGGED, start, end))
-        return [[_merged(spans) if len(spans) > 1 else spans for spans in found]]
-
-    return annotate(docs, ["text"], _SPANS, scan)
+    return annotate(docs, ["text"], _SPANS, lambda texts: [_scan(texts, tagger)])
 
 
 def redact_secrets(docs: DataFrame, tagger: ChainModel, replacement: str = REDACTED) -> DataFrame:
     """The documents with each secret in ``text`` replaced. Other columns, and texts without secrets, do not change."""
-    return rewrite_texts(docs, lambda texts: find_secrets(texts, tagger), replacement)
+
+    def redact(texts: pa.Array) -> list[pa.Array]:
+        return [replace_spans(texts, _places(_scan(texts, tagger)), replacement)]
+
+    return rewrite_texts(docs, lambda rows: annotate(rows, ["text"], "text string", redact))
+
+
+def _scan(texts: pa.Array, tagger: ChainModel) -> list[list[Span]]:
+    found = rule_spans(texts)
+    for row, start, end in _tag(Tokens(Texts.of(texts)), tagger):
+        found[row].append(Span(TAGGED, start, end))
+    return [_merged(spans) if len(spans) > 1 else spans for spans in found]
+
+
+def _places(found: list[list[Span]]) -> list[list[tuple[int, int]]]:
+    return [[(span.start, span.end) for span in spans] for spans in found]
 
 
 def _tag(tokens: Tokens, tagger: ChainModel) -> Iterator[tuple[int, int, int]]:

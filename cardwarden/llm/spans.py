@@ -7,31 +7,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.llm.frames import annotate, wrapped
+from cardwarden.llm.frames import wrapped
 
 
-def rewrite_texts(docs: DataFrame, find: Callable[[DataFrame], DataFrame], replacement: str) -> DataFrame:
-    """Put ``replacement`` in ``text`` for each of the ``spans`` that ``find`` adds. No other column changes.
-
-    Spans have a ``start`` and an exclusive ``end`` in code points and are sorted by start. Spans that overlap are
-    replaced as one. A text without spans, a null text included, stays as it is.
-    """
-
-    def rewrite(texts: pa.Array, spans: pa.ListArray) -> list[pa.Array]:
-        changed = pc.greater(pc.list_value_length(spans), 0).fill_null(False)
-        pairs = zip(texts.filter(changed).to_pylist(), spans.filter(changed).to_pylist())
-        rewritten = pa.array([replacement.join(_outside(text, found)) for text, found in pairs], texts.type)
-        return [pc.replace_with_mask(texts, changed, rewritten)]
-
+def rewrite_texts(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Take ``text`` from what ``rewrite`` makes of the rows. It cannot touch any other column, whatever it adds."""
     apart = wrapped(docs, "text").withColumn("doc", F.col("doc").withField("text", F.lit("")))
-    rewritten = annotate(find(apart), ["text", "spans"], "text string", rewrite)
-    return rewritten.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
+    return rewrite(apart).select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
+
 
+def replace_spans(texts: pa.Array, spans: list[list[tuple[int, int]]], replacement: str) -> pa.Array:
+    """Put ``replacement`` for each text's spans, given by start and exclusive end in code points and sorted by start.
 
-def _outside(text: str, spans: list[dict]) -> list[str]:
-    pieces, reached = [text[: spans[0]["start"]]], spans[0]["end"]
-    for span in spans[1:]:
-        if span["start"] >= reached:
-            pieces.append(text[reached : span["start"]])
-        reached = max(reached, span["end"])
+    Spans that overlap are replaced as one. A text without spans, a null text included, stays as it is.
+    """
+    changed = pa.array(map(bool, spans), pa.bool_())
+    pairs = zip(texts.filter(changed).to_pylist(), filter(None, spans))
+    rewritten = pa.array([replacement.join(_outside(text, found)) for text, found in pairs], texts.type)
+    return pc.replace_with_mask(texts, changed, rewritten)
+
+
+def _outside(text: str, spans: list[tuple[int, int]]) -> list[str]:
+    pieces, reached = [], 0
+    for start, end in spans:
+        if start >= reached:
+            pieces.append(text[reached:start])
+        reached = max(reached, end)
     return [*pieces, text[reached:]]
