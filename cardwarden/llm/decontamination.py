@@ -2,7 +2,7 @@
 
 Texts are normalised alike on both sides: A-Z is lower-cased, and every other ASCII character but letters and digits
 separates words. Each window of a document is hashed and looked up in the set, and each hit is verified against the
-benchmark's own words, so a hash collision marks nothing. The documents are never shuffled.
+benchmark's own words, so a hash collision marks nothing. The scan does not shuffle.
 """
 
 import math
@@ -17,19 +17,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.functions.columns import extend, named
 from cardwarden.llm.arrays import HashSet, as_lists, owners, ranges, run_bounds, sums
-from cardwarden.llm.frames import annotate, broadcast_bytes, wrapped
+from cardwarden.llm.frames import annotate, attach, broadcast_bytes, wrapped
 from cardwarden.llm.spans import replace_spans, rewrite_texts
 from cardwarden.llm.texts import ALPHANUMERIC, Texts, Words, window_hashes
-from cardwarden.plans.scratch import RollingScratch
+from cardwarden.plans.scratch import materialize, scratch_folder
+from cardwarden.schemas import ddl
 
 WINDOW_WORDS = 10
 
 _SPANS = "array<struct<start: bigint, end: bigint, first_word: bigint, n_words: bigint>>"
 _FINDINGS = {"n_words": "bigint", "n_hit": "bigint", "item_ids": "array<string>", "spans": _SPANS}
+_CARRIED = ("item_ids", "spans")
+_DIGEST = "unhex(sha2(make_valid_utf8(string(text)), 256)) AS digest"
 
-# A word and its separator take at least two bytes, and a window takes twenty in the set, beside the text itself.
-_SET_BYTES_PER_TEXT_BYTE = 11
+# An item takes up its text, and twenty bytes for the window that may start at each of its words.
+_BYTES_IN_SET = r"octet_length(text) + 20L * regexp_count(text, r'[\p{Alnum}\P{ASCII}]+') + 1"
+_LEAST_PART_BYTES = 256
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -41,22 +46,31 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
     Null and empty texts have no words, on either side. An item with a null id hits words but is not listed, and items
     that share an id are listed once. Every document row, repeated or not, gives one row. An empty benchmark hits
-    nothing. One too large to broadcast is taken in parts, with a pass over the documents for each.
+    nothing. One too large to broadcast is taken in parts, with a pass over the documents for each that keeps only
+    its hits.
     """
     items = benchmark.selectExpr("string(item_id) AS item_id", "make_valid_utf8(string(text)) AS text").distinct()
-    text_bytes = items.selectExpr("coalesce(sum(octet_length(text) + 1), 0)").first()[0]
-    n_parts = max(1, math.ceil(text_bytes * _SET_BYTES_PER_TEXT_BYTE / max(1, broadcast_bytes(docs))))
-
-    scratch, added = RollingScratch("contamination"), ", ".join(map(" ".join, _FINDINGS.items()))
-    found = docs.withColumns({name: F.array().cast(_FINDINGS[name]) for name in ("item_ids", "spans")})
-    for part in range(n_parts):
-        if part:
-            numbered = found.toDF(*(f"_{position}" for position in range(len(found.columns))))
-            found = scratch.advance(numbered).toDF(*found.columns)
+    set_bytes = items.selectExpr(f"coalesce(sum({_BYTES_IN_SET}), 1)").first()[0]
+    n_parts = math.ceil(set_bytes / max(_LEAST_PART_BYTES, broadcast_bytes(docs)))
+
+    def scan(rows: DataFrame, part: int) -> DataFrame:
         windows = _Windows.of(items.where(f"pmod(xxhash64(item_id, text), {n_parts}) = {part}").toArrow(), window_words)
         scanner = _Scanner(docs.sparkSession.sparkContext.broadcast(vars(windows)))
-        found = annotate(found, ["text", "item_ids", "spans"], added, scanner)
-    return found
+        return annotate(rows, ["text", *_CARRIED], ddl(_FINDINGS), scanner)
+
+    nothing_yet = {name: f"CAST(array() AS {_FINDINGS[name]})" for name in _CARRIED}
+    if n_parts == 1:
+        return scan(extend(docs, **nothing_yet), 0)
+
+    texts, hits = extend(docs.select("text"), **nothing_yet), scratch_folder(docs.sparkSession, "hits")
+    for part in range(1, n_parts):
+        found = scan(texts, part).where("n_hit > 0").selectExpr(_DIGEST, *_CARRIED)
+        found.distinct().write.parquet(f"{hits}/part={part}")
+    earlier = docs.sparkSession.read.parquet(hits).groupBy("digest")
+    earlier = materialize(earlier.agg(*named(**{name: f"flatten(collect_list({name}))" for name in _CARRIED})), "hits")
+    carried = [f"coalesce({name}, {nothing}) AS {name}" for name, nothing in nothing_yet.items()]
+    rows = attach(wrapped(docs.drop(*_CARRIED), _DIGEST), earlier, ["digest"], spread_by="to_json(doc)", how="left")
+    return scan(rows.selectExpr("doc.*", *carried), 0)
 
 
 def drop_contaminated(

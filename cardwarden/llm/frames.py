@@ -112,7 +112,8 @@ def having_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is null or not in a table of distinct ids."""
     listed = ids.selectExpr("doc_id", "true AS listed")
-    return attach(wrapped(docs, "doc_id"), listed, ["doc_id"], "doc.text", "left").where("listed IS NULL").select("doc.*")
+    marked = attach(wrapped(docs, "doc_id"), listed, ["doc_id"], "doc.text", "left")
+    return marked.where("listed IS NULL").select("doc.*")
 
 
 def draw_rows(rows: DataFrame, column: str, max_rows: int, seed: int) -> DataFrame:
@@ -142,7 +143,9 @@ def bucket_count(n_entries: int) -> int:
 
 
 def _width_of(name: str, kind: str) -> str:
-    """SQL for the bytes of a value: a text, an array of numbers or a number."""
+    """SQL for about the bytes of a value."""
     if kind in ("string", "binary"):
         return f"8 + nvl(octet_length({name}), 0)"
-    return f"8 + 8 * nvl(array_size({name}), 0)" if kind.startswith("array") else "8"
+    if kind == "array<bigint>":
+        return f"8 + 8L * nvl(array_size({name}), 0)"
+    return f"8 + 4L * nvl(octet_length(to_json({name})), 0)" if "<" in kind else "8"

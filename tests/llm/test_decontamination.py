@@ -46,7 +46,7 @@ def leaky():
     return texts, items
 
 
-@pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES_SETTING: "1500"}], ids=["one part", "several parts"])
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES_SETTING: "600"}], ids=["one part", "several parts"])
 def test_hits_are_those_of_a_direct_comparison(spark, leaky, limits):
     texts, items = leaky
     docs = with_columns_named(documents(spark, texts), "spans", "N_HIT", "item_ids")
