@@ -31,9 +31,10 @@ from cardwarden.plans.sizes import shuffle_partitions
 SHINGLE_WORDS = 5
 THRESHOLD = Fraction(3, 4)
 
-# The shingles in a block of a neighbourhood. The pivots are as many as fit this many times into a block.
-BLOCK_SHINGLES = 300_000
-_PIVOT_SETS_PER_BLOCK = 16
+# A block of a neighbourhood holds half a task's fair share of all members' shingles, within these bounds.
+MIN_BLOCK_SHINGLES, MAX_BLOCK_SHINGLES = 16_000, 300_000
+# The pivots are as many as fit this many times into a block.
+_PIVOT_SETS_PER_BLOCK = 4
 
 # Besides its shingles, a set takes up a row in each of a tile's arrays.
 _WEIGHT = "sum(n_shingles + 200)"
@@ -45,7 +46,7 @@ def jaccard_join(
     threshold: Fraction | float = THRESHOLD,
     shingle_words: int = SHINGLE_WORDS,
     count_links: bool = True,
-    block_shingles: int = BLOCK_SHINGLES,
+    block_shingles: int = MAX_BLOCK_SHINGLES,
     sample_rate: float = SAMPLE_RATE,
 ) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of at least ``threshold``.
@@ -75,8 +76,12 @@ def jaccard_join(
         sets = documents.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
         sets = scratch.materialize(sets.agg(*named(doc_id="min(doc_id)", n_copies="count(*)")), "sets")
 
+        placed = neighbourhoods(texts, sets, n_postings, shingle_words, threshold, sample_rate)
+        placed = scratch.materialize(placed, "neighbourhoods")
+        fair_share = placed.selectExpr(f"coalesce({_WEIGHT}, 0)").first()[0] // shuffle_partitions(docs.sparkSession)
+        block_shingles = min(block_shingles, max(MIN_BLOCK_SHINGLES, fair_share // 2))
         linker = _Linker(texts, shingle_words, threshold, block_shingles, scratch)
-        members = linker.members(neighbourhoods(texts, sets, n_postings, shingle_words, threshold, sample_rate))
+        members = linker.members(placed)
         linked = linker.with_all_links(members) if count_links else linker.with_enough_links(members)
         groups = sets.join(linked, "doc_id", "left").where("n_copies > 1 OR component IS NOT NULL")
         groups = groups.select(
@@ -122,7 +127,6 @@ class _Linker:
 
     def members(self, placed: DataFrame) -> DataFrame:
         """The rows of neighbourhoods with two or more sets, with their ``n_blocks`` and the set's earlier anchors."""
-        placed = self.scratch.materialize(placed, "neighbourhoods")
         sizes = placed.groupBy("anchor").agg(*named(n_members="count(*)", n_blocks=self._blocks_for(_WEIGHT)))
         sizes = self.scratch.materialize(sizes.where("n_members > 1").drop("n_members"), "neighbourhood-sizes")
         before = "PARTITION BY doc_id ORDER BY anchor ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -141,12 +145,13 @@ class _Linker:
         is_pivot = f"n_blocks = 1 OR pmod(xxhash64(doc_id, anchor), n_blocks * {_PIVOT_SETS_PER_BLOCK}) = 0"
         first_pass = extend(members, is_loose=is_pivot, n_loose="1L", n_settled="IF(n_blocks = 1, 0, n_blocks)")
         known = _components(self._forests(first_pass, meets_own_block=True))
-        if not (large := members.where("n_blocks > 1")).isEmpty():
-            forests = self._forests(self._around_largest_component(large, known)).select("doc_id", "root")
-            known = _components(forests.union(known))
+        large = members.where("n_blocks > 1")
+        if not large.isEmpty() and not (second_pass := self._around_largest_component(large, known)).isEmpty():
+            known = _components(self._forests(second_pass).select("doc_id", "root").union(known))
         return extend(known, n_near="0")
 
     def _around_largest_component(self, members: DataFrame, known: DataFrame) -> DataFrame:
+        """The members of the neighbourhoods that are not yet one component. Those outside the largest are loose."""
         members = extend(members.join(known, "doc_id", "left"), component="coalesce(component, doc_id)")
         members = self.scratch.materialize(members, "connected-members")
         parts = members.groupBy("anchor", "component").agg(*named(weight=_WEIGHT))
