@@ -2,8 +2,11 @@
 
 One set of weights turns a document's sparse word counts into a score, and ordered thresholds cut the score into
 grades: ``P(grade > g) = sigmoid(score - thresholds[g])``. Grade 0 is clean. The features are the logarithms of the
-counts of *marker* words, which Spark picks for being far commoner in toxic examples than in clean ones, and minus the
+counts of *markers*, which Spark picks for being far commoner in toxic examples than in clean ones, and minus the
 logarithm of the length. No weight is negative, so harmless padding can dilute an insult but not cancel it.
+
+A marker is a word or a word's stem. Stems pool the forms of an inflected insult, each of which may be too rare in the
+labels to be learned alone.
 """
 
 from collections.abc import Iterator
@@ -19,14 +22,16 @@ from cardwarden.functions.columns import named
 from cardwarden.llm.arrays import HashSet, as_lists, bounds_of, owners, sums
 from cardwarden.llm.fitting import minimize
 from cardwarden.llm.frames import annotate, chunks, wrapped
-from cardwarden.llm.texts import ALPHANUMERIC, Texts, Words
+from cardwarden.llm.texts import ALPHANUMERIC, Texts, Words, hash_ranges
 from cardwarden.plans.scratch import BatchScratch
 
 # The model is fitted on at most this many labelled documents, chosen by a seeded hash of their ids.
 MAX_EXAMPLES = 20_000
-# It has at most this many marker words, each with a likelihood-ratio statistic that chance gives once in a thousand.
+# It has at most this many markers, each with a likelihood-ratio statistic that chance gives once in a thousand.
 MAX_MARKERS = 2_000
 MIN_EVIDENCE = 10.83
+# A word's stem is so many of its first bytes, in any language. A shorter word has none.
+STEM_BYTES = 6
 
 _L1_PENALTY = 0.5
 _THRESHOLD_PENALTY = 1e-3
@@ -35,7 +40,7 @@ _SCORES = "expected_severity double, grade_probabilities array<double>, grade in
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The sorted hashes of the marker words, a weight for each and one for the length, and the rising thresholds."""
+    """The sorted hashes of the markers, a weight for each and one for the length, and the rising thresholds."""
 
     markers: np.ndarray
     weights: np.ndarray
@@ -59,7 +64,7 @@ def fit_severity(
     """Fit a model to ``labels`` of ``doc_id`` and ``grade``, which counts up from 0 for clean.
 
     Where labels only say clean or toxic, ``split_top_grade`` makes a further grade of the toxic examples that have
-    more marker words than their median. Null and negative grades are ignored, and a document with several has the
+    more markers than their median. Null and negative grades are ignored, and a document with several has the
     highest. Examples with equal texts count once. Without toxic examples the model finds everything clean.
     """
     grades = labels.where("grade >= 0 AND doc_id IS NOT NULL").groupBy("doc_id").agg(*named(grade="int(max(grade))"))
@@ -142,15 +147,19 @@ def fit_cumulative_link(
     return unfold(minimize(objective, np.ones(n_features + n_thresholds), max_steps=500, tolerance=1e-8))
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.of(Texts.of(pc.utf8_lower(texts)), ALPHANUMERIC)
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words and, inverted, of their stems; the text that each is in; each text's number of words."""
+    words = Words.of(Texts.of(pc.utf8_lower(texts)), ALPHANUMERIC)
+    text_of, stemmed = owners(words.bounds), np.flatnonzero(words.ends - words.starts >= STEM_BYTES)
+    stems = ~hash_ranges(words.data, words.starts[stemmed], words.starts[stemmed] + STEM_BYTES)
+    return np.concatenate([words.hashes(), stems]), np.concatenate([text_of, text_of[stemmed]]), np.diff(words.bounds)
 
 
 def _features(texts: pa.Array, markers: HashSet, n_markers: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse rows of feature numbers and values, with their bounds. The length is the last feature."""
-    words = _words(texts)
-    places, marker = markers.find(words.hashes())
-    text, n_words = np.searchsorted(words.bounds, places, "right") - 1, np.diff(words.bounds)
+    terms, text_of, n_words = _terms(texts)
+    places, marker = markers.find(terms)
+    text = text_of[places]
     cells = np.concatenate([text * (n_markers + 1) + marker, np.flatnonzero(n_words) * (n_markers + 1) + n_markers])
     cells, counts = np.unique(cells, return_counts=True)
     text, features = np.divmod(cells, n_markers + 1)
@@ -159,26 +168,26 @@ def _features(texts: pa.Array, markers: HashSet, n_markers: int) -> tuple[np.nda
 
 
 def _choose_markers(examples: DataFrame, max_markers: int) -> np.ndarray:
-    """The hashes of the words whose share of toxic examples is most clearly above their share of clean ones."""
+    """The hashes of the terms whose share of toxic examples is most clearly above their share of clean ones."""
 
     def count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", 4 << 20):
-            words = _words(chunk["text"])
-            uses = pa.table({"word": words.hashes().view(np.int64), "text": owners(words.bounds)})
-            uses = uses.group_by(["word", "text"], use_threads=False).aggregate([])
-            word, which, n_all = np.unique(uses["word"].to_numpy(), return_inverse=True, return_counts=True)
+        for chunk in chunks(batches, "text", 2 << 20):
+            terms, text_of, _ = _terms(chunk["text"])
+            uses = pa.table({"term": terms.view(np.int64), "text": text_of})
+            uses = uses.group_by(["term", "text"], use_threads=False).aggregate([])
+            term, which, n_all = np.unique(uses["term"].to_numpy(), return_inverse=True, return_counts=True)
             is_toxic = chunk["grade"].to_numpy()[uses["text"].to_numpy()] > 0
-            n_toxic = np.bincount(which[is_toxic], minlength=len(word))
-            yield pa.record_batch({"word": word, "toxic": n_toxic, "clean": n_all - n_toxic})
+            n_toxic = np.bincount(which[is_toxic], minlength=len(term))
+            yield pa.record_batch({"term": term, "toxic": n_toxic, "clean": n_all - n_toxic})
 
     n_toxic, n_clean = examples.selectExpr("count_if(grade > 0)", "count_if(grade = 0)").first()
-    counts = examples.mapInArrow(count_examples, "word bigint, toxic bigint, clean bigint")
-    counts = counts.groupBy("word").agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
+    counts = examples.mapInArrow(count_examples, "term bigint, toxic bigint, clean bigint")
+    counts = counts.groupBy("term").agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
     apart = f"{_log_likelihood('toxic', 'clean')} + {_log_likelihood(f'{n_toxic} - toxic', f'{n_clean} - clean')}"
     evidence = f"2 * ({apart} - {_log_likelihood(str(n_toxic), str(n_clean))}) AS evidence"
-    leaning = counts.where(f"toxic * {n_clean}L > clean * {n_toxic}L").selectExpr("word", evidence)
-    best = leaning.where(f"evidence >= {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "word").limit(max_markers)
-    return np.sort(best.toArrow()["word"].to_numpy().view(np.uint64))
+    leaning = counts.where(f"toxic * {n_clean}L > clean * {n_toxic}L").selectExpr("term", evidence)
+    best = leaning.where(f"evidence >= {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "term").limit(max_markers)
+    return np.sort(best.toArrow()["term"].to_numpy().view(np.uint64))
 
 
 def _log_likelihood(first: str, second: str) -> str:

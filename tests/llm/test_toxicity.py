@@ -56,6 +56,16 @@ def test_blank_texts_are_clean_and_long_ones_are_read_to_the_end(spark, model):
     assert score_severity(docs.limit(0), model).count() == 0
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    chance = Random(3)
+    forms = [f"quorbl{first}{second}" for first in "aeiou" for second in "klmnpr"]
+    texts = [f"{prose(chance, 40)} {form}" for form in forms] + [f"{prose(chance, 40)} quorum" for _ in range(100)]
+    labels = spark.createDataFrame([(number, int(number < len(forms))) for number in range(len(texts))], LABELS)
+    unseen = documents(spark, [f"{prose(chance, 40)} {last}" for last in ("Quorbling", "quorbl", "quorb", "quorums")])
+    scored = by_id(score_severity(unseen, fit_severity(documents(spark, texts), labels)))
+    assert [scored[doc_id].toxic for doc_id in range(4)] == [True, True, False, False]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)]])
 def test_without_toxic_examples_everything_is_clean(spark, labels):
     docs = documents(spark, ["blarg ka"])
@@ -70,4 +80,4 @@ def test_flags_alone_give_three_grades_that_hold_on_unseen_documents(spark, larg
     held_out = score_severity(docs.join(labels.where("doc_id % 5 = 0"), "doc_id"), flagged).collect()
     caught = sum(row.toxic and row.truth for row in held_out)
     assert {row.grade for row in held_out} == {0, 1, 2}
-    assert caught > 0.85 * sum(row.truth for row in held_out) and caught > 0.95 * sum(row.toxic for row in held_out)
+    assert caught > 0.9 * sum(row.truth for row in held_out) and caught > 0.95 * sum(row.toxic for row in held_out)
