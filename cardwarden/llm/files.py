@@ -1,6 +1,7 @@
 """Files of gzip members that tasks write to a shared folder and read by byte range."""
 
 import gzip
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -13,6 +14,11 @@ GZIP_LEVEL = 1
 _REQUEST_BYTES = 4 << 20
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop address as PyArrow spells it. They differ only in what they call S3."""
+    return re.sub("^s3[an]://", "s3://", uri)
+
+
 class MemberWriter:
     """Writes one new file, which appears under its ``name`` only when it is complete.
 
@@ -21,7 +27,7 @@ class MemberWriter:
 
     def __init__(self, folder_uri: str, suffix: str) -> None:
         self.name, self.size = f"{uuid.uuid4().hex}{suffix}", 0
-        self._files, self._folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
+        self._files, self._folder = pyarrow.fs.FileSystem.from_uri(arrow_uri(folder_uri))
         self._stream = self._files.open_output_stream(f"{self._folder}/_{self.name}", None, _REQUEST_BYTES)
 
     def append(self, content: bytes) -> tuple[int, int]:
@@ -38,7 +44,7 @@ class MemberWriter:
 
 def read_members(folder_uri: str, ranges: Iterable[tuple[str, int, int]]) -> Iterator[bytes]:
     """The content at each file name, offset and length, in that order. Nothing outside the ranges is read."""
-    files, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
+    files, folder = pyarrow.fs.FileSystem.from_uri(arrow_uri(folder_uri))
     for name, places in groupby(ranges, key=lambda place: place[0]):
         with files.open_input_file(f"{folder}/{name}") as file:
             for start, lengths in _requests(places):
