@@ -14,6 +14,7 @@ from cardwarden.cli.addresses import Addresses
 from cardwarden.cli.options import CommandSet
 from cardwarden.queries.catalog import all_queries
 from cardwarden.session import build_session
+from cardwarden.sources.merging import MERGE_EVERY_SETTING
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -23,7 +24,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:26}{inspect.getdoc(query).splitlines()[0]}")
     else:
-        args.run(Addresses(build_session(args.local), **args.connections), args)
+        settings = {} if args.merge_every is None else {MERGE_EVERY_SETTING: str(args.merge_every)}
+        args.run(Addresses(build_session(args.local, settings), **args.connections), args)
 
 
 def _parser() -> ArgumentParser:
@@ -36,6 +38,12 @@ def _parser() -> ArgumentParser:
         metavar="FILE",
         help='JSON file of options for the connectors, such as {"jdbc": {"user": ...}, "kafka": {...}}',
     )
+    parser.add_argument(
+        "--merge-every",
+        type=int,
+        metavar="BATCHES",
+        help="merge so many small batches of a stream's output tables; not for tables that are followed as feeds",
+    )
     commands = CommandSet(parser)
     commands.add_parser("list", help="List the queries.")
     batch.add_commands(commands)

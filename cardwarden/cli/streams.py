@@ -10,6 +10,8 @@ from cardwarden.jobs.corrections import CorrectableHistory
 from cardwarden.operators.profiles import card_profiles
 from cardwarden.operators.throttle import NOTIFICATION
 from cardwarden.plans.scratch import materialize
+from cardwarden.sources.merging import MERGE_EVERY
+from cardwarden.sources.tables import FolderTable
 from cardwarden.sources.topics import START_POSITIONS, FolderTopic
 from cardwarden.streaming.confirmation import ConfirmedFraud
 from cardwarden.streaming.detector import AUDITED_VERDICT, Detector
@@ -163,8 +165,8 @@ def _stream_options() -> ArgumentParser:
 
 def _message_job[Job: MessageJob](kind: type[Job], addresses: Addresses, args: Namespace, **options: Any) -> Job:
     source = addresses.topic(args.source, args.start, args.batch_limit, args.group)
-    quarantine = None if args.strict else addresses.table(f"{args.folder}/quarantine", schemas.REFUSED_MESSAGE)
-    return kind(addresses.spark, source, quarantine=quarantine, folder=args.folder, **options)
+    quarantine = FolderTable(addresses.spark, f"{args.folder}/quarantine", schemas.REFUSED_MESSAGE, MERGE_EVERY)
+    return kind(addresses.spark, source, quarantine=None if args.strict else quarantine, folder=args.folder, **options)
 
 
 def _detector(addresses: Addresses, args: Namespace) -> Detector:

@@ -57,9 +57,12 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The sorted entries, without those that Spark's readers skip; none if the folder does not exist."""
-        entries = self._files.listStatus(self._location) if self.exists() else []
+    def names(self, glob: str | None = None) -> list[str]:
+        """The sorted entries, or those like ``glob``, that Spark's readers do not skip; none if there is no folder."""
+        if glob:
+            entries = self._files.globStatus(self._entry(glob)) or []
+        else:
+            entries = self._files.listStatus(self._location) if self.exists() else []
         return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
 
     def publish(self, name: str, rows: DataFrame, partition_by: list[str] | None = None) -> None:
@@ -69,17 +72,18 @@ class Folder:
         self._reveal(draft, name)
 
     def supersede(self, name: str, rows: DataFrame) -> None:
-        """Publish rows, even none, in place of the entry ``name``, from which they may be computed.
-
-        An entry that an earlier run wrote is not removed, but put aside under a name that Spark's readers skip.
-        """
+        """Publish rows, even none, and ``retire`` the entry ``name`` for them. They may be computed from it."""
         draft = f"_draft-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{draft}")
+        self.retire(name)
+        self._reveal(draft, name)
+
+    def retire(self, name: str) -> None:
+        """Take an entry out of the table. One that an earlier run wrote is kept, under a name that readers skip."""
         self.withdraw(name)
         if self.has(name):
             aside = f"_superseded-{name.replace('=', '-')}-{uuid.uuid4().hex}"
             self._files.rename(self._entry(name), self._entry(aside))
-        self._reveal(draft, name)
 
     def size_of(self, name: str) -> int:
         """The bytes in an entry."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.schemas import Schema, casts, ddl
 from cardwarden.sources.folders import Folder
+from cardwarden.sources.merging import MERGE_EVERY_SETTING, MERGED_NAMES, BatchMerger, uncovered
 
 BUCKET_BYTES = 4 << 20
 # A state table is written anew once its changes are this share of its size.
@@ -55,21 +56,31 @@ def not_yet_in(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 class FolderTable:
-    """An append-only table with one subfolder per batch, which any Parquet reader takes for a partition."""
+    """An append-only table with one subfolder per batch, which any Parquet reader takes for a partition.
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
+    A stream's subfolders are merged ``merge_every`` at a time: by default as the session says, and never for 0. Do not
+    merge a table that another job follows as a feed, which would take the merged files for new rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, merge_every: int | None = None) -> None:
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, path)
+        if merge_every is None:
+            merge_every = int(spark.conf.get(MERGE_EVERY_SETTING, "0"))
+        self._merger = BatchMerger(self.folder, schema, merge_every) if merge_every else None
 
     def append(self, rows: DataFrame, batch_key: str) -> None:
         """Add the table's columns of ``rows``, unless the batch is already there."""
         name = f"batch={batch_key}"
-        if not self.folder.has(name):
-            self.folder.publish(name, rows.selectExpr(*casts(self.schema)))
+        if self.folder.has(name) or self._merger and self._merger.has_merged(name):
+            return
+        self.folder.publish(name, rows.selectExpr(*casts(self.schema)))
+        if self._merger:
+            self._merger.note_added(name)
 
     def batch(self, batch_key: str) -> DataFrame | None:
-        """The rows of one batch, or None if it has not been added."""
+        """The rows of one batch, or None if it has not been added or has been merged with others."""
         own = FolderTable(self.spark, f"{self.folder.path}/batch={batch_key}", self.schema)
         return own.read() if own.exists() else None
 
@@ -81,7 +92,10 @@ class FolderTable:
         """All rows so far."""
         if not self.exists():
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(self.folder.path, recursiveFileLookup=True)
+        paths = [self.folder.path]
+        if self._merger or self.folder.names(MERGED_NAMES):
+            paths = [f"{self.folder.path}/{name}" for name in uncovered(self.folder.names("*"))] or paths
+        return self.spark.read.schema(ddl(self.schema)).parquet(*paths, recursiveFileLookup=True)
 
 
 class DailyTable:

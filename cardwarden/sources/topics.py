@@ -56,7 +56,7 @@ class FolderTopic(FolderTable):
         files_per_batch: int | None = None,
         group: str | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, merge_every=0)
         _check(start, group)
         self.start = start
         self.files_per_batch = files_per_batch

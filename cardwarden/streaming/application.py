@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwarden.schemas import REFUSED_MESSAGE
+from cardwarden.sources.merging import MERGE_EVERY
 from cardwarden.sources.tables import FolderTable, Sink
 from cardwarden.sources.topics import Feed, FolderTopic, KafkaTopic
 from cardwarden.streaming.detector import Detector
@@ -25,7 +26,7 @@ class Application:
         **detector_options,
     ) -> None:
         def quarantine(job: str) -> FolderTable:
-            return FolderTable(spark, f"{folder}/{job}/quarantine", REFUSED_MESSAGE)
+            return FolderTable(spark, f"{folder}/{job}/quarantine", REFUSED_MESSAGE, MERGE_EVERY)
 
         self.detector = Detector(
             spark, messages, verdicts, history, quarantine("detector"), f"{folder}/detector", **detector_options

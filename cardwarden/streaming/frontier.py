@@ -24,6 +24,7 @@ from cardwarden.operators.validation import accepted
 from cardwarden.plans.actions import run_together
 from cardwarden.schemas import ARRIVAL, Schema
 from cardwarden.sources.folders import Folder
+from cardwarden.sources.merging import MERGE_EVERY
 from cardwarden.sources.tables import FolderTable, StateTable
 from cardwarden.streaming.job import MessageJob
 
@@ -96,7 +97,7 @@ class HoldsRowsBack(MessageJob):
     @cached_property
     def late_rows(self) -> FolderTable:
         """The rows that came after something later had been released."""
-        return FolderTable(self.spark, f"{self.folder.path}/late_rows", LATE_ROW)
+        return FolderTable(self.spark, f"{self.folder.path}/late_rows", LATE_ROW, MERGE_EVERY)
 
     def finish(self) -> None:
         """Process what has arrived, and then release every row, since nothing more is waited for."""

@@ -14,6 +14,7 @@ from cardwarden.operators.rules import NORMAL
 from cardwarden.operators.validation import also_refuse
 from cardwarden.plans.sizes import broadcast_if_short
 from cardwarden.schemas import VERDICT
+from cardwarden.sources.merging import MERGE_EVERY
 from cardwarden.sources.tables import FolderTable, Sink, StateTable
 from cardwarden.sources.topics import Feed
 from cardwarden.streaming.job import MessageJob
@@ -46,8 +47,8 @@ class Monitor(VerdictJob):
     ) -> None:
         super().__init__(spark, source, quarantine, folder)
         self.labels = labels
-        self.points = FolderTable(spark, f"{folder}/points", POINT)
-        self.alert_log = FolderTable(spark, f"{folder}/alert_log", VERDICT)
+        self.points = FolderTable(spark, f"{folder}/points", POINT, MERGE_EVERY)
+        self.alert_log = FolderTable(spark, f"{folder}/alert_log", VERDICT, MERGE_EVERY)
         self._totals = StateTable(spark, f"{folder}/totals", LABEL_TOTAL, _merge_totals, compact_every=1)
 
     def check(self, messages: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from cardwarden.operators.messages import read_card_messages
 from cardwarden.operators.rules import STATISTICS
 from cardwarden.operators.validation import check_transactions
 from cardwarden.schemas import REFUSED_MESSAGE, REFUSED_TRANSACTION, TRANSACTION, Schema
+from cardwarden.sources.merging import MERGE_EVERY
 from cardwarden.sources.tables import FolderTable, not_yet_in
 from cardwarden.sources.topics import Feed
 from cardwarden.streaming.frontier import HoldsRowsBack
@@ -29,7 +30,7 @@ class AppendJob(MessageJob):
     refused: Schema = REFUSED_MESSAGE
 
     def __init__(self, spark: SparkSession, source: Feed, output: str, folder: str) -> None:
-        super().__init__(spark, source, FolderTable(spark, f"{folder}/quarantine", self.refused), folder)
+        super().__init__(spark, source, FolderTable(spark, f"{folder}/quarantine", self.refused, MERGE_EVERY), folder)
         self.output = FolderTable(spark, output, self.written)
 
     def check(self, messages: DataFrame) -> DataFrame:
