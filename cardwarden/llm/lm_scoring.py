@@ -8,6 +8,9 @@ Peto, 1995). A document's own counts are left out when it is scored, so that no
 The n-gram tables are never pruned, broadcast or collected. The corpus is cut into shards, each shard sends its own
 n-gram counts to hash buckets, and each bucket sums them and sends every shard the totals that it needs. However common
 an n-gram is, it crosses the shuffle once for each shard.
+
+The vocabulary has no bound either. Its commonest words are broadcast as a shortcut, and the shards look up all others
+in the same way, in hash buckets of the word table.
 """
 
 import math
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.columns import named
 from cardwarden.llm import arrays
-from cardwarden.llm.frames import bucket_count, chunks
+from cardwarden.llm.frames import broadcast_bytes, bucket_count, chunks
 from cardwarden.llm.texts import BETWEEN_BLANKS, Texts, Words
 from cardwarden.plans.scratch import BatchScratch, materialize
 
@@ -34,6 +37,9 @@ SHARD_BYTES = 4 << 20
 # Token numbers start at 1, so that n-grams of different orders never read as the same number.
 _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 
+# What a broadcast word takes in a task: its hash, and its entry in the index of the hashes.
+_WORD_BYTES = 24
+
 _SHARDS = "doc_ids array<bigint>, in_target array<boolean>, n_tokens array<bigint>, tokens binary"
 _COUNTS = "shard bigint, bucket bigint, target binary, background binary"
 _SCORES = (
@@ -46,14 +52,12 @@ _SCORES = (
 class NgramSettings:
     """What the two models share.
 
-    The vocabulary is the words that the target uses at least ``min_count`` times and for at least ``min_share`` of its
-    text, so it has at most ``1 / min_share`` words; all others are counted as one unknown word. ``prior`` is the number
-    of observations that the next lower order is worth.
+    The vocabulary is all words that the target uses at least ``min_count`` times; the others are counted as one unknown
+    word. ``prior`` is the number of observations that the next lower order is worth.
     """
 
     order: int = 2
     min_count: int = 2
-    min_share: float = 5e-7
     prior: float = 500.0
 
 
@@ -72,14 +76,7 @@ def cross_entropy_difference(
     corpus = docs.selectExpr(
         "bigint(doc_id) AS doc_id", "string(text) AS text", "coalesce(boolean(in_target), false) AS in_target"
     )
-    words = _vocabulary(corpus.where("in_target").select("text"), settings)
-    radix = _FIRST_WORD + len(words)
-    if radix**settings.order >= 2**63:
-        raise ValueError(f"{len(words)} words are too many for order {settings.order}; raise min_share")
-
-    encode = partial(_encode_shards, docs.sparkSession.sparkContext.broadcast(words), shard_bytes)
-    shards = corpus.mapInArrow(encode, _SHARDS).withColumn("shard", F.monotonically_increasing_id())
-    shards = materialize(shards, "token-shards")
+    shards, radix = _token_shards(corpus, settings.min_count, shard_bytes)
     totals = shards.selectExpr("inline(arrays_zip(in_target, n_tokens))").where("n_tokens > 0")
     target_tokens, target_texts, all_tokens, all_texts = totals.selectExpr(
         "sum(IF(in_target, n_tokens, 0))", "count_if(in_target)", "sum(n_tokens)", "count(*)"
@@ -87,15 +84,33 @@ def cross_entropy_difference(
     sizes = np.array([target_tokens or 0, all_tokens or 0]), np.array([target_texts, all_texts])
     models = _Models(settings, radix, bucket_count((all_tokens or 0) * max(1, settings.order - 1)), *sizes, per_token)
 
-    local_counts = shards.mapInArrow(partial(_count_shards, models), f"{_COUNTS}, gaps binary")
+    local_counts = shards.mapInArrow(partial(_count_shards, models), f"{_COUNTS}, gaps binary, rest binary")
     replies = local_counts.groupBy("bucket").applyInArrow(_total_bucket, _COUNTS)
     paired = shards.groupBy("shard").cogroup(replies.groupBy("shard"))
     schema = _SCORES + ", token_scores array<double>" * per_token
     return paired.applyInArrow(lambda shard, totals: _score_shard(models, shard, totals), schema)
 
 
-def _vocabulary(target: DataFrame, settings: NgramSettings) -> np.ndarray:
-    """The hashes of the vocabulary's words, commonest first."""
+def _token_shards(corpus: DataFrame, min_count: int, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The corpus as stored shards of token numbers, and the number after the vocabulary's last."""
+    with BatchScratch() as scratch:
+        vocabulary = scratch.materialize(_vocabulary(corpus.where("in_target").select("text"), min_count), "words")
+        n_words, rare_uses = _measure_vocabulary(vocabulary, broadcast_bytes(corpus) // _WORD_BYTES)
+        common = vocabulary.where(F.col("uses") > rare_uses).toArrow()
+        common = common.sort_by([("uses", "descending"), ("word", "ascending")])["word"].to_numpy()
+
+        has_rare = len(common) < n_words
+        encode = partial(_encode_shards, corpus.sparkSession.sparkContext.broadcast(common), has_rare, shard_bytes)
+        shards = corpus.mapInArrow(encode, _SHARDS + ", pending binary" * has_rare)
+        shards = shards.withColumn("shard", F.monotonically_increasing_id())
+        if has_rare:
+            drafts, rare = scratch.materialize(shards, "draft-shards"), vocabulary.where(F.col("uses") <= rare_uses)
+            shards = _resolve_pending(drafts, rare, range(_FIRST_WORD + len(common), _FIRST_WORD + n_words))
+        return materialize(shards, "token-shards"), _FIRST_WORD + n_words
+
+
+def _vocabulary(target: DataFrame, min_count: int) -> DataFrame:
+    """The hash of each ``word`` of the vocabulary, and its ``uses`` in the target."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", SHARD_BYTES):
@@ -103,24 +118,88 @@ def _vocabulary(target: DataFrame, settings: NgramSettings) -> np.ndarray:
             yield pa.record_batch({"word": word.view(np.int64), "uses": uses})
 
     counts = target.mapInArrow(count_words, "word bigint, uses bigint").groupBy("word").agg(*named(uses="sum(uses)"))
-    with BatchScratch() as scratch:
-        counts = scratch.materialize(counts, "word-counts")
-        n_words = counts.selectExpr("coalesce(sum(uses), 0)").first()[0]
-        kept = counts.where(F.col("uses") >= max(settings.min_count, math.ceil(settings.min_share * n_words)))
-        return kept.toArrow().sort_by([("uses", "descending"), ("word", "ascending")])["word"].to_numpy()
+    return counts.where(F.col("uses") >= min_count)
 
 
-def _encode_shards(words: Broadcast, shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each chunk of documents, with their tokens as numbers."""
-    vocabulary = pd.Index(words.value)
+def _measure_vocabulary(vocabulary: DataFrame, max_common: int) -> tuple[int, int]:
+    """The number of words, and the least number of uses that at most ``max_common`` of them exceed."""
+    n_words = rare_uses = 0
+    for uses, n_alike in sorted(vocabulary.groupBy("uses").count().collect(), reverse=True):
+        n_words += n_alike
+        if n_words > max_common:
+            rare_uses = max(rare_uses, uses)
+    return n_words, rare_uses
+
+
+def _encode_shards(
+    words: Broadcast, has_rare: bool, shard_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row for each chunk of documents, with their tokens as numbers.
+
+    With ``has_rare`` the vocabulary goes on beyond ``words``. A chunk's other words are then listed as ``pending``, and
+    for now numbered after the broadcast ones by their place in that list.
+    """
+    common = pd.Index(words.value)
     for chunk in chunks(batches, "text", shard_bytes):
         found = Words.of(Texts.of(chunk["text"]), BETWEEN_BLANKS)
-        rank, n_words = vocabulary.get_indexer(found.hashes().view(np.int64)), np.diff(found.bounds)
+        hashes, n_words, listed = found.hashes().view(np.int64), np.diff(found.bounds), {}
+        rank = common.get_indexer(hashes)
+        if has_rare:
+            place, pending = pd.factorize(hashes[rank < 0])
+            rank[rank < 0] = len(common) + place
+            listed["pending"] = arrays.pack(pending, np.array([0, len(pending)]))
         tokens = np.insert(np.where(rank < 0, _UNKNOWN, _FIRST_WORD + rank), found.bounds[1:][n_words > 0], _END)
         n_tokens = n_words + (n_words > 0)
         per_document = {"doc_ids": chunk["doc_id"], "in_target": chunk["in_target"], "n_tokens": n_tokens}
         row = {name: arrays.as_lists(values, np.array([0, len(chunk)])) for name, values in per_document.items()}
-        yield pa.record_batch({**row, "tokens": arrays.pack_small(tokens, np.array([0, len(tokens)]))})
+        yield pa.record_batch({**row, "tokens": arrays.pack_small(tokens, np.array([0, len(tokens)])), **listed})
+
+
+def _resolve_pending(drafts: DataFrame, rare: DataFrame, numbers: range) -> DataFrame:
+    """The shards with their final tokens. The ``rare`` words take the ``numbers``, in the order of bucket and hash."""
+    n_buckets = bucket_count(len(numbers) + drafts.selectExpr("sum(octet_length(pending) DIV 8)").first()[0])
+    by_bucket = rare.selectExpr("word", f"pmod(word, {n_buckets}) AS bucket").groupBy("bucket")
+    sizes = dict(by_bucket.count().collect())
+    firsts = numbers.start + arrays.bounds_of([sizes.get(bucket, 0) for bucket in range(n_buckets)])
+
+    address = "shard bigint, bucket bigint"
+    asked = drafts.select("shard", "pending").mapInArrow(partial(_ask_buckets, n_buckets), f"{address}, words binary")
+    paired = asked.groupBy("bucket").cogroup(by_bucket)
+    replies = paired.applyInArrow(lambda asks, own: _number_bucket(firsts, asks, own), f"{address}, numbers binary")
+    paired = drafts.groupBy("shard").cogroup(replies.groupBy("shard"))
+    return paired.applyInArrow(
+        lambda draft, own: _renumber_shard(numbers.start, n_buckets, draft, own), f"{_SHARDS}, shard bigint"
+    )
+
+
+def _ask_buckets(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shard and bucket, with the shard's pending words that belong there."""
+    for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        pending, _ = arrays.unpack(row["pending"], np.int64)
+        if len(pending):
+            order, buckets, bounds = arrays.group_by_bucket(pending % n_buckets)
+            address = {"shard": pa.repeat(row["shard"][0], len(buckets)), "bucket": buckets}
+            yield pa.record_batch(address | {"words": arrays.pack(pending[order], bounds)})
+
+
+def _number_bucket(firsts: np.ndarray, asked: pa.Table, rare: pa.Table) -> pa.Table:
+    """Replace the words that the shards ask for by their token numbers."""
+    words, bounds = arrays.unpack(asked["words"], np.int64)
+    rank = pd.Index(np.sort(rare["word"].to_numpy())).get_indexer(words)
+    first = np.repeat(firsts[asked["bucket"].to_numpy()], np.diff(bounds))
+    numbers = arrays.pack_small(np.where(rank < 0, _UNKNOWN, first + rank), bounds)
+    return asked.select(["shard", "bucket"]).append_column("numbers", numbers)
+
+
+def _renumber_shard(first_rare: int, n_buckets: int, draft: pa.Table, replies: pa.Table) -> pa.Table:
+    (tokens, bounds), (pending, _) = arrays.unpack_small(draft["tokens"]), arrays.unpack(draft["pending"], np.int64)
+    if len(pending):
+        numbers, (order, _, _) = np.empty_like(pending), arrays.group_by_bucket(pending % n_buckets)
+        numbers[order], _ = arrays.unpack_small(replies.sort_by("bucket")["numbers"])
+        is_pending = tokens >= first_rare
+        tokens[is_pending] = numbers[tokens[is_pending] - first_rare]
+    shard = draft.drop_columns("pending")
+    return shard.set_column(shard.column_names.index("tokens"), "tokens", arrays.pack_small(tokens, bounds))
 
 
 @dataclass(frozen=True)
@@ -134,9 +213,17 @@ class _Models:
     n_texts: np.ndarray
     per_token: bool
 
+    @property
+    def n_digits(self) -> int:
+        """How many of an n-gram's tokens fit in one 64-bit number."""
+        return max(n for n in range(1, self.settings.order + 1) if self.radix**n < 2**63)
+
 
 class _Shard:
-    """The distinct ``ngrams`` of a stored shard, of all orders, and for each order the one ``ending`` at each token."""
+    """The distinct ``ngrams`` of a stored shard, of all orders, and for each order the one ``ending`` at each token.
+
+    An n-gram is a row of as many numbers as it takes to hold its tokens as their digits. The rows are sorted.
+    """
 
     def __init__(self, row: pa.Table | pa.RecordBatch, models: _Models) -> None:
         self.doc_ids = pc.list_flatten(row["doc_ids"])
@@ -147,34 +234,47 @@ class _Shard:
         self.tokens, _ = arrays.unpack_small(row["tokens"])
 
         distinct, self.ending = [], []
-        ngram, before_text = self.tokens, _END
-        for _ in range(models.settings.order):
-            values, which = np.unique(ngram, return_inverse=True)
+        ngram = np.zeros((len(self.tokens), math.ceil(models.settings.order / models.n_digits)), np.int64)
+        earliest = self.tokens
+        for back in range(models.settings.order):
+            number, digit = divmod(back, models.n_digits)
+            ngram[:, -1 - number] += earliest * models.radix**digit
+            values, which = _distinct_rows(ngram)
             self.ending.append(which + sum(map(len, distinct)))
             distinct.append(values)
-            history = np.roll(ngram, 1)
-            history[self.text_starts] = before_text
-            ngram, before_text = history * models.radix + self.tokens, before_text * models.radix + _END
+            earliest = np.roll(earliest, 1)
+            earliest[self.text_starts] = _END
         self.ngrams = np.concatenate(distinct)
         self.sending_order, self.buckets, self.bucket_bounds = arrays.group_by_bucket(
-            arrays.mix(self.ngrams) % models.n_buckets
+            arrays.mix(self.ngrams).sum(axis=1) % models.n_buckets
         )
 
 
+def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct rows, and which of them each row is. A single column sorts much faster as plain numbers."""
+    values, which = np.unique(rows, return_inverse=True, axis=0 if rows.shape[1] > 1 else None)
+    return values.reshape(-1, rows.shape[1]), which.ravel()
+
+
 def _count_shards(models: _Models, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each shard and bucket, with the n-grams as the gaps between their sorted numbers, and their counts."""
+    """A row for each shard and bucket, with the n-grams and their counts.
+
+    The n-grams' sorted first numbers go as the ``gaps`` between them, and any further numbers as the ``rest``.
+    """
     for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
         shard = _Shard(row, models)
         order, bounds, ending = shard.sending_order, shard.bucket_bounds, np.stack(shard.ending)
-        gaps = np.diff(shard.ngrams[order], prepend=0)
-        gaps[bounds[:-1]] = shard.ngrams[order[bounds[:-1]]]
+        first, rest = shard.ngrams[order, 0], shard.ngrams[order, 1:]
+        gaps = np.diff(first, prepend=0)
+        gaps[bounds[:-1]] = first[bounds[:-1]]
         lists = {
             "target": np.bincount(ending[:, shard.in_target[shard.text_of]].ravel(), minlength=len(order))[order],
             "background": np.bincount(ending.ravel())[order],
             "gaps": gaps,
         }
         address = {"shard": pa.repeat(row["shard"][0], len(shard.buckets)), "bucket": shard.buckets}
-        yield pa.record_batch(address | {name: arrays.pack_small(values, bounds) for name, values in lists.items()})
+        packed = {name: arrays.pack_small(values, bounds) for name, values in lists.items()}
+        yield pa.record_batch(address | packed | {"rest": arrays.pack_small(rest.ravel(), bounds * rest.shape[1])})
 
 
 def _total_bucket(bucket: pa.Table) -> pa.Table:
@@ -182,6 +282,8 @@ def _total_bucket(bucket: pa.Table) -> pa.Table:
     gaps, bounds = arrays.unpack_small(bucket["gaps"])
     running = np.cumsum(gaps)
     which, _ = pd.factorize(running - np.repeat((running - gaps)[bounds[:-1]], np.diff(bounds)))
+    for numbers in arrays.unpack_small(bucket["rest"])[0].reshape(len(gaps), -1).T:
+        which, _ = pd.factorize(which * len(gaps) + pd.factorize(numbers)[0])
     reply = bucket.select(["shard", "bucket"])
     for name in ("target", "background"):
         totals = np.bincount(which, arrays.unpack_small(bucket[name])[0]).astype(np.int64)

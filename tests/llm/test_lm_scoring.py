@@ -7,7 +7,9 @@ from random import Random
 import pytest
 
 from cardwarden.llm import queries
+from cardwarden.llm.frames import BROADCAST_BYTES_SETTING
 from cardwarden.llm.lm_scoring import NgramSettings, cross_entropy_difference
+from tests import builders
 from tests.llm.corpus import BLANK_TEXTS, by_id, documents, prose, with_columns_named
 
 
@@ -15,7 +17,7 @@ def brute_force(texts: list, in_target: list[bool], settings: NgramSettings) ->
     """Each document's loss differences, token by token."""
     split = [(text or "").lower().split() for text in texts]
     uses = Counter(word for words, wanted in zip(split, in_target) if wanted for word in words)
-    known = {word for word, n in uses.items() if n >= max(settings.min_count, settings.min_share * uses.total())}
+    known = {word for word, n in uses.items() if n >= settings.min_count}
     tokens = [[word if word in known else "?" for word in words] + ["."] * bool(words) for words in split]
 
     def ngrams(own: list[str], order: int) -> list[tuple]:
@@ -48,7 +50,7 @@ def test_every_token_gets_the_loss_of_models_without_its_document(spark, order):
     chance = Random(order)
     texts = [*BLANK_TEXTS, "ka", "KA lo", "ka lo", prose(chance, 3000), *(prose(chance, 25) for _ in range(25))]
     docs = documents(spark, texts).selectExpr("*", "IF(doc_id % 3 = 2, NULL, doc_id % 3 = 0) AS in_target")
-    settings = NgramSettings(order, min_share=0.001, prior=5.0)
+    settings = NgramSettings(order, min_count=4, prior=5.0)
     docs = with_columns_named(docs, "score", "shard", "n_tokens")
     scored = by_id(cross_entropy_difference(docs, settings, per_token=True, shard_bytes=400))
     for doc_id, expected in enumerate(brute_force(texts, [at % 3 == 0 for at in range(len(texts))], settings)):
@@ -57,6 +59,34 @@ def test_every_token_gets_the_loss_of_models_without_its_document(spark, order):
         assert row.score == (pytest.approx(sum(expected) / len(expected)) if expected else None)
 
 
+def test_a_word_used_twice_is_known_however_large_the_target(spark):
+    filler = spark.range(1, 43).selectExpr("id AS doc_id", "repeat('ka ', 100000) AS text")
+    docs = documents(spark, ["lo lo mi"]).union(filler).selectExpr("*", "true AS in_target")
+    assert by_id(cross_entropy_difference(docs))[0].n_unknown == 1
+
+
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark):
+    chance = Random(4)
+    texts = [*BLANK_TEXTS, prose(chance, 1500), "ka " * 200, "unheard", *(prose(chance, 25) for _ in range(15))]
+    docs, results = documents(spark, texts).selectExpr("*", "doc_id % 3 = 0 AS in_target"), []
+    for n_bytes in (0, 1_000, 1 << 20):
+        with builders.settings(spark, {BROADCAST_BYTES_SETTING: str(n_bytes)}):
+            results.append(by_id(cross_entropy_difference(docs, per_token=True, shard_bytes=1)))
+    assert results[0] == results[1] == results[2]
+    for doc_id, expected in enumerate(brute_force(texts, [at % 3 == 0 for at in range(len(texts))], NgramSettings())):
+        assert results[0][doc_id].token_scores == pytest.approx(expected)
+
+
+def test_ngrams_too_wide_for_one_number_are_counted_exactly(spark):
+    chance, settings = Random(5), NgramSettings(order=9, prior=5.0)
+    phrases = [prose(chance, 4) for _ in range(3)]
+    texts = [prose(chance, 3000), None, *(" ".join(chance.choices(phrases, k=8)) for _ in range(10))]
+    docs = documents(spark, texts).selectExpr("*", "doc_id % 2 = 0 AS in_target")
+    scored = by_id(cross_entropy_difference(docs, settings, per_token=True, shard_bytes=1))
+    for doc_id, expected in enumerate(brute_force(texts, [at % 2 == 0 for at in range(len(texts))], settings)):
+        assert scored[doc_id].token_scores == pytest.approx(expected)
+
+
 def test_without_a_target_every_row_scores_zero(spark):
     docs = documents(spark, ["ka lo", "ka lo", "mi"], ids=[1, 1, None]).selectExpr("*", "false AS in_target")
     assert [row.score for row in cross_entropy_difference(docs).collect()] == [0, 0, 0]
