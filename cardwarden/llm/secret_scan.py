@@ -10,6 +10,7 @@ import random
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -26,7 +27,7 @@ OUTSIDE, BEGIN, INSIDE = range(3)
 TAGGED = "tagged"
 REDACTED = "[SECRET]"
 
-# The tagger is fitted on at most so many documents, and on at most so many tokens of each.
+# By default the tagger is fitted on so many documents, and on so many tokens of each unless its secrets take more.
 MAX_TRAINING_DOCUMENTS = 600
 MAX_TRAINING_TOKENS = 400
 
@@ -42,12 +43,16 @@ def train_tagger(
     augmented_lines: int = 3_000,
     max_documents: int = MAX_TRAINING_DOCUMENTS,
     seed: int = 0,
+    max_tokens: int = MAX_TRAINING_TOKENS,
 ) -> ChainModel:
     """Fit a tagger on a seeded draw of at most ``max_documents`` distinct texts.
 
     With ``has_labels`` the secrets are the documents' own ``spans`` of ``start`` and ``end``, and otherwise what the
     rules find. About ``augmented_lines`` lines with random credentials and harmless look-alikes are added to the
     draw, which teaches the tagger formats that the labels lack. Without any text, the tagger finds nothing.
+
+    Every secret of a drawn text is learnt with the tokens around it, also if that takes more than ``max_tokens``. What
+    is left of that number goes to a seeded draw from the whole text: one plain stretch, then those around numbers.
     """
     texts = docs.selectExpr("make_valid_utf8(string(text)) AS text", *["spans"] * has_labels)
     drawn = draw_rows(texts, "text", max_documents, seed)
@@ -60,7 +65,7 @@ def train_tagger(
             else:
                 labels = _places(rule_spans(batch["text"]))
             for text, spans in zip(batch["text"].to_pylist(), labels):
-                yield _training_chains(text, spans, lines_each, random.Random(f"{seed} {text}"))
+                yield _training_chains(text, spans, lines_each, max_tokens, random.Random(f"{seed} {text}"))
 
     return ChainModel.fit(drawn.mapInArrow(examples, EXAMPLES), n_labels=3, l2=_L2_PENALTY)
 
@@ -115,7 +120,9 @@ def _merged(spans: list[Span]) -> list[Span]:
     return kept
 
 
-def _training_chains(text: str, spans: list[tuple[int, int]], n_lines: int, chance: random.Random) -> pa.RecordBatch:
+def _training_chains(
+    text: str, spans: list[tuple[int, int]], n_lines: int, max_tokens: int, chance: random.Random
+) -> pa.RecordBatch:
     """The stretches of a text that teach most: around its secrets and numbers, one at random, and the added lines."""
     augmented, spans = augment(text, spans, n_lines, chance)
     tokens = Tokens(Texts.of(pa.array([augmented])))
@@ -126,10 +133,17 @@ def _training_chains(text: str, spans: list[tuple[int, int]], n_lines: int, chan
         covered[:], covered[:1] = INSIDE, BEGIN
 
     n_own = np.searchsorted(starts, len(text))
-    telling = np.flatnonzero((tags[:n_own] != OUTSIDE) | (tokens.classes[:n_own] & DIGIT > 0))
-    around = np.unique(ranges(telling - _CONTEXT_TOKENS, np.full(len(telling), 2 * _CONTEXT_TOKENS + 1)))
-    plain = chance.randrange(max(1, n_own - _PLAIN_TOKENS)) + np.arange(_PLAIN_TOKENS)
-    own = np.concatenate([plain, around])[:MAX_TRAINING_TOKENS]
-    chosen = np.union1d(own[(own >= 0) & (own < n_own)], np.arange(n_own, len(tags)))
+    secrets = _around(np.flatnonzero(tags[:n_own] != OUTSIDE), n_own)
+    plain = chance.randrange(max(1, n_own - _PLAIN_TOKENS)) + np.arange(min(n_own, _PLAIN_TOKENS))
+    numbers = np.flatnonzero(tokens.classes[:n_own] & DIGIT > 0)
+    np.random.default_rng(chance.getrandbits(64)).shuffle(numbers)
+    own = pd.unique(np.concatenate([secrets, plain, _around(numbers, n_own)]))[: max(max_tokens, len(secrets))]
+    chosen = np.union1d(own, np.arange(n_own, len(tags)))
     chains = run_bounds(chosen - np.arange(len(chosen)), np.searchsorted(tokens.line_bounds, chosen, "right"))
     return example_rows(tokens.feature_slots()[:, chosen], tags[chosen], chains)
+
+
+def _around(places: np.ndarray, n_tokens: int) -> np.ndarray:
+    """The tokens at and near some places, each once, in the order of the places."""
+    near = ranges(places - _CONTEXT_TOKENS, np.full(len(places), 2 * _CONTEXT_TOKENS + 1))
+    return pd.unique(near[(near >= 0) & (near < n_tokens)])

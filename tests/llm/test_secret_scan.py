@@ -7,8 +7,9 @@ from random import Random
 import pytest
 
 from cardwarden.llm import queries
+from cardwarden.llm.crf import ChainModel
 from cardwarden.llm.secret_examples import augment
-from cardwarden.llm.secret_scan import TAGGED, find_secrets, redact_secrets, train_tagger
+from cardwarden.llm.secret_scan import BEGIN, TAGGED, find_secrets, redact_secrets, train_tagger
 from tests.llm.corpus import BLANK_TEXTS, by_id, documents, prose, with_columns_named
 
 HEX = "0123456789abcdef01234567"
@@ -83,6 +84,30 @@ def test_a_tagger_learns_from_given_labels_alone(spark):
     assert find_secrets(documents(spark, ["ka 1234 lo mi pin 5678 ne"]), own).first().spans == [(TAGGED, 18, 22)]
 
 
+def late_pins(spark, n_texts: int, n_pins: int):
+    """Labelled texts in which made-up PINs follow a hundred scattered, harmless numbers."""
+    chance, rows = Random(3), []
+    for _ in range(n_texts):
+        text, spans = "".join(f"{prose(chance, 9)} {chance.randint(1000, 9999)} " for _ in range(100)), []
+        for _ in range(n_pins):
+            text += f"{prose(chance, 9)} pin {chance.randint(1000, 9999)} "
+            spans.append((len(text) - 5, len(text) - 1))
+        rows.append((text + prose(chance, 4), spans))
+    return spark.createDataFrame(rows, "text string, spans array<struct<start: int, end: int>>")
+
+
+def test_secrets_after_many_numbers_are_learnt(spark):
+    own = train_tagger(late_pins(spark, 60, 1), has_labels=True, augmented_lines=0)
+    assert find_secrets(documents(spark, ["ka 1234 lo mi pin 5678 ne"]), own).first().spans == [(TAGGED, 18, 22)]
+
+
+def test_the_token_bound_thins_harmless_text_and_never_the_secrets(spark, monkeypatch):
+    monkeypatch.setattr(ChainModel, "fit", lambda examples, **_: b"".join(row.labels for row in examples.collect()))
+    docs = late_pins(spark, 1, 70)
+    few, more = (train_tagger(docs, has_labels=True, augmented_lines=0, max_tokens=n) for n in (10, 900))
+    assert few.count(BEGIN) == more.count(BEGIN) == 70 and len(few) < len(more) == 900
+
+
 def test_redaction_replaces_overlapping_spans_once_and_nothing_else(spark, tagger):
     docs = with_columns_named(documents(spark, [f'é token = "{HEX}" ka', None, "ka lo"] * 2), "spans", "doc")
     redacted = redact_secrets(docs, tagger)
