@@ -5,6 +5,7 @@ text, and the labels of its neighbours. The model is trained on labelled pages,
 ``main_text`` that should come out of it. Extraction does not shuffle.
 """
 
+import random
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from itertools import compress
@@ -19,11 +20,13 @@ from cardwarden.llm.frames import annotate, draw_rows
 from cardwarden.llm.html_blocks import Page, parse_page
 from cardwarden.llm.html_features import Layout
 
-# The model is fitted on at most so many labelled pages, and only on pages of at most so many blocks.
+# By default the model is fitted on at most so many labelled pages, and on at most so many blocks of each.
 MAX_TRAINING_PAGES = 2_000
 MAX_TRAINING_BLOCKS = 1_000
 
 _L2_PENALTY = 0.3
+# The search for longest matches can take cubic time, so pages of more blocks are first matched line by line.
+_SEARCHED_BLOCKS = 1_000
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
@@ -38,19 +41,24 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     return annotate(pages, ["html"], "main_text string", marked_texts).where("main_text != ''")
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, seed: int = 0) -> ChainModel:
+def train_extractor(
+    labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, seed: int = 0, max_blocks: int = MAX_TRAINING_BLOCKS
+) -> ChainModel:
     """Fit a model on a seeded draw of at most ``max_pages`` distinct labelled pages.
 
     ``main_text`` has a line for each block of the article. Pages with a null in either column are ignored. A model
     that was given no pages extracts nothing.
+
+    A page of more than ``max_blocks`` blocks gives a seeded stretch of that many, with the labels and features that
+    they have in the whole page.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             page = parse_page(row["html"])
-            if len(page.blocks) <= MAX_TRAINING_BLOCKS:
-                labels = _aligned(page, row["main_text"])
-                yield example_rows(Layout(page).feature_slots(), labels, bounds_of([len(labels)]))
+            chosen = _stretch(len(page.blocks), max_blocks, random.Random(f"{seed} {row['html']}"))
+            labels = _aligned(page, row["main_text"])[chosen]
+            yield example_rows(Layout(page).feature_slots()[:, chosen], labels, bounds_of([len(labels)]))
 
     pages = labelled.selectExpr(*(f"make_valid_utf8({name}) AS {name}" for name in ("html", "main_text")))
     drawn = draw_rows(pages.where("main_text IS NOT NULL"), "html", max_pages, seed)
@@ -79,11 +87,34 @@ def _joined(page: Page, is_kept) -> str:
     return "\n".join(block.text for block in compress(page.blocks, is_kept))
 
 
+def _stretch(n_blocks: int, max_blocks: int, chance: random.Random) -> slice:
+    """The blocks around a random one, which gives a page's first and last blocks a fair chance too."""
+    start = max(0, min(chance.randint(0, n_blocks) - max_blocks // 2, n_blocks - max_blocks))
+    return slice(start, start + max_blocks)
+
+
 def _aligned(page: Page, main_text: str) -> np.ndarray:
     """Which blocks are the lines of the main text, matched in order so that a menu's copy of a line is not."""
     lines = [" ".join(line.split()) for line in main_text.split("\n")]
-    labels = np.zeros(len(page.blocks), np.int8)
-    matcher = SequenceMatcher(None, [block.text for block in page.blocks], lines, autojunk=False)
+    texts, labels = [block.text for block in page.blocks], np.zeros(len(page.blocks), np.int8)
+    if len(texts) > _SEARCHED_BLOCKS and (places := _places_in_order(texts, lines)):
+        labels[places] = 1
+        return labels
+    matcher = SequenceMatcher(None, texts, lines, autojunk=False)
     for start, _, length in matcher.get_matching_blocks():
         labels[start : start + length] = 1
     return labels
+
+
+def _places_in_order(texts: list[str], lines: list[str]) -> list[int]:
+    """Where the lines that are among the texts stand, in linear time; nothing if they stand in another order.
+
+    A pass forwards finds where they end at the earliest, and a pass back from there where they begin at the latest.
+    """
+    present = set(texts)
+    lines, forwards, end = [line for line in lines if line in present], enumerate(texts, 1), 0
+    for line in lines:
+        if not (end := next((after for after, text in forwards if text == line), 0)):
+            return []
+    backwards = reversed(range(end))
+    return [next(at for at in backwards if texts[at] == line) for line in reversed(lines)]

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from cardwarden.llm import queries
+from cardwarden.llm.crf import ChainModel
 from cardwarden.llm.html_blocks import parse_page
 from cardwarden.llm.html_extraction import extract_main_text, label_by_markup, train_extractor
 from tests.llm.corpus import by_id, prose, with_columns_named
@@ -57,6 +58,24 @@ def test_held_out_pages_without_any_marks_are_extracted_exactly(spark, model):
     assert len(extracted) == 41 and all(row.text == row.main_text for row in extracted)
 
 
+def test_a_model_learns_from_very_long_pages_alone(spark):
+    chance = Random(2)
+    rows = [(number, *unmarked_page(chance, 1200)) for number in range(13)]
+    own = train_extractor(spark.createDataFrame(rows[1:], LABELLED))
+    held_out = extract_main_text(spark.createDataFrame(rows[:1], LABELLED), own).first()
+    assert held_out.n_kept == 1201 and held_out.text == held_out.main_text
+
+
+def test_a_long_page_of_repeated_lines_gives_a_seeded_stretch_of_its_labels(spark, monkeypatch):
+    monkeypatch.setattr(ChainModel, "fit", lambda examples, **_: bytes(examples.first().labels))
+    markup = "<p>ka<p>menu<h1>ka</h1>" + "<p>lo<p>advert" * 3000 + "<p>lo"
+    pages = spark.createDataFrame([(1, markup, "ka\nabsent" + "\nlo" * 3000)], LABELLED)
+    whole = train_extractor(pages, max_blocks=10_000)
+    assert list(whole) == [0, 0, 1, *[1, 0] * 3000, 0]
+    stretch, again = (train_extractor(pages, max_blocks=50) for _ in range(2))
+    assert len(stretch) == 50 and stretch in whole and stretch == again
+
+
 def test_pages_without_text_give_empty_texts(spark, model):
     rows = [(1, None), (2, ""), (2, ""), (None, "<p> <script>ka")]
     pages = spark.createDataFrame(rows, "page_id bigint, html string")
