@@ -21,6 +21,7 @@ from cardwarden.operators.validation import valid_transactions
 from cardwarden.plans.hot_keys import HotKeys
 from cardwarden.plans.scratch import materialize
 from cardwarden.plans.sequences import Sequences, position_of
+from cardwarden.plans.sizes import task_count
 
 CARD_WINDOW = ("card_id", "window_start")
 _FROM_PREVIOUS_ROW = ("location_1", "location_2", "transaction_time")
@@ -146,17 +147,19 @@ class CardWindows:
 class NestedWindows(CardWindows):
     """The valid transactions in windows of several lengths at once, told apart by ``window_seconds``.
 
-    Rows are shuffled by a common multiple of the lengths, and copied only afterwards.
+    Rows are shuffled by a common multiple of the lengths, and copied only afterwards. The number of tasks follows that
+    of the copies, so what one task sorts does not grow with the input.
     """
 
     keys = (*CARD_WINDOW, "window_seconds", "part_no")
 
     def __init__(self, transactions: DataFrame, lengths: Sequence[int]) -> None:
         self._lengths = ", ".join(map(str, lengths))
+        self._n_tasks = task_count(transactions.sparkSession, transactions.count() * len(lengths))
         super().__init__(valid_transactions(transactions), Windowing(math.lcm(*lengths)), like=transactions)
 
     def _gather_ordinary(self, profiles: DataFrame | None) -> DataFrame:
-        return super()._gather_ordinary(profiles).repartition(*CARD_WINDOW)
+        return super()._gather_ordinary(profiles).repartition(self._n_tasks, *CARD_WINDOW)
 
     def _subdivide(self, rows: DataFrame) -> DataFrame:
         rows = extend(rows, window_seconds=f"explode(array({self._lengths}))")

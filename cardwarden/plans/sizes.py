@@ -1,10 +1,15 @@
 """How large an input is, and how many tasks should share it."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 10_000
 
+TASK_ROWS_SETTING = "spark.cardwarden.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 # Below this many stored bytes, a shuffle costs more than further cores save.
 MIN_SPREAD_BYTES = 2 << 20
 # The usual size of a Parquet row group. An input with one for every core keeps them all busy.
@@ -16,6 +21,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to use every core and to give each about ``spark.cardwarden.taskRows`` of so many rows at most.
+
+    Spark sizes tasks by compressed shuffle bytes, which say little about what the rows take once copied or sorted.
+    """
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / task_rows))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by which Spark itself decides on broadcasts. It is huge for an input of unknown size."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
