@@ -2,7 +2,8 @@
 
 Nothing is joined to its past. Every fact is an event on the card's timeline that starts to count just after one instant
 and stops just after another, and a payment reads the running totals at its own place. Hot cards' timelines are summed
-in slices, so the work is linear however many payments a day holds.
+in slices, so the work is linear however many payments a day holds. The timeline is several times as long as the input,
+so the tasks that total, sort and join it are counted from its rows.
 """
 
 from functools import reduce
@@ -15,9 +16,12 @@ from cardwarden.operators.validation import valid_transactions
 from cardwarden.plans.hot_keys import lookup_join
 from cardwarden.plans.scratch import materialize
 from cardwarden.plans.sequences import Sequences
+from cardwarden.plans.sizes import task_count
 
 _HOUR, _DAY = HOUR * MICROS, DAY * MICROS
 _SUMMED = ("n_1h", "n_24h", "amount_24h", "n_cells_24h", "n_known_fraud")
+# A payment arrives, leaves the last hour and leaves the last day.
+_EVENTS_PER_PAYMENT = 3
 _ORDER = ["micros", "is_event", "seq"]
 _DAY_START = floor_to("micros", _DAY)
 
@@ -29,9 +33,11 @@ def point_in_time_features(transactions: DataFrame, reviews: DataFrame) -> DataF
     in cents, ``max_amount_24h`` is the largest, and ``n_cells_24h`` counts the distinct one-degree cells, leaving out
     payments without a position. ``n_known_fraud`` counts those of any age that analysts held to be fraud by then.
     """
+    spark, n_payments = transactions.sparkSession, transactions.count()
     payments = extend(valid_transactions(transactions), micros="unix_micros(arrived_at)")
     parts = _payment_events(payments), _cell_events(payments), _fraud_events(payments, reviews)
     events = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    events = events.repartition(task_count(spark, _EVENTS_PER_PAYMENT * n_payments), "card_id", "micros")
     totals = {name: f"sum({name})" for name in _SUMMED} | {"entering": "max(entering)", "leaving": "max(leaving)"}
     events = extend(events.groupBy("card_id", "micros").agg(*named(**totals)), is_event="1", seq="0L")
     asking = payments.selectExpr("card_id", "micros", "0 AS is_event", "seq")
@@ -39,14 +45,18 @@ def point_in_time_features(transactions: DataFrame, reviews: DataFrame) -> DataF
 
     # A maximum cannot be taken back. But the last day is the part of today before a payment, which entered the total
     # today, and the part of yesterday after it, which leaves later today: one running maximum each way.
-    forwards = Sequences.per_key(timeline, ["card_id"], _ORDER)
+    forwards = Sequences.per_key(timeline, ["card_id"], _ORDER).over_tasks(task_count(spark, timeline.count()))
     forwards = forwards.with_running("sum", **{f"total_{name}": name for name in _SUMMED})
     forwards = forwards.with_running("max", today=f"struct({_DAY_START} AS day, entering AS amount)")
     mirrored = extend(timeline.where("is_event = 0 OR leaving IS NOT NULL"), day=f"-{_DAY_START}")
     mirrored = extend(mirrored, micros="-micros", is_event="-is_event")
-    backwards = Sequences.per_key(mirrored, ["card_id"], _ORDER).with_running("max", rest="struct(day, leaving)")
+    # The way back and the join each have two rows for a payment.
+    n_tasks = task_count(spark, 2 * n_payments)
+    backwards = Sequences.per_key(mirrored, ["card_id"], _ORDER).over_tasks(n_tasks)
+    backwards = backwards.with_running("max", rest="struct(day, leaving)")
     yesterday = backwards.rows.where("is_event = 0").selectExpr("seq", "rest.leaving AS yesterday")
-    return forwards.rows.where("is_event = 0").join(yesterday, "seq").selectExpr(
+    today = forwards.rows.where("is_event = 0")
+    return today.repartition(n_tasks, "seq").join(yesterday.repartition(n_tasks, "seq"), "seq").selectExpr(
         "seq",
         "card_id",
         "total_n_1h AS n_1h",

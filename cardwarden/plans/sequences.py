@@ -63,6 +63,10 @@ class Sequences:
         """The rows, with the columns added so far."""
         return self.sliced.drop("_slice")
 
+    def over_tasks(self, n_tasks: int) -> "Sequences":
+        """Deal the sequences, and the slices of hot ones, out to so many tasks. Later steps stay in those tasks."""
+        return replace(self, sliced=self.sliced.repartition(n_tasks, *self._gathered_by))
+
     def with_previous(self, *columns: str) -> "Sequences":
         """Add ``previous``, a struct of the preceding row's columns; it is null on a sequence's first row."""
         value = f"struct({', '.join(columns)})"
@@ -91,10 +95,13 @@ class Sequences:
     def _slice_keys(self) -> list[str]:
         return [*self.keys, "_slice"]
 
+    @property
+    def _gathered_by(self) -> Sequence[str]:
+        return self._slice_keys if self.is_cut else self.keys
+
     @property
     def _within_slice(self) -> str:
-        keys = self._slice_keys if self.is_cut else self.keys
-        return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(self.order)}"
+        return f"PARTITION BY {', '.join(self._gathered_by)} ORDER BY {', '.join(self.order)}"
 
     @property
     def _across_slices(self) -> str:

@@ -5,10 +5,11 @@ import re
 import pytest
 
 from cardwarden.analytics.tuning import window_size_sweep
+from cardwarden.learning.point_in_time import point_in_time_features
 from cardwarden.operators.profiles import card_profiles
 from cardwarden.plans.sizes import TASK_ROWS_SETTING
 from cardwarden.schemas import HISTORY
-from tests.builders import frame, past_payment, payment, settings
+from tests.builders import frame, past_payment, payment, reviews_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -30,3 +31,12 @@ def test_a_sweeps_tasks_follow_its_rows_times_its_lengths(spark, capsys, n_rows,
     sweep = window_size_sweep(rows, card_profiles(frame(spark, [past_payment()], HISTORY)), (5, 10))
     assert task_counts(sweep, capsys, "card_id") == {n_tasks}
     assert sorted(sweep.collect()) == [(5, "none", n_rows, n_rows), (10, "none", n_rows, n_rows / 2)]
+
+
+@pytest.mark.parametrize("n_rows, forwards, backwards", [(50, 10, 5), (100, 20, 10)])
+def test_the_feature_tasks_follow_the_length_of_the_timeline(spark, capsys, n_rows, forwards, backwards):
+    features = point_in_time_features(frame(spark, [payment(seq, seq) for seq in range(n_rows)]), reviews_of(spark))
+    assert task_counts(features, capsys, "card_id") == {forwards, backwards}
+    assert task_counts(features, capsys, "seq") == {backwards}
+    later = [(seq, 1, seq, seq, 100 * seq, 100, 1, 0) for seq in range(1, n_rows)]
+    assert sorted(features.collect()) == [(0, 1, 0, 0, 0, None, 0, 0), *later]
