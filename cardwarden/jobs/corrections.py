@@ -1,9 +1,11 @@
 """Correct a history table that is only ever appended to."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwarden.functions.columns import extend, named
 from cardwarden.plans.reshape import repeat_rows
+from cardwarden.plans.sizes import MAX_BROADCAST_ROWS, task_count
 from cardwarden.schemas import EVENT, HISTORY, casts
 from cardwarden.sources.tables import FolderTable, Table
 
@@ -36,7 +38,7 @@ class CorrectableHistory:
         if not self.ledger.folder.names():
             return self.table.read()
         ledger = self.ledger.read()
-        rows = _marked(self.table.read(), ledger)
+        rows = self._marked(self.table.read(), ledger)
         counted = rows.where("is_named").selectExpr(*HISTORY, "1L AS copies").union(ledger)
         corrected = repeat_rows(counted.groupBy(*HISTORY).agg(*named(copies="sum(copies)")), "copies")
         return rows.where("is_named IS NULL").select(*HISTORY).union(corrected)
@@ -49,18 +51,25 @@ class CorrectableHistory:
         """
         if self.ledger.batch(name) is None:
             wanted = reflagged.selectExpr(*casts(HISTORY), "new_flag").where("NOT new_flag <=> anomaly_flag")
-            stored = _marked(self.read(), wanted).where("is_named")
+            stored = self._marked(self.read(), wanted).where("is_named")
             flips = _within_stock(wanted, stored).selectExpr(
                 *EVENT, "stack(2, anomaly_flag, -copies, new_flag, copies) AS (anomaly_flag, copies)"
             )
             self.ledger.append(flips.union(added.selectExpr(*casts(HISTORY), "1L AS copies")), name)
         return self.ledger.batch(name).select("card_id").distinct()
 
+    def _marked(self, rows: DataFrame, named_rows: DataFrame) -> DataFrame:
+        """Add ``is_named``, which is true on the rows that may be among the named ones and null on all others.
 
-def _marked(rows: DataFrame, named_rows: DataFrame) -> DataFrame:
-    """Add ``is_named``, which is true on the rows that may be among the named ones and null on all others."""
-    digests = named_rows.selectExpr(f"{_DIGEST} AS digest", "true AS is_named").distinct()
-    return extend(rows, digest=_DIGEST).join(digests, "digest", "left")
+        A few named rows are broadcast. For more, the join names its number of tasks. Spark could otherwise turn it
+        into a broadcast after the shuffle, and then one task reads back all that came from the table's largest files.
+        """
+        rows, digests = extend(rows, digest=_DIGEST), named_rows.selectExpr(f"{_DIGEST} AS digest", "true AS is_named")
+        if (n_named := named_rows.count()) <= MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(digests.distinct()), "digest", "left")
+        n_tasks = task_count(rows.sparkSession, self.table.read().count() + n_named)
+        digests = digests.repartition(n_tasks, "digest").distinct()
+        return rows.repartition(n_tasks, "digest").join(digests.hint("shuffle_hash"), "digest", "left")
 
 
 def _within_stock(wanted: DataFrame, stored: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ from cardwarden.operators.messages import echo_verdicts, encode_verdicts, read_c
 from cardwarden.operators.profiles import PROFILE_STATE, history_rows, merge_states, profile_states, profiles_of
 from cardwarden.operators.windows import CardWindows
 from cardwarden.plans.actions import fan_out
-from cardwarden.plans.hot_keys import lookup_join
 from cardwarden.plans.scratch import BatchScratch
 from cardwarden.schemas import PROFILE, TRANSACTION
 from cardwarden.sources.tables import Sink, StateTable
@@ -88,7 +87,7 @@ class Detector(HoldsRowsBack):
         if not self.is_between_batches():
             raise RuntimeError("a batch is running or has failed; let the detector catch up first")
         cards = self.history.correct(added, reflagged, name)
-        rebuilt = profile_states(lookup_join(self.history.read(), cards, ["card_id"], spread_by="transaction_time"))
+        rebuilt = profile_states(self.history.read()).join(cards, "card_id", "left_semi")
         others = self._states.read().join(cards, "card_id", "left_anti")
         self._states.replace(others.unionByName(rebuilt), f"correction.{name}")
 

@@ -1,14 +1,17 @@
 """Steps that copy, sort or join a whole table take more tasks as it grows, and give the same rows."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from cardwarden.analytics.tuning import window_size_sweep
+from cardwarden.jobs import corrections
 from cardwarden.learning.point_in_time import point_in_time_features
 from cardwarden.operators.profiles import card_profiles
 from cardwarden.plans.sizes import TASK_ROWS_SETTING
 from cardwarden.schemas import HISTORY
+from cardwarden.sources.tables import FolderTable
 from tests.builders import frame, past_payment, payment, reviews_of, settings
 
 
@@ -40,3 +43,16 @@ def test_the_feature_tasks_follow_the_length_of_the_timeline(spark, capsys, n_ro
     assert task_counts(features, capsys, "seq") == {backwards}
     later = [(seq, 1, seq, seq, 100 * seq, 100, 1, 0) for seq in range(1, n_rows)]
     assert sorted(features.collect()) == [(0, 1, 0, 0, 0, None, 0, 0), *later]
+
+
+@pytest.mark.parametrize("n_rows, n_tasks", [(100, 6), (300, 16)])
+def test_a_long_ledger_is_applied_by_tasks_that_follow_the_table(spark, tmp_path, capsys, monkeypatch, n_rows, n_tasks):
+    monkeypatch.setattr(corrections, "MAX_BROADCAST_ROWS", 0)
+    history = corrections.CorrectableHistory(spark, FolderTable(spark, f"{tmp_path}/rows", HISTORY), f"{tmp_path}/log")
+    stored, added = [past_payment(number // 2) | {"amount": None} for number in range(n_rows)], [past_payment()] * 2
+    history.append(frame(spark, stored, HISTORY), "opening")
+    reflagged = frame(spark, stored[:3], HISTORY).selectExpr("*", "'Y' AS new_flag")
+    history.correct(frame(spark, added, HISTORY), reflagged, "first")
+    corrected, expected = history.read(), [*(row | {"anomaly_flag": "Y"} for row in stored[:3]), *stored[3:], *added]
+    assert task_counts(corrected, capsys, "digest") == {n_tasks}
+    assert Counter(corrected.collect()) == Counter(tuple(row[name] for name in HISTORY) for row in expected)
