@@ -41,18 +41,25 @@ def chunks(
 
 
 def annotate(
-    rows: DataFrame, inputs: Sequence[str], added: str, analyse: Callable[..., Sequence], chunk_bytes: int = CHUNK_BYTES
+    rows: DataFrame,
+    inputs: Sequence[str],
+    added: str,
+    analyse: Callable[..., Sequence],
+    chunk_bytes: int = CHUNK_BYTES,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns that ``added`` declares, in place of any of the same names, without a shuffle.
 
     ``analyse`` gets a chunk of each of the ``inputs`` and returns one array for each new column. The first input is a
     text, in which bytes that are not UTF-8 are replaced. Columns go by position, so no name can clash.
+
+    The columns in ``drop`` are not sent back from Python. Spark cannot save that work when they are dropped later.
     """
     new_fields = StructType.fromDDL(added)
     new_names, new_types = new_fields.names, to_arrow_schema(new_fields).types
     names = [name.lower() for name in rows.columns]
     read = [names.index(name) for name in inputs]
-    kept = [position for position, name in enumerate(names) if name not in new_names]
+    kept = [position for position, name in enumerate(names) if name not in (*new_names, *drop)]
 
     numbered = rows.toDF(*(f"_{position}" for position in range(len(names))))
     numbered = numbered.withColumn(f"_{read[0]}", F.make_valid_utf8(F.col(f"_{read[0]}").cast("string")))

@@ -10,13 +10,11 @@ There may be any number of sources, of any size: their table stays in Spark, and
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cardwarden.functions.columns import extend, named
 from cardwarden.llm.frames import annotate, attach, wrapped
-from cardwarden.llm.texts import BETWEEN_BLANKS, Texts, Words
+from cardwarden.llm.texts import Texts
 from cardwarden.plans.scratch import materialize
 from cardwarden.plans.sequences import Sequences
 
@@ -40,13 +38,13 @@ _FILL_LOT = """aggregate(
     state -> IF(state.spare.size < 2 * state.room, state.draws || array(state.spare.draw), state.draws))"""
 
 
-def with_sizes(docs: DataFrame) -> DataFrame:
-    """Add ``size``, the number of words between ASCII blanks. It is 0 for a null text."""
+def with_sizes(docs: DataFrame, keep_text: bool = True) -> DataFrame:
+    """Add ``size``, the number of words between ASCII blanks. It is 0 for a null text.
 
-    def count_words(texts: pa.Array) -> list[np.ndarray]:
-        return [np.diff(Words.of(Texts.of(texts), BETWEEN_BLANKS).bounds)]
-
-    return annotate(docs, ["text"], "size bigint", count_words)
+    Without ``keep_text`` the result has no ``text``, which spares copying the whole corpus back from Python.
+    """
+    dropped = [] if keep_text else ["text"]
+    return annotate(docs, ["text"], "size bigint", lambda texts: [Texts.of(texts).word_counts()], drop=dropped)
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

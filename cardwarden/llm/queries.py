@@ -33,7 +33,7 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.SeverityModel:
 
 def planned_mix(docs: DataFrame) -> tuple[mixing.Mix, DataFrame]:
     """A mix as large as the corpus, with sources weighted 1, 2 and 3 in turn, and the documents' sizes."""
-    sized = materialize(mixing.with_sizes(docs.select("doc_id", "source", "text")).drop("text"), "sizes")
+    sized = materialize(mixing.with_sizes(docs.select("doc_id", "source", "text"), keep_text=False), "sizes")
     return mixing.Mix.plan(sized, mixing.cycling_weights(sized, SOURCE_WEIGHTS), max_epochs=MAX_EPOCHS), sized
 
 

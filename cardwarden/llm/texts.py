@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from cardwarden.llm.arrays import mix, unpack
+from cardwarden.llm.arrays import mix, sums, unpack
 
 SPACE = ord(" ")
 
@@ -42,6 +42,12 @@ class Texts:
         data, bounds = unpack(pc.binary_join_element_wise(column.cast(pa.string()).fill_null(""), "", "\n"), np.uint8)
         return cls(data.tobytes(), bounds)
 
+    def word_counts(self) -> np.ndarray:
+        """How many words between ASCII blanks each text has. Counting them is cheaper than cutting them out."""
+        data = np.frombuffer(self.data, np.uint8)
+        is_blank = (data == SPACE) | (data >= ord("\t")) & (data <= ord("\r"))
+        return sums(np.roll(is_blank, 1) > is_blank, self.bounds)
+
     def code_points(self, positions: np.ndarray) -> np.ndarray:
         """For byte positions in the buffer, the number of code points before each within its own text."""
         continuations = np.flatnonzero(np.frombuffer(self.data, np.uint8) & 0xC0 == 0x80)

@@ -1,5 +1,6 @@
 """Water-filling against exact fractions, and the draw against its targets."""
 
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from random import Random
@@ -80,6 +81,23 @@ def test_sizes_count_words_between_ascii_blanks(spark):
     assert [row.size for row in sorted(sized.collect())] == [0, 0, 0, 2, 500_000]
 
 
+def test_planning_a_mix_gets_sizes_but_no_text_back_from_python(spark, monkeypatch):
+    chance, returned = Random(0), []
+    # Made-up texts of blanks and the characters next to them.
+    texts = [None, *("".join(chance.choices("\b\t\n\v\f\r\x0e\x1f !\x85\xa0é", k=length)) for length in range(60))]
+    docs = documents(spark, texts).selectExpr("*", "'web' AS source")
+    map_in_arrow = type(docs).mapInArrow
+
+    def recorded(rows, function, schema):
+        returned.append([field.dataType.simpleString() for field in schema])
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", recorded)
+    _, sized = queries.planned_mix(docs)
+    assert [row.size for row in sorted(sized.collect())] == [len(re.findall("[^ \t-\r]+", own or "")) for own in texts]
+    assert returned == [["bigint", "string", "bigint"]]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark):
     nothing = spark.createDataFrame([], SIZED)
     assert Mix.plan(nothing, cycling_weights(nothing, (1, 2, 3))).sample(nothing).count() == 0
