@@ -58,7 +58,7 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
     by_rules = f"filter(spans, span -> span.kind != '{secret_scan.TAGGED}')"
-    return secret_scan.find_secrets(docs, secret_scan.train_tagger(docs)).selectExpr(
+    return secret_scan.find_secrets(docs, secret_scan.train_tagger(docs), whole_matches=True).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in RULES),
         f"sha2({listed(by_rules)}, 256) AS base_sha256",

@@ -44,13 +44,17 @@ RULES = {
 }
 
 
-def rule_spans(texts: pa.Array) -> list[list[Span]]:
-    """Each text's matches, leftmost and not overlapping within a kind, by start and then in the order of ``RULES``."""
+def rule_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+    """Each text's matches, leftmost and not overlapping within a kind, by start and then in the order of ``RULES``.
+
+    A span is the secret alone. With ``whole_matches`` it takes in the rule's lead too, such as ``token = "``.
+    """
+    group = 0 if whole_matches else 1
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for kind, rule in RULES.items():
         suspects = pc.match_substring_regex(texts, rule.screen).fill_null(False)
         for row in np.flatnonzero(suspects.to_numpy(zero_copy_only=False)):
             matches = re.finditer(rule.pattern, texts[row].as_py(), re.ASCII)
-            found[row] += [Span(kind, *match.span(1)) for match in matches if len(match[1]) >= rule.min_length]
+            found[row] += [Span(kind, *match.span(group)) for match in matches if len(match[1]) >= rule.min_length]
             found[row].sort(key=lambda span: span.start)
     return found

@@ -70,13 +70,15 @@ def train_tagger(
     return ChainModel.fit(drawn.mapInArrow(examples, EXAMPLES), n_labels=3, l2=_L2_PENALTY)
 
 
-def find_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
+def find_secrets(docs: DataFrame, tagger: ChainModel, whole_matches: bool = False) -> DataFrame:
     """Add the ``spans`` of the secrets in each whole text: ``kind``, ``start`` and exclusive ``end`` in code points.
 
     The kind is a rule's name, or ``tagged`` for a span of the tagger that lies within no rule's. Spans are sorted by
     start, and then by rule with the tagger last. A null or empty text has none. Every row, repeated or not, gives one.
+
+    The span of an assignment is its value. With ``whole_matches`` it begins at the name that is given the value.
     """
-    return annotate(docs, ["text"], _SPANS, lambda texts: [_scan(texts, tagger)])
+    return annotate(docs, ["text"], _SPANS, lambda texts: [_scan(texts, tagger, whole_matches)])
 
 
 def redact_secrets(docs: DataFrame, tagger: ChainModel, replacement: str = REDACTED) -> DataFrame:
@@ -88,8 +90,8 @@ def redact_secrets(docs: DataFrame, tagger: ChainModel, replacement: str = REDAC
     return rewrite_texts(docs, lambda rows: annotate(rows, ["text"], "text string", redact))
 
 
-def _scan(texts: pa.Array, tagger: ChainModel) -> list[list[Span]]:
-    found = rule_spans(texts)
+def _scan(texts: pa.Array, tagger: ChainModel, whole_matches: bool = False) -> list[list[Span]]:
+    found = rule_spans(texts, whole_matches)
     for row, start, end in _tag(Tokens(Texts.of(texts)), tagger):
         found[row].append(Span(TAGGED, start, end))
     return [_merged(spans) if len(spans) > 1 else spans for spans in found]

@@ -20,9 +20,9 @@ PATTERNS = [
 ]
 
 
-def brute_force(text: str | None) -> list[tuple]:
+def brute_force(text: str | None, group: int = 1) -> list[tuple]:
     matches = ((kind, match, least) for kind, pattern, least in PATTERNS for match in re.finditer(pattern, text or ""))
-    spans = [(kind, *match.span(1)) for kind, match, least in matches if len(match[1]) >= least]
+    spans = [(kind, *match.span(group)) for kind, match, least in matches if len(match[1]) >= least]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -125,9 +125,27 @@ def test_a_tagger_without_training_text_leaves_the_rules_spans(spark):
 def test_the_query_digests_the_rules_spans_and_leaves_prose_alone(spark, sample_data):
     found = by_id(queries.document_secrets(spark, sample_data))
     for doc in queries.table(spark, sample_data, "documents").collect():
-        spans, row = brute_force(doc.text), found[doc.doc_id]
+        spans, row = brute_force(doc.text, group=0), found[doc.doc_id]
         listed, kinds = ",".join("{}:{}:{}".format(*span) for span in spans), [span[0] for span in spans]
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert [row.n_assign, row.n_access, row.n_hex] == [kinds.count(kind) for kind, _, _ in PATTERNS]
     assert sum(row.n_hex for row in found.values()) > 0
     assert sum(row.n_tagged > 0 for row in found.values()) < 0.01 * len(found)
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    # Made-up credentials.
+    expected = {
+        f'é😀 TOKEN = "{HEX}"': (1, 0, 1, "assign:3:36,hex:12:36"),
+        "my_api_key:AKIA" + "B" * 16: (1, 1, 0, "assign:3:31,access:11:31"),
+        f"{HEX}apikey=sixsix": (1, 0, 1, "hex:0:25,assign:24:37"),
+        "password=short secret=token: abcdefgh": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, list(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.document_secrets(spark, str(tmp_path)))
+    for doc_id, (*counts, listed) in enumerate(expected.values()):
+        row = found[doc_id]
+        assert [row.n_assign, row.n_access, row.n_hex] == counts
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith(TAGGED)) == listed
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
