@@ -1,54 +1,135 @@
 """Learn each card's usual places, since one mean position fails for holders who travel or move.
 
-This is k-means for every card at once, over its distinct positions weighted by their rows. A step joins the positions
-to their card's centres, salted for hot cards, and totals them by nearest centre before the shuffle. Only the cards
-that have not yet settled take the next step.
+This is k-means for every card at once, over its distinct positions weighted by their rows. However many steps it takes,
+positions are shuffled once. An ordinary card's go to one task, which takes all its steps. A hot card's stay spread out:
+each step broadcasts the centres, and totals the positions by nearest centre before the shuffle. Either way, only the
+cards that have not yet settled take the next step.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardwarden.functions.columns import extend, named, struct_of
 from cardwarden.functions.geo import HAS_COORDINATES
 from cardwarden.functions.numbers import exact_mean
 from cardwarden.plans.hot_keys import HotKeys
 from cardwarden.plans.scratch import BatchScratch, RollingScratch
+from cardwarden.plans.sizes import task_count
 
 N_PLACES = 3
 
+_POSITION = ("card_id", "location_1", "location_2")
+_PLACE = "card_id bigint, centre_1 double, centre_2 double, n_rows bigint"
+# Stored coordinates are whole millionths of a degree, so they add up exactly.
+_UNITS = 1_000_000
+
 
 def usual_places(history: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Three places per card, or as many as it has positions, numbered by falling ``n_rows``.
 
     A card has settled once a step lowers its squared distances by less than the share ``tolerance``.
     """
-    weighted = history.where(HAS_COORDINATES).groupBy("card_id", "location_1", "location_2").count()
+    located = history.where(f"card_id IS NOT NULL AND {HAS_COORDINATES}").select(*_POSITION)
+    hot = HotKeys.find(history.where(HAS_COORDINATES), ["card_id"])
+    n_tasks = task_count(history.sparkSession, history.count())
+    places = _ordinary_places(located.where(f"NOT {hot.is_hot}"), n_tasks, tolerance)
+    if hot:
+        places = places.unionByName(_hot_places(located.where(hot.is_hot), tolerance))
+    return places.selectExpr(
+        "card_id",
+        "row_number() OVER (PARTITION BY card_id ORDER BY n_rows DESC, centre_1, centre_2) AS place_no",
+        "centre_1",
+        "centre_2",
+        "n_rows",
+        "sum(n_rows) OVER (PARTITION BY card_id) AS card_rows",
+    )
+
+
+def _ordinary_places(rows: DataFrame, n_tasks: int, tolerance: float) -> DataFrame:
+    """The places of cards that fit in a task, found for a batch of cards at a time."""
+    positions = rows.repartition(n_tasks, "card_id").groupBy(*_POSITION).count().sortWithinPartitions(*_POSITION)
+    units = (f"bigint(round(location_{n} * {_UNITS})) AS units_{n}" for n in (1, 2))
+    return positions.selectExpr("bigint(card_id) AS card_id", *units, "count").mapInArrow(
+        lambda batches: (_cluster(cards, tolerance) for cards in _whole_cards(batches)), _PLACE
+    )
+
+
+def _whole_cards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by card anew, so that no card is in two of them."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        cards = batch["card_id"].to_numpy()
+        last_start = int(np.searchsorted(cards, cards[-1]))
+        if last_start or held and held[-1]["card_id"][0].as_py() != cards[0]:
+            yield pa.concat_batches([*held, batch.slice(0, last_start)])
+            held = []
+        held.append(batch.slice(last_start))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _cluster(positions: pa.RecordBatch, tolerance: float) -> pa.RecordBatch:
+    """Take the steps of ``_lloyd_step`` for some whole cards until all have settled."""
+    cards, starts, owner = np.unique(positions["card_id"].to_numpy(), return_index=True, return_inverse=True)
+    units = np.column_stack([positions[f"units_{n}"].to_numpy() for n in (1, 2)])
+    counts = positions["count"].to_numpy()
+    centres = _seeds(units / _UNITS, counts, starts, owner)
+    n_rows, cost = np.zeros(centres.shape[:2], np.int64), np.full(len(cards), np.inf)
+    is_place = np.isfinite(centres[:, :, 0])
+    while len(owner):
+        distances = _squared_distances(units / _UNITS, centres[owner])
+        nearest = owner, distances.argmin(axis=1)
+        sizes, totals = np.zeros_like(n_rows), np.zeros(centres.shape, np.int64)
+        np.add.at(sizes, nearest, counts)
+        np.add.at(totals, nearest, units * counts[:, None])
+        keeps_all = ((sizes > 0) == is_place).all(axis=1)
+        moved = is_place & keeps_all[:, None]
+        centres[moved], n_rows[moved] = totals[moved] / (sizes[moved][:, None] * _UNITS), sizes[moved]
+        new_cost = np.bincount(owner, distances.min(axis=1) * counts, len(cards))
+        moving = (keeps_all & (new_cost < (1 - tolerance) * cost))[owner]
+        owner, units, counts, cost = owner[moving], units[moving], counts[moving], new_cost
+    found = cards.repeat(is_place.sum(axis=1)), *centres[is_place].T, n_rows[is_place]
+    return pa.record_batch(list(found), names=["card_id", "centre_1", "centre_2", "n_rows"])
+
+
+def _seeds(points: np.ndarray, counts: np.ndarray, starts: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Each card's commonest position, then the farthest ones, the last of any ties. Places it lacks are infinite."""
+    centres, merit = np.full((len(starts), N_PLACES, 2), np.inf), counts
+    for place in range(N_PLACES):
+        best = np.maximum.reduceat(merit, starts)
+        chosen = np.maximum.reduceat(np.where(merit == best[owner], np.arange(len(owner)), 0), starts)
+        centres[best > 0, place] = points[chosen[best > 0]]
+        merit = _squared_distances(points, centres[owner]).min(axis=1)
+    return centres
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum((points[:, None, axis] - centres[:, :, axis]) ** 2 for axis in range(2))
+
+
+def _hot_places(rows: DataFrame, tolerance: float) -> DataFrame:
+    """The places of the hot cards, which ``HotKeys`` keeps few enough to broadcast."""
     as_place = struct_of(centre_1="double(location_1)", centre_2="double(location_2)", n_rows="0L")
-    weighted = extend(weighted, point=as_place)
     latest = RollingScratch("places")
     with BatchScratch() as scratch:
-        positions = scratch.materialize(weighted, "positions")
-        hot = HotKeys.find(positions, ["card_id"])
+        positions = extend(scratch.materialize(rows.groupBy(*_POSITION).count(), "positions"), point=as_place)
         cards = positions.groupBy("card_id").agg(*named(places="array(max(struct(count, point)).point)"))
         for _ in range(N_PLACES - 1):
-            cards = latest.advance(_add_farthest(_measured(positions, cards, hot)))
+            cards = latest.advance(_add_farthest(_measured(positions, cards)))
         cards = extend(cards, cost="double('inf')", is_settled="false")
         while not (moving := cards.where("NOT is_settled")).isEmpty():
-            moved = _lloyd_step(_measured(positions, moving, hot), moving, tolerance)
+            moved = _lloyd_step(_measured(positions, moving), moving, tolerance)
             cards = latest.advance(cards.where("is_settled").unionByName(moved))
-
-    return cards.selectExpr("card_id", "inline(places)").selectExpr(
-        "card_id",
-        "row_number() OVER (PARTITION BY card_id ORDER BY n_rows DESC, centre_1, centre_2) AS place_no",
-        "centre_1",
-        "centre_2",
-        "n_rows",
-        "sum(n_rows) OVER (PARTITION BY card_id) AS card_rows",
-    )
+    return cards.selectExpr("card_id", "inline(places)")
 
 
-def _measured(positions: DataFrame, cards: DataFrame, hot: HotKeys) -> DataFrame:
+def _measured(positions: DataFrame, cards: DataFrame) -> DataFrame:
     """The cards' positions with the number of their ``nearest`` place, and their squared ``distance`` to it."""
-    rows = hot.join(positions, cards.select("card_id", "places"), spread_by="point")
+    rows = positions.join(F.broadcast(cards.select("card_id", "places")), "card_id")
     distances = {
         f"to_{place}": " + ".join(f"pow(point.centre_{n} - get(places, {place}).centre_{n}, 2)" for n in (1, 2))
         for place in range(N_PLACES)

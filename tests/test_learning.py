@@ -11,10 +11,12 @@ from cardwarden.learning import classifiers, features, forecast, outliers, place
 from cardwarden.operators.profiles import card_profiles
 from cardwarden.operators.reviews import HELD_OUT
 from cardwarden.operators.windows import CardWindows
+from cardwarden.plans import scratch
+from cardwarden.plans.hot_keys import HotKeys
 from cardwarden.queries import inputs, learning
 from cardwarden.queries.plain_sql import with_dependencies
 from cardwarden.schemas import HISTORY
-from tests.builders import frame, past_payment, payment, stored_rows
+from tests.builders import frame, past_payment, payment, settings, stored_rows
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -144,6 +146,23 @@ def test_places_cover_all_rows_and_explain_most_of_the_spread(spark, request, da
     assert remaining <= overall / 5
 
 
+def test_ordinary_cards_get_the_places_of_hot_ones_without_a_table_for_each_step(spark, monkeypatch):
+    chance, saved, save = np.random.default_rng(0), [], scratch.save
+    rows = [
+        past_payment(card_id=card, location_1=north / 4, location_2=east / 4)
+        for card in range(40)
+        for north, east in chance.integers(-5, 5, (1 + 2 * card if card % 4 else 2, 2)).tolist()
+    ]
+    history = frame(spark, rows, HISTORY)
+    monkeypatch.setattr(scratch, "save", lambda table, path: saved.append(path) or save(table, path))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        ordinary = sorted(places.usual_places(history).collect())
+    assert not saved
+    every_card = dict.fromkeys((key for (key,) in history.selectExpr("xxhash64(card_id)").collect()), 3)
+    monkeypatch.setattr(HotKeys, "find", lambda *_: HotKeys({"card_id": "bigint"}, every_card, 1))
+    assert sorted(places.usual_places(history).collect()) == ordinary and saved
+
+
 def test_three_positions_make_three_places_however_close_two_of_them_are(spark):
     rows = [past_payment(location_1=latitude) for latitude in (1.0, 1.0, 1.0, 1.000001, 1.000001, 999.0)]
     found = places.usual_places(frame(spark, rows, HISTORY)).orderBy("place_no").collect()
